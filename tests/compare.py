@@ -1,0 +1,67 @@
+"""Comparing Spark results with each other and with their SQL statements, run by DuckDB."""
+
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame, SparkSession
+
+# Surrogate key values are arbitrary, so no statement can predict them.
+SURROGATE_KEYS = {"customer_key", "product_key", "campaign_key", "coupon_key"}
+RUN_STAMPS = {"ingestion_id", "silver_run_id", "gold_run_id", "_silver_run_id", "_processed_at"}
+SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
+
+
+def run_sql(statement: str, landing_dir: str) -> duckdb.DuckDBPyRelation:
+    connection = duckdb.connect()
+    for path in [*Path(landing_dir).glob("raw_*.parquet"), Path(landing_dir) / "run_logs.parquet"]:
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+    return connection.sql(statement)
+
+
+def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+    def sortable(row: tuple) -> list:
+        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
+        return [repr(exact), [value for value in row if isinstance(value, float)]]
+
+    return sorted(map(tuple, rows), key=sortable)
+
+
+def _close(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+    return left == right
+
+
+def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+    """Equal as bags of rows; only floating-point values may differ, and only in their last digits."""
+    got, wanted = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    for left, right in zip(got, wanted):
+        assert len(left) == len(right) and all(map(_close, left, right)), f"\n{left}\n{right}"
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def assert_matches_sql(actual: DataFrame, statement: str, landing_dir: str) -> None:
+    """Same columns, types and rows, apart from the values of surrogate keys and run stamps."""
+    expected = run_sql(statement, landing_dir)
+    types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
+    assert actual.drop(*RUN_STAMPS).dtypes == list(zip(expected.columns, types)), f"\n{actual.dtypes}\n{types}"
+    compared = [name for name in expected.columns if name not in SURROGATE_KEYS]
+    assert_same_rows(actual.select(compared), expected.select(*compared).fetchall())
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
