@@ -8,7 +8,7 @@ WITH choices AS (
            grouping(category_name) AS all_categories, year(max(full_date)) AS latest
     FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_product USING (product_key)
     GROUP BY CUBE (year, category_name)
-    HAVING grouping(year) = 1 OR year IS NOT NULL
+    HAVING count(*) > 0 AND (grouping(year) = 1 OR year IS NOT NULL)
 )
 SELECT choice.* EXCLUDE (all_categories, latest),
        (this.total_revenue - prior.total_revenue) / nullif(prior.total_revenue, 0) AS revenue_yoy_pct
