@@ -12,16 +12,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import exact_mean, growth, money_sum, ratio
+from tillstar.model.calendar import DATE
+from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER
 from tillstar.model.facts import PAYMENTS, RETURNS, REVIEWS, SALES, SHIPMENTS, WEB_SESSIONS, Fact
+from tillstar.operators.scd import Dimension
 
 
 @dataclass(frozen=True)
 class Aggregate:
-    """An aggregate of one column of one fact, or without a column the number of its rows."""
+    """An aggregate of one column of one fact, or without a column the number of its rows.
+
+    For a distinct count, ``belongs_to`` names the dimensions in which each counted thing has just one
+    member, as an order has one date.
+    """
 
     fact: Fact
     function: Callable[[str], Column] | None = None
     column: str | None = None
+    belongs_to: tuple[Dimension, ...] = ()
+
+    def adds_up_over(self, owner: Dimension | Fact) -> bool:
+        """Whether the values by an attribute of ``owner`` sum to the value without it."""
+        return self.function in (None, F.sum, money_sum) or owner in self.belongs_to
 
     def expression(self) -> Column:
         rows = F.count(F.lit(1))
@@ -56,12 +68,12 @@ MEASURES: dict[str, Aggregate | Formula | OverTime] = {
     "gross_margin": Aggregate(SALES, money_sum, "gross_margin"),
     "gross_margin_pct": Formula(ratio, ("gross_margin", "total_revenue")),
     "total_quantity": Aggregate(SALES, F.sum, "quantity"),
-    "total_orders": Aggregate(SALES, F.count_distinct, "order_id"),
+    "total_orders": Aggregate(SALES, F.count_distinct, "order_id", belongs_to=(DATE, CUSTOMER, CAMPAIGN, COUPON)),
     "order_lines": Aggregate(SALES),
     "avg_order_value": Formula(ratio, ("total_revenue", "total_orders")),
     "avg_items_per_order": Formula(ratio, ("total_quantity", "total_orders")),
     # Counts each version of a customer, and the unknown customer, as one. The safe variant counts people.
-    "active_customers": Aggregate(SALES, F.count_distinct, "customer_key"),
+    "active_customers": Aggregate(SALES, F.count_distinct, "customer_key", belongs_to=(CUSTOMER,)),
     "revenue_per_customer": Formula(ratio, ("total_revenue", "active_customers")),
     "active_customers_scd2_safe": Aggregate(SALES, F.count_distinct, "customer_id"),
     "total_returns": Aggregate(RETURNS),

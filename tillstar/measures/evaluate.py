@@ -91,7 +91,8 @@ def evaluate(
 def evaluate_slices(star: Star, measures: Sequence[str], slices: Mapping[str, Sequence[str]], label: str) -> DataFrame:
     """Measures of one fact under several groupings, in one pass over it.
 
-    The column ``label`` names a row's grouping; attributes outside that grouping are null.
+    The column ``label`` names a row's grouping; attributes outside that grouping are null. Measures
+    that add up are computed once at the finest grain. Only the others need each row once per grouping.
     """
     base = base_measures(measures)
     facts = {measure.fact if isinstance(measure, Aggregate) else None for measure in base.values()}
@@ -100,15 +101,18 @@ def evaluate_slices(star: Star, measures: Sequence[str], slices: Mapping[str, Se
 
     grouping = _grouping([name for by in slices.values() for name in by])
     rows, expressions = _measured_rows(star, facts.pop(), base, grouping)
-    copies = [
-        F.struct(
-            F.lit(name).alias(label),
-            *[F.when(F.lit(attribute in by), F.col(column)).alias(column) for column, attribute in grouping.items()],
-        )
-        for name, by in slices.items()
+    owners = [Attribute.named(name).owner for name in grouping.values()]
+    if all(measure.adds_up_over(owner) for measure in base.values() for owner in owners):
+        rows = rows.groupBy(*grouping).agg(*expressions)
+        expressions = [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in base]
+
+    sets = {name: [column for column in grouping if grouping[column] in by] for name, by in slices.items()}
+    left_out = F.array(*map(F.grouping, grouping))
+    labels = [
+        F.when(left_out == F.lit([int(column not in columns) for column in grouping]), name)
+        for name, columns in sets.items()
     ]
-    inputs = [column for column in rows.columns if column not in grouping]
-    totals = rows.select(F.inline(F.array(*copies)), *inputs).groupBy(label, *grouping).agg(*expressions)
+    totals = rows.groupingSets(list(sets.values()), *grouping).agg(F.coalesce(*labels).alias(label), *expressions)
     return totals.select(label, *grouping, *[measure_value(name).alias(name) for name in measures])
 
 
