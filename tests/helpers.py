@@ -1,12 +1,17 @@
-"""Comparing Spark results with each other and with their SQL statements, run by DuckDB."""
+"""Test helpers: small frames, comparisons with rows or with SQL run by DuckDB, and staged failures."""
 
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillstar.operators.frames import literal_frame
+from tillstar.sources.warehouse import Table
 
 # Surrogate key values are arbitrary, so no statement can predict them.
 SURROGATE_KEYS = {"customer_key", "product_key", "campaign_key", "coupon_key"}
@@ -14,6 +19,11 @@ RUN_STAMPS = {"ingestion_id", "silver_run_id", "gold_run_id", "_silver_run_id",
 SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return literal_frame(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
 def run_sql(statement: str, landing_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for path in [*Path(landing_dir).glob("raw_*.parquet"), Path(landing_dir) / "run_logs.parquet"]:
@@ -65,3 +75,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def failing_writes(table_name: str, after_publishing: bool = False) -> Iterator[None]:
+    """Writes to one table fail once their files are written: just before, or just after, they become visible."""
+    publish = Table._publish
+
+    def unreliable(table: Table, manifest: object) -> None:
+        fails = table.path.endswith(f"/{table_name}")
+        if after_publishing or not fails:
+            publish(table, manifest)
+        if fails:
+            raise OSError("failure staged by the test")
+
+    with patch.object(Table, "_publish", unreliable):
+        yield

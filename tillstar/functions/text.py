@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Besides the space, a word starts after ASCII white space and any ASCII punctuation but the apostrophe.
 WORD_BREAKS = "\t\n\v\f\r" + string.punctuation.replace("'", "")
+ALREADY_TITLED = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)?\z"
 
 
 def upper_case(text: Column) -> Column:
@@ -26,11 +27,13 @@ def title_case(text: Column, breaks: str = WORD_BREAKS) -> Column:
     """Trim and capitalise each word: ``" mary-JANE o'neil"`` becomes ``"Mary-Jane O'neil"``.
 
     ``initcap`` starts words after spaces only, so each other break borrows a space for the call.
-    Unlike mapping over an array of words, this stays inside generated code.
+    Unlike mapping over an array of words, this stays inside generated code. Most names arrive in good
+    form and are passed through after one cheap test.
     """
     a_break = f"([{re.escape(breaks)}])"
     spaced = F.regexp_replace(F.trim(text), a_break, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"{a_break} ", "$1")
+    titled = F.regexp_replace(F.initcap(spaced), f"{a_break} ", "$1")
+    return F.coalesce(F.when(F.rlike(text, F.lit(ALREADY_TITLED)), text), titled)
 
 
 def row_hash(*columns: str) -> Column:

@@ -26,7 +26,7 @@ Grouping = dict[str, str]
 def _grouping(by: Sequence[str]) -> Grouping:
     """Column names for attributes: ``country``, or ``coupon_end_date`` where the short name is ambiguous."""
     columns = {name: Attribute.named(name).column for name in by}
-    uses = Counter(columns.values())
+    uses = Counter([*columns.values(), *MEASURES])
     return {column if uses[column] == 1 else name.replace(".", "_"): name for name, column in columns.items()}
 
 

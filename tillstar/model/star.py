@@ -7,8 +7,9 @@ Reports ask a ``Star`` for a fact's rows with the attributes they need, such as
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from copy import copy
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from tillstar.model.facts import FACTS, Fact, as_joined, joined_name
 from tillstar.model.silver import clean
 from tillstar.operators.cleanse import LOADED_AT
 from tillstar.operators.joins import END_OF_TIME, header_join
+from tillstar.operators.keysets import keep_keys
 from tillstar.operators.scd import START_OF_TIME, Dimension, assign_surrogate_keys, scd2_history, unknown_member
 from tillstar.sources.catalog import SOURCES
 from tillstar.sources.landing import Landing
@@ -108,7 +110,7 @@ class Star(ABC):
     def observations(self, dimension: Dimension, among: DataFrame | None = None) -> DataFrame:
         """Each member, or each whose id is ``among`` those given, staged as every load saw it."""
         source = SOURCE_OF[dimension]
-        landed = self.landed(source) if among is None else header_join(self.landed(source), among, dimension.id)
+        landed = self.landed(source) if among is None else keep_keys(self.landed(source), among)
         return self.stage(dimension, clean(source, landed, per_load=True))
 
     def where(self, selection: Mapping[str, object] | None) -> Star:
@@ -192,18 +194,37 @@ class StoredStar(Star):
         return rows
 
 
+def _declared_once(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Reuse the lazy frame that a method declared for the same arguments. No rows are kept."""
+
+    @wraps(method)
+    def reuse(star: LandingStar, *arguments: object) -> DataFrame:
+        if (method, arguments) not in star.declared:
+            star.declared[method, arguments] = method(star, *arguments)
+        return star.declared[method, arguments]
+
+    return reuse
+
+
 class LandingStar(Star):
-    """The star computed on demand from landed rows, for questions that cannot wait for a refresh."""
+    """The star computed on demand from landed rows, for questions that cannot wait for a refresh.
+
+    Each source's files are listed once, so all parts of a report see the same loads.
+    """
 
     def __init__(self, landing: Landing) -> None:
         self.spark, self.landing = landing.spark, landing
+        self.declared: dict[tuple, DataFrame] = {}
 
+    @_declared_once
     def landed(self, name: str) -> DataFrame:
         return self.landing.read(name)
 
+    @_declared_once
     def silver(self, name: str, *columns: str) -> DataFrame:
         return clean(name, self.landed(name), columns)
 
+    @_declared_once
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
         if dimension is DATE:
             return calendar(self.spark).select(*columns or DATE.columns)
@@ -216,7 +237,7 @@ class LandingStar(Star):
         That spares the cleaning and hashing of all text.
         """
         if dimension is DATE:
-            return calendar(self.spark)
+            return self.dimension(DATE)
         values = [column for column in wanted if column != dimension.id]
         if not dimension.versioned or not set(values) <= {"unit_price", "cost"}:
             return self._known(dimension)
@@ -233,6 +254,7 @@ class LandingStar(Star):
     def run_log(self) -> DataFrame:
         return self.landing.run_log()
 
+    @_declared_once
     def _known(self, dimension: Dimension) -> DataFrame:
         if dimension.versioned:
             return scd2_history(self.observations(dimension), dimension)

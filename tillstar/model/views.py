@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import exact_mean, money_sum, or_zero
-from tillstar.model.dimensions import CUSTOMER, PRODUCT
-from tillstar.model.facts import RETURNS, REVIEWS, SALES
-from tillstar.model.star import Star, open_star
+from tillstar.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
+from tillstar.model.facts import FACTS, RETURNS, REVIEWS, SALES
+from tillstar.model.star import Star, StoredStar, open_star
 from tillstar.operators.scd import current_members
+from tillstar.sources.warehouse import Warehouse
 
 LAYER_OF_LOG = {"ingestion_log": "BRONZE", "silver_run_log": "SILVER", "gold_run_log": "GOLD"}
 
@@ -103,3 +104,10 @@ def publish_views(star: Star, log: DataFrame | None = None) -> None:
     log_history(star.run_log() if log is None else log).createOrReplaceTempView("vw_run_history")
     sales_detail(star.spark, star).createOrReplaceTempView("vw_sales_detail")
     customer_360(star.spark, star).createOrReplaceTempView("vw_customer_360")
+
+
+def publish_gold(warehouse: Warehouse) -> None:
+    """Make the stored dimensions and facts, and the reporting views, readable by name in this session's SQL."""
+    for part in [*DIMENSIONS.values(), *FACTS.values()]:
+        warehouse.gold(part.table).read().createOrReplaceTempView(part.table)
+    publish_views(StoredStar(warehouse))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import same_values
+from tillstar.operators.keysets import drop_keys
 
 CHANGE = "_change"
 BEFORE = "_before"
@@ -43,9 +43,9 @@ def is_kept() -> Column:
     return ~F.col(CHANGE).eqNullSafe(DELETE)
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``rows`` after ``changes``, which hold at most one row per key."""
-    untouched = same_values(rows, changes.select(*key), key, "left_anti")
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], size: int | None = None) -> DataFrame:
+    """``rows`` after ``changes``, which hold at most one row per key and at most ``size`` rows."""
+    untouched = drop_keys(rows, changes.select(*key), size)
     return untouched.unionByName(changes.where(is_kept()).select(*rows.columns))
 
 

@@ -42,15 +42,15 @@ def conform_types(rows: DataFrame, schema: StructType) -> DataFrame:
 
     A fraction in an integer column goes to the nearest whole number instead of being cut off.
     """
-    columns = []
+    casts = {}
     for field in schema:
-        value, found = F.col(field.name), rows.schema[field.name].dataType
-        if isinstance(found, FractionalType) and isinstance(field.dataType, IntegralType):
-            value = F.round(value)
+        found = rows.schema[field.name].dataType
         if found != field.dataType:
-            value = strict_cast(value, field.dataType)
-        columns.append(value.alias(field.name))
-    return rows.select(columns)
+            to_whole = isinstance(found, FractionalType) and isinstance(field.dataType, IntegralType)
+            casts[field.name] = strict_cast(F.round(field.name) if to_whole else F.col(field.name), field.dataType)
+    if not casts and rows.columns == schema.names:
+        return rows
+    return rows.withColumns(casts).select(schema.names)
 
 
 def standardize(rows: DataFrame, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:

@@ -1,0 +1,50 @@
+"""Selecting the rows of a large table by a much smaller set of keys, without shuffling the table.
+
+Few keys are broadcast. Beyond that, a bitmap of their hashes is broadcast instead. Its size is fixed,
+and only the rows that it cannot rule out go through an exact, shuffled join.
+
+The key columns are those of ``keys``, and null equals null. ``size`` is the number of rows in ``keys``
+or an upper bound; they are counted if it is not given.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.operators.joins import same_values
+
+MAX_BROADCAST_KEYS = 2_000_000
+# 64 bits each. Ten million keys let about 7% of the other rows through to the exact join.
+BITMAP_WORDS = 2**21
+
+
+def _sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``_maybe``, which is false only for rows whose key is certainly not among ``keys``."""
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, F.lit(64)).cast("int"))
+    same_types = keys.select([F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    bitmap = same_types.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(bit).eqNullSafe(bit).alias("_maybe"))
+
+
+def _few(keys: DataFrame, size: int | None) -> bool:
+    return (keys.count() if size is None else size) <= MAX_BROADCAST_KEYS
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows whose key is among ``keys``."""
+    if _few(keys, size):
+        return same_values(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return same_values(_sieve(rows, keys).where("_maybe").drop("_maybe"), keys.distinct(), keys.columns, "left_semi")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows whose key is not among ``keys``."""
+    if _few(keys, size):
+        return same_values(rows, F.broadcast(keys), keys.columns, "left_anti")
+    sieved = _sieve(rows, keys)
+    cleared = same_values(sieved.where("_maybe"), keys.distinct(), keys.columns, "left_anti")
+    return sieved.where("NOT _maybe").unionByName(cleared).drop("_maybe")

@@ -20,6 +20,7 @@ from tillstar.functions.dates import timestamp
 from tillstar.operators.changes import BEFORE, CHANGE, diff_rows
 from tillstar.operators.cleanse import AUDIT_COLUMNS, LOADED_AT, stamp_audit
 from tillstar.operators.frames import union_all
+from tillstar.operators.joins import END_OF_TIME
 from tillstar.run import Run
 
 UNKNOWN_KEY = -1
@@ -146,9 +147,9 @@ def scd1_upsert(stored: DataFrame, staged: DataFrame, dimension: Dimension, run:
 def scd2_merge(stored: DataFrame, staged: DataFrame, dimension: Dimension, run: Run, last_key: int) -> DataFrame:
     """The dimension after merging ``staged``, which has one row per member, at the run's time.
 
-    A changed ``row_hash`` closes the current version and opens the next at the same instant, so
-    history has no gaps. An equal hash or an absent member changes nothing. A change that is not
-    later than the start of the current version fails the job.
+    A changed ``row_hash`` closes the current version, which keeps its audit columns, and opens the next
+    at the same instant, so history has no gaps. An equal hash or an absent member changes nothing.
+    A change that is not later than the start of the current version fails the job.
     """
     is_staged = F.col(dimension.key).isNull()
     history = _member_rows(dimension, F.asc_nulls_last("valid_from"))
@@ -176,7 +177,6 @@ def scd2_merge(stored: DataFrame, staged: DataFrame, dimension: Dimension, run:
             "valid_to": F.when(closes, closing_time).otherwise(F.col("valid_to")),
             "is_current": is_staged | (F.col("is_current") & ~closes),
             LOADED_AT: F.when(is_staged, run.time).otherwise(F.col(LOADED_AT)),
-            UPDATED_AT: F.when(closes, run.time).otherwise(F.col(UPDATED_AT)),
         }
     )
     return _fill_keys(merged, dimension, last_key).select(*dimension.stored_columns)
@@ -224,4 +224,10 @@ def scd2_restate(
     changes = diff_rows(affected.drop("_first_seen"), rebuilt.drop(dimension.key), [dimension.id, "valid_from"])
     keyed = changes.withColumn(dimension.key, F.col(f"{BEFORE}.{dimension.key}"))
     stamped = stamp_audit(assign_surrogate_keys(keyed, dimension, last_key), "dimension", run)
-    return stamped.select(*dimension.stored_columns, CHANGE)
+
+    # As in a merge, a version that is merely closed keeps its audit columns.
+    before = F.col(BEFORE)
+    ends_earlier = F.col("valid_to") < F.coalesce(before["valid_to"], timestamp(END_OF_TIME))
+    merely_closed = ends_earlier & (F.col("row_hash") == before["row_hash"])
+    audit = {name: F.when(merely_closed, before[name]).otherwise(F.col(name)) for name in AUDIT_COLUMNS["dimension"]}
+    return stamped.withColumns(audit).select(*dimension.stored_columns, CHANGE)

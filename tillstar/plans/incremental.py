@@ -7,7 +7,7 @@ order; the streaming jobs cope with those that do not.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -23,12 +23,13 @@ from tillstar.model.star import StoredStar
 from tillstar.operators.changes import BEFORE, CHANGE, diff_rows
 from tillstar.operators.cleanse import LOADED_AT, stamp_audit
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import header_join, key_lookup
-from tillstar.operators.scd import UPDATED_AT, Dimension
+from tillstar.operators.joins import header_join
+from tillstar.operators.keysets import keep_keys
+from tillstar.operators.scd import START_OF_TIME, UPDATED_AT, Dimension
 from tillstar.plans.stages import Stage, run_tables
 from tillstar.plans.store import merge_dimension, restate_dimension, store_fact
-from tillstar.run import Run
-from tillstar.session import materialize
+from tillstar.run import Run, now
+from tillstar.session import materialize, side_by_side
 from tillstar.sources.catalog import SOURCES, SourceSystem
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
@@ -78,7 +79,7 @@ def _changed_members(star: StoredStar, dimension: Dimension, applied: Mapping[st
     products = star.silver("products")
     shelved = header_join(products, landed_again("categories").union(children).distinct(), "category_id")
     supplied = header_join(products, landed_again("suppliers"), "supplier_id")
-    return union_all(ids.select("product_id") for ids in (changed, shelved, supplied)).distinct()
+    return materialize(union_all(ids.select("product_id") for ids in (changed, shelved, supplied)))
 
 
 def update_dimensions(warehouse: Warehouse, run: Run) -> None:
@@ -105,44 +106,48 @@ def update_dimensions(warehouse: Warehouse, run: Run) -> None:
 def _lines_to_revisit(star: StoredStar, applied: Mapping[str, str | None], built_at: str) -> DataFrame:
     """The cleaned lines whose sale may have changed since the fact was built.
 
-    That is so if the line or its order landed again, if the order's campaign or coupon is new, or if
-    the history of its customer or product was revised at or before the order's date.
+    That is so if the line or its order landed again, if a member that either refers to has only now
+    arrived, or if a version of the sale's customer or product was written that starts before the sale.
     """
+    orders, lines = star.silver("orders"), star.silver("order_items")
+    sales = star.warehouse.gold(SALES.table).read()
 
-    def flag(rows: DataFrame, dimension: Dimension, spread_by: str) -> DataFrame:
-        members = star.warehouse.gold(dimension.table).read()
+    def waiting_for(rows: DataFrame, dimension: Dimension) -> DataFrame:
+        added = star.dimension(dimension).where(F.col(dimension.key) > int(applied.get(dimension.table) or 0))
         if dimension.versioned:
-            revised = members.where(F.col(UPDATED_AT) > timestamp(built_at))
-            flags = revised.groupBy(dimension.id).agg(F.min("valid_from"))
-        else:
-            added = members.where(F.col(dimension.key) > int(applied.get(dimension.table) or 0))
-            flags = added.select(dimension.id, F.lit(True))
-        return key_lookup(rows, flags.toDF("_id", f"_{dimension.name}"), dimension.id, "_id", spread_by).drop("_id")
-
-    orders = star.silver("orders")
-    for dimension in CUSTOMER, CAMPAIGN, COUPON:
-        orders = flag(orders, dimension, "order_id")
-    ordered = F.col("order_date")
-    relinked = (ordered >= F.col("_customer")) | F.col("_campaign") | F.col("_coupon")
-    headers = orders.select(
-        F.col("order_id").alias("_order_id"), ordered, (_loaded_after(applied.get("orders")) | relinked).alias("_order")
-    )
+            added = added.where(F.col("valid_from") == timestamp(START_OF_TIME))
+        return keep_keys(rows, added.select(dimension.id))
+
+    def overtaken(dimension: Dimension) -> DataFrame:
+        written = star.warehouse.gold(dimension.table).read().where(F.col(UPDATED_AT) > timestamp(built_at))
+        revisions = written.groupBy(dimension.id).agg(F.min("valid_from").alias("_revised_from"))
+        of_members = header_join(keep_keys(sales, written.select(dimension.id)), revisions, dimension.id)
+        return of_members.where(F.col("order_date") >= F.col("_revised_from"))
 
-    lines = star.silver("order_items")
-    flagged = key_lookup(flag(lines, PRODUCT, "order_item_id"), headers, "order_id", "_order_id", "order_item_id")
-    concerned = _loaded_after(applied.get("order_items")) | F.col("_order") | (ordered >= F.col("_product"))
-    return flagged.where(concerned).select(lines.columns)
+    searches = [partial(waiting_for, orders, dimension) for dimension in (CUSTOMER, CAMPAIGN, COUPON)]
+    searches += [partial(overtaken, dimension) for dimension in (CUSTOMER, PRODUCT)]
+    found = [orders.where(_loaded_after(applied.get("orders"))), *side_by_side(star.spark, searches)]
+    order_ids = materialize(union_all(rows.select("order_id") for rows in found).distinct())
 
+    landed_again = lines.where(_loaded_after(applied.get("order_items")))
+    return union_all([landed_again, keep_keys(lines, order_ids), waiting_for(lines, PRODUCT)]).distinct()
 
-class _SomeLines(StoredStar):
-    """The stored star, with only some of the order lines."""
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame) -> None:
+class _SomeSales(StoredStar):
+    """The stored star, cut down to some order lines and the orders, customers and products they refer to."""
+
+    def __init__(self, warehouse: Warehouse, lines: DataFrame, size: int) -> None:
         super().__init__(warehouse)
-        self.lines = lines
+        self.size = size
+        self.tables = {"order_items": lines, "orders": keep_keys(super().silver("orders"), lines.select("order_id"), size)}
 
     def silver(self, name: str, *columns: str) -> DataFrame:
-        return self.lines.select(*columns) if name == "order_items" else super().silver(name, *columns)
+        return self.tables[name].select(*columns)
+
+    def members(self, dimension: Dimension, wanted: Collection[str]) -> DataFrame:
+        members = super().members(dimension, wanted)
+        referrer = {CUSTOMER: "orders", PRODUCT: "order_items"}.get(dimension)
+        return keep_keys(members, self.silver(referrer, dimension.id), self.size) if referrer else members
 
 
 def update_sales(warehouse: Warehouse, run: Run) -> None:
@@ -154,26 +159,28 @@ def update_sales(warehouse: Warehouse, run: Run) -> None:
             return store_fact(table, star, SALES, run, star.progress())
         marks = table.marks()
         lines = materialize(_lines_to_revisit(star, marks["applied"], marks["built_at"]))
-        stored = table.read().join(lines, key, "left_semi")
-        changes = stamp_audit(diff_rows(stored, SALES.build(_SomeLines(warehouse, lines)), key), "fact", run)
+        size = lines.count()
+        stored, rebuilt = keep_keys(table.read(), lines.select(key), size), SALES.build(_SomeSales(warehouse, lines, size))
+        changes = stamp_audit(diff_rows(stored, rebuilt, key), "fact", run)
         return table.upsert(changes, key, applied=star.progress(), built_at=str(run.at))
 
     run_tables(warehouse, Stage.FACTS, run, {SALES.table: update})
 
 
-def apply_sales_loads(warehouse: Warehouse, sources: SourceSystem) -> None:
+def apply_sales_loads(warehouse: Warehouse, sources: SourceSystem) -> list[Run]:
     """Carry new loads through bronze, silver and the dimensions into the sales fact.
 
     The warehouse may be empty, or built by a full refresh. It ends with the sales that a full refresh gives.
     """
-    first = Run.start(Stage.BRONZE.value)
-    built_at = warehouse.gold(SALES.table).marks().get("built_at")
-    if built_at and datetime.fromisoformat(built_at) >= first.at:
+    at, built_at = now(), warehouse.gold(SALES.table).marks().get("built_at")
+    if built_at and datetime.fromisoformat(built_at) >= at:
         raise ValueError(f"The sales were built as of {built_at}, so later changes cannot be told apart")
-    ingest_new_loads(warehouse, sources, first, SALES_SOURCES)
-    clean_new_loads(warehouse, Run.start(Stage.SILVER.value), SALES_SOURCES)
-    update_dimensions(warehouse, Run.start(Stage.DIMENSIONS.value))
-    update_sales(warehouse, Run.start(Stage.FACTS.value))
+    runs = {stage: Run.start(stage.value, at) for stage in Stage if stage is not Stage.VIEWS}
+    ingest_new_loads(warehouse, sources, runs[Stage.BRONZE], SALES_SOURCES)
+    clean_new_loads(warehouse, runs[Stage.SILVER], SALES_SOURCES)
+    update_dimensions(warehouse, runs[Stage.DIMENSIONS])
+    update_sales(warehouse, runs[Stage.FACTS])
+    return list(runs.values())
 
 
 def incremental_fact_sales(

@@ -20,7 +20,7 @@ class RefreshFailed(RuntimeError):
     """A refresh did not finish. ``runs`` are those it started, ``errors`` the cause per failed stage."""
 
     def __init__(self, runs: list[Run], errors: Mapping[Stage, Exception]) -> None:
-        super().__init__("; ".join(f"{stage.name.lower()}: {error}" for stage, error in errors.items()))
+        super().__init__("\n".join(f"{stage.name.lower()}: {error}" for stage, error in errors.items()))
         self.runs, self.errors = runs, errors
 
 

@@ -52,11 +52,16 @@ class History(Enum):
     BY_RUN = "run"
 
 
+def _describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
+
+
 class StageFailed(RuntimeError):
     """Some tables of a stage failed. ``errors`` holds the cause for each."""
 
     def __init__(self, run: Run, errors: Mapping[str, Exception]) -> None:
-        super().__init__(f"Run {run.id} failed for {', '.join(errors)}")
+        causes = [f"{name}: {_describe(error).splitlines()[0]}" for name, error in errors.items()]
+        super().__init__("\n  ".join([f"Run {run.id} failed", *causes]))
         self.errors = errors
 
 
@@ -79,7 +84,7 @@ def run_tables(
             counts[name] = writes[name]()
         except Exception as error:
             errors[name] = error
-            entry["error_message"] = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
+            entry["error_message"] = _describe(error)
         entry |= {"ended_at": now(), "status": "FAILED" if name in errors else "SUCCESS"}
         rows = counts.get(name, 0)
         if stage is not Stage.BRONZE:

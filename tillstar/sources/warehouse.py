@@ -40,6 +40,7 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
+    changed_rows: int = 0
     key: list[str] = field(default_factory=list)
     last_upsert: str | None = None
     marks: dict[str, object] = field(default_factory=dict)
@@ -63,13 +64,11 @@ class Table:
     def marks(self) -> dict[str, object]:
         return self._manifest().marks
 
-    def read(self, or_empty_like: DataFrame | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table as it is now. The frame is not affected by later writes."""
         manifest = self._manifest()
         if not manifest.version:
-            if or_empty_like is None:
-                raise MissingTable(f"No table is stored at {self.path}")
-            return or_empty_like.limit(0)
+            raise MissingTable(f"No table is stored at {self.path}")
         rows = self._scan(StructType.fromJson(manifest.schema), *manifest.folders)
         if not manifest.change_sets:
             return rows
@@ -77,7 +76,7 @@ class Table:
         changes = union_tagged({n: self._scan(schema, folder) for n, folder in enumerate(manifest.change_sets)}, "_set")
         if len(manifest.change_sets) > 1:
             changes = dedup_latest(changes, manifest.key, "_set")
-        return apply_changes(rows, changes, manifest.key)
+        return apply_changes(rows, changes, manifest.key, manifest.changed_rows)
 
     def last_changes(self) -> DataFrame:
         """The change set of the latest ``upsert``."""
@@ -100,9 +99,7 @@ class Table:
         folder, count = self._write(rows, manifest, high_water, marks, partition_by)
         if expected_rows not in (None, count):
             raise ValueError(f"Expected {expected_rows} rows for {self.path}, but {count} arrived")
-        manifest.folders, manifest.change_sets, manifest.last_upsert = [folder], [], None
-        manifest.partition_by = list(partition_by)
-        self._publish(manifest)
+        self._publish(_Manifest(manifest.version, manifest.schema, [folder], list(partition_by), marks=manifest.marks))
         return count
 
     def append(self, rows: DataFrame, high_water: str | None = None, **marks: object) -> int:
@@ -131,6 +128,7 @@ class Table:
             manifest.folders.append(folder)
         elif count:
             manifest.change_sets.append(folder)
+            manifest.changed_rows += count
         manifest.key, manifest.last_upsert = list(key), folder
         self._publish(manifest)
         return count

@@ -21,6 +21,7 @@ from tillstar.model.silver import clean_with_precedence
 from tillstar.operators.changes import BEFORE, CHANGE, DELETE, newer_rows
 from tillstar.operators.cleanse import PRECEDENCE, stamp_audit
 from tillstar.operators.joins import same_values
+from tillstar.operators.keysets import keep_keys
 from tillstar.run import Run
 from tillstar.sources.catalog import SOURCES
 from tillstar.sources.landing import Landing
@@ -67,13 +68,14 @@ class StreamJob(ABC):
         table, key = self.table(name), [SOURCES[name].key]
         if not self.has_taken(name, batch_id):
             arrivals = stamp_audit(clean_with_precedence(name, landed), "silver", Run.start("stream"))
-            table.upsert(newer_rows(table.read(or_empty_like=arrivals), arrivals, key, PRECEDENCE), key, batch=batch_id)
+            stored = keep_keys(table.read(), landed.select(key)) if table.exists() else arrivals.limit(0)
+            table.upsert(newer_rows(stored, arrivals, key, PRECEDENCE), key, batch=batch_id)
         return table.last_changes()
 
     def add_to_totals(self, name: str, moves: DataFrame, key: Sequence[str], count: str, batch_id: int) -> None:
         """Add one row of signed amounts per ``key`` to stored totals. A total whose ``count`` reaches 0 goes."""
         table = self.table(name)
-        stored = table.read(or_empty_like=moves).select(*key, F.struct("*").alias(BEFORE))
+        stored = (table.read() if table.exists() else moves.limit(0)).select(*key, F.struct("*").alias(BEFORE))
         sums = {
             column.name: (or_zero(column.name) + or_zero(f"{BEFORE}.{column.name}")).cast(column.dataType)
             for column in moves.schema

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.model.dimensions import CUSTOMER, stage_customers
 from tillstar.model.silver import clean, silver_columns
-from tillstar.operators.joins import header_join
+from tillstar.operators.keysets import keep_keys
 from tillstar.plans.store import restate_dimension
 from tillstar.run import Run
 from tillstar.sources.landing import Landing
@@ -44,7 +44,7 @@ class CustomerHistoryStream(StreamJob):
         if not self.has_taken("landed", batch_id):
             self.table("landed").append(batch, batch=batch_id)
         if not self.has_taken(CUSTOMER.table, batch_id):
-            mentioned = header_join(self.table("landed").read(), batch.select(CUSTOMER.id).distinct(), CUSTOMER.id)
+            mentioned = keep_keys(self.table("landed").read(), batch.select(CUSTOMER.id))
             observations = stage_customers(clean("customers", mentioned, per_load=True))
             restate_dimension(self.table(CUSTOMER.table), CUSTOMER, observations, Run.start("stream"), batch=batch_id)
 

@@ -13,7 +13,7 @@ from tillstar.model.calendar import date_key
 from tillstar.model.silver import net_revenue
 from tillstar.operators.changes import SIGN, signed_rows
 from tillstar.operators.frames import union_all, union_tagged
-from tillstar.operators.joins import header_join
+from tillstar.operators.keysets import keep_keys
 from tillstar.session import side_by_side
 from tillstar.streaming.job import StreamJob
 
@@ -99,7 +99,7 @@ class DailyRevenueStream(StreamJob):
                 self.table("order_items").read().withColumns(amounts).select("order_id", *amounts),
             ]
         )
-        current = header_join(stored, moved.select("order_id").distinct(), "order_id")
+        current = keep_keys(stored, moved.select("order_id"))
         return union_all([current, moved]).groupBy("order_id").agg(
             *[F.max(name).alias(name) for name in ("day", "redated", "former_day")],
             *[or_zero(F.sum(name)).alias(name) for amount in amounts for name in (amount, f"{amount}_moved")],
