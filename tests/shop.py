@@ -108,7 +108,8 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
         for _ in range(KEYS.get(source.key, 120) * (8 if name in ("customers", "products") else 4)):
             key = some_id(source.key)
             changed = dice.sample(others, dice.randint(0, 2)) if key in latest else others
-            row = latest.get(key, {source.key: key}) | {column: value(column, source.columns[column]) for column in changed}
+            news = {column: value(column, source.columns[column]) for column in changed}
+            row = latest.get(key, {source.key: key}) | news
             if key not in latest or dice.random() < 0.7:
                 row["at"] = dice.choice(loads)
             rows.append(row)

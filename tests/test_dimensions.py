@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame
+from tillstar.functions.casts import literal
 from tillstar.functions.text import row_hash
+from tillstar.operators.frames import derive
 from tillstar.operators.scd import START_OF_TIME, Dimension, assign_surrogate_keys
 from tillstar.plans.store import merge_dimension, restate_dimension
 from tillstar.run import Run
@@ -30,14 +31,14 @@ def new_table(spark):
 
 def merge(table, dimension, number, *rows):
     staged = frame(table.spark, "shop_id bigint, city string, note string", rows)
-    merge_dimension(table, dimension, staged.withColumn("row_hash", row_hash("city")), Run(f"run{number}", day(number)))
+    merge_dimension(table, dimension, derive(staged, row_hash=row_hash("city")), Run(f"run{number}", day(number)))
     return table.read()
 
 
 def restate(table, *rows):
     dated = [(shop, city, None, day(number)) for shop, number, city in rows]
     seen = frame(table.spark, "shop_id bigint, city string, note string, _loaded_at timestamp_ntz", dated)
-    return restate_dimension(table, VERSIONED, seen.withColumn("row_hash", row_hash("city")), Run.start("test"))
+    return restate_dimension(table, VERSIONED, derive(seen, row_hash=row_hash("city")), Run.start("test"))
 
 
 def versions(table, *columns):
@@ -57,7 +58,12 @@ def test_an_upsert_overwrites_with_nulls_keeps_keys_and_leaves_absent_members(sp
     second = merge(table, OVERWRITTEN, 2, (1, None, "new"), (3, "Cliff", None))
     assert_same_rows(
         second.select("shop_id", "city", "note", "_dim_run_id"),
-        [(None, "Unknown", None, "run1"), (1, None, "new", "run2"), (2, "Brook", "kept", "run1"), (3, "Cliff", None, "run2")],
+        [
+            (None, "Unknown", None, "run1"),
+            (1, None, "new", "run2"),
+            (2, "Brook", "kept", "run1"),
+            (3, "Cliff", None, "run2"),
+        ],
     )
     before, after = (dict(rows.select("shop_id", "shop_key").collect()) for rows in (first, second))
     assert before[None] == -1 and before.items() <= after.items() and after[3] > max(before.values())
@@ -87,8 +93,8 @@ def test_untracked_changes_and_absent_members_change_nothing(spark):
 
 def test_a_member_with_only_closed_versions_reopens_at_the_run_time(spark):
     table = new_table(spark)
-    closed = {"is_current": F.lit(False), "valid_to": Run("closing", day(2)).time}
-    table.replace(merge(table, VERSIONED, 1, (1, "Aston", None)).where("shop_id = 1").withColumns(closed))
+    opened = merge(table, VERSIONED, 1, (1, "Aston", None)).where("shop_id = 1")
+    table.replace(derive(opened, is_current="false", valid_to=literal(day(2))))
     merge(table, VERSIONED, 5, (1, "Aston", None))
     assert_same_rows(versions(table), [(1, "Aston", START_OF_TIME, day(2)), (1, "Aston", day(5), None)])
 
@@ -142,8 +148,11 @@ def test_history_outlives_the_loads_it_came_from(spark):
     assert_same_rows(versions(table), expected)
 
 
+CITY_PER_SHOP = st.dictionaries(st.integers(0, 15), st.sampled_from(["A", "B", "", None]), min_size=8)
+
+
 @examples(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.dictionaries(st.integers(0, 15), st.sampled_from(["A", "B", "", None]), min_size=8), min_size=4, max_size=4))
+@given(st.lists(CITY_PER_SHOP, min_size=4, max_size=4))
 def test_merging_load_by_load_equals_building_the_history_at_once(spark, loads):
     merged, built = new_table(spark), new_table(spark)
     for number, load in enumerate(loads):

@@ -1,6 +1,7 @@
 """Column expressions on hand-worked cases. All names are made up."""
 
 import hashlib
+import random
 import string
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,12 +10,21 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, settings
-from tillstar.functions.casts import read_date, read_integer
+from tillstar.functions.casts import literal, read_date, read_integer
 from tillstar.functions.dates import days_between, seconds_between, start_of_hour
-from tillstar.functions.numbers import as_price, clamp_min, exact_mean, growth, null_out_of_range, percent, ratio
+from tillstar.functions.numbers import (
+    as_price,
+    clamp_min,
+    exact_mean,
+    growth,
+    null_out_of_range,
+    percent,
+    ratio,
+    sum_amounts,
+    sum_totals,
+)
 from tillstar.functions.text import lower_case, row_hash, title_case, upper_case
 from tillstar.model.calendar import calendar, date_key
 from tillstar.model.dimensions import age_band
@@ -27,7 +37,13 @@ def apply(spark, function, kind, *columns):
     names = [f"c{place}" for place in range(len(columns))]
     rows = [dict(zip(names, values)) for values in zip(*columns)]
     frame = literal_frame(spark, rows, ", ".join(f"{name} {kind}" for name in names))
-    return [row[0] for row in frame.select(function(*map(F.col, names))).collect()]
+    return [row[0] for row in frame.selectExpr(function(*names)).collect()]
+
+
+def test_constants_reach_spark_unchanged(spark):
+    texts = ["", "it's", "back\\slash\\", "\\'; --", "${system:user.name}", "{0} %_ \\% \\n\n\t🙂"]
+    values = [*texts, None, True, -7, 2**40, 0.1, 1e-300, date(2024, 2, 29), datetime(2024, 3, 10, 2, 30, 0, 1)]
+    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
 def test_title_case(spark):
@@ -71,7 +87,7 @@ def test_trimming_leaves_tabs(spark):
 
 def test_row_hash_keeps_the_place_of_nulls_and_the_cents_of_money(spark):
     rows = [{"name": None, "price": Decimal("12.50")}, {"name": "", "price": Decimal("12.50")}]
-    hashes = literal_frame(spark, rows, "name string, price decimal(10,2)").select(row_hash("name", "price"))
+    hashes = literal_frame(spark, rows, "name string, price decimal(10,2)").selectExpr(row_hash("name", "price"))
     assert {row[0] for row in hashes.collect()} == {hashlib.md5(b"|12.50").hexdigest()}
 
 
@@ -98,6 +114,16 @@ def test_prices_go_to_the_nearest_cent(spark):
     assert prices == [Decimal("0.30"), Decimal("1.01"), Decimal("-99999999.99"), None, None]
 
 
+def test_sums_are_exact_to_the_cent_at_every_magnitude(spark):
+    dice = random.Random(1)
+    cents = [dice.randrange(1 - 10**digits, 10**digits) for digits in range(1, 13) for _ in range(500)]
+    amounts = [Decimal(value).scaleb(-2) for value in [*cents, *[10**12 - 1] * 20_001]]
+    assert apply(spark, sum_amounts, "decimal(12,2)", [*amounts, None]) == [sum(amounts)]
+    assert apply(spark, sum_amounts, "decimal(12,2)", [None]) == [None]
+    totals = [Decimal("12345678901234567890.12"), Decimal("0.01")]
+    assert apply(spark, sum_totals, "decimal(22,2)", totals) == [sum(totals)]
+
+
 def test_range_repairs_leave_nulls_alone(spark):
     assert apply(spark, clamp_min, "bigint", [-3, 0, 4, None]) == [0, 0, 4, None]
     ratings = apply(spark, lambda stars: null_out_of_range(stars, 1, 5), "bigint", [0, 1, 5, 6, None])

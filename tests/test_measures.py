@@ -58,8 +58,9 @@ def star(spark, tmp_path_factory):
 
 
 def test_each_sale_keeps_the_cost_and_address_of_its_moment(star):
+    amounts = ["gross_revenue", "net_revenue", "cost_amt", "gross_margin"]
     assert_same_rows(
-        star.rows(SALES, "order_item_id", "customer.country", "gross_revenue", "net_revenue", "cost_amt", "gross_margin"),
+        star.rows(SALES, "order_item_id", "customer.country", *amounts),
         [
             (1, "North", Decimal("30.00"), Decimal("27.50"), Decimal("12.00"), Decimal("15.50")),
             (2, "North", 100, 100, 4, 96),
@@ -105,7 +106,8 @@ def test_an_attribute_filters_and_splits_only_the_facts_it_describes(star):
 
 
 def test_any_report_runs_under_a_selection(spark, star):
-    assert_same_rows(revenue_by_country(spark, star.where({"date.month_num": 3})), [("North", 1, 100), ("South", 1, 200)])
+    march = star.where({"date.month_num": 3})
+    assert_same_rows(revenue_by_country(spark, march), [("North", 1, 100), ("South", 1, 200)])
     events = customer_timeline(spark, star.where({"customer.customer_id": 1})).orderBy("event_number")
     assert [row.event_type for row in events.collect()] == ["order"] * 3 + ["return"] * 2
 

@@ -135,7 +135,8 @@ def test_rows_are_numbered_across_slices(spark, within):
 
 
 def test_flattening_goes_up_one_level(spark):
-    nodes = frame(spark, "id bigint, parent bigint, name string", [(1, None, "a"), (2, 1, "b"), (3, 2, "c"), (4, 9, "d")])
+    rows = [(1, None, "a"), (2, 1, "b"), (3, 2, "c"), (4, 9, "d")]
+    nodes = frame(spark, "id bigint, parent bigint, name string", rows)
     flat = hierarchy_flatten(nodes, "id", "parent", "name", "above").select("name", "above")
     assert_same_rows(flat, [("a", None), ("b", "a"), ("c", "b"), ("d", None)])
 

@@ -12,8 +12,9 @@ from tillstar.model.facts import FACTS, SALES
 from tillstar.model.star import StoredStar
 from tillstar.model.views import log_history
 from tillstar.operators import keysets
+from tillstar.operators.frames import derive
 from tillstar.plans import tables
-from tillstar.plans.incremental import apply_sales_loads, ingest_new_loads
+from tillstar.plans.incremental import apply_new_loads, ingest_new_loads
 from tillstar.plans.refresh import RefreshFailed, refresh, remaining_stages
 from tillstar.plans.stages import History, Stage, StageFailed, load_facts, logged, refresh_silver, run_tables
 from tillstar.run import Run
@@ -39,7 +40,7 @@ def surrogate_keys(warehouse):
     for dimension in DIMENSIONS.values():
         if warehouse.gold(dimension.table).exists():
             identity = [dimension.key, dimension.id, *(["valid_from"] if dimension.versioned else [])]
-            rows = StoredStar(warehouse).dimension(dimension, *identity).collect()
+            rows = StoredStar(warehouse).dimension(dimension).select(identity).collect()
             assert len({row[0] for row in rows if row[0] > 0}) == len(rows) - 1
             found |= {(dimension.name, *row) for row in rows}
     return found
@@ -49,8 +50,14 @@ def assert_facts_are_right(warehouse, landing, facts=FACTS.values()):
     star = StoredStar(warehouse)
     for fact in facts:
         assert_matches_sql(star.rows(fact, *fact.columns), statement(fact.table), landing.folder)
-        through_keys = {name: f"{dimension.name}.{column}" for name, (dimension, column) in fact.links.items()}
-        assert_same_rows(star.rows(fact, **through_keys), star.rows(fact, *fact.links))
+        through_keys = star.rows(fact, *[dimension.key for dimension in fact.dimensions])
+        for dimension in fact.dimensions:
+            identity = [f"{column} AS {name}" for name, (owner, column) in fact.links.items() if owner is dimension]
+            members = star.dimension(dimension)
+            if dimension.versioned:
+                members = derive(members, valid_from=f"if({dimension.key} = -1, NULL, valid_from)")
+            through_keys = through_keys.join(members.selectExpr(*identity), dimension.key)
+        assert_same_rows(through_keys.select(*fact.links), star.rows(fact, *fact.links))
 
 
 def failed_tables(warehouse, runs):
@@ -64,8 +71,8 @@ def test_a_second_refresh_changes_no_count_and_no_key(spark, warehouse, landing)
 
     assert surrogate_keys(warehouse) == keys
     assert_facts_are_right(warehouse, landing)
-    logs = [log_history(logged(warehouse, *runs)).select("layer", "object_name", "row_count") for runs in (first, second)]
-    assert_same_rows(*logs)
+    logs = [log_history(logged(warehouse, *runs)) for runs in (first, second)]
+    assert_same_rows(*[log.select("layer", "object_name", "row_count") for log in logs])
     assert_same_rows(spark.sql("SELECT count(*), count(DISTINCT run_id) FROM vw_run_history"), [(78, 8)])
     assert all(re.fullmatch(r"[a-z]+_\d{8}_\d{6}_[0-9a-f]{8}", run.id) for run in first)
 
@@ -165,27 +172,28 @@ def test_increments_on_a_refreshed_warehouse_equal_a_full_refresh(spark, warehou
     landing = Landing(spark, sample_dir)
     refresh(warehouse, landing.loads(before=datetime(2025, 3, 1)), facts_by_day=True)
     keys = surrogate_keys(warehouse)
-    apply_sales_loads(warehouse, landing.loads(before=datetime(2026, 6, 28)))
-    last_nights = log_history(logged(warehouse, *apply_sales_loads(warehouse, landing)))
+    apply_new_loads(warehouse, landing.loads(before=datetime(2026, 6, 28)))
+    last_nights = log_history(logged(warehouse, *apply_new_loads(warehouse, landing)))
 
-    assert_facts_are_right(warehouse, landing, [SALES])
+    assert_facts_are_right(warehouse, landing)
     assert keys < surrogate_keys(warehouse)
     rewritten = last_nights.where("object_name = 'FACT_SALES'").first().row_count
     assert 0 < rewritten < 0.05 * warehouse.gold(SALES.table).read().count()
 
-    apply_sales_loads(warehouse, landing)
-    for name in SALES.table, "dim_customer", "dim_product":
+    apply_new_loads(warehouse, landing)
+    for name in [*(fact.table for fact in FACTS.values()), "dim_customer", "dim_product"]:
         assert warehouse.gold(name).last_changes().isEmpty()
 
 
 def test_increments_catch_up_after_failures_even_without_broadcast_keys(warehouse, landing, monkeypatch):
     monkeypatch.setattr(keysets, "MAX_BROADCAST_KEYS", 100)
-    apply_sales_loads(warehouse, landing.loads(before=datetime(2024, 1, 1)))
+    apply_new_loads(warehouse, landing.loads(before=datetime(2024, 1, 1)))
     for year, victim in {2025: "dim_product", 2026: SALES.table}.items():
         with failing_writes(victim), pytest.raises(StageFailed):
-            apply_sales_loads(warehouse, landing.loads(before=datetime(year, 1, 1)))
-    apply_sales_loads(warehouse, landing)
+            apply_new_loads(warehouse, landing.loads(before=datetime(year, 1, 1)))
+    apply_new_loads(warehouse, landing)
 
-    assert_facts_are_right(warehouse, landing, [SALES])
+    assert_facts_are_right(warehouse, landing)
     for name in "customer", "product":
-        assert_matches_sql(StoredStar(warehouse).dimension(DIMENSIONS[name]), statement(f"dim_{name}"), landing.folder)
+        history = warehouse.gold(f"dim_{name}").read().select(*DIMENSIONS[name].columns)
+        assert_matches_sql(history, statement(f"dim_{name}"), landing.folder)

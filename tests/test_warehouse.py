@@ -83,7 +83,7 @@ def test_the_second_writer_of_a_version_fails(spark, tmp_path):
     manifest.create_text("first")
     with pytest.raises(FileExistsError):
         manifest.create_text("second")
-    assert manifest.read_text() == "first"
+    assert Location(spark, str(tmp_path)).read_last("*.json") == "first"
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import money_sum
+from tillstar.functions.numbers import sum_amounts
 from tillstar.model.facts import SALES
 from tillstar.model.star import Star, open_star
+from tillstar.operators.frames import aggregate, derive
 from tillstar.session import scratch_path
 from tillstar.sources.warehouse import Table
 
@@ -20,21 +20,23 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def monthly_sketches(star: Star) -> DataFrame:
     """Each month's number of lines, and mergeable summaries of its buyers and orders."""
-    sales = star.rows(SALES, "date.year", "date.year_month", "customer_id", "order_id").dropna(subset="year")
-    return sales.groupBy("year", "year_month").agg(
-        F.count("*").alias("order_lines"),
-        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
-        F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
+    return aggregate(
+        star.rows(SALES, "date.year", "date.year_month", "customer_id", "order_id").where("year IS NOT NULL"),
+        ["year", "year_month"],
+        order_lines="count(*)",
+        customers=f"hll_sketch_agg(customer_id, {SKETCH_BITS})",
+        orders=f"hll_sketch_agg(order_id, {SKETCH_BITS})",
     )
 
 
 def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Buyers and orders per month, per year and overall, from the monthly summaries alone."""
-    period = F.explode(F.array("year_month", F.col("year").cast("string"), F.lit("all")))
-    return sketches.withColumn("period", period).groupBy("period").agg(
-        F.sum("order_lines").alias("order_lines"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+    return aggregate(
+        derive(sketches, period="explode(array(year_month, string(year), 'all'))"),
+        ["period"],
+        order_lines="sum(order_lines)",
+        approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
+        approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
     )
 
 
@@ -48,8 +50,7 @@ def approx_active_customers(spark: SparkSession, source: str | Star, target: str
 def approx_order_value_quantiles(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each month's typical and large order values, which the average hides."""
     sales = open_star(spark, source).rows(SALES, "date.year_month", "order_id", "net_revenue")
-    orders = sales.groupBy("year_month", "order_id").agg(money_sum("net_revenue").alias("value"))
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return orders.groupBy("year_month").agg(
-        F.count("*").alias("total_orders"), *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)]
-    )
+    orders = aggregate(sales, ["year_month", "order_id"], value=sum_amounts("net_revenue"))
+    estimates = f"percentile_approx(value, array{tuple(QUANTILES.values())}, {QUANTILE_ACCURACY})"
+    quantiles = {name: f"{estimates}[{place}]" for place, name in enumerate(QUANTILES)}
+    return aggregate(orders, ["year_month"], total_orders="count(*)", **quantiles)

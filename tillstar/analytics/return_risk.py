@@ -13,14 +13,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.dates import timestamp
+from tillstar.functions.casts import literal
 from tillstar.functions.numbers import or_zero, ratio
 from tillstar.model.facts import SALES
 from tillstar.model.star import Star, open_star
-from tillstar.operators.frames import literal_frame
+from tillstar.operators.frames import aggregate, derive, literal_frame, project
 from tillstar.operators.joins import key_lookup
 from tillstar.operators.scd import UNKNOWN_KEY
 from tillstar.session import materialize, scratch_path
@@ -29,54 +28,47 @@ from tillstar.sources.warehouse import Table
 TRACKED = ("category_id", "product_id")
 FEATURES = (*[f"{name}_lift" for name in TRACKED], "log_price", "log_quantity", "discount_share")
 FOLDS = 5
+FOLD = f"pmod(hash(order_id), {FOLDS})"
 # A track record starts from this many returns, and as many expected ones, so that short records stay near average.
-PRIOR_RETURNS = 5.0
+PRIOR_RETURNS = 5
 
 
 def labelled_lines(star: Star) -> DataFrame:
     """The dated sales, with what is known at the time of sale and whether the line came back."""
     known = ["order_date", "quantity", "unit_price", "discount_amt", *[f"product.{name}" for name in TRACKED]]
     sales = star.where({"sales.date_key": lambda key: key != UNKNOWN_KEY}).rows(SALES, *SALES.ids, *known)
-    returned = star.silver("returns", "order_item_id").distinct().withColumn("was_returned", F.lit(True))
+    returned = derive(star.silver("returns", "order_item_id").distinct(), was_returned="true")
     return sales.join(returned, "order_item_id", "left").fillna({"was_returned": False})
 
 
-def _fold() -> Column:
-    return F.pmod(F.hash("order_id"), F.lit(FOLDS))
-
-
-def _subject(name: str) -> Column:
+def _subject(name: str) -> str:
     """Whose track record applies, such as ``product_id=7``. Null has a record of its own."""
-    return F.concat_ws("=", F.lit(name), F.col(name).cast("string"))
+    return f"concat_ws('=', '{name}', string({name}))"
 
 
 def _track_records(lines: DataFrame, share: float) -> DataFrame:
     """The log of actual over expected returns per subject: over all lines, and leaving out each fold."""
-    folds = (
-        lines.select(F.explode(F.array(*map(_subject, TRACKED))).alias("subject"), "order_id", "was_returned")
-        .groupBy("subject", _fold().alias("fold"))
-        .agg(F.count("*").alias("lines"), F.count_if("was_returned").alias("returns"))
-    )
+    subjects = project(lines, "was_returned", fold=FOLD, subject=f"explode(array({', '.join(map(_subject, TRACKED))}))")
+    folds = aggregate(subjects, ["subject", "fold"], sold="count(*)", returned="count_if(was_returned)")
 
-    def lift(counted: Column) -> Column:
-        returns, sold = (or_zero(F.sum(F.when(counted, F.col(name)))) for name in ("returns", "lines"))
-        return F.log((returns + PRIOR_RETURNS) / (sold * share + PRIOR_RETURNS))
+    def lift(counted: str) -> str:
+        returned, sold = (f"sum(if({counted}, {name}, 0))" for name in ("returned", "sold"))
+        return f"ln(({returned} + {PRIOR_RETURNS}) / ({sold} * {literal(share)} + {PRIOR_RETURNS}))"
 
-    without_fold = F.array(*[lift(F.col("fold") != fold) for fold in range(FOLDS)])
-    return folds.groupBy("subject").agg(lift(F.lit(True)).alias("lift"), without_fold.alias("lift_without_fold"))
+    without_fold = ", ".join(lift(f"fold <> {fold}") for fold in range(FOLDS))
+    return aggregate(folds, ["subject"], lift=lift("true"), lift_without_fold=f"array({without_fold})")
 
 
-def _with_features(lines: DataFrame, records: DataFrame, lift: Column) -> DataFrame:
+def _with_features(lines: DataFrame, records: DataFrame, lift: str) -> DataFrame:
     for name in TRACKED:
-        found = key_lookup(lines.withColumn("_subject", _subject(name)), records, "_subject", "subject", "order_item_id")
-        lines = found.select(*lines.columns, or_zero(lift).alias(f"{name}_lift"))
-    discount_share = or_zero(ratio(F.col("discount_amt"), F.col("quantity") * F.col("unit_price")))
-    return lines.withColumns(
-        {
-            "log_price": F.log1p("unit_price"),
-            "log_quantity": F.log("quantity"),
-            "discount_share": F.least(F.greatest(discount_share, F.lit(0.0)), F.lit(1.0)),
-        }
+        found = key_lookup(derive(lines, _subject=_subject(name)), records, "_subject", "subject", "order_item_id")
+        lines = project(found, *lines.columns, f"{or_zero(lift)} AS {name}_lift")
+    discount_share = or_zero(ratio("discount_amt", "quantity * unit_price"))
+    return derive(
+        lines,
+        log_price="log1p(unit_price)",
+        log_quantity="ln(quantity)",
+        discount_share=f"least(greatest({discount_share}, 0), 1)",
     )
 
 
@@ -89,15 +81,15 @@ class ReturnRiskModel:
 
     def train(self, lines: DataFrame) -> None:
         """Fit and store the model. Lines that all had the same outcome give a constant probability."""
-        count, returns = lines.agg(F.count("*"), F.count_if("was_returned")).first()
+        count, returns = project(lines, "count(*)", "count_if(was_returned)").first()
         share = (returns + 0.5) / (count + 1)
         self.records.replace(_track_records(lines, share))
 
         weights = {"intercept": math.log(share / (1 - share)), **dict.fromkeys(FEATURES, 0.0)}
         if 0 < returns < count:
-            examples = _with_features(lines, self.records.read(), F.col("lift_without_fold")[_fold()])
+            examples = _with_features(lines, self.records.read(), f"lift_without_fold[{FOLD}]")
             examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-            labelled = examples.select("features", F.col("was_returned").cast("double").alias("label"))
+            labelled = project(examples, "features", label="double(was_returned)")
             fitted = LogisticRegression(regParam=10 / count, maxIter=25, tol=1e-5).fit(labelled)
             weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
         schema = ", ".join(f"{name} double" for name in weights)
@@ -106,9 +98,9 @@ class ReturnRiskModel:
     def score(self, lines: DataFrame) -> DataFrame:
         """Add ``return_probability``. A category or product without a track record counts as average."""
         weights = self.weights.read().first()
-        log_odds = sum((F.col(name) * weights[name] for name in FEATURES), F.lit(weights["intercept"]))
-        featured = _with_features(lines, self.records.read(), F.col("lift"))
-        return featured.select(*lines.columns, (1 / (1 + F.exp(-log_odds))).alias("return_probability"))
+        terms = [literal(weights["intercept"]), *[f"{name} * {literal(weights[name])}" for name in FEATURES]]
+        featured = _with_features(lines, self.records.read(), "lift")
+        return project(featured, *lines.columns, return_probability=f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
 def return_risk_scores(
@@ -116,7 +108,7 @@ def return_risk_scores(
 ) -> DataFrame:
     """Train on the lines ordered before ``cutoff``, store the model in ``model_dir`` and score the others."""
     lines = materialize(labelled_lines(open_star(spark, source)))
-    earlier = F.col("order_date") < timestamp(cutoff)
     model = ReturnRiskModel(spark, model_dir or scratch_path(spark, "return-risk"))
-    model.train(lines.where(earlier))
-    return model.score(lines.where(~earlier)).select("order_item_id", "was_returned", "return_probability")
+    model.train(lines.where(f"order_date < {literal(cutoff)}"))
+    scored = model.score(lines.where(f"order_date >= {literal(cutoff)}"))
+    return project(scored, "order_item_id", "was_returned", "return_probability")

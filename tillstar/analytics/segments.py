@@ -6,58 +6,57 @@ table with one row per segment: its centre, and the means and scales of the stan
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.casts import literal
 from tillstar.functions.numbers import clamp_min, exact_mean, or_zero
 from tillstar.measures.evaluate import evaluate
 from tillstar.model.star import Star, open_star
-from tillstar.operators.frames import literal_frame
+from tillstar.operators.frames import aggregate, derive, literal_frame, project
 from tillstar.session import materialize, scratch_path
 from tillstar.sources.warehouse import Table
 
 FIGURES = ("total_orders", "total_revenue", "total_refunds")
+LOGARITHMS = [f"log1p({clamp_min(name)})" for name in FIGURES]
 MODEL_SCHEMA = "segment bigint, centre array<double>, means array<double>, scales array<double>"
 
 
-def _logarithms() -> list[Column]:
-    return [F.log1p(clamp_min(F.col(name))) for name in FIGURES]
+def _array(values: Iterable[str]) -> str:
+    return f"array({', '.join(values)})"
 
 
-def _point(means: Sequence[float], scales: Sequence[float]) -> Column:
-    return F.array(*[(value - mean) * scale for value, mean, scale in zip(_logarithms(), means, scales)])
+def _point(means: Sequence[float], scales: Sequence[float]) -> str:
+    return _array(f"({x} - {literal(mean)}) * {literal(scale)}" for x, mean, scale in zip(LOGARITHMS, means, scales))
 
 
-def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
+def _nearest(centres: Mapping[int, Sequence[float]]) -> str:
     """The label of the centre nearest to ``point``. Ties go by the centres, so relabelling moves nobody."""
-    candidates = [
-        F.struct(
-            sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance"),
-            F.lit(place).alias("place"),
-            F.lit(label).cast("bigint").alias("label"),
-        )
-        for place, (label, centre) in enumerate(sorted(centres.items(), key=lambda entry: entry[1]))
-    ]
-    return F.array_min(F.array(*candidates))["label"]
+    candidates = []
+    for place, label in enumerate(sorted(centres, key=centres.get)):
+        distance = " + ".join(f"pow(point[{axis}] - {literal(value)}, 2)" for axis, value in enumerate(centres[label]))
+        candidates.append(f"struct({distance} AS distance, {place} AS place, {label}L AS label)")
+    return f"array_min({_array(candidates)}).label"
 
 
 def fit_segments(customers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Learn at most ``segments`` segments, numbered from 1 by rising mean revenue."""
     spark = customers.sparkSession
-    scale = [F.when(F.min(x) < F.max(x), F.try_divide(F.lit(1), F.stddev_pop(x))).otherwise(0.0) for x in _logarithms()]
-    count, means, scales = customers.agg(F.count("*"), F.array(*map(F.avg, _logarithms())), F.array(*scale)).first()
+    mean = _array(f"avg({x})" for x in LOGARITHMS)
+    scale = _array(f"if(min({x}) < max({x}), try_divide(1, stddev_pop({x})), 0)" for x in LOGARITHMS)
+    count, means, scales = project(customers, "count(*)", mean, scale).first()
     if not count:
         return literal_frame(spark, [], MODEL_SCHEMA)
 
-    points = customers.withColumn("point", _point(means, scales))
+    points = derive(customers, point=_point(means, scales))
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(vectors)
     centres = {label: centre.tolist() for label, centre in enumerate(clustering.clusterCenters())}
-    used = points.groupBy(_nearest(centres).alias("label")).agg(exact_mean("total_revenue").alias("revenue"))
+    used = aggregate(points, [f"{_nearest(centres)} AS label"], revenue=exact_mean("total_revenue"))
     by_revenue = sorted((row.revenue, row.label) for row in used.collect())
     model = [
         {"segment": number, "centre": centres[label], "means": means, "scales": scales}
@@ -70,16 +69,16 @@ def assign_segments(customers: DataFrame, model: DataFrame) -> DataFrame:
     """Add the segment whose centre is nearest to each customer."""
     segments = model.collect()
     if not segments:
-        return customers.withColumn("segment", F.lit(None).cast("bigint"))
-    points = customers.withColumn("point", _point(segments[0].means, segments[0].scales))
-    return points.withColumn("segment", _nearest({row.segment: row.centre for row in segments})).drop("point")
+        return derive(customers, segment="bigint(NULL)")
+    points = derive(customers, point=_point(segments[0].means, segments[0].scales))
+    return derive(points, segment=_nearest({row.segment: row.centre for row in segments})).drop("point")
 
 
 def customer_segments(spark: SparkSession, source: str | Star, model_dir: str | None = None) -> DataFrame:
     """Learn five segments of the buying customers, store the model in ``model_dir`` and assign everyone."""
     lifetimes = evaluate(open_star(spark, source), FIGURES, ["customer.customer_id"])
     buyers = lifetimes.dropna(subset=["customer_id", "total_orders"])
-    buyers = materialize(buyers.withColumn("total_refunds", or_zero("total_refunds")))
+    buyers = materialize(derive(buyers, total_refunds=or_zero("total_refunds")))
     model = Table(spark, model_dir or scratch_path(spark, "segments"))
     model.replace(fit_segments(buyers).coalesce(1))
     return assign_segments(buyers, model.read())

@@ -16,7 +16,7 @@ from tillstar.measures.catalog import MEASURES
 from tillstar.measures.evaluate import evaluate
 from tillstar.model import views
 from tillstar.model.star import Star, open_star
-from tillstar.plans.incremental import apply_sales_loads
+from tillstar.plans.incremental import apply_new_loads
 from tillstar.plans.refresh import RefreshFailed, refresh, remaining_stages
 from tillstar.plans.stages import History, Stage, StageFailed, logged
 from tillstar.quality import counts, readability, star_checks
@@ -73,9 +73,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Carry only the new loads into the sales fact."""
+    """Carry only the new loads into the warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    done = apply_sales_loads(warehouse, _sources(spark, args))
+    done = apply_new_loads(warehouse, _sources(spark, args))
     return views.log_history(logged(warehouse, *done)).orderBy("started_at")
 
 

@@ -1 +1,6 @@
-"""Column expressions. All are built from Spark's own functions and none depends on session settings."""
+"""Reusable Spark SQL expressions. None depends on the session's time zone or starts a Python worker.
+
+Each function takes column names or other expressions as text and returns text, for ``selectExpr``,
+``where`` and ``expr``. Text reaches the JVM in one call where ``Column`` operators take dozens, which
+saves seconds on a plan as large as a fact's.
+"""

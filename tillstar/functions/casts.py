@@ -1,28 +1,38 @@
-"""Conversions that either fail loudly or give null, whatever the session's ANSI mode."""
+"""Constants, and conversions that either fail loudly or give null, whatever the session's ANSI mode."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+import re
+from datetime import date, datetime
 
 # Spark's casts forgive tabs, fractions and partial dates. Landed text must match these in full.
 INTEGER_TEXT = r"\A *[+-]?[0-9]{1,18} *\z"
 DATE_TEXT = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
-def strict_cast(value: Column, to: DataType) -> Column:
+def literal(value: str | bool | int | float | date | None) -> str:
+    """A Python value as an SQL constant. Times have no zone."""
+    if isinstance(value, str):
+        # The brace is escaped so that Spark does not take ${name} for one of its variables.
+        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
+    if isinstance(value, date):
+        return f"{'TIMESTAMP_NTZ' if isinstance(value, datetime) else 'DATE'} '{value}'"
+    if isinstance(value, float):
+        return f"double('{value}')"
+    return "NULL" if value is None else str(value)
+
+
+def strict_cast(value: str, to: str) -> str:
     """Cast, and fail the job on a value that does not fit. NaN is taken as an exporter's way to write null."""
-    text = value.cast("string")
-    failure = F.raise_error(F.concat(F.lit(f"Value does not fit {to.simpleString()}: "), text))
-    return F.coalesce(value.try_cast(to), F.when(text != "NaN", failure))
+    failure = f"raise_error('Value does not fit {to}: ' || string({value}))"
+    return f"coalesce(try_cast({value} AS {to}), CASE WHEN string({value}) <> 'NaN' THEN {failure} END)"
 
 
-def read_integer(text: Column) -> Column:
+def read_integer(text: str) -> str:
     """An optional sign and up to 18 digits as a number; anything else is null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    return f"CASE WHEN regexp_like({text}, {literal(INTEGER_TEXT)}) THEN try_cast({text} AS bigint) END"
 
 
-def read_date(text: Column) -> Column:
+def read_date(text: str) -> str:
     """A real date written ``yyyy-MM-dd``; anything else is null."""
-    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
+    return f"CASE WHEN regexp_like({text}, {literal(DATE_TEXT)}) THEN try_cast({text} AS date) END"

@@ -8,31 +8,25 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillstar.functions.casts import literal
 
 
-def timestamp(moment: datetime | str) -> Column:
-    """A zoneless timestamp literal."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
-
-
-def day_number(moment: Column) -> Column:
+def day_number(moment: str) -> str:
     """The date as the number ``yyyymmdd``."""
-    return F.year(moment).cast("bigint") * 10000 + F.month(moment) * 100 + F.dayofmonth(moment)
+    return f"(year({moment}) * 10000L + month({moment}) * 100 + day({moment}))"
 
 
-def days_between(start: Column, end: Column) -> Column:
+def days_between(start: str, end: str) -> str:
     """Midnights crossed: 23:59 to 00:01 is one day."""
-    return F.datediff(end, start).cast("bigint")
+    return f"bigint(datediff({end}, {start}))"
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """Full seconds crossed: 0.9 to 1.1 is one second."""
-    origin = timestamp(datetime.min)
-    return (end - origin).cast("bigint") - (start - origin).cast("bigint")
+    origin = literal(datetime.min)
+    return f"(bigint({end} - {origin}) - bigint({start} - {origin}))"
 
 
-def start_of_hour(moment: Column) -> Column:
-    parts = F.year(moment), F.month(moment), F.dayofmonth(moment), F.hour(moment)
-    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+def start_of_hour(moment: str) -> str:
+    """The moment without its minutes and seconds."""
+    return f"make_timestamp_ntz(year({moment}), month({moment}), day({moment}), hour({moment}), 0, 0)"

@@ -1,62 +1,72 @@
-"""Money, range repairs and ratios. Money is decimal, so sums are exact in any order."""
+"""Money, range repairs and ratios. Money is exact, so its sums do not depend on the order of rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
 from tillstar.functions.casts import strict_cast
 
-PRICE = DecimalType(10, 2)
-AMOUNT = DecimalType(12, 2)
-TOTAL = DecimalType(22, 2)
+PRICE = "decimal(10,2)"
+AMOUNT = "decimal(12,2)"
+TOTAL = "decimal(22,2)"
 
 
-def as_price(value: Column) -> Column:
-    """A unit price, fee or discount in cents; one that does not fit fails the job."""
+def as_price(value: str) -> str:
+    """A unit price, fee or discount, rounded to cents; one that does not fit fails the job."""
     return strict_cast(value, PRICE)
 
 
-def as_amount(value: Column) -> Column:
-    """The amount of a line, an order or a budget in cents; one that does not fit fails the job."""
+def as_amount(value: str) -> str:
+    """The amount of a line, an order or a budget, rounded to cents; one that does not fit fails the job."""
     return strict_cast(value, AMOUNT)
 
 
-def money_sum(value: Column | str) -> Column:
-    """The exact sum of many amounts; null if there is none."""
-    return F.sum(value).cast(TOTAL)
+def as_total(value: str) -> str:
+    """A sum of amounts, or a figure computed from such sums."""
+    return f"CAST({value} AS {TOTAL})"
+
+
+def sum_amounts(amount: str) -> str:
+    """The exact sum of prices or amounts, up to 9 * 10^16; null if there is none.
+
+    They are added as whole cents, which is several times faster than a decimal of over 18 digits.
+    The twelve digits of an amount pass through a double unharmed.
+    """
+    return as_total(f"sum(bigint(rint(double({amount}) * 100))) * 0.01")
+
+
+def sum_totals(total: str) -> str:
+    """The exact sum of sums, which may have too many digits for ``sum_amounts``."""
+    return as_total(f"sum({total})")
 
 
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+def or_zero(value: str) -> str:
+    return f"coalesce({value}, 0)"
 
 
-def clamp_min(value: Column, least: int = 0) -> Column:
+def clamp_min(value: str, least: int = 0) -> str:
     """Raise smaller values to ``least``. Unlike ``greatest``, this leaves a null alone."""
-    return F.when(value < least, least).otherwise(value)
+    return f"if({value} < {least}, {least}, {value})"
 
 
-def null_out_of_range(value: Column, low: int, high: int) -> Column:
+def null_out_of_range(value: str, low: int, high: int) -> str:
     """Keep values from ``low`` to ``high``, both included."""
-    return F.when(value.between(low, high), value)
+    return f"CASE WHEN {value} >= {low} AND {value} <= {high} THEN {value} END"
 
 
-def ratio(numerator: Column, divisor: Column) -> Column:
+def ratio(numerator: str, divisor: str) -> str:
     """A fraction; null if either side is null or the divisor is zero."""
-    return F.try_divide(numerator.cast("double"), divisor.cast("double"))
+    return f"try_divide(double({numerator}), double({divisor}))"
 
 
-def growth(current: Column, earlier: Column) -> Column:
+def growth(current: str, earlier: str) -> str:
     """Relative change. Nothing after something is -1; there is no growth from nothing."""
-    return ratio(or_zero(current) - earlier, earlier)
+    return ratio(f"{or_zero(current)} - ({earlier})", earlier)
 
 
-def exact_mean(value: Column | str) -> Column:
+def exact_mean(value: str) -> str:
     """The mean of the non-null values. ``avg`` would cut a decimal's mean to six places."""
-    return ratio(F.sum(value), F.count(value))
+    return ratio(f"sum({value})", f"count({value})")
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> str:
     """A share from 0 to 100; 0 of an empty whole."""
-    return F.coalesce(ratio(part * 100, whole), F.lit(0.0))
+    return or_zero(ratio(f"({part}) * 100", whole))

@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
-import re
-import string
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillstar.functions.casts import literal
 
 # Besides the space, a word starts after ASCII white space and any ASCII punctuation but the apostrophe.
-WORD_BREAKS = "\t\n\v\f\r" + string.punctuation.replace("'", "")
-ALREADY_TITLED = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)?\z"
+WORD_BREAK = r"[\t-\r\p{Punct}&&[^']]"
+ALREADY_TITLED = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)?\z"
+
+
+def trimmed(text: str) -> str:
+    """Trim only, for free text and ids."""
+    return f"trim({text})"
 
 
-def upper_case(text: Column) -> Column:
+def upper_case(text: str) -> str:
     """Trim and upper-case, for codes."""
-    return F.upper(F.trim(text))
+    return f"upper(trim({text}))"
 
 
-def lower_case(text: Column) -> Column:
+def lower_case(text: str) -> str:
     """Trim and lower-case, for addresses and tags."""
-    return F.lower(F.trim(text))
+    return f"lower(trim({text}))"
 
 
-def title_case(text: Column, breaks: str = WORD_BREAKS) -> Column:
+def title_case(text: str) -> str:
     """Trim and capitalise each word: ``" mary-JANE o'neil"`` becomes ``"Mary-Jane O'neil"``.
 
     ``initcap`` starts words after spaces only, so each other break borrows a space for the call.
     Unlike mapping over an array of words, this stays inside generated code. Most names arrive in good
     form and are passed through after one cheap test.
     """
-    a_break = f"([{re.escape(breaks)}])"
-    spaced = F.regexp_replace(F.trim(text), a_break, "$1 ")
-    titled = F.regexp_replace(F.initcap(spaced), f"{a_break} ", "$1")
-    return F.coalesce(F.when(F.rlike(text, F.lit(ALREADY_TITLED)), text), titled)
+    spaced = f"regexp_replace(trim({text}), {literal(f'({WORD_BREAK})')}, '$1 ')"
+    titled = f"regexp_replace(initcap({spaced}), {literal(f'({WORD_BREAK}) ')}, '$1')"
+    return f"coalesce(CASE WHEN regexp_like({text}, {literal(ALREADY_TITLED)}) THEN {text} END, {titled})"
 
 
-def row_hash(*columns: str) -> Column:
+def row_hash(*columns: str) -> str:
     """MD5 of the columns as text, joined by ``|``. A null keeps its place as empty text."""
-    return F.md5(F.concat_ws("|", *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]))
+    parts = ", ".join(f"coalesce(string({name}), '')" for name in columns)
+    return f"md5(concat_ws('|', {parts}))"

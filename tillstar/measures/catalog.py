@@ -8,10 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillstar.functions.numbers import exact_mean, growth, money_sum, ratio
+from tillstar.functions.numbers import exact_mean, growth, ratio, sum_amounts
 from tillstar.model.calendar import DATE
 from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER
 from tillstar.model.facts import PAYMENTS, RETURNS, REVIEWS, SALES, SHIPMENTS, WEB_SESSIONS, Fact
@@ -27,24 +24,25 @@ class Aggregate:
     """
 
     fact: Fact
-    function: Callable[[str], Column] | None = None
+    function: Callable[[str], str] | None = None
     column: str | None = None
     belongs_to: tuple[Dimension, ...] = ()
 
     def adds_up_over(self, owner: Dimension | Fact) -> bool:
         """Whether the values by an attribute of ``owner`` sum to the value without it."""
-        return self.function in (None, F.sum, money_sum) or owner in self.belongs_to
+        return self.function in (None, _sum, sum_amounts) or owner in self.belongs_to
 
-    def expression(self) -> Column:
-        rows = F.count(F.lit(1))
-        return F.when(rows > 0, self.function(f"_{self.column}") if self.function else rows)
+    def expression(self) -> str:
+        """The aggregate, over rows that hold its column with an underscore before the name."""
+        value = self.function(f"_{self.column}") if self.function else "count(*)"
+        return f"CASE WHEN count(*) > 0 THEN {value} END"
 
 
 @dataclass(frozen=True)
 class Formula:
     """A function of other measures, applied after they were aggregated."""
 
-    function: Callable[..., Column]
+    function: Callable[..., str]
     inputs: tuple[str, ...]
 
 
@@ -55,41 +53,49 @@ class OverTime:
     follows_period: bool = True
 
 
-def _minutes_each(seconds: Column, count: Column) -> Column:
-    return ratio(seconds, count) / 60
+def _sum(column: str) -> str:
+    return f"sum({column})"
+
+
+def _count_distinct(column: str) -> str:
+    return f"count(DISTINCT {column})"
+
+
+def _minutes_each(seconds: str, count: str) -> str:
+    return f"({ratio(seconds, count)} / 60)"
 
 
 MEASURES: dict[str, Aggregate | Formula | OverTime] = {
-    "total_revenue": Aggregate(SALES, money_sum, "net_revenue"),
-    "gross_revenue": Aggregate(SALES, money_sum, "gross_revenue"),
-    "total_discount": Aggregate(SALES, money_sum, "discount_amt"),
-    "total_tax": Aggregate(SALES, money_sum, "tax_amt"),
-    "total_cost": Aggregate(SALES, money_sum, "cost_amt"),
-    "gross_margin": Aggregate(SALES, money_sum, "gross_margin"),
+    "total_revenue": Aggregate(SALES, sum_amounts, "net_revenue"),
+    "gross_revenue": Aggregate(SALES, sum_amounts, "gross_revenue"),
+    "total_discount": Aggregate(SALES, sum_amounts, "discount_amt"),
+    "total_tax": Aggregate(SALES, sum_amounts, "tax_amt"),
+    "total_cost": Aggregate(SALES, sum_amounts, "cost_amt"),
+    "gross_margin": Aggregate(SALES, sum_amounts, "gross_margin"),
     "gross_margin_pct": Formula(ratio, ("gross_margin", "total_revenue")),
-    "total_quantity": Aggregate(SALES, F.sum, "quantity"),
-    "total_orders": Aggregate(SALES, F.count_distinct, "order_id", belongs_to=(DATE, CUSTOMER, CAMPAIGN, COUPON)),
+    "total_quantity": Aggregate(SALES, _sum, "quantity"),
+    "total_orders": Aggregate(SALES, _count_distinct, "order_id", belongs_to=(DATE, CUSTOMER, CAMPAIGN, COUPON)),
     "order_lines": Aggregate(SALES),
     "avg_order_value": Formula(ratio, ("total_revenue", "total_orders")),
     "avg_items_per_order": Formula(ratio, ("total_quantity", "total_orders")),
     # Counts each version of a customer, and the unknown customer, as one. The safe variant counts people.
-    "active_customers": Aggregate(SALES, F.count_distinct, "customer_key", belongs_to=(CUSTOMER,)),
+    "active_customers": Aggregate(SALES, _count_distinct, "customer_key", belongs_to=(CUSTOMER,)),
     "revenue_per_customer": Formula(ratio, ("total_revenue", "active_customers")),
-    "active_customers_scd2_safe": Aggregate(SALES, F.count_distinct, "customer_id"),
+    "active_customers_scd2_safe": Aggregate(SALES, _count_distinct, "customer_id"),
     "total_returns": Aggregate(RETURNS),
-    "total_refunds": Aggregate(RETURNS, money_sum, "refund_amount"),
+    "total_refunds": Aggregate(RETURNS, sum_amounts, "refund_amount"),
     "return_rate_pct": Formula(ratio, ("total_returns", "order_lines")),
     "refund_ratio_pct": Formula(ratio, ("total_refunds", "total_revenue")),
     "avg_rating": Aggregate(REVIEWS, exact_mean, "rating"),
     "total_reviews": Aggregate(REVIEWS),
     "total_sessions": Aggregate(WEB_SESSIONS),
-    "total_session_seconds": Aggregate(WEB_SESSIONS, F.sum, "session_duration_sec"),
+    "total_session_seconds": Aggregate(WEB_SESSIONS, _sum, "session_duration_sec"),
     # Open sessions have no duration but count in the divisor.
     "avg_session_minutes": Formula(_minutes_each, ("total_session_seconds", "total_sessions")),
     # Nothing links a session to an order, so this compares two totals and may pass 1.
     "conversion_rate_pct": Formula(ratio, ("total_orders", "total_sessions")),
     "payment_count": Aggregate(PAYMENTS),
-    "total_payments": Aggregate(PAYMENTS, money_sum, "amount"),
+    "total_payments": Aggregate(PAYMENTS, sum_amounts, "amount"),
     "total_shipments": Aggregate(SHIPMENTS),
     "avg_shipping_cost": Aggregate(SHIPMENTS, exact_mean, "shipping_cost"),
     "avg_days_to_deliver": Aggregate(SHIPMENTS, exact_mean, "days_to_deliver"),
@@ -115,7 +121,7 @@ def base_measures(names: Iterable[str]) -> dict[str, Aggregate | OverTime]:
     return found
 
 
-def measure_value(name: str) -> Column:
+def measure_value(name: str) -> str:
     """A measure, on a row that holds its base measures."""
     measure = MEASURES[name]
-    return measure.function(*map(measure_value, measure.inputs)) if isinstance(measure, Formula) else F.col(name)
+    return measure.function(*map(measure_value, measure.inputs)) if isinstance(measure, Formula) else name

@@ -10,15 +10,19 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.casts import literal
+from tillstar.functions.numbers import or_zero
 from tillstar.measures.catalog import MEASURES, Aggregate, OverTime, base_measures, measure_value
 from tillstar.measures.periods import latest_year_growth, revenue_over_time
 from tillstar.model.calendar import DATE
 from tillstar.model.facts import FACTS, SALES, Fact
 from tillstar.model.star import Attribute, Star, open_star
+from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.joins import drill_across, repeat_across
+from tillstar.operators.scd import Dimension, known_members
 
 Grouping = dict[str, str]
 
@@ -36,10 +40,10 @@ def _reaching(grouping: Grouping, fact: Fact) -> Grouping:
 
 def _measured_rows(
     star: Star, fact: Fact, aggregates: Mapping[str, Aggregate], grouping: Grouping
-) -> tuple[DataFrame, list[Column]]:
+) -> tuple[DataFrame, dict[str, str]]:
+    """The fact's rows with all that ``aggregates`` read, and the expression for each of those."""
     inputs = {f"_{measure.column}": measure.column for measure in aggregates.values() if measure.column}
-    expressions = [measure.expression().alias(name) for name, measure in aggregates.items()]
-    return star.rows(fact, **grouping, **inputs), expressions
+    return star.rows(fact, **grouping, **inputs), {name: measure.expression() for name, measure in aggregates.items()}
 
 
 def _aggregates(star: Star, measures: Sequence[str], grouping: Grouping) -> Iterator[tuple[Grouping, DataFrame]]:
@@ -60,7 +64,7 @@ def _aggregates(star: Star, measures: Sequence[str], grouping: Grouping) -> Iter
         if own := {name: measure for name, measure in base.items() if name not in timed and measure.fact is fact}:
             grain = _reaching(grouping, fact)
             rows, expressions = _measured_rows(star, fact, own, grain)
-            yield grain, rows.groupBy(*grain).agg(*expressions)
+            yield grain, aggregate(rows, grain, **expressions)
 
 
 def _groups_of(star: Star, grouping: Grouping) -> DataFrame:
@@ -85,7 +89,16 @@ def evaluate(
     for grain, frame in parts:
         if grain != grouping:
             result = repeat_across(result, frame, list(grain))
-    return result.select(*grouping, *[measure_value(name).alias(name) for name in measures])
+    return project(result, *grouping, **{name: measure_value(name) for name in measures})
+
+
+def _set_label(sets: Mapping[str, Sequence[str]], columns: Sequence[str]) -> str:
+    """The name of the grouping set that a row belongs to."""
+    cases = []
+    for name, grouped in sets.items():
+        is_this_set = " AND ".join(f"grouping({column}) = {int(column not in grouped)}" for column in columns)
+        cases.append(f"WHEN {is_this_set} THEN {literal(name)}")
+    return f"CASE {' '.join(cases)} END"
 
 
 def evaluate_slices(star: Star, measures: Sequence[str], slices: Mapping[str, Sequence[str]], label: str) -> DataFrame:
@@ -103,24 +116,31 @@ def evaluate_slices(star: Star, measures: Sequence[str], slices: Mapping[str, Se
     rows, expressions = _measured_rows(star, facts.pop(), base, grouping)
     owners = [Attribute.named(name).owner for name in grouping.values()]
     if all(measure.adds_up_over(owner) for measure in base.values() for owner in owners):
-        rows = rows.groupBy(*grouping).agg(*expressions)
-        expressions = [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in base]
+        rows = aggregate(rows, grouping, **expressions)
+        expressions = {name: f"CAST(sum({name}) AS {kind})" for name, kind in rows.dtypes if name in base}
 
     sets = {name: [column for column in grouping if grouping[column] in by] for name, by in slices.items()}
-    left_out = F.array(*map(F.grouping, grouping))
-    labels = [
-        F.when(left_out == F.lit([int(column not in columns) for column in grouping]), name)
-        for name, columns in sets.items()
-    ]
-    totals = rows.groupingSets(list(sets.values()), *grouping).agg(F.coalesce(*labels).alias(label), *expressions)
-    return totals.select(label, *grouping, *[measure_value(name).alias(name) for name in measures])
+    outputs = {label: _set_label(sets, list(grouping)), **expressions}
+    totals = rows.groupingSets(list(sets.values()), *grouping).agg(
+        *[F.expr(f"{value} AS {name}") for name, value in outputs.items()]
+    )
+    return project(totals, label, *grouping, **{name: measure_value(name) for name in measures})
 
 
 def breakdowns(star: Star, measures: Sequence[str], attributes: Sequence[str], value: str) -> DataFrame:
     """Measures by each of several text attributes in turn: its name in ``breakdown``, its text in ``value``."""
     grouping = _grouping(attributes)
     sliced = evaluate_slices(star, measures, {column: [name] for column, name in grouping.items()}, "breakdown")
-    return sliced.select("breakdown", F.coalesce(*grouping).alias(value), *measures)
+    return project(sliced, "breakdown", f"coalesce({', '.join(grouping)}) AS {value}", *measures)
+
+
+def version_history(star: Star, dimension: Dimension, shown: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each member's versions in order, with the ``shown`` attributes and sales ``measures``, 0 without sales."""
+    number = f"bigint(row_number() OVER (PARTITION BY {dimension.id} ORDER BY valid_from))"
+    versions = derive(known_members(star.selected(dimension), dimension), version_number=number)
+    measured = versions.join(evaluate(star, measures, [f"sales.{dimension.key}"]), dimension.key, "left")
+    described = [dimension.id, "version_number", *shown, "valid_from", "valid_to", "is_current"]
+    return project(measured, *described, **{name: or_zero(name) for name in measures})
 
 
 def evaluate_measures(

@@ -15,49 +15,60 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_number
-from tillstar.functions.numbers import TOTAL, growth, money_sum
+from tillstar.functions.numbers import as_total, growth, sum_amounts, sum_totals
 from tillstar.model.calendar import DATE
 from tillstar.model.facts import SALES
 from tillstar.model.star import Star
-from tillstar.operators.frames import union_tagged
+from tillstar.operators.frames import aggregate, derive, project, union_tagged
+from tillstar.operators.joins import repeat_across
 from tillstar.operators.scd import UNKNOWN_KEY
 
 MONTHS_BACK = {"revenue_py": 12, "revenue_prior_month": 1}
-
-
-def _year_of(date_key: str) -> Column:
-    return F.floor(F.col(date_key) / 10000)
+# The cumulative measures, each with what makes it start again from zero.
+RESTARTS = {"revenue_ytd": ["_period DIV 10000"], "revenue_running_total": []}
 
 
 def _daily_revenue(star: Star, groups: Mapping[str, str]) -> DataFrame:
     sales = star.ignoring(DATE).rows(SALES, **groups, _day="date_key", _revenue="net_revenue")
-    return sales.groupBy(*groups, "_day").agg(money_sum("_revenue").alias("_revenue"))
+    return aggregate(sales, [*groups, "_day"], _revenue=sum_amounts("_revenue"))
 
 
-def _counted_days(measure: str, star: Star, days: DataFrame, period_ends: Column) -> DataFrame:
+def _counted_days(measure: str, star: Star, days: DataFrame, period_list: DataFrame) -> DataFrame:
     """Pairs of a period and a day whose revenue the measure adds to it.
 
     For the cumulative measures a day goes only to the first period that ends on or after it.
     """
     if measure == "total_revenue":
-        return days.select("_period", F.col("date_key").alias("_day"))
+        return project(days, "_period", _day="date_key")
     if measure in MONTHS_BACK:
         # A month's last day stands for the earlier month's remaining days, so whole months stay whole.
-        earlier = F.add_months("full_date", -MONTHS_BACK[measure])
-        through = F.when(F.col("is_month_end"), F.last_day(earlier)).otherwise(earlier)
-        shifted = F.explode(F.sequence(day_number(earlier), day_number(through)))
-        return days.select("_period", shifted.alias("_day")).distinct()
+        earlier = f"add_months(full_date, -{MONTHS_BACK[measure]})"
+        through = f"if(is_month_end, last_day({earlier}), {earlier})"
+        shifted = f"explode(sequence({day_number(earlier)}, {day_number(through)}))"
+        return project(days, "_period", _day=shifted).distinct()
 
     counted = star.dimension(DATE) if measure == "revenue_ytd" else days
-    dated = counted.where(F.col("date_key") != UNKNOWN_KEY).select(
-        F.col("date_key").alias("_day"), period_ends.alias("_ends")
+    dated = repeat_across(project(counted.where(f"date_key <> {UNKNOWN_KEY}"), _day="date_key"), period_list)
+    pairs = project(dated, "_day", _period="array_min(filter(_periods._period, last_day -> last_day >= _day))")
+    return pairs.where("_period DIV 10000 = _day DIV 10000" if measure == "revenue_ytd" else "_period IS NOT NULL")
+
+
+def _fill_periods(sparse: DataFrame, groups: Collection[str], period_list: DataFrame) -> DataFrame:
+    """Give each group that has sales a row for every period. It gathers at most one entry per calendar day."""
+    by_group = aggregate(
+        sparse,
+        groups,
+        _by_period="map_from_entries(collect_list((_period, _sums)))",
+        _has_sales="count(_sums.total_revenue) > 0",
     )
-    pairs = dated.select(F.array_min(F.filter("_ends", lambda end: end >= F.col("_day"))).alias("_period"), "_day")
-    return pairs.where(_year_of("_period") == _year_of("_day")) if measure == "revenue_ytd" else pairs.dropna()
+    listed = repeat_across(by_group.where("_has_sales") if groups else by_group, period_list)
+    dense = derive(project(listed, *groups, "_by_period", "inline(_periods)"), _sums="_by_period[_period]")
+    shown = dense.where(f"_period <> {UNKNOWN_KEY} OR _sums.total_revenue IS NOT NULL")
+    return project(shown, "* EXCEPT (_by_period, _sums)", "_sums.*")
 
 
 def revenue_over_time(
@@ -66,55 +77,35 @@ def revenue_over_time(
     """``total_revenue`` and the given time measures, for every selected period of each group.
 
     ``groups`` maps column names to the other grouped attributes. A group appears if it has sales in
-    the selection. What is gathered per group is at most one entry per calendar day.
+    the selection.
     """
     measures = ["total_revenue", *measures]
-    calendar = star.selected(DATE).coalesce(1)
-    periods = calendar.groupBy(*date_columns).agg(
-        F.max("date_key").alias("_period"),
-        F.collect_list(F.struct("date_key", "full_date", "is_month_end")).alias("_days"),
-    )
-    every_period = periods.agg(F.collect_list(F.struct("_period", *date_columns))).scalar()
-    days = periods.select("_period", F.inline("_days"))
-    bridge = {name: _counted_days(name, star, days, every_period["_period"]) for name in measures}
-
-    sums = [money_sum(F.when(F.col("_measure") == name, F.col("_revenue"))).alias(name) for name in measures]
-    sparse = (
-        _daily_revenue(star, groups)
-        .join(F.broadcast(union_tagged(bridge, "_measure")), "_day")
-        .groupBy(*groups, "_period")
-        .agg(F.struct(*sums).alias("_sums"))
-    )
-    by_group = sparse.groupBy(*groups).agg(
-        F.map_from_entries(F.collect_list(F.struct("_period", "_sums"))).alias("_by_period"),
-        F.count("_sums.total_revenue").alias("_periods_with_sales"),
-    )
-    if groups:
-        by_group = by_group.where("_periods_with_sales > 0")
-    dense = (
-        by_group.select(*groups, "_by_period", F.inline(every_period))
-        .withColumn("_sums", F.try_element_at("_by_period", "_period"))
-        .select(*groups, *date_columns, "_period", "_sums.*")
-        .where((F.col("_period") != UNKNOWN_KEY) | F.col("total_revenue").isNotNull())
+    periods = aggregate(
+        star.selected(DATE).coalesce(1),
+        date_columns,
+        _period="max(date_key)",
+        _days="collect_list((date_key, full_date, is_month_end))",
     )
+    period_list = aggregate(periods.drop("_days"), [], _periods="collect_list(struct(*))")
+    days = project(periods, "_period", "inline(_days)")
+    bridge = union_tagged({name: _counted_days(name, star, days, period_list) for name in measures}, "_measure")
+
+    sums = [sum_totals(f"if(_measure = '{name}', _revenue, NULL)") + f" AS {name}" for name in measures]
+    counted = _daily_revenue(star, groups).join(F.broadcast(bridge), "_day")
+    sparse = aggregate(counted, [*groups, "_period"], _sums=f"struct({', '.join(sums)})")
 
-    restarts = {"revenue_ytd": [_year_of("_period")], "revenue_running_total": []}
-    cumulative = {
-        name: F.sum(name).over(Window.partitionBy(*groups, *restarts[name]).orderBy("_period")).cast(TOTAL)
-        for name in measures
-        if name in restarts
-    }
-    return dense.withColumns(cumulative).drop("_period")
+    cumulative = {}
+    for name in RESTARTS.keys() & measures:
+        within = ", ".join([*groups, *RESTARTS[name]])
+        cumulative[name] = as_total(f"sum({name}) OVER ({within and f'PARTITION BY {within}'} ORDER BY _period)")
+    return derive(_fill_periods(sparse, groups, period_list), **cumulative).drop("_period")
 
 
 def latest_year_growth(star: Star, groups: Mapping[str, str]) -> DataFrame:
     """Each group's latest year with sales, whatever dates are selected, and its growth on the year before."""
-    dated = _daily_revenue(star, groups).where(F.col("_day") != UNKNOWN_KEY)
-    yearly = dated.groupBy(*groups, _year_of("_day").alias("_year")).agg(money_sum("_revenue").alias("_revenue"))
-    by_group = yearly.groupBy(*groups).agg(
-        F.max("_year").alias("latest_sales_year"),
-        F.map_from_entries(F.collect_list(F.struct("_year", "_revenue"))).alias("_by_year"),
-    )
-    latest = F.col("latest_sales_year")
-    change = growth(F.try_element_at("_by_year", latest), F.try_element_at("_by_year", latest - 1))
-    return by_group.select(*groups, latest, change.alias("revenue_yoy_latest_year"))
+    dated = _daily_revenue(star, groups).where(f"_day <> {UNKNOWN_KEY}")
+    yearly = aggregate(dated, [*groups, "_day DIV 10000 AS _year"], _revenue=sum_totals("_revenue"))
+    by_year = "map_from_entries(collect_list((_year, _revenue)))"
+    by_group = aggregate(yearly, groups, latest_sales_year="max(_year)", _by_year=by_year)
+    change = growth("_by_year[latest_sales_year]", "_by_year[latest_sales_year - 1]")
+    return project(by_group, *groups, "latest_sales_year", revenue_yoy_latest_year=change)

@@ -4,31 +4,33 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.casts import literal
 from tillstar.functions.dates import day_number
+from tillstar.operators.frames import project
 from tillstar.operators.scd import UNKNOWN_KEY, Dimension, unknown_member
 
 FIRST_DAY, LAST_DAY = date(2022, 1, 1), date(2028, 12, 31)
 UNKNOWN = "Unknown"
 
+DAY_ATTRIBUTES = {
+    "year": "bigint(year(full_date))",
+    "quarter": "bigint(quarter(full_date))",
+    "month_num": "bigint(month(full_date))",
+    "month_name": "monthname(full_date)",
+    "day_of_month": "bigint(day(full_date))",
+    "day_of_week": "weekday(full_date) + 1L",
+    "day_name": "dayname(full_date)",
+    "week_of_year": "bigint(weekofyear(full_date))",
+    "is_weekend": "weekday(full_date) >= 5",
+    "is_month_end": "full_date = last_day(full_date)",
+    "year_month": "date_format(full_date, 'yyyy-MM')",
+}
 DATE = Dimension(
     "date",
     natural_key="full_date",
-    attributes=(
-        "year",
-        "quarter",
-        "month_num",
-        "month_name",
-        "day_of_month",
-        "day_of_week",
-        "day_name",
-        "week_of_year",
-        "is_weekend",
-        "is_month_end",
-        "year_month",
-    ),
+    attributes=tuple(DAY_ATTRIBUTES),
     placeholders={
         **dict.fromkeys(["month_name", "day_name", "year_month"], UNKNOWN),
         **dict.fromkeys(["is_weekend", "is_month_end"], False),
@@ -39,35 +41,17 @@ DATE = Dimension(
 def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row per day, both ends included."""
     days = spark.range(0, (last - first).days + 1, numPartitions=1)
-    return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date"))
+    return project(days, full_date=f"date_add({literal(first)}, int(id))")
 
 
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Every day with its ISO week and weekday (Monday is 1), and the unknown member."""
-    day = F.col("full_date")
-    numbers = {
-        "year": F.year(day),
-        "quarter": F.quarter(day),
-        "month_num": F.month(day),
-        "day_of_month": F.dayofmonth(day),
-        "day_of_week": F.weekday(day) + 1,
-        "week_of_year": F.weekofyear(day),
-    }
-    described = date_spine(spark, first, last).withColumns(
-        {
-            **{name: number.cast("bigint") for name, number in numbers.items()},
-            "date_key": day_number(day),
-            "month_name": F.monthname(day),
-            "day_name": F.dayname(day),
-            "is_weekend": F.weekday(day) >= 5,
-            "is_month_end": day == F.last_day(day),
-            "year_month": F.date_format(day, "yyyy-MM"),
-        }
-    )
-    days = described.select(*DATE.columns)
+    key = f"{day_number('full_date')} AS date_key"
+    days = project(date_spine(spark, first, last), key, "full_date", **DAY_ATTRIBUTES)
     return days.unionByName(unknown_member(days, DATE))
 
 
-def date_key(moment: Column) -> Column:
+def date_key(moment: str) -> str:
     """The calendar's key for a moment, without a join; -1 if it is null or outside the calendar."""
-    return F.when(moment.cast("date").between(FIRST_DAY, LAST_DAY), day_number(moment)).otherwise(UNKNOWN_KEY)
+    inside = f"date({moment}) >= {literal(FIRST_DAY)} AND date({moment}) <= {literal(LAST_DAY)}"
+    return f"if({inside}, {day_number(moment)}, {UNKNOWN_KEY})"

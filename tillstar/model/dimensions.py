@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstar.functions.text import row_hash
 from tillstar.model.calendar import DATE, UNKNOWN
 from tillstar.operators.cleanse import LOADED_AT
+from tillstar.operators.frames import derive, project
 from tillstar.operators.hierarchy import hierarchy_flatten
 from tillstar.operators.joins import key_lookup
 from tillstar.operators.scd import Dimension
@@ -77,30 +77,28 @@ TRACKED = {
 AGE_BANDS = {"18-24": 0, "25-34": 25, "35-44": 35, "45-54": 45, "55-64": 55, "65+": 65}
 
 
-def age_band(age: Column) -> Column:
-    oldest_first = [F.when(age >= start, band) for band, start in reversed(AGE_BANDS.items())]
-    return F.coalesce(*oldest_first, F.lit(UNKNOWN))
+def age_band(age: str) -> str:
+    """The band of an age; ``Unknown`` for null."""
+    oldest_first = " ".join(f"WHEN {age} >= {start} THEN '{band}'" for band, start in reversed(AGE_BANDS.items()))
+    return f"CASE {oldest_first} ELSE '{UNKNOWN}' END"
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
     """Cleaned customers with full name (null if either part is), age band and change hash."""
-    staged = customers.withColumns(
-        {
-            "full_name": F.concat("first_name", F.lit(" "), "last_name"),
-            "age_band": age_band(F.col("age")),
-            "row_hash": row_hash(*TRACKED[CUSTOMER]),
-        }
+    staged = derive(
+        customers,
+        full_name="first_name || ' ' || last_name",
+        age_band=age_band("age"),
+        row_hash=row_hash(*TRACKED[CUSTOMER]),
     )
-    return staged.select(*CUSTOMER.staged_columns, LOADED_AT)
+    return project(staged, *CUSTOMER.staged_columns, LOADED_AT)
 
 
 def stage_products(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Cleaned products with category, parent category, supplier and change hash. Misses stay null."""
     shelves = hierarchy_flatten(categories, "category_id", "parent_category_id", "category_name", "parent_category")
-    shelves = shelves.select(F.col("category_id").alias("_category"), "category_name", "parent_category")
-    vendors = suppliers.select(
-        F.col("supplier_id").alias("_supplier"), "supplier_name", F.col("country").alias("supplier_country")
-    )
+    shelves = project(shelves, "category_name", "parent_category", _category="category_id")
+    vendors = project(suppliers, "supplier_name", supplier_country="country", _supplier="supplier_id")
     described = key_lookup(products, shelves, "category_id", "_category", spread_by="product_id")
     described = key_lookup(described, vendors, "supplier_id", "_supplier", spread_by="product_id")
-    return described.withColumn("row_hash", row_hash(*TRACKED[PRODUCT])).select(*PRODUCT.staged_columns, LOADED_AT)
+    return project(derive(described, row_hash=row_hash(*TRACKED[PRODUCT])), *PRODUCT.staged_columns, LOADED_AT)

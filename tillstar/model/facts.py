@@ -1,4 +1,4 @@
-"""The six facts: their grain, their dimensions and how each is assembled from cleaned tables.
+"""The six facts: their grain, their dimensions and their values.
 
 A fact's event time decides both its date key and which customer and product version it points to,
 so a sale keeps the address and the cost that were valid when it happened.
@@ -6,31 +6,14 @@ so a sale keeps the address and the cost that were valid when it happened.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillstar.functions.dates import day_number
-from tillstar.functions.numbers import as_amount, or_zero
+from tillstar.functions.numbers import as_amount
 from tillstar.model.calendar import DATE
 from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER, PRODUCT
-from tillstar.model.silver import net_revenue
-from tillstar.operators.joins import header_join, key_lookup, point_in_time_join
+from tillstar.model.silver import NET_REVENUE
 from tillstar.operators.scd import Dimension
-from tillstar.sources.catalog import SOURCES
-
-
-class Inputs(Protocol):
-    """Where facts find their cleaned tables and dimensions."""
-
-    def silver(self, name: str, *columns: str) -> DataFrame: ...
-
-    def members(self, dimension: Dimension, wanted: Collection[str]) -> DataFrame: ...
-
-    def change_times(self, dimension: Dimension) -> DataFrame: ...
 
 
 def joined_name(dimension: Dimension, column: str) -> str:
@@ -38,123 +21,31 @@ def joined_name(dimension: Dimension, column: str) -> str:
     return f"{dimension.name}__{column}"
 
 
-def as_joined(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """A dimension ready to be joined. Only the calendar is known to be small enough to broadcast."""
-    renamed = members.toDF(*[joined_name(dimension, column) for column in members.columns])
-    return F.broadcast(renamed) if dimension is DATE else renamed
-
-
-@dataclass(frozen=True)
-class Assembly:
-    """The assembly of one fact, which looks up only the dimension columns in ``wanted``."""
-
-    inputs: Inputs
-    event_time: str
-    wanted: dict[Dimension, Collection[str]]
-
-    def read(self, name: str, *columns: str, links: Collection[Dimension] = ()) -> DataFrame:
-        """A cleaned table's key, ``columns``, and its references to the wanted ones of ``links``."""
-        references = [dimension.id for dimension in links if dimension in self.wanted]
-        return self.inputs.silver(name, SOURCES[name].key, *columns, *references)
-
-    def look_up(self, rows: DataFrame, spread_by: str, *dimensions: Dimension) -> DataFrame:
-        """Add the matching members' columns, or the unknown members'. No row is added or dropped."""
-        for dimension in dimensions:
-            if dimension in self.wanted:
-                rows = self._with_member(rows, dimension, spread_by)
-        return rows
-
-    def _with_member(self, rows: DataFrame, dimension: Dimension, spread_by: str) -> DataFrame:
-        matched_on = dimension.key if dimension is DATE else dimension.id
-        validity = ["valid_from", "valid_to"] if dimension.versioned else []
-        columns = dict.fromkeys([matched_on, *validity, *self.wanted[dimension]])
-        members = as_joined(self.inputs.members(dimension, self.wanted[dimension]).select(*columns), dimension)
-        member = joined_name(dimension, matched_on)
-
-        if dimension is DATE:
-            found = rows.join(members, day_number(F.col(self.event_time)) == F.col(member), "left")
-        elif dimension.versioned:
-            period = joined_name(dimension, "valid_from"), joined_name(dimension, "valid_to")
-            changes = self.inputs.change_times(dimension)
-            found = point_in_time_join(rows, members, dimension.id, member, self.event_time, spread_by, period, changes)
-        else:
-            found = key_lookup(rows, members, dimension.id, member, spread_by)
-
-        missed = F.col(member).isNull()
-        defaults = {
-            joined_name(dimension, column): dimension.unknown(column)
-            for column in self.wanted[dimension]
-            if column == dimension.key or column in dimension.placeholders
-        }
-        return found.withColumns({name: F.when(missed, value).otherwise(F.col(name)) for name, value in defaults.items()})
-
-
-def _sales(build: Assembly) -> DataFrame:
-    # Orders are several times fewer than their lines, so they do their own lookups before the two meet.
-    orders = build.read("orders", "order_date", links=[CUSTOMER, CAMPAIGN, COUPON])
-    orders = build.look_up(orders, "order_id", CUSTOMER, CAMPAIGN, COUPON)
-    lines = build.read("order_items", "order_id", "quantity", "unit_price", "discount", "tax", links=[PRODUCT])
-    lines = build.look_up(header_join(lines, orders, "order_id"), "order_item_id", PRODUCT, DATE)
-
-    amounts = {"gross_revenue": F.col("quantity") * F.col("unit_price"), "net_revenue": net_revenue()}
-    if "cost" in build.wanted.get(PRODUCT, ()):
-        amounts["cost_amt"] = F.col("quantity") * or_zero(joined_name(PRODUCT, "cost"))
-        amounts["gross_margin"] = net_revenue() - amounts["cost_amt"]
-    priced = lines.withColumns({name: as_amount(value) for name, value in amounts.items()})
-    return priced.withColumnsRenamed({"discount": "discount_amt", "tax": "tax_amt"})
-
-
-def _payments(build: Assembly) -> DataFrame:
-    payments = build.read(
-        "payments", "order_id", "transaction_id", "amount", "payment_status", "method", "payment_date"
-    ).withColumnRenamed("method", "payment_method")
-    of_orders = header_join(payments, build.read("orders", links=[CUSTOMER]), "order_id")
-    return build.look_up(of_orders, "payment_id", CUSTOMER, DATE)
-
-
-def _shipments(build: Assembly) -> DataFrame:
-    details = "shipping_status", "carrier", "shipping_cost", "days_to_deliver", "shipped_date", "delivery_date"
-    parcels = build.read("shipments", "order_id", *details)
-    of_orders = header_join(parcels, build.read("orders", links=[CUSTOMER]), "order_id")
-    return build.look_up(of_orders, "shipment_id", CUSTOMER, DATE)
-
-
-def _returns(build: Assembly) -> DataFrame:
-    returns = build.read("returns", "order_item_id", "reason", "refund_amount", "return_date")
-    of_lines = header_join(returns, build.read("order_items", "order_id", links=[PRODUCT]), "order_item_id")
-    of_orders = header_join(of_lines, build.read("orders", links=[CUSTOMER]), "order_id")
-    return build.look_up(of_orders, "return_id", CUSTOMER, PRODUCT, DATE)
-
-
-def _reviews(build: Assembly) -> DataFrame:
-    reviews = build.read("reviews", "order_id", "rating", "review_date", links=[CUSTOMER, PRODUCT])
-    return build.look_up(reviews, "review_id", CUSTOMER, PRODUCT, DATE)
-
-
-def _web_sessions(build: Assembly) -> DataFrame:
-    details = "source", "medium", "device", "session_duration_sec", "session_start"
-    sessions = build.read("web_sessions", *details, links=[CUSTOMER, CAMPAIGN])
-    return build.look_up(sessions, "session_id", CUSTOMER, CAMPAIGN, DATE)
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Fact:
-    """A fact table: its ids (the grain first), its links to dimensions, and its values."""
+    """A fact table: its ``ids`` (the grain first), its links to ``dimensions``, and its ``values``.
+
+    ``reads`` lists the cleaned table that sets the grain and then its parents, each with the columns
+    taken from it. ``formulas`` holds the values that are not simply one of those columns.
+    """
 
     name: str
+    reads: Mapping[str, tuple[str, ...]]
+    event_time: str
     ids: tuple[str, ...]
     dimensions: tuple[Dimension, ...]
     values: tuple[str, ...]
-    event_time: str
     control_column: str
-    reads: tuple[str, ...]
-    assemble: Callable[[Assembly], DataFrame]
-    costed: tuple[str, ...] = ()
+    formulas: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def table(self) -> str:
         return f"fact_{self.name}"
 
+    @property
+    def grain(self) -> str:
+        return self.ids[0]
+
     @property
     def links(self) -> dict[str, tuple[Dimension, str]]:
         """The columns that identify the matched members, and the dimension column behind each."""
@@ -171,28 +62,18 @@ class Fact:
     def columns(self) -> tuple[str, ...]:
         return (*self.ids, *self.links, *self.values)
 
-    def build(
-        self, inputs: Inputs, columns: Collection[str] | None = None, attributes: Collection[tuple[Dimension, str]] = ()
-    ) -> DataFrame:
-        """The fact's ``columns`` (all by default), and further dimension columns under their joined names.
-
-        Spark would run a lookup even if nothing read its result, so unused ones are left out here.
-        """
-        columns, links = self.columns if columns is None else columns, self.links
-        needed = [*attributes, *[links[column] for column in columns if column in links]]
-        if set(columns) & set(self.costed):
-            needed.append((PRODUCT, "cost"))
-        wanted: dict[Dimension, list[str]] = {}
-        for dimension, column in dict.fromkeys(needed):
-            wanted.setdefault(dimension, []).append(column)
 
-        rows = self.assemble(Assembly(inputs, self.event_time, wanted))
-        own = [F.col(joined_name(*links[column])).alias(column) if column in links else column for column in columns]
-        return rows.select(*own, *[joined_name(*attribute) for attribute in attributes])
+# Facts that take the same columns from a table share one pass over it when they are computed together.
+_ORDER = ("customer_id", "order_date")
+_LINE = ("order_id", "product_id", "quantity", "unit_price", "discount", "tax")
 
+UNIT_COST = joined_name(PRODUCT, "cost")
+_COST = f"quantity * coalesce({UNIT_COST}, 0.00)"
 
 SALES = Fact(
     "sales",
+    reads={"order_items": _LINE, "orders": (*_ORDER, "coupon_id", "campaign_id")},
+    event_time="order_date",
     ids=("order_item_id", "order_id"),
     dimensions=(DATE, CUSTOMER, PRODUCT, CAMPAIGN, COUPON),
     values=(
@@ -206,61 +87,67 @@ SALES = Fact(
         "gross_margin",
         "order_date",
     ),
-    event_time="order_date",
     control_column="net_revenue",
-    reads=("order_items", "orders"),
-    assemble=_sales,
-    costed=("cost_amt", "gross_margin"),
+    formulas={
+        "gross_revenue": as_amount("quantity * unit_price"),
+        "discount_amt": "discount",
+        "tax_amt": "tax",
+        "net_revenue": as_amount(NET_REVENUE),
+        "cost_amt": as_amount(_COST),
+        "gross_margin": as_amount(f"{NET_REVENUE} - {_COST}"),
+    },
 )
 PAYMENTS = Fact(
     "payments",
+    reads={
+        "payments": ("order_id", "transaction_id", "amount", "payment_status", "method", "payment_date"),
+        "orders": _ORDER,
+    },
+    event_time="payment_date",
     ids=("payment_id", "order_id", "transaction_id"),
     dimensions=(DATE, CUSTOMER),
     values=("amount", "payment_status", "payment_method", "payment_date"),
-    event_time="payment_date",
     control_column="amount",
-    reads=("payments", "orders"),
-    assemble=_payments,
+    formulas={"payment_method": "method"},
 )
+_PARCEL = ("shipping_status", "carrier", "shipping_cost", "days_to_deliver", "shipped_date", "delivery_date")
 SHIPMENTS = Fact(
     "shipments",
+    reads={"shipments": ("order_id", *_PARCEL), "orders": _ORDER},
+    event_time="shipped_date",
     ids=("shipment_id", "order_id"),
     dimensions=(DATE, CUSTOMER),
-    values=("shipping_status", "carrier", "shipping_cost", "days_to_deliver", "shipped_date", "delivery_date"),
-    event_time="shipped_date",
+    values=_PARCEL,
     control_column="shipping_cost",
-    reads=("shipments", "orders"),
-    assemble=_shipments,
 )
+_REFUND = ("reason", "refund_amount", "return_date")
 RETURNS = Fact(
     "returns",
+    reads={"returns": ("order_item_id", *_REFUND), "order_items": _LINE, "orders": _ORDER},
+    event_time="return_date",
     ids=("return_id", "order_item_id", "order_id"),
     dimensions=(DATE, CUSTOMER, PRODUCT),
-    values=("reason", "refund_amount", "return_date"),
-    event_time="return_date",
+    values=_REFUND,
     control_column="refund_amount",
-    reads=("returns", "order_items", "orders"),
-    assemble=_returns,
 )
 REVIEWS = Fact(
     "reviews",
+    reads={"reviews": ("order_id", "product_id", "customer_id", "rating", "review_date")},
+    event_time="review_date",
     ids=("review_id", "order_id"),
     dimensions=(DATE, CUSTOMER, PRODUCT),
     values=("rating", "review_date"),
-    event_time="review_date",
     control_column="rating",
-    reads=("reviews",),
-    assemble=_reviews,
 )
+_VISIT = ("source", "medium", "device", "session_duration_sec", "session_start")
 WEB_SESSIONS = Fact(
     "web_sessions",
+    reads={"web_sessions": ("customer_id", "campaign_id", *_VISIT)},
+    event_time="session_start",
     ids=("session_id",),
     dimensions=(DATE, CUSTOMER, CAMPAIGN),
-    values=("source", "medium", "device", "session_duration_sec", "session_start"),
-    event_time="session_start",
+    values=_VISIT,
     control_column="session_duration_sec",
-    reads=("web_sessions",),
-    assemble=_web_sessions,
 )
 
 FACTS = {fact.name: fact for fact in (SALES, PAYMENTS, SHIPMENTS, RETURNS, REVIEWS, WEB_SESSIONS)}

@@ -6,70 +6,57 @@ so ties are settled on the raw values and only the surviving rows pay for text h
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstar.functions.casts import read_date, read_integer
 from tillstar.functions.dates import days_between, seconds_between
 from tillstar.functions.numbers import as_amount, as_price, clamp_min, null_out_of_range
-from tillstar.functions.text import lower_case, title_case, upper_case
-from tillstar.operators.cleanse import LOADED_AT, PRECEDENCE, conform_types, dedup_latest, standardize
+from tillstar.functions.text import lower_case, title_case, trimmed, upper_case
+from tillstar.operators.cleanse import LOADED_AT, PRECEDENCE, ColumnRules, conform_types, dedup_latest, standardize
+from tillstar.operators.frames import project
 from tillstar.sources.catalog import SOURCES
 
+# What a cleaned order line earns. Tax is not revenue.
+NET_REVENUE = "(quantity * unit_price - discount)"
+
 
 @dataclass(frozen=True)
 class Derived:
     """A column computed from cleaned columns that stand before it."""
 
     name: str
+    value: str
     after: str
-    value: Callable[[], Column]
 
 
 @dataclass(frozen=True)
 class Rules:
     """How one source is cleaned. A row for which ``valid`` is false or null is left out."""
 
-    columns: Mapping[str, Callable[[Column], Column]]
-    valid: Callable[[], Column] = lambda: F.lit(True)
+    columns: ColumnRules
+    valid: str = "true"
     derived: Derived | None = None
 
 
-def _positive(amount: str) -> Column:
-    return (F.col(amount) > 0) & ~F.isnan(amount)
-
-
-def _not_negative(amount: str) -> Column:
-    return (F.col(amount) >= 0) & ~F.isnan(amount)
-
-
-def _open_or_in_order(start: str, end: str) -> Column:
-    return F.col(end).isNull() | (F.col(end) >= F.col(start))
-
+def _price_or_zero(amount: str) -> str:
+    return f"coalesce({as_price(amount)}, 0.00)"
 
-def _price_or_zero(amount: Column) -> Column:
-    return F.coalesce(as_price(amount), as_price(F.lit(0)))
 
-
-def _price_from_zero(amount: Column) -> Column:
+def _price_from_zero(amount: str) -> str:
     return as_price(clamp_min(amount))
 
 
-def net_revenue() -> Column:
-    """What a cleaned order line earns. Tax is not revenue."""
-    return F.col("quantity") * F.col("unit_price") - F.col("discount")
-
-
+# To Spark, NaN is greater than every number, so the rules on money exclude it by name.
 RULES = {
     "categories": Rules({"category_name": title_case}),
     "suppliers": Rules({"supplier_name": title_case, "country": title_case, "lead_time_days": clamp_min}),
     "products": Rules(
-        {"product_name": F.trim, "brand": title_case, "unit_price": as_price, "cost": as_price},
-        valid=lambda: _positive("unit_price") & _not_negative("cost"),
-        derived=Derived("unit_margin", "cost", lambda: as_price(F.col("unit_price") - F.col("cost"))),
+        {"product_name": trimmed, "brand": title_case, "unit_price": as_price, "cost": as_price},
+        valid="unit_price > 0 AND cost >= 0 AND NOT isnan(unit_price + cost)",
+        derived=Derived("unit_margin", as_price("unit_price - cost"), after="cost"),
     ),
     "inventory": Rules(
         {"warehouse": upper_case, "stock_qty": lambda text: clamp_min(read_integer(text)), "restock_date": read_date}
@@ -83,45 +70,41 @@ RULES = {
         }
     ),
     "marketing_campaigns": Rules(
-        {"campaign_name": F.trim, "channel": title_case, "budget": as_amount},
-        valid=lambda: F.col("end_date") >= F.col("start_date"),
-        derived=Derived("duration_days", "budget", lambda: days_between(F.col("start_date"), F.col("end_date"))),
+        {"campaign_name": trimmed, "channel": title_case, "budget": as_amount},
+        valid="end_date >= start_date",
+        derived=Derived("duration_days", days_between("start_date", "end_date"), after="budget"),
     ),
     "coupons": Rules(
         {"code": upper_case, "discount_type": upper_case, "discount_value": as_price},
-        valid=lambda: _positive("discount_value"),
+        valid="discount_value > 0 AND NOT isnan(discount_value)",
     ),
     "orders": Rules(
         {"status": upper_case, "payment_method": upper_case, "total_amount": as_amount},
-        valid=lambda: _not_negative("total_amount"),
+        valid="total_amount >= 0 AND NOT isnan(total_amount)",
     ),
     "order_items": Rules(
         {"unit_price": as_price, "discount": _price_or_zero, "tax": _price_or_zero},
-        valid=lambda: (F.col("quantity") > 0) & _not_negative("unit_price"),
-        derived=Derived("line_total", "tax", lambda: as_amount(net_revenue() + F.col("tax"))),
+        valid="quantity > 0 AND unit_price >= 0 AND NOT isnan(unit_price)",
+        derived=Derived("line_total", as_amount(f"{NET_REVENUE} + tax"), after="tax"),
     ),
     "payments": Rules(
-        {"amount": as_amount, "payment_status": upper_case, "method": upper_case, "transaction_id": F.trim},
-        valid=lambda: _not_negative("amount"),
+        {"amount": as_amount, "payment_status": upper_case, "method": upper_case, "transaction_id": trimmed},
+        valid="amount >= 0 AND NOT isnan(amount)",
     ),
     "shipments": Rules(
         {"shipping_status": upper_case, "carrier": title_case, "shipping_cost": _price_from_zero},
-        valid=lambda: _open_or_in_order("shipped_date", "delivery_date"),
-        derived=Derived(
-            "days_to_deliver", "carrier", lambda: days_between(F.col("shipped_date"), F.col("delivery_date"))
-        ),
+        valid="delivery_date IS NULL OR delivery_date >= shipped_date",
+        derived=Derived("days_to_deliver", days_between("shipped_date", "delivery_date"), after="carrier"),
     ),
     "returns": Rules({"reason": title_case, "refund_amount": _price_from_zero}),
     "reviews": Rules(
-        {"rating": lambda stars: null_out_of_range(stars, 1, 5), "review_text": F.trim},
-        valid=lambda: F.col("rating").isNotNull(),
+        {"rating": lambda stars: null_out_of_range(stars, 1, 5), "review_text": trimmed},
+        valid="rating IS NOT NULL",
     ),
     "web_sessions": Rules(
         {"source": lower_case, "medium": lower_case, "device": title_case},
-        valid=lambda: _open_or_in_order("session_start", "session_end"),
-        derived=Derived(
-            "session_duration_sec", "session_end", lambda: seconds_between(F.col("session_start"), F.col("session_end"))
-        ),
+        valid="session_end IS NULL OR session_end >= session_start",
+        derived=Derived("session_duration_sec", seconds_between("session_start", "session_end"), after="session_end"),
     ),
 }
 
@@ -134,17 +117,20 @@ def silver_columns(name: str) -> list[str]:
     return columns
 
 
+def is_valid(name: str) -> str:
+    """Whether a landed row may be kept: it has a key, and passes its source's rule."""
+    return f"{SOURCES[name].key} IS NOT NULL AND ({RULES[name].valid})"
+
+
 def validate_rows(name: str, landed: DataFrame) -> DataFrame:
-    """The landed rows that pass the source's rule, with the declared types."""
-    return conform_types(landed, SOURCES[name].schema).where(RULES[name].valid())
+    """The valid landed rows, with the declared types."""
+    return conform_types(landed, SOURCES[name].schema).where(is_valid(name))
 
 
 def _standard_form(name: str, winners: DataFrame, columns: Sequence[str]) -> DataFrame:
     rules = RULES[name]
-    cleaned = standardize(winners, rules.columns)
-    if rules.derived and rules.derived.name in columns:
-        cleaned = cleaned.withColumn(rules.derived.name, rules.derived.value())
-    return cleaned.select(*columns)
+    computed = {rules.derived.name: f"{rules.derived.value} AS {rules.derived.name}"} if rules.derived else {}
+    return project(standardize(winners, rules.columns), *[computed.get(column, column) for column in columns])
 
 
 def clean(name: str, landed: DataFrame, columns: Sequence[str] = (), per_load: bool = False) -> DataFrame:
@@ -156,10 +142,9 @@ def clean(name: str, landed: DataFrame, columns: Sequence[str] = (), per_load: b
     every = silver_columns(name)
     columns = columns or every
     deciding = every[: 1 + max(every.index(column) for column in columns if column != LOADED_AT)]
-    valid = validate_rows(name, landed)
-    candidates = valid.select([column for column in valid.columns if column in deciding or column == LOADED_AT])
+    compared = [column for column in SOURCES[name].schema.names if column in deciding or column == LOADED_AT]
     key = [SOURCES[name].key, *([LOADED_AT] if per_load else [])]
-    return _standard_form(name, dedup_latest(candidates, key), columns)
+    return _standard_form(name, dedup_latest(project(validate_rows(name, landed), *compared), key), columns)
 
 
 def clean_with_precedence(name: str, landed: DataFrame) -> DataFrame:

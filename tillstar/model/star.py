@@ -2,6 +2,8 @@
 
 Reports ask a ``Star`` for a fact's rows with the attributes they need, such as
 ``star.rows(SALES, "date.year", "product.brand", "net_revenue")``, and get the same answer from both.
+
+A star opens each table once, so all parts of a report see the same rows. Open a new one to see later writes.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import timestamp
+from tillstar.functions.casts import literal
+from tillstar.model.assembly import Members, as_joined, build_fact
 from tillstar.model.calendar import DATE, calendar
 from tillstar.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, SOURCE_OF, stage_customers, stage_products
-from tillstar.model.facts import FACTS, Fact, as_joined, joined_name
+from tillstar.model.facts import FACTS, Fact, joined_name
 from tillstar.model.silver import clean
 from tillstar.operators.cleanse import LOADED_AT
+from tillstar.operators.frames import derive, project
 from tillstar.operators.joins import END_OF_TIME, header_join
 from tillstar.operators.keysets import keep_keys
 from tillstar.operators.scd import START_OF_TIME, Dimension, assign_surrogate_keys, scd2_history, unknown_member
@@ -48,11 +52,14 @@ class Attribute(NamedTuple):
         """Whether this attribute describes the fact's rows, and so can filter or split them."""
         return self.owner is fact or self.owner in fact.dimensions
 
-    def value(self) -> Column:
-        return F.col(self.column if isinstance(self.owner, Fact) else joined_name(*self))
+    @property
+    def joined(self) -> str:
+        """The column that holds this attribute once a fact and its dimensions are joined."""
+        return self.column if isinstance(self.owner, Fact) else joined_name(*self)
 
 
-def _passes(value: Column, wanted: object) -> Column:
+def _passes(column: str, wanted: object) -> Column:
+    value = F.col(column)
     if callable(wanted):
         return wanted(value)
     choices = list(wanted) if isinstance(wanted, (list, tuple, set, frozenset, range)) else [wanted]
@@ -60,11 +67,25 @@ def _passes(value: Column, wanted: object) -> Column:
     return listed | value.isNull() if None in choices else listed
 
 
+def _declared_once(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Reuse the lazy frame that a method declared for the same arguments. No rows are kept."""
+
+    @wraps(method)
+    def reuse(star: Star, *arguments: object) -> DataFrame:
+        if (method, arguments) not in star.declared:
+            star.declared[method, arguments] = method(star, *arguments)
+        return star.declared[method, arguments]
+
+    return reuse
+
+
 class Star(ABC):
     """The facts and dimensions under a selection."""
 
-    spark: SparkSession
-    selection: tuple[tuple[Attribute, object], ...] = ()
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.selection: tuple[tuple[Attribute, object], ...] = ()
+        self.declared: dict[tuple, DataFrame] = {}
 
     @abstractmethod
     def landed(self, name: str) -> DataFrame:
@@ -75,12 +96,8 @@ class Star(ABC):
         """Columns of a cleaned table; all by default."""
 
     @abstractmethod
-    def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
-        """Columns of a dimension, with its unknown member; all by default."""
-
-    @abstractmethod
-    def change_times(self, dimension: Dimension) -> DataFrame:
-        """Member ids with the times at which they probably changed."""
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """A dimension, with its unknown member."""
 
     @abstractmethod
     def run_log(self) -> DataFrame:
@@ -90,9 +107,9 @@ class Star(ABC):
     def _join(self, fact: Fact, columns: Collection[str], attributes: Collection[Attribute]) -> DataFrame:
         """The fact's ``columns`` beside the dimension ``attributes``."""
 
-    def members(self, dimension: Dimension, wanted: Collection[str]) -> DataFrame:
+    def members(self, dimension: Dimension, wanted: Collection[str]) -> Members:
         """What events are matched against to find the ``wanted`` columns of a dimension."""
-        return self.dimension(dimension)
+        return Members(self.dimension(dimension))
 
     def progress(self) -> dict[str, str | None]:
         """How far each stored table has come: its newest load, or a dimension's last surrogate key."""
@@ -105,7 +122,7 @@ class Star(ABC):
             return stage_customers(cleaned)
         if dimension is PRODUCT:
             return stage_products(cleaned, self.silver("categories"), self.silver("suppliers"))
-        return cleaned.select(*dimension.staged_columns)
+        return project(cleaned, *dimension.staged_columns)
 
     def observations(self, dimension: Dimension, among: DataFrame | None = None) -> DataFrame:
         """Each member, or each whose id is ``among`` those given, staged as every load saw it."""
@@ -133,10 +150,10 @@ class Star(ABC):
         members = self.dimension(dimension)
         for attribute, wanted in self.selection:
             if attribute.owner is dimension:
-                members = members.where(_passes(F.col(attribute.column), wanted))
+                members = members.where(_passes(attribute.column, wanted))
         return members
 
-    def rows(self, fact: Fact, *names: str, **renamed: str) -> DataFrame:
+    def rows(self, fact: Fact, /, *names: str, **renamed: str) -> DataFrame:
         """The selected rows of a fact, with its own columns and attributes as of each event.
 
         Only the dimensions that are named or filtered are joined. A column is called after the part of
@@ -152,27 +169,29 @@ class Star(ABC):
         own = [attribute.column for attribute in used if attribute.owner is fact]
         joined = self._join(fact, own, [attribute for attribute in used if attribute.owner is not fact])
         for attribute, wanted in filters:
-            joined = joined.where(_passes(attribute.value(), wanted))
-        return joined.select([attribute.value().alias(alias) for alias, attribute in outputs])
+            joined = joined.where(_passes(attribute.joined, wanted))
+        return project(joined, *[f"{attribute.joined} AS {alias}" for alias, attribute in outputs])
 
 
 class StoredStar(Star):
-    """The star as a refresh stored it."""
+    """The star as a refresh stored it. Tables come with their audit columns."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.spark, self.warehouse = warehouse.spark, warehouse
+        super().__init__(warehouse.spark)
+        self.warehouse = warehouse
 
     def landed(self, name: str) -> DataFrame:
-        return self.warehouse.bronze(name).read()
+        return self._read("bronze", name)
 
     def silver(self, name: str, *columns: str) -> DataFrame:
-        return self.warehouse.silver(name).read().select(*columns or ["*"])
+        return project(self._read("silver", name), *columns) if columns else self._read("silver", name)
 
-    def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
-        return self.warehouse.gold(dimension.table).read().select(*columns or dimension.columns)
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        return self._read("gold", dimension.table)
 
-    def change_times(self, dimension: Dimension) -> DataFrame:
-        return self.dimension(dimension, dimension.id, "valid_to").where(F.col("valid_to").isNotNull())
+    def fact(self, fact: Fact) -> DataFrame:
+        """Every stored row of a fact, whatever the selection."""
+        return self._read("gold", fact.table)
 
     def run_log(self) -> DataFrame:
         return self.warehouse.run_log.read()
@@ -181,40 +200,29 @@ class StoredStar(Star):
         loads = {name: self.warehouse.silver(name).marks().get(LOADED_AT) for name in SOURCES}
         return loads | {keyed.table: self.warehouse.gold(keyed.table).marks().get(keyed.key) for keyed in SOURCE_OF}
 
+    @_declared_once
+    def _read(self, layer: str, name: str) -> DataFrame:
+        return self.warehouse.table(layer, name).read()
+
     def _join(self, fact: Fact, columns: Collection[str], attributes: Collection[Attribute]) -> DataFrame:
-        rows = self.warehouse.gold(fact.table).read()
+        # A fact row carries the business keys of its members, so those need no join.
+        carried = [(owner, column) for owner, column in attributes if column in fact.links]
+        rows = derive(self.fact(fact), **{joined_name(owner, column): column for owner, column in carried})
         for dimension in fact.dimensions:
-            if wanted := [column for owner, column in attributes if owner is dimension]:
-                members = as_joined(self.dimension(dimension, *dict.fromkeys([dimension.key, *wanted])), dimension)
-                key = joined_name(dimension, dimension.key)
-                if dimension is DATE:
-                    rows = rows.join(members, F.col(dimension.key) == F.col(key))
-                else:
-                    rows = header_join(rows, members.withColumn(dimension.key, F.col(key)), dimension.key)
+            if wanted := [column for owner, column in attributes if owner is dimension and column not in fact.links]:
+                members = as_joined(self.dimension(dimension), dimension, [dimension.key, *wanted])
+                keyed = project(members, "*", f"{joined_name(dimension, dimension.key)} AS {dimension.key}")
+                # A plain join to the calendar lets a date filter skip the folders of other days.
+                rows = rows.join(keyed, DATE.key) if dimension is DATE else header_join(rows, keyed, dimension.key)
         return rows
 
 
-def _declared_once(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Reuse the lazy frame that a method declared for the same arguments. No rows are kept."""
-
-    @wraps(method)
-    def reuse(star: LandingStar, *arguments: object) -> DataFrame:
-        if (method, arguments) not in star.declared:
-            star.declared[method, arguments] = method(star, *arguments)
-        return star.declared[method, arguments]
-
-    return reuse
-
-
 class LandingStar(Star):
-    """The star computed on demand from landed rows, for questions that cannot wait for a refresh.
-
-    Each source's files are listed once, so all parts of a report see the same loads.
-    """
+    """The star computed on demand from landed rows, for questions that cannot wait for a refresh."""
 
     def __init__(self, landing: Landing) -> None:
-        self.spark, self.landing = landing.spark, landing
-        self.declared: dict[tuple, DataFrame] = {}
+        super().__init__(landing.spark)
+        self.landing = landing
 
     @_declared_once
     def landed(self, name: str) -> DataFrame:
@@ -225,43 +233,47 @@ class LandingStar(Star):
         return clean(name, self.landed(name), columns)
 
     @_declared_once
-    def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
+    def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension is DATE:
-            return calendar(self.spark).select(*columns or DATE.columns)
-        known = self._known(dimension).select(*columns or dimension.columns)
+            return calendar(self.spark)
+        known = project(self._keyed(dimension), *dimension.columns)
         return known.unionByName(unknown_member(known, dimension))
 
-    def members(self, dimension: Dimension, wanted: Collection[str]) -> DataFrame:
-        """Where only ids and prices are wanted, the history of those alone gives the same matches.
+    def members(self, dimension: Dimension, wanted: Collection[str]) -> Members:
+        """No more of a dimension is built than it takes to find the ``wanted`` columns.
 
-        That spares the cleaning and hashing of all text.
+        Ids alone need no history, since a member's versions cover all time. Prices need only the history
+        of prices. Both spare the cleaning and hashing of all text.
         """
+        values = sorted(set(wanted) - {dimension.id})
         if dimension is DATE:
-            return self.dimension(DATE)
-        values = [column for column in wanted if column != dimension.id]
-        if not dimension.versioned or not set(values) <= {"unit_price", "cost"}:
-            return self._known(dimension)
-        source = SOURCE_OF[dimension]
+            return Members(self.dimension(DATE))
+        if not dimension.versioned:
+            return Members(self._keyed(dimension) if dimension.key in values else self.stage(dimension))
+        loads = project(self.landed(SOURCE_OF[dimension]), dimension.id, LOADED_AT)
         if not values:
-            always = {"valid_from": timestamp(START_OF_TIME), "valid_to": timestamp(END_OF_TIME)}
-            return self.silver(source, dimension.id).withColumns(always)
-        prices = clean(source, self.landed(source), [dimension.id, *values, LOADED_AT], per_load=True)
-        return scd2_history(prices.withColumn("row_hash", F.struct(*values)), dimension)
-
-    def change_times(self, dimension: Dimension) -> DataFrame:
-        return self.landed(SOURCE_OF[dimension]).select(dimension.id, LOADED_AT)
+            ids = self.silver(SOURCE_OF[dimension], dimension.id)
+            always = project(ids, "*", valid_from=literal(START_OF_TIME), valid_to=literal(END_OF_TIME))
+            return Members(always, changes=loads.limit(0))
+        only_prices = set(values) <= {"unit_price", "cost"}
+        return Members(self._price_history(*values) if only_prices else self._keyed(dimension), changes=loads)
 
     def run_log(self) -> DataFrame:
         return self.landing.run_log()
 
     @_declared_once
-    def _known(self, dimension: Dimension) -> DataFrame:
+    def _keyed(self, dimension: Dimension) -> DataFrame:
         if dimension.versioned:
             return scd2_history(self.observations(dimension), dimension)
         return assign_surrogate_keys(self.stage(dimension), dimension)
 
+    @_declared_once
+    def _price_history(self, *prices: str) -> DataFrame:
+        seen = clean("products", self.landed("products"), [PRODUCT.id, *prices, LOADED_AT], per_load=True)
+        return scd2_history(project(seen, "*", row_hash=f"struct({', '.join(prices)})"), PRODUCT)
+
     def _join(self, fact: Fact, columns: Collection[str], attributes: Collection[Attribute]) -> DataFrame:
-        return fact.build(self, columns, attributes)
+        return build_fact(fact, self, columns, attributes)
 
 
 def open_star(spark: SparkSession, source: str | Star) -> Star:

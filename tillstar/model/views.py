@@ -6,12 +6,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import exact_mean, money_sum, or_zero
+from tillstar.functions.numbers import exact_mean, or_zero, sum_amounts
 from tillstar.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from tillstar.model.facts import FACTS, RETURNS, REVIEWS, SALES
 from tillstar.model.star import Star, StoredStar, open_star
+from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.scd import current_members
 from tillstar.sources.warehouse import Warehouse
 
@@ -48,44 +48,39 @@ def customer_360(spark: SparkSession, source: str | Star) -> DataFrame:
 
     Each fact is reduced to one row per customer first, so that none multiplies another.
     """
-    star, known = open_star(spark, source), F.col("customer_id").isNotNull()
+    star = open_star(spark, source)
     sales = star.rows(SALES, "customer_id", "order_id", "net_revenue", "gross_margin", "order_date")
-    bought = sales.where(known).groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        money_sum("net_revenue").alias("total_revenue"),
-        money_sum("gross_margin").alias("total_margin"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    returned = (
-        star.rows(RETURNS, "customer_id", "refund_amount")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("total_returns"), money_sum("refund_amount").alias("total_refunds"))
-    )
-    reviewed = (
-        star.rows(REVIEWS, "customer_id", "rating")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("total_reviews"), exact_mean("rating").alias("avg_rating"))
+    bought = aggregate(
+        sales.where("customer_id IS NOT NULL"),
+        ["customer_id"],
+        total_orders="count(DISTINCT order_id)",
+        total_revenue=sum_amounts("net_revenue"),
+        total_margin=sum_amounts("gross_margin"),
+        first_order_date="min(order_date)",
+        last_order_date="max(order_date)",
     )
+    returns, reviews = star.rows(RETURNS, "customer_id", "refund_amount"), star.rows(REVIEWS, "customer_id", "rating")
+    returned = aggregate(returns, ["customer_id"], total_returns="count(*)", total_refunds=sum_amounts("refund_amount"))
+    reviewed = aggregate(reviews, ["customer_id"], total_reviews="count(*)", avg_rating=exact_mean("rating"))
 
     details = ["customer_id", "full_name", "email", "city", "state", "country", "age_band", "gender", "signup_date"]
-    profiles = current_members(star.selected(CUSTOMER), CUSTOMER).select(details)
+    profiles = project(current_members(star.selected(CUSTOMER), CUSTOMER), *details)
     for activity in bought, returned, reviewed:
         profiles = profiles.join(activity, "customer_id", "left")
-    return profiles.withColumns({name: or_zero(name) for name in profiles.columns if name.startswith("total_")})
+    return derive(profiles, **{name: or_zero(name) for name in profiles.columns if name.startswith("total_")})
 
 
 def log_history(log: DataFrame) -> DataFrame:
     """Run log rows tagged by layer, with one row count: for bronze, that of the rows loaded."""
-    layer = F.coalesce(*[F.when(F.col("log_name") == name, layer) for name, layer in LAYER_OF_LOG.items()])
-    row_count = F.when(layer == "BRONZE", F.col("rows_loaded")).otherwise(F.col("row_count"))
-    return log.select(
-        layer.alias("layer"),
+    layers = " ".join(f"WHEN '{name}' THEN '{layer}'" for name, layer in LAYER_OF_LOG.items())
+    return project(
+        log,
+        f"CASE log_name {layers} END AS layer",
         "run_id",
         "object_name",
         "started_at",
         "ended_at",
-        row_count.alias("row_count"),
+        "if(log_name = 'ingestion_log', rows_loaded, row_count) AS row_count",
         "status",
         "error_message",
     )

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillstar.operators.frames import project
 from tillstar.operators.keysets import drop_keys
 
+# INSERT, UPDATE or DELETE. A row that names no change is an insert or an update.
 CHANGE = "_change"
 BEFORE = "_before"
 SIGN = "_sign"
-INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+IS_KEPT = f"{CHANGE} IS DISTINCT FROM 'DELETE'"
+
+
+def _former(columns: Sequence[str]) -> str:
+    return ", ".join(f"{BEFORE}.{name}" for name in columns)
 
 
 def _with_before(rows: DataFrame, old: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    return rows.join(old.select(*key, F.struct("*").alias(BEFORE)), list(key), how)
+    return rows.join(project(old, *key, f"struct(*) AS {BEFORE}"), list(key), how)
+
+
+def _changed(paired: DataFrame, columns: Sequence[str], change: str) -> DataFrame:
+    return project(paired, *columns, f"{change} AS {CHANGE}", BEFORE).where(f"{CHANGE} IS NOT NULL")
 
 
 def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -25,28 +34,24 @@ def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     Both have one row per non-null ``key``. A deleted row keeps only its key and its former values.
     """
     values = [name for name in new.columns if name not in key]
-    unchanged = F.struct(*values).eqNullSafe(F.struct(*[f"{BEFORE}.{name}" for name in values]))
-    change = F.when(F.col(BEFORE).isNull(), INSERT).when(F.col("_present").isNull(), DELETE).when(~unchanged, UPDATE)
-    paired = _with_before(new.withColumn("_present", F.lit(True)), old, key, "full")
-    return paired.select(*new.columns, change.alias(CHANGE), BEFORE).where(F.col(CHANGE).isNotNull())
+    change = f"""
+        CASE WHEN {BEFORE} IS NULL THEN 'INSERT'
+             WHEN _present IS NULL THEN 'DELETE'
+             WHEN struct({', '.join(values)}) IS DISTINCT FROM struct({_former(values)}) THEN 'UPDATE'
+        END"""
+    return _changed(_with_before(project(new, "*", _present="true"), old, key, "full"), new.columns, change)
 
 
 def newer_rows(stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The arrivals that are new, or beat their stored row on ``order``, as changes."""
-    change = F.when(F.col(BEFORE).isNull(), INSERT).when(F.col(order) > F.col(f"{BEFORE}.{order}"), UPDATE)
-    paired = _with_before(arrivals, stored, key, "left")
-    return paired.select(*arrivals.columns, change.alias(CHANGE), BEFORE).where(F.col(CHANGE).isNotNull())
-
-
-def is_kept() -> Column:
-    """Whether a change leaves a row behind. A row that names no change is an insert or an update."""
-    return ~F.col(CHANGE).eqNullSafe(DELETE)
+    change = f"CASE WHEN {BEFORE} IS NULL THEN 'INSERT' WHEN {order} > {BEFORE}.{order} THEN 'UPDATE' END"
+    return _changed(_with_before(arrivals, stored, key, "left"), arrivals.columns, change)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], size: int | None = None) -> DataFrame:
     """``rows`` after ``changes``, which hold at most one row per key and at most ``size`` rows."""
-    untouched = drop_keys(rows, changes.select(*key), size)
-    return untouched.unionByName(changes.where(is_kept()).select(*rows.columns))
+    untouched = drop_keys(rows, project(changes, *key), size)
+    return untouched.unionByName(project(changes.where(IS_KEPT), *rows.columns))
 
 
 def signed_rows(changes: DataFrame, *columns: str) -> DataFrame:
@@ -54,7 +59,6 @@ def signed_rows(changes: DataFrame, *columns: str) -> DataFrame:
 
     Summing ``sign * value`` gives the amount by which the changes move a total.
     """
-    added = F.when(is_kept(), F.struct(F.lit(1).alias(SIGN), *columns))
-    former = [f"{BEFORE}.{name}" for name in columns]
-    withdrawn = F.when(F.col(BEFORE).isNotNull(), F.struct(F.lit(-1).alias(SIGN), *former))
-    return changes.select(F.inline(F.array(added, withdrawn))).where(F.col(SIGN).isNotNull())
+    added = f"CASE WHEN {IS_KEPT} THEN struct(1 AS {SIGN}, {', '.join(columns)}) END"
+    withdrawn = f"CASE WHEN {BEFORE} IS NOT NULL THEN struct(-1 AS {SIGN}, {_former(columns)}) END"
+    return project(changes, f"inline(array({added}, {withdrawn}))").where(f"{SIGN} IS NOT NULL")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
-from tillstar.functions.casts import strict_cast
+from tillstar.functions.casts import literal, strict_cast
+from tillstar.operators.frames import aggregate, derive, project
 from tillstar.run import Run
 
 LOADED_AT = "_loaded_at"
@@ -22,19 +22,22 @@ AUDIT_COLUMNS = {
     "fact": ("_fact_loaded_at", "_fact_run_id"),
 }
 
+# Maps a column's name to the expression that replaces the column.
+ColumnRules = Mapping[str, Callable[[str], str]]
+
 
 def normalize_columns(rows: DataFrame, fold: Callable[[str], str] = str.lower) -> DataFrame:
     """Fold all column names to one case."""
     names = [fold(name) for name in rows.columns]
     if len(set(names)) < len(names):
         raise ValueError(f"Column names differ only in case: {rows.columns}")
-    return rows.toDF(*names)
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def stamp_audit(rows: DataFrame, kind: str, run: Run) -> DataFrame:
     """Record on every row when, and by which run, it was written."""
     time_column, id_column = AUDIT_COLUMNS[kind]
-    return rows.withColumns({time_column: run.time, id_column: F.lit(run.id)})
+    return derive(rows, **{time_column: literal(run.at), id_column: literal(run.id)})
 
 
 def conform_types(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -47,15 +50,15 @@ def conform_types(rows: DataFrame, schema: StructType) -> DataFrame:
         found = rows.schema[field.name].dataType
         if found != field.dataType:
             to_whole = isinstance(found, FractionalType) and isinstance(field.dataType, IntegralType)
-            casts[field.name] = strict_cast(F.round(field.name) if to_whole else F.col(field.name), field.dataType)
-    if not casts and rows.columns == schema.names:
-        return rows
-    return rows.withColumns(casts).select(schema.names)
+            value = f"round({field.name})" if to_whole else field.name
+            casts[field.name] = strict_cast(value, field.dataType.simpleString())
+    typed = derive(rows, **casts)
+    return typed if rows.columns == schema.names else project(typed, *schema.names)
 
 
-def standardize(rows: DataFrame, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+def standardize(rows: DataFrame, rules: ColumnRules) -> DataFrame:
     """Apply each column's rule, for those columns that ``rows`` has."""
-    return rows.withColumns({name: rule(F.col(name)) for name, rule in rules.items() if name in rows.columns})
+    return derive(rows, **{name: rule(name) for name, rule in rules.items() if name in rows.columns})
 
 
 def dedup_latest(
@@ -71,6 +74,6 @@ def dedup_latest(
     ranked = [name for name in dict.fromkeys([order, *rows.columns]) if name not in key]
     if not ranked:
         return rows.distinct()
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*ranked)).alias(PRECEDENCE))
+    winners = aggregate(rows, key, **{PRECEDENCE: f"max(struct({', '.join(ranked)}))"})
     columns = [name if name in key else f"{PRECEDENCE}.{name}" for name in rows.columns]
-    return winners.select(*columns, *([PRECEDENCE] if keep_precedence else []))
+    return project(winners, *columns, *([PRECEDENCE] if keep_precedence else []))

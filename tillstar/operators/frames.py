@@ -1,4 +1,4 @@
-"""Stacking frames, and making small ones from configuration or log entries."""
+"""Everyday steps with named SQL expressions, stacking frames, and small frames made from settings or logs."""
 
 from __future__ import annotations
 
@@ -11,15 +11,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.functions.casts import literal
+
+
+def _named(columns: Mapping[str, str]) -> list[str]:
+    return [f"{value} AS {name}" for name, value in columns.items()]
+
+
+def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
+    """The ``kept`` columns, then the computed ones."""
+    return rows.selectExpr(*kept, *_named(columns))
+
+
+def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace columns. Every expression sees the values from before this step."""
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()}) if columns else rows
+
+
+def aggregate(rows: DataFrame, by: Iterable[str], /, **columns: str) -> DataFrame:
+    """One row per value of ``by``, or exactly one row if ``by`` is empty."""
+    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, _named(columns)))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def union_tagged(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
+def union_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     """``union_all`` with a first column that says which frame a row came from."""
-    return union_all(rows.select(F.lit(label).alias(tag), "*") for label, rows in frames.items())
+    return union_all(rows.selectExpr(f"{literal(label)} AS {tag}", "*") for label, rows in frames.items())
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:

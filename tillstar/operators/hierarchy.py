@@ -8,72 +8,54 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillstar.functions.numbers import or_zero
+from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.joins import header_join, key_lookup
-from tillstar.session import materialize
+from tillstar.session import materialize, materialize_counting
 
 
 def hierarchy_flatten(nodes: DataFrame, key: str, parent: str, label: str, parent_label: str) -> DataFrame:
     """Add the label of each node's direct parent, or null."""
-    parents = nodes.select(F.col(key).alias("_parent"), F.col(label).alias(parent_label))
+    parents = project(nodes, _parent=key, **{parent_label: label})
     return key_lookup(nodes, parents, parent, "_parent", spread_by=key).drop("_parent")
 
 
-def _step(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Store one step of a walk, and measure on the way how far the walk is from its end."""
-    progress = Observation()
-    stored = materialize(rows.observe(progress, measure.alias("value")))
-    return stored, progress.get["value"]
-
-
 def _rings(links: DataFrame) -> DataFrame:
     """The nodes that are their own ancestor, each with the least node of its ring.
 
     Walks that reach a root drop out. Once doubling no longer shrinks the set of nodes pointed at,
     that set is the rings, and the pointers have gone all the way around when they span as many nodes.
     """
-    walks = links.where(F.col("up").isNotNull()).select("node", "up", F.col("node").alias("ring"))
-    targets = None
+    walks, targets = project(links.where("up IS NOT NULL"), "node", "up", ring="node"), None
     for step in count(1):
-        ahead = walks.select(F.col("node").alias("up"), F.col("up").alias("beyond"), F.col("ring").alias("least"))
-        doubled = header_join(walks, ahead, "up")
-        walks = materialize(doubled.select("node", F.col("beyond").alias("up"), F.least("ring", "least").alias("ring")))
-        previous, targets = targets, walks.select("up").distinct().count()
+        doubled = header_join(walks, project(walks, up="node", beyond="up", ring_ahead="ring"), "up")
+        walks = materialize(project(doubled, "node", up="beyond", ring="least(ring, ring_ahead)"))
+        pointed_at = project(walks, node="up").distinct()
+        previous, targets = targets, pointed_at.count()
         if targets == 0 or (targets == previous and 2**step >= targets):
             break
-    return walks.join(walks.select(F.col("up").alias("node")).distinct(), "node").select("node", "ring")
+    return walks.join(pointed_at, "node").drop("up")
 
 
 def _subtree_totals(forest: DataFrame) -> DataFrame:
     """Each node's root and depth, and the size and total of its subtree, for links without rings."""
-    value_type = forest.schema["total"].dataType
-    walks, climbing = _step(
-        forest.withColumns(
-            {
-                "root": F.coalesce("up", "node"),
-                "depth": F.col("up").isNotNull().cast("bigint"),
-                "size": F.lit(1).cast("bigint"),
-            }
-        ),
-        F.count("up"),
-    )
+    value_type, unfinished = dict(forest.dtypes)["total"], "up IS NOT NULL"
+    start = derive(forest, root="coalesce(up, node)", depth=f"bigint({unfinished})", size="1L")
+    walks, climbing = materialize_counting(start, unfinished)
     while climbing:
-        above = walks.select(F.col("node").alias("target"), F.struct("up", "root", "depth").alias("above"))
-        below = walks.groupBy(F.col("up").alias("node")).agg(
-            F.sum("size").alias("size_below"), F.sum("total").alias("total_below")
-        )
-        doubled = key_lookup(walks.join(below, "node", "left"), above, "up", "target", spread_by="node").select(
+        above = project(walks, target="node", above="struct(up, root, depth)")
+        below = aggregate(walks, ["up AS node"], size_below="sum(size)", total_below="sum(total)")
+        doubled = project(
+            key_lookup(walks.join(below, "node", "left"), above, "up", "target", spread_by="node"),
             "node",
-            F.col("above.up").alias("up"),
-            F.coalesce("above.root", "root").alias("root"),
-            (F.col("depth") + or_zero("above.depth")).alias("depth"),
-            (F.col("size") + or_zero("size_below")).alias("size"),
-            (F.col("total") + or_zero("total_below")).cast(value_type).alias("total"),
+            up="above.up",
+            root="coalesce(above.root, root)",
+            depth="depth + coalesce(above.depth, 0)",
+            size="size + coalesce(size_below, 0)",
+            total=f"CAST(total + coalesce(total_below, 0) AS {value_type})",
         )
-        walks, climbing = _step(doubled, F.count("up"))
+        walks, climbing = materialize_counting(doubled, unfinished)
     return walks
 
 
@@ -83,24 +65,22 @@ def hierarchy_rollup(nodes: DataFrame, key: str, parent: str, value: str) -> Dat
     A walk upwards ends at a null or unlisted parent. Members of a ring are each other's ancestors,
     and no node is its own.
     """
-    nodes = materialize(hierarchy_flatten(nodes, key, parent, key, "_listed_parent"))
-    links = nodes.select(F.col(key).alias("node"), F.col("_listed_parent").alias("up"), F.col(value).alias("total"))
+    nodes = materialize(nodes)
+    links = project(hierarchy_flatten(nodes, key, parent, key, "_listed"), node=key, up="_listed", total=value)
     rings = _rings(links)
 
     # With its links cut, every member of a ring is a root. The ring then shares its members' trees.
-    forest = links.join(rings, "node", "left").withColumn("up", F.when(F.col("ring").isNull(), F.col("up")))
-    trees = _subtree_totals(forest.drop("ring"))
-    shared = (
-        trees.join(rings, "node")
-        .groupBy("ring")
-        .agg(F.count("*").alias("members"), F.sum("size").alias("ring_size"), F.sum("total").alias("ring_total"))
+    forest = project(links.join(rings, "node", "left"), "node", "total", up="CASE WHEN ring IS NULL THEN up END")
+    trees = _subtree_totals(forest)
+    shared = aggregate(
+        trees.join(rings, "node"), ["ring"], members="count(*)", ring_size="sum(size)", ring_total="sum(total)"
     )
     by_member = header_join(rings, shared, "ring").withColumnRenamed("node", "member")
-    in_ring = F.col("node") == F.col("member")
-    totals = key_lookup(trees, by_member, "root", "member", spread_by="node").select(
-        F.col("node").alias(key),
-        (F.col("depth") + or_zero(F.col("members") - 1)).alias("ancestor_count"),
-        (F.when(in_ring, F.col("ring_size")).otherwise(F.col("size")) - 1).alias("descendant_count"),
-        F.when(in_ring, F.col("ring_total")).otherwise(F.col("total")).alias("tree_total"),
+    totals = project(
+        key_lookup(trees, by_member, "root", "member", spread_by="node"),
+        f"node AS {key}",
+        ancestor_count="depth + coalesce(members - 1, 0)",
+        descendant_count="if(node = member, ring_size, size) - 1",
+        tree_total="if(node = member, ring_total, total)",
     )
-    return nodes.drop("_listed_parent").join(totals, key)
+    return nodes.join(totals, key)

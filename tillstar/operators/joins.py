@@ -10,16 +10,14 @@ Whether the "one" side is broadcast is left to Spark, which checks its size.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import timestamp
-from tillstar.operators.frames import union_all
+from tillstar.functions.casts import literal
+from tillstar.operators.frames import aggregate, project, union_all
 
 END_OF_TIME = datetime(9999, 12, 31)
 
@@ -33,20 +31,20 @@ MAX_SLOTTED_MEMBERS = 20_000
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """Join on equal ``columns``, where null equals null. The left side's copy of them is kept."""
     renamed = {name: f"_other_{name}" for name in columns}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, equal), how).drop(*renamed.values())
+    equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def _splittable_match(rows: DataFrame, key: str, member_key: str, stand_in: Column) -> Column:
+def _splittable_match(rows: DataFrame, key: str, member_key: str, stand_in: str) -> Column:
     """``key = member_key`` in the form that the module's description explains."""
-    key_type = rows.schema[key].dataType
-    routes_meet = F.coalesce(key, stand_in.cast(key_type)) == F.coalesce(member_key, F.lit(0).cast(key_type))
-    return routes_meet & F.col(key).isNotNull() & F.col(member_key).isNotNull()
+    kind = dict(rows.dtypes)[key]
+    routes_meet = f"coalesce({key}, CAST({stand_in} AS {kind})) = coalesce({member_key}, CAST(0 AS {kind}))"
+    return F.expr(f"{routes_meet} AND {key} IS NOT NULL AND {member_key} IS NOT NULL")
 
 
 def header_join(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Add its parent's columns to each child. A child without a parent is dropped."""
-    match = _splittable_match(children, key, "_parent", F.lit(0))
+    match = _splittable_match(children, key, "_parent", "0")
     return children.join(parents.withColumnRenamed(key, "_parent"), match).drop("_parent")
 
 
@@ -55,30 +53,25 @@ def key_lookup(rows: DataFrame, members: DataFrame, key: str, member_key: str, s
 
     ``spread_by`` names a column of ``rows`` with many values, by which keyless rows are scattered.
     """
-    return rows.join(members, _splittable_match(rows, key, member_key, F.hash(spread_by)), "left")
+    return rows.join(members, _splittable_match(rows, key, member_key, f"hash({spread_by})"), "left")
 
 
 def _slot_grids(changes: DataFrame) -> DataFrame:
     """For each member with a long history: the span of its changes, and into how many slots to cut it."""
-    spans = (
-        changes.toDF("_member", "_at")
-        .groupBy("_member")
-        .agg(F.count("_at").alias("_changes"), F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    spans = aggregate(
+        changes.toDF("_member", "_at").where("_at IS NOT NULL"),
+        ["_member"],
+        _slots=f"least(count(*), {MAX_SLOTS})",
+        _start="min(_at)",
+        _span="max(_at) - min(_at)",
     )
-    longest = spans.where(F.col("_changes") > LONG_HISTORY).orderBy(F.desc("_changes"), "_member")
-    grid = F.struct(
-        F.col("_first").alias("start"),
-        (F.col("_last") - F.col("_first")).alias("span"),
-        F.least("_changes", F.lit(MAX_SLOTS)).alias("slots"),
-    )
-    return F.broadcast(longest.limit(MAX_SLOTTED_MEMBERS).select("_member", grid.alias("_grid")))
+    longest = spans.where(f"_slots > {LONG_HISTORY}").orderBy(F.desc("_slots"), "_member")
+    return F.broadcast(longest.limit(MAX_SLOTTED_MEMBERS))
 
 
-def _slot(moment: Column) -> Column:
+def _slot(moment: str) -> str:
     """The slot of the row's grid that holds ``moment``. A member without a grid has the one slot 0."""
-    start = F.col("_grid.start")
-    bucket = F.width_bucket(moment - start, start - start, "_grid.span", "_grid.slots")
-    return F.coalesce(bucket, F.lit(0))
+    return f"coalesce(width_bucket({moment} - _start, _start - _start, _span, _slots), 0)"
 
 
 def point_in_time_join(
@@ -102,26 +95,17 @@ def point_in_time_join(
     ``changes`` holds a member key and a time for each change, and only decides where the cuts fall.
     Pass a cheap approximation when ``versions`` is costly to compute.
     """
-    valid_from, valid_to = F.col(period[0]), F.coalesce(period[1], timestamp(END_OF_TIME))
-    grids = _slot_grids(versions.select(member_key, period[1]) if changes is None else changes)
-
-    def slotted(frame: DataFrame, member: str, name: str, slot: Column) -> DataFrame:
-        with_grid = frame.join(grids, F.col(member) == F.col("_member"), "left")
-        return with_grid.withColumn(name, slot).drop("_member", "_grid")
-
-    moment = F.col(at)
-    row_slot = F.when(F.col(key).isNull() | moment.isNull(), F.xxhash64(spread_by)).otherwise(_slot(moment))
-    version_slots = F.explode(F.sequence(_slot(valid_from), _slot(valid_to)))
-    same_slot = (F.col(key) == F.col(member_key)) & (F.col("_row_slot") == F.col("_version_slot"))
-    return (
-        slotted(rows, key, "_row_slot", row_slot)
-        .join(
-            slotted(versions, member_key, "_version_slot", version_slots),
-            same_slot & (valid_from <= moment) & (moment < valid_to),
-            "left",
-        )
-        .drop("_row_slot", "_version_slot")
-    )
+    valid_from, valid_to = period[0], f"coalesce({period[1]}, {literal(END_OF_TIME)})"
+    grids = _slot_grids(project(versions, member_key, period[1]) if changes is None else changes)
+
+    def slotted(frame: DataFrame, member: str, **slot: str) -> DataFrame:
+        with_grid = frame.join(grids, F.expr(f"{member} = _member"), "left")
+        return project(with_grid, "* EXCEPT (_member, _slots, _start, _span)", **slot)
+
+    events = slotted(rows, key, _row_slot=f"if({key} IS NULL OR {at} IS NULL, xxhash64({spread_by}), {_slot(at)})")
+    listed = slotted(versions, member_key, _version_slot=f"explode(sequence({_slot(valid_from)}, {_slot(valid_to)}))")
+    match = f"{key} = {member_key} AND _row_slot = _version_slot AND {valid_from} <= {at} AND {at} < {valid_to}"
+    return events.join(listed, F.expr(match), "left").drop("_row_slot", "_version_slot")
 
 
 def drill_across(aggregates: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -132,7 +116,7 @@ def drill_across(aggregates: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
     if len(aggregates) == 1:
         return aggregates[0]
     stacked = union_all(aggregates)
-    return stacked.groupBy(*keys).agg(*[F.max(name).alias(name) for name in stacked.columns if name not in keys])
+    return aggregate(stacked, keys, **{name: f"max({name})" for name in stacked.columns if name not in keys})
 
 
 def repeat_across(rows: DataFrame, coarser: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -142,4 +126,4 @@ def repeat_across(rows: DataFrame, coarser: DataFrame, keys: Sequence[str] = ())
     """
     if keys:
         return same_values(rows, coarser, keys, "left")
-    return rows.withColumn("_total", coarser.select(F.struct("*")).scalar()).select(*rows.columns, "_total.*")
+    return project(rows.withColumn("_total", project(coarser, "struct(*)").scalar()), *rows.columns, "_total.*")

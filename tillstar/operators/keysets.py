@@ -12,22 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import aggregate, project
 from tillstar.operators.joins import same_values
 
-MAX_BROADCAST_KEYS = 2_000_000
-# 64 bits each. Ten million keys let about 7% of the other rows through to the exact join.
-BITMAP_WORDS = 2**21
+MAX_BROADCAST_KEYS = 1_000_000
+# 64 bits each. Five million keys let about 7% of the other rows through to the exact join.
+BITMAP_WORDS = 2**20
 
 
 def _sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``_maybe``, which is false only for rows whose key is certainly not among ``keys``."""
-    digest = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, F.lit(64)).cast("int"))
-    same_types = keys.select([F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
-    bitmap = same_types.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(bit).eqNullSafe(bit).alias("_maybe"))
+    digest, types = f"xxhash64({', '.join(keys.columns)})", dict(rows.dtypes)
+    word, bit = f"pmod(shiftright({digest}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({digest} & 63))"
+    same_types = project(keys, **{name: f"CAST({name} AS {types[name]})" for name in keys.columns})
+    bitmap = aggregate(same_types, [f"{word} AS _word"], _bits=f"bit_or({bit})")
+    probed = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
+    return project(probed, *rows.columns, _maybe=f"(_bits & {bit}) <=> {bit}")
 
 
 def _few(keys: DataFrame, size: int | None) -> bool:

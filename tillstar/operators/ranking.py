@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.joins import same_values
 from tillstar.session import materialize
 
@@ -14,10 +15,12 @@ from tillstar.session import materialize
 def top_k(rows: DataFrame, order: Sequence[Column], k: int, rank: str, within: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows in ``order``, of each group if any, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit before the shuffle, so each task passes on at most ``k`` rows per group.
+    Spark applies a small limit before the shuffle, so each task passes on at most ``k`` rows per group.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(rows, order, rank, within).where(f"{rank} <= {k}")
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
-    return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("bigint"))
+    return derive(numbered.where(f"{rank} <= {k}"), **{rank: f"bigint({rank})"})
 
 
 def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
@@ -32,18 +35,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column], number: str, within: S
     group can continue in the next slice, so the corrections to add are at most two rows per slice.
     The slices are written out first, because their bounds come from a sample.
     """
-    ranged = rows.repartitionByRange(*within, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(derive(rows.repartitionByRange(*within, *order), _slice="spark_partition_id()"))
     part = ["_slice", *within]
 
-    counts = sliced.groupBy(*part).agg(F.count("*").alias("_rows"))
+    counts = aggregate(sliced, part, _rows="count(*)")
     if within:
-        group = F.struct(*within, "_rows")
-        ends = counts.groupBy("_slice").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("_ends"))
-        counts = ends.select("_slice", F.inline("_ends"))
+        group = f"struct({', '.join(within)}, _rows)"
+        ends = aggregate(counts, ["_slice"], _ends=f"array_distinct(array(min({group}), max({group})))")
+        counts = project(ends, "_slice", "inline(_ends)")
     so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
-    offsets = counts.select(*part, (so_far - F.col("_rows")).alias("_offset"))
+    offsets = project(counts.withColumn("_so_far", so_far), *part, _offset="_so_far - _rows")
 
-    place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
-    numbered = same_values(sliced, F.broadcast(offsets), part, "left")
-    return numbered.select(*rows.columns, (F.coalesce("_offset", F.lit(0)) + place).alias(number))
+    placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    numbered = same_values(placed, F.broadcast(offsets), part, "left")
+    return project(numbered, *rows.columns, **{number: "coalesce(_offset, 0) + _place"})

@@ -2,7 +2,8 @@
 
 Members are hashed into lanes, and each lane hands out its own interleaved series of surrogate keys.
 That needs no global sort and no counter, and gives the same keys when a task is retried. Comparing
-a member's rows and numbering the new ones both happen inside the lane, so a merge is one shuffle.
+a member's rows and numbering the new ones both happen inside the lane, so a merge is one shuffle
+and one sort.
 
 A member brings at most one row per load into a lane, however many rows were landed for it.
 """
@@ -13,13 +14,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillstar.functions.dates import timestamp
+from tillstar.functions.casts import literal
 from tillstar.operators.changes import BEFORE, CHANGE, diff_rows
 from tillstar.operators.cleanse import AUDIT_COLUMNS, LOADED_AT, stamp_audit
-from tillstar.operators.frames import union_all
+from tillstar.operators.frames import aggregate, derive, project, union_all
 from tillstar.operators.joins import END_OF_TIME
 from tillstar.run import Run
 
@@ -69,63 +69,63 @@ class Dimension:
         """``columns`` and the audit trail, which for a version includes the load that opened it."""
         return (*self.columns, *([LOADED_AT] if self.versioned else []), *AUDIT_COLUMNS["dimension"])
 
-    def unknown(self, column: str) -> Column:
-        """The unknown member's value in ``column``."""
-        if column == "valid_from":
-            return timestamp(START_OF_TIME)
-        values = {self.key: UNKNOWN_KEY, "row_hash": "UNKNOWN", "is_current": True, **self.placeholders}
-        return F.lit(values.get(column))
+    @property
+    def unknown_values(self) -> dict[str, object]:
+        """The unknown member's values, where they are not null."""
+        validity = {"row_hash": "UNKNOWN", "valid_from": START_OF_TIME, "is_current": True} if self.versioned else {}
+        return {self.key: UNKNOWN_KEY, **self.placeholders, **validity}
 
 
 def unknown_member(like: DataFrame, dimension: Dimension) -> DataFrame:
     """The one row with key -1, with the columns and types of ``like``."""
-    values = [dimension.unknown(column.name).cast(column.dataType).alias(column.name) for column in like.schema]
-    return like.sparkSession.range(0, 1, numPartitions=1).select(values)
+    values = dimension.unknown_values
+    columns = {name: f"CAST({literal(values.get(name))} AS {kind})" for name, kind in like.dtypes}
+    return project(like.sparkSession.range(0, 1, numPartitions=1), **columns)
 
 
 def new_dimension(staged: DataFrame, dimension: Dimension, run: Run) -> DataFrame:
     """A dimension before its first load: just the unknown member, typed after ``staged``."""
-    typed = staged.withColumns(
-        {
-            dimension.key: F.lit(None).cast("bigint"),
-            "is_current": F.lit(True),
-            **dict.fromkeys(["valid_from", "valid_to", LOADED_AT], run.time),
-        }
-    )
-    return stamp_audit(unknown_member(typed, dimension), "dimension", run).select(*dimension.stored_columns)
+    times = dict.fromkeys(["valid_from", "valid_to", LOADED_AT], literal(run.at))
+    typed = derive(staged, is_current="true", **times, **{dimension.key: "0L"})
+    return project(stamp_audit(unknown_member(typed, dimension), "dimension", run), *dimension.stored_columns)
+
+
+def known_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows that have a business key, which leaves out the unknown member."""
+    return rows.where(f"{dimension.id} IS NOT NULL")
 
 
 def current_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The latest version of each real member."""
-    known = rows.where(F.col(dimension.id).isNotNull())
+    known = known_members(rows, dimension)
     return known.where("is_current") if dimension.versioned else known
 
 
 def _in_lanes(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    return rows.withColumn("_lane", F.pmod(F.xxhash64(dimension.id), F.lit(LANES))).repartition("_lane")
+    return project(rows, "*", _lane=f"pmod(xxhash64({dimension.id}), {LANES})").repartition("_lane")
 
 
-def _member_rows(dimension: Dimension, order: Column | str) -> WindowSpec:
-    return Window.partitionBy("_lane", dimension.id).orderBy(order)
+def _per_member(dimension: Dimension, order: str) -> str:
+    """The window of a member's rows in ``order``."""
+    return f"OVER (PARTITION BY _lane, {dimension.id} ORDER BY {order})"
 
 
-def _fill_keys(rows: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
-    """Give the rows of each lane that have no key yet the lane's next keys above ``last_key``."""
-    key = F.col(dimension.key) if dimension.key in rows.columns else F.lit(None)
-    order = [key.isNotNull(), dimension.id, *(["valid_from"] if dimension.versioned else [])]
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*order)).cast("bigint")
-    fresh = last_key + 1 + (place - 1) * LANES + F.col("_lane")
-    return rows.withColumn(dimension.key, F.coalesce(key, fresh)).drop("_lane")
+def _key_or_next(key: str, dimension: Dimension, order: str, last_key: int) -> str:
+    """``key``, or where it is null the lane's next key above ``last_key``. ``order`` tells a member's rows apart."""
+    lane_so_far = f"OVER (PARTITION BY _lane ORDER BY {dimension.id}, {order} ROWS UNBOUNDED PRECEDING)"
+    return f"coalesce({key}, {last_key + 1} + (count_if({key} IS NULL) {lane_so_far} - 1) * {LANES} + _lane)"
 
 
 def assign_surrogate_keys(rows: DataFrame, dimension: Dimension, last_key: int = 0) -> DataFrame:
     """Give each row without a surrogate key a unique one above ``last_key``. Keys may leave gaps."""
-    return _fill_keys(_in_lanes(rows, dimension), dimension, last_key)
+    known = dimension.key if dimension.key in rows.columns else "NULL"
+    key = _key_or_next(known, dimension, "valid_from" if dimension.versioned else dimension.id, last_key)
+    return derive(_in_lanes(rows, dimension), **{dimension.key: key}).drop("_lane")
 
 
 def _beside_stored(stored: DataFrame, staged: DataFrame, dimension: Dimension, run: Run) -> DataFrame:
     """Stored and staged rows in their lanes. The staged ones are those without a surrogate key."""
-    arriving = staged.where(F.col(dimension.id).isNotNull()).select(*dimension.staged_columns)
+    arriving = project(known_members(staged, dimension), *dimension.staged_columns)
     return _in_lanes(union_all([stored, stamp_audit(arriving, "dimension", run)]), dimension)
 
 
@@ -135,13 +135,15 @@ def scd1_upsert(stored: DataFrame, staged: DataFrame, dimension: Dimension, run:
     A known member takes all staged values, nulls too, and keeps its key. A new member gets a key
     above ``last_key``. A member that is not staged stays as it is.
     """
-    key = F.col(dimension.key)
-    staged_first = _member_rows(dimension, key.isNotNull())
-    paired = _beside_stored(stored, staged, dimension, run).withColumns(
-        {"_place": F.row_number().over(staged_first), "_known_key": F.lead(key).over(staged_first)}
+    key, staged_first = dimension.key, f"{dimension.key} NULLS FIRST"
+    member = _per_member(dimension, staged_first)
+    paired = derive(
+        _beside_stored(stored, staged, dimension, run),
+        _place=f"row_number() {member}",
+        _known_key=f"coalesce({key}, lead({key}) {member})",
     )
-    latest = paired.where("_place = 1").withColumn(dimension.key, F.coalesce(key, "_known_key"))
-    return _fill_keys(latest, dimension, last_key).select(*dimension.stored_columns)
+    keyed = derive(paired.where("_place = 1"), **{key: _key_or_next("_known_key", dimension, staged_first, last_key)})
+    return project(keyed, *dimension.stored_columns)
 
 
 def scd2_merge(stored: DataFrame, staged: DataFrame, dimension: Dimension, run: Run, last_key: int) -> DataFrame:
@@ -151,35 +153,27 @@ def scd2_merge(stored: DataFrame, staged: DataFrame, dimension: Dimension, run:
     at the same instant, so history has no gaps. An equal hash or an absent member changes nothing.
     A change that is not later than the start of the current version fails the job.
     """
-    is_staged = F.col(dimension.key).isNull()
-    history = _member_rows(dimension, F.asc_nulls_last("valid_from"))
-    previous_is_current = F.lag("is_current").over(history)
-    repeats = previous_is_current & (F.lag("row_hash").over(history) == F.col("row_hash"))
-    superseded = F.col("is_current") & (F.lead("row_hash").over(history) != F.col("row_hash"))
-    compared = _beside_stored(stored, staged, dimension, run).withColumns(
-        {
-            "_seen_before": previous_is_current.isNotNull(),
-            "_repeats": is_staged & repeats.eqNullSafe(True),
-            "_closes": superseded.eqNullSafe(True),
-        }
-    )
-
-    closes = F.col("_closes")
-    too_early = F.concat(
-        F.lit(f"Run time {run.at} is not after the current version of {dimension.id} "),
-        F.col(dimension.id).cast("string"),
+    now, is_staged, staged_last = literal(run.at), f"{dimension.key} IS NULL", "valid_from NULLS LAST"
+    member = _per_member(dimension, staged_last)
+    compared = derive(
+        _beside_stored(stored, staged, dimension, run),
+        _seen_before=f"lag(is_current) {member} IS NOT NULL",
+        _repeats=f"({is_staged} AND lag(is_current) {member} AND lag(row_hash) {member} = row_hash) IS TRUE",
+        _closes=f"(is_current AND lead(row_hash) {member} <> row_hash) IS TRUE",
     )
-    closing_time = F.when(run.time > F.col("valid_from"), run.time).otherwise(F.raise_error(too_early))
-    opening_time = F.when(F.col("_seen_before"), run.time).otherwise(timestamp(START_OF_TIME))
-    merged = compared.where(~F.col("_repeats")).withColumns(
-        {
-            "valid_from": F.coalesce("valid_from", opening_time),
-            "valid_to": F.when(closes, closing_time).otherwise(F.col("valid_to")),
-            "is_current": is_staged | (F.col("is_current") & ~closes),
-            LOADED_AT: F.when(is_staged, run.time).otherwise(F.col(LOADED_AT)),
-        }
+    complaint = f"Run time {run.at} is not after the current version of {dimension.id} "
+    too_early = f"raise_error({literal(complaint)} || {dimension.id})"
+    merged = derive(
+        compared.where("NOT _repeats"),
+        valid_from=f"coalesce(valid_from, if(_seen_before, {now}, {literal(START_OF_TIME)}))",
+        valid_to=f"CASE WHEN NOT _closes THEN valid_to WHEN {now} > valid_from THEN {now} ELSE {too_early} END",
+        is_current=f"{is_staged} OR (is_current AND NOT _closes)",
+        **{
+            LOADED_AT: f"if({is_staged}, {now}, {LOADED_AT})",
+            dimension.key: _key_or_next(dimension.key, dimension, staged_last, last_key),
+        },
     )
-    return _fill_keys(merged, dimension, last_key).select(*dimension.stored_columns)
+    return project(merged, *dimension.stored_columns)
 
 
 def scd2_history(observations: DataFrame, dimension: Dimension) -> DataFrame:
@@ -187,23 +181,18 @@ def scd2_history(observations: DataFrame, dimension: Dimension) -> DataFrame:
 
     A row opens a version if it is the member's first or its ``row_hash`` differs from the row before.
     """
-    by_load = _member_rows(dimension, LOADED_AT)
-    is_first = F.lag(LOADED_AT).over(by_load).isNull()
-    opens = is_first | ~F.lag("row_hash").over(by_load).eqNullSafe(F.col("row_hash"))
-    next_opening = F.lead(LOADED_AT).over(by_load)
-    versions = (
-        _in_lanes(observations.where(F.col(dimension.id).isNotNull()), dimension)
-        .withColumn("_opens", opens)
-        .where("_opens")
-        .withColumns(
-            {
-                "valid_from": F.when(is_first, timestamp(START_OF_TIME)).otherwise(F.col(LOADED_AT)),
-                "valid_to": next_opening,
-                "is_current": next_opening.isNull(),
-            }
-        )
+    member = _per_member(dimension, LOADED_AT)
+    is_first = f"lag({LOADED_AT}) {member} IS NULL"
+    seen = _in_lanes(known_members(observations, dimension), dimension)
+    compared = derive(seen, _opens=f"{is_first} OR lag(row_hash) {member} IS DISTINCT FROM row_hash")
+    return project(
+        compared.where("_opens"),
+        f"{_key_or_next('NULL', dimension, LOADED_AT, 0)} AS {dimension.key}",
+        "* EXCEPT (_lane, _opens)",
+        valid_from=f"if({is_first}, {literal(START_OF_TIME)}, {LOADED_AT})",
+        valid_to=f"lead({LOADED_AT}) {member}",
+        is_current=f"lead({LOADED_AT}) {member} IS NULL",
     )
-    return _fill_keys(versions.drop("_opens"), dimension, 0)
 
 
 def scd2_restate(
@@ -215,19 +204,16 @@ def scd2_restate(
     Versions opened before then are kept, so pruning old loads loses no history. A version is known
     by its member and ``valid_from`` and keeps its surrogate key for as long as it exists.
     """
-    observed = [*dimension.staged_columns, LOADED_AT]
-    first_seen = observations.groupBy(dimension.id).agg(F.min(LOADED_AT).alias("_first_seen"))
+    first_seen = aggregate(observations, [dimension.id], _first_seen=f"min({LOADED_AT})")
     affected = stored.join(first_seen, dimension.id)
-    earlier = affected.where(F.col(LOADED_AT) < F.col("_first_seen"))
-    rebuilt = scd2_history(observations.select(*observed).unionByName(earlier.select(*observed)), dimension)
+    earlier = affected.where(f"{LOADED_AT} < _first_seen")
+    observed = union_all(project(rows, *dimension.staged_columns, LOADED_AT) for rows in (observations, earlier))
+    rebuilt = scd2_history(observed, dimension).drop(dimension.key)
 
-    changes = diff_rows(affected.drop("_first_seen"), rebuilt.drop(dimension.key), [dimension.id, "valid_from"])
-    keyed = changes.withColumn(dimension.key, F.col(f"{BEFORE}.{dimension.key}"))
-    stamped = stamp_audit(assign_surrogate_keys(keyed, dimension, last_key), "dimension", run)
+    changes = diff_rows(affected.drop("_first_seen"), rebuilt, [dimension.id, "valid_from"])
+    keyed = assign_surrogate_keys(project(changes, "*", f"{BEFORE}.{dimension.key}"), dimension, last_key)
 
     # As in a merge, a version that is merely closed keeps its audit columns.
-    before = F.col(BEFORE)
-    ends_earlier = F.col("valid_to") < F.coalesce(before["valid_to"], timestamp(END_OF_TIME))
-    merely_closed = ends_earlier & (F.col("row_hash") == before["row_hash"])
-    audit = {name: F.when(merely_closed, before[name]).otherwise(F.col(name)) for name in AUDIT_COLUMNS["dimension"]}
-    return stamped.withColumns(audit).select(*dimension.stored_columns, CHANGE)
+    closed = f"valid_to < coalesce({BEFORE}.valid_to, {literal(END_OF_TIME)}) AND row_hash = {BEFORE}.row_hash"
+    audit = {name: f"if({closed}, {BEFORE}.{name}, {name})" for name in AUDIT_COLUMNS["dimension"]}
+    return project(derive(stamp_audit(keyed, "dimension", run), **audit), *dimension.stored_columns, CHANGE)

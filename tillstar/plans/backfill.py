@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.functions.dates import timestamp
+from tillstar.functions.casts import literal
 from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER, PRODUCT, SOURCE_OF
 from tillstar.model.star import LandingStar, StoredStar
-from tillstar.operators.frames import union_all, union_tagged
+from tillstar.operators.frames import aggregate, project, union_all, union_tagged
 from tillstar.operators.scd import Dimension
 from tillstar.plans.refresh import refresh
 from tillstar.plans.stages import History, Stage, logged
@@ -40,7 +39,7 @@ def backfill_dimension(
     for at, loads in landing.replay(run_times, cumulative=dimension is PRODUCT):
         run = Run.start(Stage.DIMENSIONS.value, at)
         merge_dimension(table, dimension, LandingStar(loads).stage(dimension), run, applied={})
-    return table.read().select(*dimension.columns, *([] if dimension.versioned else ["_updated_at"]))
+    return project(table.read(), *dimension.columns, *([] if dimension.versioned else ["_updated_at"]))
 
 
 def backfill_campaigns(
@@ -83,12 +82,14 @@ def backfill_products(
     return backfill_dimension(Warehouse.at(spark, warehouse_dir), Landing(spark, landing_dir), PRODUCT, run_times)
 
 
-def _churn(star: StoredStar, dimension: Dimension, last_key: str | None, at: datetime) -> DataFrame:
+def _churn(warehouse: Warehouse, dimension: Dimension, last_key: str | None, at: datetime) -> DataFrame:
     """For each row of a dimension: whether the run at ``at`` inserted it, and whether it closed it."""
-    inserted = F.lit(True) if last_key is None else F.col(dimension.key) > int(last_key)
-    expired = F.col("valid_to") == timestamp(at) if dimension.versioned else F.lit(False)
-    name = F.lit(dimension.table.upper()).alias("object_name")
-    return star.dimension(dimension).select(name, inserted.alias("inserted"), expired.alias("expired"))
+    return project(
+        warehouse.gold(dimension.table).read(),
+        object_name=literal(dimension.table.upper()),
+        inserted="true" if last_key is None else f"{dimension.key} > {int(last_key)}",
+        expired=f"valid_to = {literal(at)}" if dimension.versioned else "false",
+    )
 
 
 def backfill_warehouse(
@@ -102,21 +103,17 @@ def backfill_warehouse(
     Returns each gold table's size after each run, and the dimension rows that the run inserted and closed.
     """
     warehouse, landing = Warehouse.at(spark, warehouse_dir), Landing(spark, landing_dir)
-    star = StoredStar(warehouse)
     schedule = [*landing.replay(run_times, cumulative=True), (run_times[-1] + timedelta(days=1), landing)]
 
     sizes, members = {}, {}
     for number, (at, loads) in enumerate(schedule, start=1):
-        before = star.progress()
+        before = StoredStar(warehouse).progress()
         runs = refresh(warehouse, loads, at=at, history=History.BY_RUN)
-        sizes[number] = logged(warehouse, *runs).where(F.col("log_name") == Stage.FACTS.log_name)
-        members[number] = union_all(_churn(star, keyed, before[keyed.table], at) for keyed in SOURCE_OF)
+        sizes[number] = logged(warehouse, *runs).where(f"log_name = {literal(Stage.FACTS.log_name)}")
+        members[number] = union_all(_churn(warehouse, keyed, before[keyed.table], at) for keyed in SOURCE_OF)
 
     table_of_run = ["run_number", "object_name"]
-    churn = (
-        union_tagged(members, "run_number")
-        .groupBy(table_of_run)
-        .agg(F.count_if("inserted").alias("rows_inserted"), F.count_if("expired").alias("rows_expired"))
-    )
+    counts = {"rows_inserted": "count_if(inserted)", "rows_expired": "count_if(expired)"}
+    churn = aggregate(union_tagged(members, "run_number"), table_of_run, **counts)
     report = union_tagged(sizes, "run_number").join(churn, table_of_run, "left")
-    return report.select(F.col("run_number").cast("bigint"), "object_name", "row_count", "rows_inserted", "rows_expired")
+    return project(report, "bigint(run_number) AS run_number", "object_name", "row_count", *counts)

@@ -3,6 +3,8 @@
 Each table remembers how far its inputs had come when it was written, and finds its own work from
 that. A job can therefore stop anywhere and simply be run again. Loads must arrive whole and in
 order; the streaming jobs cope with those that do not.
+
+Large tables are scanned for the rows concerned, but only those rows are shuffled or written.
 """
 
 from __future__ import annotations
@@ -11,35 +13,42 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.dates import timestamp
+from tillstar.functions.casts import literal
+from tillstar.model.assembly import Members, build_fact
 from tillstar.model.calendar import DATE, calendar
-from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER, PRODUCT, SOURCE_OF
-from tillstar.model.facts import SALES
+from tillstar.model.dimensions import PRODUCT, SOURCE_OF
+from tillstar.model.facts import FACTS, SALES, Fact
 from tillstar.model.silver import clean
 from tillstar.model.star import StoredStar
 from tillstar.operators.changes import BEFORE, CHANGE, diff_rows
 from tillstar.operators.cleanse import LOADED_AT, stamp_audit
-from tillstar.operators.frames import union_all
+from tillstar.operators.frames import aggregate, project, union_all
 from tillstar.operators.joins import header_join
 from tillstar.operators.keysets import keep_keys
 from tillstar.operators.scd import START_OF_TIME, UPDATED_AT, Dimension
 from tillstar.plans.stages import Stage, run_tables
 from tillstar.plans.store import merge_dimension, restate_dimension, store_fact
 from tillstar.run import Run, now
-from tillstar.session import materialize, side_by_side
+from tillstar.session import materialize, materialize_counting, side_by_side
 from tillstar.sources.catalog import SOURCES, SourceSystem
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
 
-PRODUCT_LISTS = ("categories", "suppliers")
-SALES_SOURCES = (*SALES.reads, *SOURCE_OF.values(), *PRODUCT_LISTS)
+DIMENSION_SOURCES = (*SOURCE_OF.values(), "categories", "suppliers")
+
+# How far each input had come when a table was written; see ``Star.progress``.
+Progress = Mapping[str, str | None]
+
+
+def _loaded_after(rows: DataFrame, mark: str | None) -> DataFrame:
+    return rows if mark is None else rows.where(f"{LOADED_AT} > TIMESTAMP_NTZ {literal(mark)}")
 
 
-def _loaded_after(mark: str | None) -> Column:
-    return F.lit(True) if mark is None else F.col(LOADED_AT) > timestamp(mark)
+def _landed_again(star: StoredStar, name: str, applied: Progress) -> DataFrame:
+    """The keys of a cleaned table's rows that are newer than ``applied``."""
+    return project(_loaded_after(star.silver(name), applied.get(name)), SOURCES[name].key)
 
 
 def ingest_new_loads(
@@ -49,7 +58,7 @@ def ingest_new_loads(
 
     def append(name: str) -> int:
         table = warehouse.bronze(name)
-        return table.append(sources.read(name).where(_loaded_after(table.marks().get(LOADED_AT))), high_water=LOADED_AT)
+        return table.append(_loaded_after(sources.read(name), table.marks().get(LOADED_AT)), high_water=LOADED_AT)
 
     return run_tables(warehouse, Stage.BRONZE, run, {name: partial(append, name) for name in names})
 
@@ -59,27 +68,22 @@ def clean_new_loads(warehouse: Warehouse, run: Run, names: Iterable[str] = SOURC
 
     def upsert(name: str) -> int:
         table = warehouse.silver(name)
-        landed = warehouse.bronze(name).read().where(_loaded_after(table.marks().get(LOADED_AT)))
+        landed = _loaded_after(warehouse.bronze(name).read(), table.marks().get(LOADED_AT))
         return table.upsert(stamp_audit(clean(name, landed), "silver", run), [SOURCES[name].key], high_water=LOADED_AT)
 
     run_tables(warehouse, Stage.SILVER, run, {name: partial(upsert, name) for name in names})
 
 
-def _changed_members(star: StoredStar, dimension: Dimension, applied: Mapping[str, str | None]) -> DataFrame:
+def _changed_members(star: StoredStar, dimension: Dimension, applied: Progress) -> DataFrame:
     """The ids that landed again, and the products whose category, parent category or supplier did."""
-
-    def landed_again(name: str) -> DataFrame:
-        return star.silver(name).where(_loaded_after(applied.get(name))).select(SOURCES[name].key)
-
-    changed = landed_again(SOURCE_OF[dimension])
+    changed = _landed_again(star, SOURCE_OF[dimension], applied)
     if dimension is not PRODUCT:
         return changed
-    parents = landed_again("categories").toDF("parent_category_id")
-    children = header_join(star.silver("categories"), parents, "parent_category_id").select("category_id")
-    products = star.silver("products")
-    shelved = header_join(products, landed_again("categories").union(children).distinct(), "category_id")
-    supplied = header_join(products, landed_again("suppliers"), "supplier_id")
-    return materialize(union_all(ids.select("product_id") for ids in (changed, shelved, supplied)))
+    products, categories = star.silver("products"), _landed_again(star, "categories", applied)
+    children = header_join(star.silver("categories"), categories.toDF("parent_category_id"), "parent_category_id")
+    shelved = header_join(products, categories.union(project(children, "category_id")).distinct(), "category_id")
+    supplied = header_join(products, _landed_again(star, "suppliers", applied), "supplier_id")
+    return materialize(union_all(project(ids, PRODUCT.id) for ids in (changed, shelved, supplied)))
 
 
 def update_dimensions(warehouse: Warehouse, run: Run) -> None:
@@ -89,13 +93,12 @@ def update_dimensions(warehouse: Warehouse, run: Run) -> None:
 
     def update(dimension: Dimension) -> int:
         table = warehouse.gold(dimension.table)
-        applied = table.marks().get("applied", {})
+        applied, source = table.marks().get("applied", {}), SOURCE_OF[dimension]
         if dimension.versioned:
             among = _changed_members(star, dimension, applied) if applied else None
             return restate_dimension(table, dimension, star.observations(dimension, among), run, applied=progress)
-        source = SOURCE_OF[dimension]
-        landed_again = star.silver(source).where(_loaded_after(applied.get(source)))
-        return merge_dimension(table, dimension, star.stage(dimension, landed_again), run, applied=progress)
+        staged = star.stage(dimension, _loaded_after(star.silver(source), applied.get(source)))
+        return merge_dimension(table, dimension, staged, run, applied=progress)
 
     writes = {dimension.table: partial(update, dimension) for dimension in SOURCE_OF}
     if not warehouse.gold(DATE.table).exists():
@@ -103,83 +106,100 @@ def update_dimensions(warehouse: Warehouse, run: Run) -> None:
     run_tables(warehouse, Stage.DIMENSIONS, run, writes)
 
 
-def _lines_to_revisit(star: StoredStar, applied: Mapping[str, str | None], built_at: str) -> DataFrame:
-    """The cleaned lines whose sale may have changed since the fact was built.
-
-    That is so if the line or its order landed again, if a member that either refers to has only now
-    arrived, or if a version of the sale's customer or product was written that starts before the sale.
-    """
-    orders, lines = star.silver("orders"), star.silver("order_items")
-    sales = star.warehouse.gold(SALES.table).read()
-
-    def waiting_for(rows: DataFrame, dimension: Dimension) -> DataFrame:
-        added = star.dimension(dimension).where(F.col(dimension.key) > int(applied.get(dimension.table) or 0))
-        if dimension.versioned:
-            added = added.where(F.col("valid_from") == timestamp(START_OF_TIME))
-        return keep_keys(rows, added.select(dimension.id))
-
-    def overtaken(dimension: Dimension) -> DataFrame:
-        written = star.warehouse.gold(dimension.table).read().where(F.col(UPDATED_AT) > timestamp(built_at))
-        revisions = written.groupBy(dimension.id).agg(F.min("valid_from").alias("_revised_from"))
-        of_members = header_join(keep_keys(sales, written.select(dimension.id)), revisions, dimension.id)
-        return of_members.where(F.col("order_date") >= F.col("_revised_from"))
+def _newcomers(star: StoredStar, dimension: Dimension, applied: Progress) -> DataFrame:
+    """The ids of the members that a dimension did not have yet at ``applied``."""
+    added = star.dimension(dimension).where(f"{dimension.key} > {int(applied.get(dimension.table) or 0)}")
+    first_versions = added.where(f"valid_from = {literal(START_OF_TIME)}") if dimension.versioned else added
+    return project(first_versions, dimension.id)
 
-    searches = [partial(waiting_for, orders, dimension) for dimension in (CUSTOMER, CAMPAIGN, COUPON)]
-    searches += [partial(overtaken, dimension) for dimension in (CUSTOMER, PRODUCT)]
-    found = [orders.where(_loaded_after(applied.get("orders"))), *side_by_side(star.spark, searches)]
-    order_ids = materialize(union_all(rows.select("order_id") for rows in found).distinct())
 
-    landed_again = lines.where(_loaded_after(applied.get("order_items")))
-    return union_all([landed_again, keep_keys(lines, order_ids), waiting_for(lines, PRODUCT)]).distinct()
+def _overtaken(star: StoredStar, fact: Fact, dimension: Dimension, built_at: str) -> DataFrame:
+    """The stored events before which a version of their member starts that was written after ``built_at``."""
+    written = star.dimension(dimension).where(f"{UPDATED_AT} > TIMESTAMP_NTZ {literal(built_at)}")
+    revisions = aggregate(written, [dimension.id], _revised_from="min(valid_from)")
+    of_members = keep_keys(star.fact(fact), project(written, dimension.id))
+    return header_join(of_members, revisions, dimension.id).where(f"{fact.event_time} >= _revised_from")
 
 
-class _SomeSales(StoredStar):
-    """The stored star, cut down to some order lines and the orders, customers and products they refer to."""
+def _events_to_revisit(star: StoredStar, fact: Fact, applied: Progress, built_at: str) -> tuple[DataFrame, int]:
+    """The ids, and the number, of the events whose fact row may have changed since the fact was built.
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, size: int) -> None:
-        super().__init__(warehouse)
-        self.size = size
-        self.tables = {"order_items": lines, "orders": keep_keys(super().silver("orders"), lines.select("order_id"), size)}
+    A record is touched if it landed again, if a member that it refers to has only now arrived, or if
+    its parent is touched. That is followed from the topmost parent down to the events themselves.
+    """
+    touched = None
+    for name, columns in reversed(fact.reads.items()):
+        rows, key = star.silver(name), SOURCES[name].key
+        searches = []
+        for dimension in fact.dimensions:
+            if dimension.id in columns:
+                searches.append(partial(keep_keys, rows, _newcomers(star, dimension, applied)))
+            if dimension.versioned and key == fact.grain:
+                searches.append(partial(_overtaken, star, fact, dimension, built_at))
+        found = [_landed_again(star, name, applied), *side_by_side(star.spark, searches)]
+        if touched:
+            found.append(keep_keys(rows, *touched))
+        touched = materialize_counting(union_all(project(each, key) for each in found).distinct())
+    return touched
+
+
+class _SomeEvents:
+    """A fact's inputs, cut down to ``size`` events and the parents and versions that they refer to."""
+
+    def __init__(self, star: StoredStar, fact: Fact, events: DataFrame, size: int) -> None:
+        self.star, self.size, self.tables = star, size, {}
+        referrers = events
+        for name, columns in fact.reads.items():
+            key = SOURCES[name].key
+            referrers = materialize(keep_keys(star.silver(name, key, *columns), project(referrers, key), size))
+            self.tables[name] = referrers
 
     def silver(self, name: str, *columns: str) -> DataFrame:
-        return self.tables[name].select(*columns)
+        return project(self.tables[name], *columns)
 
-    def members(self, dimension: Dimension, wanted: Collection[str]) -> DataFrame:
-        members = super().members(dimension, wanted)
-        referrer = {CUSTOMER: "orders", PRODUCT: "order_items"}.get(dimension)
-        return keep_keys(members, self.silver(referrer, dimension.id), self.size) if referrer else members
+    def members(self, dimension: Dimension, wanted: Collection[str]) -> Members:
+        members = self.star.dimension(dimension)
+        if dimension.versioned:
+            referrers = next(rows for rows in self.tables.values() if dimension.id in rows.columns)
+            members = keep_keys(members, project(referrers, dimension.id), self.size)
+        return Members(members)
 
 
-def update_sales(warehouse: Warehouse, run: Run) -> None:
-    """Recompute the sales that the new loads may concern, and write only those that differ."""
-    star, table, key = StoredStar(warehouse), warehouse.gold(SALES.table), ["order_item_id"]
+def update_facts(warehouse: Warehouse, run: Run, facts: Iterable[Fact] = FACTS.values()) -> None:
+    """Recompute the events that the new loads may concern, and write only the rows that differ."""
+    star = StoredStar(warehouse)
+    progress = star.progress()
 
-    def update() -> int:
+    def update(fact: Fact) -> int:
+        table = warehouse.gold(fact.table)
         if not table.exists():
-            return store_fact(table, star, SALES, run, star.progress())
+            return store_fact(table, star, fact, run, progress)
         marks = table.marks()
-        lines = materialize(_lines_to_revisit(star, marks["applied"], marks["built_at"]))
-        size = lines.count()
-        stored, rebuilt = keep_keys(table.read(), lines.select(key), size), SALES.build(_SomeSales(warehouse, lines, size))
-        changes = stamp_audit(diff_rows(stored, rebuilt, key), "fact", run)
-        return table.upsert(changes, key, applied=star.progress(), built_at=str(run.at))
+        events, size = _events_to_revisit(star, fact, marks["applied"], marks["built_at"])
+        rebuilt = build_fact(fact, _SomeEvents(star, fact, events, size))
+        changes = diff_rows(keep_keys(star.fact(fact), events, size), rebuilt, [fact.grain])
+        return table.upsert(stamp_audit(changes, "fact", run), [fact.grain], applied=progress, built_at=str(run.at))
 
-    run_tables(warehouse, Stage.FACTS, run, {SALES.table: update})
+    run_tables(warehouse, Stage.FACTS, run, {fact.table: partial(update, fact) for fact in facts})
 
 
-def apply_sales_loads(warehouse: Warehouse, sources: SourceSystem) -> list[Run]:
-    """Carry new loads through bronze, silver and the dimensions into the sales fact.
+def apply_new_loads(warehouse: Warehouse, sources: SourceSystem, facts: Collection[Fact] = ()) -> list[Run]:
+    """Carry new loads through bronze, silver and the dimensions into ``facts``; by default, update every table.
 
-    The warehouse may be empty, or built by a full refresh. It ends with the sales that a full refresh gives.
+    The warehouse may be empty, or built by a full refresh. It ends with the facts that a full refresh gives.
     """
-    at, built_at = now(), warehouse.gold(SALES.table).marks().get("built_at")
-    if built_at and datetime.fromisoformat(built_at) >= at:
-        raise ValueError(f"The sales were built as of {built_at}, so later changes cannot be told apart")
+    at = now()
+    for fact in FACTS.values():
+        built_at = warehouse.gold(fact.table).marks().get("built_at")
+        if built_at and datetime.fromisoformat(built_at) >= at:
+            raise ValueError(f"{fact.table} was built as of {built_at}, so later changes cannot be told apart")
+
+    names = {*DIMENSION_SOURCES, *(name for fact in facts for name in fact.reads)} if facts else SOURCES
     runs = {stage: Run.start(stage.value, at) for stage in Stage if stage is not Stage.VIEWS}
-    ingest_new_loads(warehouse, sources, runs[Stage.BRONZE], SALES_SOURCES)
-    clean_new_loads(warehouse, runs[Stage.SILVER], SALES_SOURCES)
+    ingest_new_loads(warehouse, sources, runs[Stage.BRONZE], names)
+    clean_new_loads(warehouse, runs[Stage.SILVER], names)
     update_dimensions(warehouse, runs[Stage.DIMENSIONS])
-    update_sales(warehouse, runs[Stage.FACTS])
+    update_facts(warehouse, runs[Stage.FACTS], facts or FACTS.values())
     return list(runs.values())
 
 
@@ -188,14 +208,16 @@ def incremental_fact_sales(
 ) -> DataFrame:
     """Bring the sales up to ``since``, apply the later loads, and list the lines that those changed."""
     warehouse, landing = Warehouse.at(spark, warehouse_dir), Landing(spark, landing_dir)
-    apply_sales_loads(warehouse, landing.loads(before=since))
-    apply_sales_loads(warehouse, landing)
-    amounts = ["net_revenue", "gross_margin"]
-    return warehouse.gold(SALES.table).last_changes().select(
+    apply_new_loads(warehouse, landing.loads(before=since), [SALES])
+    apply_new_loads(warehouse, landing, [SALES])
+    return project(
+        warehouse.gold(SALES.table).last_changes(),
         "order_item_id",
-        F.col(CHANGE).alias("change_type"),
-        *[F.col(f"{BEFORE}.{name}").alias(f"old_{name}") for name in amounts],
-        *[F.col(name).alias(f"new_{name}") for name in amounts],
+        change_type=CHANGE,
+        old_net_revenue=f"{BEFORE}.net_revenue",
+        old_gross_margin=f"{BEFORE}.gross_margin",
+        new_net_revenue="net_revenue",
+        new_gross_margin="gross_margin",
     )
 
 
@@ -215,12 +237,6 @@ def incremental_ingest(
     for number, before in enumerate([*steps, None, None], start=1):
         run = Run.start(Stage.BRONZE.value)
         appended = ingest_new_loads(warehouse, landing.loads(before=before), run, [name])[name]
-        reports.append(
-            warehouse.bronze(name).read().agg(
-                F.lit(number).cast("bigint").alias("run_number"),
-                F.lit(appended).cast("bigint").alias("rows_appended"),
-                F.count("*").alias("rows_total"),
-                F.max(LOADED_AT).alias("high_water_mark"),
-            )
-        )
+        stored = aggregate(warehouse.bronze(name).read(), [], rows_total="count(*)", high_water_mark="max(_loaded_at)")
+        reports.append(project(stored, f"{number}L AS run_number", f"{appended}L AS rows_appended", "*"))
     return union_all(reports)

@@ -5,19 +5,17 @@ Without ``warehouse_dir`` a job writes to a new warehouse in shared scratch spac
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import or_zero
 from tillstar.model.dimensions import DIMENSIONS
 from tillstar.model.facts import FACTS, RETURNS, REVIEWS, SALES, Fact
 from tillstar.model.star import LandingStar, StoredStar
 from tillstar.model.views import log_history, publish_views
 from tillstar.operators.cleanse import LOADED_AT
-from tillstar.operators.frames import union_tagged
+from tillstar.operators.frames import aggregate, project, union_tagged
 from tillstar.plans.refresh import refresh
 from tillstar.plans.stages import Stage, ingest_bronze, load_dimensions, load_facts, logged, refresh_silver
 from tillstar.plans.store import DEFAULT_SOURCE_SYSTEM
@@ -29,12 +27,18 @@ from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
 
 
+def _log_with_figures(warehouse: Warehouse, run: Run, stored: Mapping[str, DataFrame], **figures: str) -> DataFrame:
+    """A run's log rows beside ``figures`` of the tables it stored, all computed in one pass."""
+    stacked = union_tagged({name.upper(): rows for name, rows in stored.items()}, "object_name")
+    return logged(warehouse, run).join(aggregate(stacked, ["object_name"], **figures), "object_name", "left")
+
+
 def full_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run all five stages. Returns this run's log, one row per stored table, with the facts' control totals."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     runs = refresh(warehouse, Landing(spark, landing_dir))
     log = log_history(logged(warehouse, *runs)).join(fact_control_totals(StoredStar(warehouse)), "object_name", "left")
-    return log.select("layer", "object_name", "row_count", "status", "control_total")
+    return project(log, "layer", "object_name", "row_count", "status", "control_total")
 
 
 def bronze_ingest(
@@ -44,18 +48,15 @@ def bronze_ingest(
     warehouse, run = Warehouse.at(spark, warehouse_dir), Run.start(Stage.BRONZE.value)
     ingest_bronze(warehouse, Landing(spark, landing_dir), run, source_system=source_system)
 
-    keys = {
-        name.upper(): warehouse.bronze(name).read().select(F.col(source.key).alias("key"))
-        for name, source in SOURCES.items()
-    }
-    stored = union_tagged(keys, "object_name").groupBy("object_name").agg(F.count_distinct("key").alias("keys"))
-    return logged(warehouse, run).join(stored, "object_name", "left").select(
-        F.col("object_name").alias("table_name"),
+    keys = {name: project(warehouse.bronze(name).read(), key=source.key) for name, source in SOURCES.items()}
+    return project(
+        _log_with_figures(warehouse, run, keys, distinct_keys="count(DISTINCT key)"),
+        "object_name AS table_name",
         "rows_extracted",
         "rows_loaded",
-        or_zero("keys").alias("distinct_keys"),
+        "coalesce(distinct_keys, 0) AS distinct_keys",
         "status",
-        F.col("run_id").alias("ingestion_id"),
+        "run_id AS ingestion_id",
     )
 
 
@@ -64,19 +65,10 @@ def silver_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str | N
     warehouse, run = Warehouse.at(spark, warehouse_dir), Run.start(Stage.SILVER.value)
     refresh_silver(warehouse, run, LandingStar(Landing(spark, landing_dir)))
 
-    loads = {name.upper(): warehouse.silver(name).read().select(LOADED_AT) for name in SOURCES}
-    stored = (
-        union_tagged(loads, "object_name")
-        .groupBy("object_name")
-        .agg(F.min(LOADED_AT).alias("oldest_load"), F.max(LOADED_AT).alias("newest_load"))
-    )
-    return logged(warehouse, run).join(stored, "object_name", "left").select(
-        F.col("object_name").alias("table_name"),
-        "row_count",
-        "oldest_load",
-        "newest_load",
-        "status",
-        F.col("run_id").alias("silver_run_id"),
+    loads = {name: project(warehouse.silver(name).read(), LOADED_AT) for name in SOURCES}
+    report = _log_with_figures(warehouse, run, loads, oldest_load=f"min({LOADED_AT})", newest_load=f"max({LOADED_AT})")
+    return project(
+        report, "object_name AS table_name", "row_count", "oldest_load", "newest_load", "status", silver_run_id="run_id"
     )
 
 
@@ -85,22 +77,16 @@ def gold_dimensions_load(spark: SparkSession, landing_dir: str, warehouse_dir: s
     warehouse, run = Warehouse.at(spark, warehouse_dir), Run.start(Stage.DIMENSIONS.value)
     load_dimensions(warehouse, run, LandingStar(Landing(spark, landing_dir)))
 
-    members = {
-        dimension.table.upper(): StoredStar(warehouse)
-        .dimension(dimension, dimension.key, *(["is_current"] if dimension.versioned else []))
-        .withColumnRenamed(dimension.key, "key")
-        for dimension in DIMENSIONS.values()
-    }
-    stored = union_tagged(members, "object_name").groupBy("object_name").agg(
-        F.count_if(F.coalesce("is_current", F.lit(True))).alias("current_rows"),
-        F.count_distinct("key").alias("distinct_keys"),
-    )
-    return logged(warehouse, run).join(stored, "object_name").select(
-        "object_name", "row_count", "current_rows", "distinct_keys", "status", F.col("run_id").alias("gold_run_id")
-    )
+    star, members = StoredStar(warehouse), {}
+    for dimension in DIMENSIONS.values():
+        is_current = "is_current" if dimension.versioned else "true"
+        members[dimension.table] = project(star.dimension(dimension), key=dimension.key, is_current=is_current)
+    figures = {"current_rows": "count_if(is_current)", "distinct_keys": "count(DISTINCT key)"}
+    report = _log_with_figures(warehouse, run, members, **figures)
+    return project(report, "object_name", "row_count", *figures, "status", gold_run_id="run_id")
 
 
-def _build_facts(warehouse: Warehouse, landing: Landing, facts: Iterable[Fact]) -> Run:
+def _build_facts(warehouse: Warehouse, landing: Landing, facts: Collection[Fact]) -> Run:
     """Store the dimensions and the silver tables that ``facts`` read, then the facts from those."""
     landed = LandingStar(landing)
     needed = dict.fromkeys(name for fact in facts for name in fact.reads)
@@ -119,12 +105,13 @@ def gold_facts_load(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     warehouse = Warehouse.at(spark, warehouse_dir)
     run = _build_facts(warehouse, Landing(spark, landing_dir), FACTS.values())
     log = logged(warehouse, run).join(fact_control_totals(StoredStar(warehouse)), "object_name", "left")
-    return log.select("object_name", "row_count", "control_total", "status", F.col("run_id").alias("gold_run_id"))
+    return project(log, "object_name", "row_count", "control_total", "status", gold_run_id="run_id")
 
 
 def gold_views_publish(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the reporting views over the stored star and the delivered logs, and check their sizes."""
     warehouse, landing = Warehouse.at(spark, warehouse_dir), Landing(spark, landing_dir)
     _build_facts(warehouse, landing, [SALES, RETURNS, REVIEWS])
-    publish_views(StoredStar(warehouse), landing.run_log())
-    return view_cardinality(StoredStar(warehouse), landing.run_log())
+    star, log = StoredStar(warehouse), landing.run_log()
+    publish_views(star, log)
+    return view_cardinality(star, log)

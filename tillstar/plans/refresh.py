@@ -6,10 +6,9 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from tillstar.model.star import StoredStar
 from tillstar.model.views import publish_views
+from tillstar.operators.frames import aggregate
 from tillstar.plans.stages import History, Stage, ingest_bronze, load_dimensions, load_facts, refresh_silver
 from tillstar.run import Run
 from tillstar.sources.catalog import SourceSystem
@@ -64,10 +63,8 @@ def remaining_stages(warehouse: Warehouse) -> list[Stage]:
     stages = list(Stage)
     if not warehouse.run_log.exists():
         return stages
-    runs = warehouse.run_log.read().groupBy("run_id").agg(
-        F.struct(F.min("started_at").alias("started_at"), F.bool_and(F.col("status") == "SUCCESS")).alias("outcome")
-    )
-    latest = dict(runs.groupBy(F.substring_index("run_id", "_", 1)).agg(F.max("outcome")).collect())
+    runs = aggregate(warehouse.run_log.read(), ["run_id"], outcome="(min(started_at), every(status = 'SUCCESS'))")
+    latest = dict(aggregate(runs, ["substring_index(run_id, '_', 1)"], outcome="max(outcome)").collect())
 
     input_time = datetime.min
     while stages[0] is not Stage.VIEWS:

@@ -29,6 +29,8 @@ from tillstar.sources.catalog import RUN_LOG_SCHEMA, SOURCES, SourceSystem
 from tillstar.sources.warehouse import Warehouse
 
 MAX_ERROR_LENGTH = 1000
+# Every stage appends one small file to the run log. This many are merged into one.
+MAX_LOG_PIECES = 30
 
 
 class Stage(Enum):
@@ -94,6 +96,8 @@ def run_tables(
 
     entries = side_by_side(warehouse.spark, [partial(attempt, name) for name in writes])
     warehouse.run_log.append(literal_frame(warehouse.spark, entries, RUN_LOG_SCHEMA).coalesce(1))
+    if warehouse.run_log.pieces() >= MAX_LOG_PIECES:
+        warehouse.run_log.replace(warehouse.run_log.read().coalesce(1))
     if errors:
         raise StageFailed(run, errors) from next(iter(errors.values()))
     return counts

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.model.assembly import build_fact
 from tillstar.model.facts import Fact
 from tillstar.model.silver import clean
 from tillstar.model.star import Star
@@ -70,5 +71,5 @@ def store_fact(
     table: Table, star: Star, fact: Fact, run: Run, applied: Mapping[str, object], by_day: bool = False
 ) -> int:
     """Replace a fact. ``by_day`` gives each date key a folder, so that date filters skip the others."""
-    rows = stamp_audit(fact.build(star), "fact", run)
+    rows = stamp_audit(build_fact(fact, star), "fact", run)
     return table.replace(rows, ["date_key"] if by_day else [], applied=applied, built_at=str(run.at))

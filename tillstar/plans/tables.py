@@ -13,6 +13,7 @@ from tillstar.model.dimensions import CUSTOMER, PRODUCT
 from tillstar.model.facts import PAYMENTS, RETURNS, REVIEWS, SALES, SHIPMENTS, WEB_SESSIONS, Fact
 from tillstar.model.silver import silver_columns
 from tillstar.model.star import Star, StoredStar, open_star
+from tillstar.operators.frames import project
 from tillstar.operators.scd import Dimension
 from tillstar.plans.stages import Stage
 from tillstar.plans.store import restate_dimension, store_fact, store_silver
@@ -31,7 +32,7 @@ def _silver(spark: SparkSession, source: str, target: str | None, name: str) ->
     star = open_star(spark, source)
     table = _target(star, "silver", name, target)
     store_silver(table, star, name, Run.start(Stage.SILVER.value))
-    return table.read().select(silver_columns(name)).drop("_source_system")
+    return project(table.read(), *silver_columns(name)).drop("_source_system")
 
 
 def _history(spark: SparkSession, source: str, target: str | None, dimension: Dimension) -> DataFrame:
@@ -39,14 +40,14 @@ def _history(spark: SparkSession, source: str, target: str | None, dimension: Di
     table = _target(star, "gold", dimension.table, target)
     run = Run.start(Stage.DIMENSIONS.value)
     restate_dimension(table, dimension, star.observations(dimension), run, applied=star.progress())
-    return table.read().select(*dimension.columns)
+    return project(table.read(), *dimension.columns)
 
 
 def _fact(spark: SparkSession, source: str, target: str | None, fact: Fact) -> DataFrame:
     star = open_star(spark, source)
     table = _target(star, "gold", fact.table, target)
     store_fact(table, star, fact, Run.start(Stage.FACTS.value), star.progress())
-    return table.read().select(*fact.columns)
+    return project(table.read(), *fact.columns)
 
 
 def silver_categories(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1 +1 @@
-"""Reconciliation and data quality checks. Each returns a table of findings and reads its inputs once."""
+"""Reconciliation and data quality checks. Each returns a table of findings."""

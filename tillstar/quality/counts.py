@@ -1,95 +1,121 @@
-"""Following rows from the sources through bronze into silver."""
+"""Following rows from the sources through bronze and silver into the facts."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import or_zero, percent
-from tillstar.model.silver import RULES
+from tillstar.functions.numbers import or_zero, percent, sum_amounts
+from tillstar.model.facts import PAYMENTS, RETURNS, SALES, SHIPMENTS, Fact
+from tillstar.model.silver import is_valid
 from tillstar.model.star import Star, open_star
 from tillstar.operators.cleanse import AUDIT_COLUMNS, LOADED_AT, conform_types, stamp_audit
-from tillstar.operators.frames import literal_frame, union_all, union_tagged
-from tillstar.operators.joins import repeat_across
+from tillstar.operators.frames import aggregate, derive, literal_frame, project, union_all, union_tagged
+from tillstar.operators.joins import key_lookup, repeat_across
 from tillstar.operators.ranking import preview
 from tillstar.run import Run
 from tillstar.sources.catalog import SOURCES, SourceSystem
 from tillstar.sources.warehouse import Warehouse
 
 
-def _row_counts(spark: SparkSession, names: Iterable[str], **sides: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per name with its number of rows on each side, counted in a single job."""
-    schema = ", ".join(["table_name string", *[f"{side} bigint" for side in sides]])
-    listed = literal_frame(spark, [{"table_name": name} for name in names], schema)
+def _row_counts(listed: DataFrame, **sides: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to each listed ``table_name`` its number of rows on each side, all counted in a single job."""
     marks = [
-        rows.select(F.lit(name).alias("table_name"), F.lit(1).cast("bigint").alias(side))
+        union_tagged({name: project(rows, **{side: "1"}) for name, rows in tables.items()}, "table_name")
         for side, tables in sides.items()
-        for name, rows in tables.items()
+        if tables
     ]
-    return union_all([listed, *marks]).groupBy("table_name").agg(*[F.count(side).alias(side) for side in sides])
+    stacked = union_all([derive(listed, **dict.fromkeys(sides, "int(NULL)")), *marks])
+    described = {name: f"max({name})" for name in listed.columns if name != "table_name"}
+    return aggregate(stacked, ["table_name"], **described, **{side: f"count({side})" for side in sides})
 
 
 def source_inventory(spark: SparkSession, sources: SourceSystem, expected: Iterable[str] = SOURCES) -> DataFrame:
     """Before a load: whether each expected source exists, and how many rows it has."""
-    names = [name.lower() for name in expected]
-    found = {name: sources.read(name) for name in names if sources.has(name)}
-    present = F.col("table_name").isin(list(found))
-    return _row_counts(spark, names, rows=found).select(
-        "table_name", present.alias("present"), F.when(present, F.col("rows")).alias("row_count")
-    )
+    present = {name: sources.has(name) for name in map(str.lower, expected)}
+    entries = [{"table_name": name, "present": exists} for name, exists in present.items()]
+    listed = literal_frame(spark, entries, "table_name string, present boolean")
+    counts = _row_counts(listed, row_count={name: sources.read(name) for name in present if present[name]})
+    return derive(counts, row_count="if(present, row_count, NULL)")
 
 
 def reconcile_counts(warehouse: Warehouse, sources: SourceSystem) -> DataFrame:
     """Each source's rows against its stored bronze table's, with one verdict over all. Missing counts as 0."""
+    bronze = {name.upper(): warehouse.bronze(name) for name in SOURCES}
     counts = _row_counts(
-        warehouse.spark,
-        [name.upper() for name in SOURCES],
+        literal_frame(warehouse.spark, [{"table_name": name} for name in bronze], "table_name string"),
         source_rows={name.upper(): sources.read(name) for name in SOURCES if sources.has(name)},
-        bronze_rows={name.upper(): warehouse.bronze(name).read() for name in SOURCES if warehouse.bronze(name).exists()},
+        bronze_rows={name: table.read() for name, table in bronze.items() if table.exists()},
     )
-    diff = F.col("bronze_rows") - F.col("source_rows")
-    compared = counts.withColumns({"diff": diff, "status": F.when(diff == 0, "OK").otherwise("MISMATCH")})
-    return repeat_across(compared, counts.agg(F.bool_and(diff == 0).alias("all_match")))
+    equal = "bronze_rows = source_rows"
+    compared = derive(counts, diff="bronze_rows - source_rows", status=f"if({equal}, 'OK', 'MISMATCH')")
+    return repeat_across(compared, aggregate(counts, [], all_match=f"every({equal})"))
+
+
+def _verdicts(star: Star, name: str) -> DataFrame:
+    """The key of every landed row of a source, and whether the row is valid."""
+    return project(conform_types(star.landed(name), SOURCES[name].schema), key=SOURCES[name].key, valid=is_valid(name))
 
 
 def retention_report(spark: SparkSession, source: str | Star) -> DataFrame:
     """How many landed rows of each source cleaning keeps, and how many go as invalid or superseded."""
     star = open_star(spark, source)
-    verdicts = {
-        name.upper(): conform_types(star.landed(name), table.schema).select(
-            F.col(table.key).alias("key"), RULES[name].valid().alias("valid")
-        )
-        for name, table in SOURCES.items()
-    }
-    counts = (
-        union_tagged(verdicts, "table_name")
-        .groupBy("table_name", "key")
-        .agg(F.count("*").alias("landed"), F.count_if("valid").alias("valid"))
-        .groupBy("table_name")
-        .agg(F.sum("landed").alias("landed"), F.sum("valid").alias("valid"), F.count_if(F.col("valid") > 0).alias("kept"))
-    )
-    listed = literal_frame(spark, [{"table_name": name} for name in verdicts], "table_name string")
+    verdicts = union_tagged({name.upper(): _verdicts(star, name) for name in SOURCES}, "table_name")
+    records = aggregate(verdicts, ["table_name", "key"], landed="count(*)", valid="count_if(valid)")
+    counts = aggregate(records, ["table_name"], landed="sum(landed)", valid="sum(valid)", kept="count_if(valid > 0)")
+
+    listed = literal_frame(spark, [{"table_name": name.upper()} for name in SOURCES], "table_name string")
     landed, valid, kept = map(or_zero, ["landed", "valid", "kept"])
-    return listed.join(counts, "table_name", "left").select(
+    return project(
+        listed.join(counts, "table_name", "left"),
         "table_name",
-        landed.alias("bronze_rows"),
-        kept.alias("silver_rows"),
-        (landed - valid).alias("invalid_rows"),
-        (valid - kept).alias("superseded_rows"),
-        (kept - landed).alias("diff"),
-        percent(kept, landed).alias("pct_kept"),
+        bronze_rows=landed,
+        silver_rows=kept,
+        invalid_rows=f"{landed} - {valid}",
+        superseded_rows=f"{valid} - {kept}",
+        diff=f"{kept} - {landed}",
+        pct_kept=percent(kept, landed),
     )
 
 
+def _losses(star: Star, fact: Fact) -> DataFrame:
+    """The control amount of each cleaned record that does not reach ``fact``, and the first link that fails."""
+    grain_table, *parent_tables = fact.reads
+    rows, reasons = star.silver(grain_table, fact.grain, *fact.reads[grain_table]), []
+    for place, name in enumerate(parent_tables, start=1):
+        key, onward = SOURCES[name].key, [SOURCES[later].key for later in parent_tables[place:]]
+        parents = aggregate(_verdicts(star, name), [f"key AS {key}"], **{f"{name}_kept": "bool_or(valid IS TRUE)"})
+        if onward:
+            parents = parents.join(star.silver(name, key, onward[0]), key, "left")
+        rows = key_lookup(rows, parents.withColumnRenamed(key, "_parent"), key, "_parent", fact.grain).drop("_parent")
+        reasons += [
+            f"WHEN {key} IS NULL THEN '{key} is null'",
+            f"WHEN {name}_kept IS NULL THEN '{key} never landed'",
+            f"WHEN NOT {name}_kept THEN '{key} has no valid row'",
+        ]
+    amount = fact.formulas.get(fact.control_column, fact.control_column)
+    return project(rows, reason=f"CASE {' '.join(reasons)} END", lost=amount).where("reason IS NOT NULL")
+
+
+def lost_records(spark: SparkSession, source: str | Star) -> DataFrame:
+    """The cleaned records that no fact shows for want of a parent: how many, why, and how much money they hold.
+
+    A parent that never landed may still be on its way; one without a valid row needs a correction at the source.
+    """
+    star = open_star(spark, source)
+    losses = {fact.table.upper(): _losses(star, fact) for fact in (SALES, PAYMENTS, SHIPMENTS, RETURNS)}
+    stacked = union_tagged(losses, "fact_name")
+    return aggregate(stacked, ["fact_name", "reason"], lost_rows="count(*)", lost_amount=sum_amounts("lost"))
+
+
 def lineage_rollup(spark: SparkSession, source: str | Star, name: str = "orders") -> DataFrame:
     """The rows of a cleaned table per load that brought them and run that cleaned them."""
     cleaned = open_star(spark, source).silver(name)
     processed_at, run_id = AUDIT_COLUMNS["silver"]
     if run_id not in cleaned.columns:
         cleaned = stamp_audit(cleaned, "silver", Run.start("silver"))
-    return cleaned.groupBy("_ingestion_id", LOADED_AT, run_id, processed_at).agg(F.count("*").alias("row_count"))
+    return aggregate(cleaned, ["_ingestion_id", LOADED_AT, run_id, processed_at], row_count="count(*)")
 
 
 def table_preview(

@@ -2,44 +2,38 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.casts import read_date, read_integer
 from tillstar.functions.numbers import or_zero
 from tillstar.model.star import Star, open_star
-from tillstar.operators.cleanse import LOADED_AT, standardize
+from tillstar.operators.cleanse import LOADED_AT, ColumnRules, standardize
+from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.joins import header_join
 from tillstar.session import materialize, scratch_path
 from tillstar.sources.warehouse import Table
 
-Readers = Mapping[str, Callable[[Column], Column]]
-
-INVENTORY_READERS: Readers = {"stock_qty": read_integer, "restock_date": read_date}
+INVENTORY_READERS = {"stock_qty": read_integer, "restock_date": read_date}
 LOAD = "_ingestion_id"
 
 
-def unreadable_values(rows: DataFrame, readers: Readers, ids: Sequence[str]) -> DataFrame:
+def unreadable_values(rows: DataFrame, readers: ColumnRules, ids: Sequence[str]) -> DataFrame:
     """One row per value that its column's reader turns into null, null inputs included."""
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), read(F.col(name)).isNull().alias("bad"))
+    findings = ", ".join(
+        f"struct('{name}' AS column_name, {name} AS raw_value, {read(name)} IS NULL AS bad)"
         for name, read in readers.items()
-    ]
-    return rows.select(*ids, F.inline(F.array(*findings))).where("bad").drop("bad")
+    )
+    return project(rows, *ids, f"inline(array({findings}))").where("bad").drop("bad")
 
 
-def store_readable_loads(rows: DataFrame, readers: Readers, table: Table) -> DataFrame:
+def store_readable_loads(rows: DataFrame, readers: ColumnRules, table: Table) -> DataFrame:
     """Store, typed, the loads in which every non-null value is readable. Returns each load's verdict."""
-    is_bad = [F.col(name).isNotNull() & read(F.col(name)).isNull() for name, read in readers.items()]
-    loads = rows.groupBy(LOAD).agg(
-        F.count("*").alias("total_rows"), F.count_if(reduce(operator.or_, is_bad)).alias("bad_rows")
-    )
-    verdicts = materialize(loads.withColumn("status", F.when(F.col("bad_rows") > 0, "FAILED").otherwise("SUCCESS")))
-    accepted = header_join(rows, verdicts.where("bad_rows = 0").select(LOAD), LOAD)
+    is_bad = " OR ".join(f"({name} IS NOT NULL AND {read(name)} IS NULL)" for name, read in readers.items())
+    loads = aggregate(rows, [LOAD], total_rows="count(*)", bad_rows=f"count_if({is_bad})")
+    verdicts = materialize(derive(loads, status="if(bad_rows > 0, 'FAILED', 'SUCCESS')"))
+    accepted = header_join(rows, project(verdicts.where("bad_rows = 0"), LOAD), LOAD)
     table.replace(standardize(accepted, readers))
     return verdicts
 
@@ -54,5 +48,5 @@ def strict_type_check(spark: SparkSession, source: str | Star, target: str | Non
     """Store the inventory loads without a single unreadable value at ``target``, and report on every load."""
     table = Table(spark, target or scratch_path(spark, "typed-inventory"))
     verdicts = store_readable_loads(open_star(spark, source).landed("inventory"), INVENTORY_READERS, table)
-    stored = table.read().groupBy(LOAD).agg(F.count("*").alias("rows_stored"), F.sum("stock_qty").alias("stock_total"))
-    return verdicts.join(stored, LOAD, "left").withColumn("rows_stored", or_zero("rows_stored"))
+    stored = aggregate(table.read(), [LOAD], rows_stored="count(*)", stock_total="sum(stock_qty)")
+    return derive(verdicts.join(stored, LOAD, "left"), rows_stored=or_zero("rows_stored"))

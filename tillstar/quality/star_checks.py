@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import TOTAL, money_sum, or_zero, percent
+from tillstar.functions.casts import literal
+from tillstar.functions.numbers import as_total, or_zero, percent, sum_amounts, sum_totals
 from tillstar.measures.evaluate import evaluate
 from tillstar.model.calendar import FIRST_DAY, LAST_DAY
-from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER, DIMENSIONS
+from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER, DIMENSIONS, PRODUCT
 from tillstar.model.facts import FACTS, SALES
 from tillstar.model.star import Star, open_star
-from tillstar.operators.frames import union_all, union_tagged
+from tillstar.operators.frames import aggregate, derive, project, union_all, union_tagged
 from tillstar.operators.joins import repeat_across
-from tillstar.operators.scd import UNKNOWN_KEY, current_members
+from tillstar.operators.scd import START_OF_TIME, UNKNOWN_KEY, current_members, known_members
 
 
 def dimension_summary(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -25,96 +25,130 @@ def dimension_summary(spark: SparkSession, source: str | Star) -> DataFrame:
     """
     star, members = open_star(spark, source), {}
     for dimension in DIMENSIONS.values():
-        history = [F.col(dimension.id).alias("id"), "valid_from", "is_current"] if dimension.versioned else []
-        unknown = (F.col(dimension.key) == UNKNOWN_KEY).alias("unknown")
-        members[dimension.table.upper()] = star.dimension(dimension).select(unknown, *history)
-
-    has_history = F.count("is_current") > 0
-    return union_tagged(members, "object_name").groupBy("object_name").agg(
-        F.count("*").alias("total_rows"),
-        F.bool_or("unknown").alias("has_unknown_member"),
-        F.when(has_history, F.count_if("is_current")).alias("current_rows"),
-        F.when(has_history, F.count_if(~F.col("is_current"))).alias("historical_rows"),
-        F.when(has_history, F.count_distinct("id")).alias("distinct_business_keys"),
-        F.min(F.when(~F.col("unknown"), F.col("valid_from"))).alias("earliest_valid_from"),
+        history = [f"{dimension.id} AS id", "valid_from", "is_current"] if dimension.versioned else []
+        is_unknown = f"{dimension.key} = {UNKNOWN_KEY}"
+        members[dimension.table.upper()] = project(star.dimension(dimension), *history, is_unknown=is_unknown)
+
+    def with_history(figure: str) -> str:
+        return f"CASE WHEN count(is_current) > 0 THEN {figure} END"
+
+    return aggregate(
+        union_tagged(members, "object_name"),
+        ["object_name"],
+        total_rows="count(*)",
+        has_unknown_member="bool_or(is_unknown)",
+        current_rows=with_history("count_if(is_current)"),
+        historical_rows=with_history("count_if(NOT is_current)"),
+        distinct_business_keys=with_history("count(DISTINCT id)"),
+        earliest_valid_from="min(if(is_unknown, NULL, valid_from))",
     )
 
 
+def history_integrity(spark: SparkSession, source: str | Star) -> DataFrame:
+    """For the customer and product histories: their extent, and the members with each kind of flaw.
+
+    An overlap would double facts in a point-in-time join; a gap or a late start would orphan them.
+    """
+    star, histories = open_star(spark, source), {}
+    for dimension in CUSTOMER, PRODUCT:
+        versions = known_members(star.dimension(dimension), dimension)
+        histories[dimension.table.upper()] = project(versions, "valid_from", "valid_to", "is_current", id=dimension.id)
+
+    next_start = "lead(valid_from) OVER (PARTITION BY object_name, id ORDER BY valid_from, valid_to NULLS LAST)"
+    members = aggregate(
+        derive(union_tagged(histories, "object_name"), next_start=next_start),
+        ["object_name", "id"],
+        versions="count(*)",
+        has_gap="bool_or(valid_to < next_start)",
+        has_overlap="bool_or(next_start IS NOT NULL AND (valid_to IS NULL OR valid_to > next_start))",
+        starts_late=f"min(valid_from) > {literal(START_OF_TIME)}",
+        one_current="count_if(is_current) = 1 AND every(is_current = (valid_to IS NULL))",
+    )
+    flaws = {
+        "with_gaps": "count_if(has_gap)",
+        "with_overlaps": "count_if(has_overlap)",
+        "with_late_start": "count_if(starts_late)",
+        "without_one_current": "count_if(NOT one_current)",
+    }
+    extent = {"members": "count(*)", "versions": "sum(versions)", "longest_history": "max(versions)"}
+    return derive(aggregate(members, ["object_name"], **extent, **flaws), sound=f"{' + '.join(flaws)} = 0")
+
+
 def orphan_rates(
     spark: SparkSession, source: str | Star, optional_keys: Collection[str] = (CAMPAIGN.key, COUPON.key)
 ) -> DataFrame:
     """How often each key of each fact points to the unknown member. That is expected of ``optional_keys``."""
     star, tallies = open_star(spark, source), {}
     for fact in FACTS.values():
-        keys = [dimension.key for dimension in fact.dimensions]
-        per_key = [
-            F.struct(F.lit(key).alias("key"), F.count_if(F.col(key) == UNKNOWN_KEY).alias("orphans")) for key in keys
-        ]
-        tally = star.rows(fact, *keys).agg(F.count("*").alias("total_rows"), F.array(*per_key).alias("keys"))
-        tallies[fact.table.upper()] = tally.select("total_rows", F.inline("keys"))
-
-    return union_tagged(tallies, "fact_name").select(
-        "fact_name",
-        F.upper("key").alias("key_name"),
-        "total_rows",
-        "orphans",
-        percent(F.col("orphans"), F.col("total_rows")).alias("orphan_pct"),
-        (F.col("key").isin(list(optional_keys)) & (F.col("orphans") > 0)).alias("expected"),
-    )
+        # Only the unknown member has no business key, and finding those takes no history.
+        ids = star.rows(fact, *[f"{dimension.name}.{dimension.id}" for dimension in fact.dimensions])
+        per_key = ", ".join(
+            f"struct('{dimension.key.upper()}' AS key_name, count_if({dimension.id} IS NULL) AS orphans, "
+            f"{dimension.key in optional_keys} AS optional)"
+            for dimension in fact.dimensions
+        )
+        tallies[fact.table.upper()] = aggregate(ids, [], total_rows="count(*)", per_key=f"array({per_key})")
+
+    keys = project(union_tagged(tallies, "fact_name"), "fact_name", "total_rows", "inline(per_key)")
+    shown = ["fact_name", "key_name", "total_rows", "orphans"]
+    return project(keys, *shown, orphan_pct=percent("orphans", "total_rows"), expected="optional AND orphans > 0")
 
 
 def date_coverage(spark: SparkSession, source: str | Star) -> DataFrame:
     """The span of the order dates, and how many orders the calendar cannot place."""
-    day = F.col("order_date").cast("date")
-    span = open_star(spark, source).silver("orders", "order_date").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count("*").alias("total_orders"),
-        F.count_if(day < FIRST_DAY).alias("before_calendar"),
-        F.count_if(day > LAST_DAY).alias("after_calendar"),
-        F.count_if(day.isNull()).alias("undated"),
+    span = aggregate(
+        open_star(spark, source).silver("orders", "order_date"),
+        [],
+        first_order_date="min(order_date)",
+        last_order_date="max(order_date)",
+        total_orders="count(*)",
+        before_calendar=f"count_if(date(order_date) < {literal(FIRST_DAY)})",
+        after_calendar=f"count_if(date(order_date) > {literal(LAST_DAY)})",
+        undated="count_if(order_date IS NULL)",
     )
-    return span.withColumn("covered", F.col("before_calendar") + F.col("after_calendar") == 0)
+    return derive(span, covered="before_calendar + after_calendar = 0")
 
 
 def sales_control_totals(spark: SparkSession, source: str | Star) -> DataFrame:
     """Four totals taken straight from the sales. The query fails if the measures of the same names differ."""
     star = open_star(spark, source)
-    totals = star.rows(SALES, "net_revenue", "gross_margin", "order_id", "quantity").agg(
-        money_sum("net_revenue").alias("total_revenue"),
-        money_sum("gross_margin").alias("gross_margin"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("quantity").alias("total_quantity"),
+    totals = aggregate(
+        star.rows(SALES, "net_revenue", "gross_margin", "order_id", "quantity"),
+        [],
+        total_revenue="sum(net_revenue)",
+        gross_margin="sum(gross_margin)",
+        total_orders="count(DISTINCT order_id)",
+        total_quantity="sum(quantity)",
     )
-    figures = F.struct(*[or_zero(name).alias(name) for name in totals.columns])
-    both = repeat_across(totals, evaluate(star, totals.columns).select(figures.alias("measured")))
-    mismatch = F.concat(F.lit("The measures do not match the control totals: "), F.to_json("measured"))
-    return both.where(F.when(figures == F.col("measured"), True).otherwise(F.raise_error(mismatch))).drop("measured")
+    figures = f"struct({', '.join(f'{or_zero(name)} AS {name}' for name in totals.columns)})"
+    both = repeat_across(totals, project(evaluate(star, totals.columns), measured=figures))
+    mismatch = "raise_error('The measures do not match the control totals: ' || to_json(measured))"
+    return both.where(f"if({figures} = measured, true, {mismatch})").drop("measured")
 
 
 def fact_control_totals(star: Star) -> DataFrame:
     """The sum of one characteristic column of each fact that has rows."""
     values = {
-        fact.table.upper(): star.rows(fact, value=fact.control_column).select(F.col("value").cast(TOTAL))
+        fact.table.upper(): project(star.rows(fact, value=fact.control_column), value="CAST(value AS decimal(14,2))")
         for fact in FACTS.values()
     }
-    return union_tagged(values, "object_name").groupBy("object_name").agg(money_sum("value").alias("control_total"))
+    return aggregate(union_tagged(values, "object_name"), ["object_name"], control_total=sum_amounts("value"))
 
 
 def view_cardinality(star: Star, log: DataFrame | None = None) -> DataFrame:
     """The rows of each published view, read by name, against those of the table that sets its grain."""
     grains = {
         "vw_run_history": star.run_log() if log is None else log,
-        "vw_sales_detail": star.rows(SALES, "order_item_id"),
+        "vw_sales_detail": star.rows(SALES, SALES.grain),
         "vw_customer_360": current_members(star.selected(CUSTOMER), CUSTOMER),
     }
     counts = {
         view: repeat_across(
-            star.spark.sql(f"SELECT count(*) AS view_rows FROM {view}"), grain.agg(F.count("*").alias("expected_rows"))
+            star.spark.sql(f"SELECT count(*) AS view_rows FROM {view}"), aggregate(grain, [], expected_rows="count(*)")
         )
         for view, grain in grains.items()
     }
-    return union_tagged(counts, "view_name").withColumn("matches", F.col("view_rows") == F.col("expected_rows"))
+    return derive(union_tagged(counts, "view_name"), matches="view_rows = expected_rows")
 
 
 def order_reconciliation(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -124,25 +158,21 @@ def order_reconciliation(spark: SparkSession, source: str | Star) -> DataFrame:
     order with very many lines is reduced before the shuffle.
     """
     star = open_star(spark, source)
-    refunds = (
-        star.silver("returns", "order_item_id", "refund_amount")
-        .groupBy("order_item_id")
-        .agg(money_sum("refund_amount").alias("refunded"))
-    )
+    returns = star.silver("returns", "order_item_id", "refund_amount")
+    refunds = aggregate(returns, ["order_item_id"], refunded=sum_amounts("refund_amount"))
     lines = star.silver("order_items", "order_item_id", "order_id", "line_total").join(refunds, "order_item_id", "left")
-    paid = star.silver("payments", "order_id", "amount", "payment_status").where(F.col("payment_status") == "PAID")
-    sums = union_all([star.silver("orders", "order_id", "total_amount"), lines, paid]).groupBy("order_id").agg(
-        F.max("total_amount").alias("total_amount"),
-        or_zero(money_sum("line_total")).alias("lines_total"),
-        or_zero(money_sum("amount")).alias("paid_amount"),
-        or_zero(money_sum("refunded")).alias("refunded_amount"),
+    paid = star.silver("payments", "order_id", "amount", "payment_status").where("payment_status = 'PAID'")
+    sums = aggregate(
+        union_all([star.silver("orders", "order_id", "total_amount"), lines, paid]),
+        ["order_id"],
+        total_amount="max(total_amount)",
+        lines_total=or_zero(sum_amounts("line_total")),
+        paid_amount=or_zero(sum_amounts("amount")),
+        refunded_amount=or_zero(sum_totals("refunded")),
     )
-    total = F.col("total_amount")
-    lines_diff, paid_diff = F.col("lines_total") - total, F.col("paid_amount") - total
-    return sums.where(total.isNotNull()).withColumns(
-        {
-            "lines_diff": lines_diff.cast(TOTAL),
-            "paid_diff": paid_diff.cast(TOTAL),
-            "balanced": (lines_diff == 0) & (paid_diff == 0),
-        }
+    return derive(
+        sums.where("total_amount IS NOT NULL"),
+        lines_diff=as_total("lines_total - total_amount"),
+        paid_diff=as_total("paid_amount - total_amount"),
+        balanced="lines_total = total_amount AND paid_amount = total_amount",
     )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import money_sum, or_zero, ratio
-from tillstar.measures.evaluate import breakdowns, evaluate, evaluate_slices
+from tillstar.functions.numbers import ratio, sum_amounts, sum_totals
+from tillstar.measures.evaluate import breakdowns, evaluate, evaluate_slices, version_history
 from tillstar.model.dimensions import CUSTOMER
 from tillstar.model.facts import RETURNS, REVIEWS, SALES
 from tillstar.model.star import Star, open_star
 from tillstar.model.views import customer_360
-from tillstar.operators.frames import union_tagged
+from tillstar.operators.frames import aggregate, derive, project, union_tagged
 from tillstar.operators.ranking import number_rows, top_k
 from tillstar.operators.scd import UNKNOWN_KEY
 
@@ -39,7 +39,7 @@ def top_customers_lifetime(spark: SparkSession, source: str | Star, k: int = 10)
     """The ``k`` customers with the highest lifetime revenue."""
     shown = ["customer_id", "full_name", "country", "total_orders", "total_revenue", "total_returns", "avg_rating"]
     best = top_k(customer_360(spark, source), [F.desc("total_revenue"), F.asc("customer_id")], k, "revenue_rank")
-    return best.select("revenue_rank", *shown)
+    return project(best, "revenue_rank", *shown)
 
 
 def customer_leaderboard(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -48,7 +48,7 @@ def customer_leaderboard(spark: SparkSession, source: str | Star) -> DataFrame:
     names = evaluate(open_star(spark, source), measures, ["customer.full_name", "customer.country"])
     order = [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("full_name"), F.asc_nulls_last("country")]
     ranked = number_rows(names.dropna("all", subset=measures), order, "revenue_rank")
-    return ranked.select("revenue_rank", *names.columns)
+    return project(ranked, "revenue_rank", *names.columns)
 
 
 def customer_timeline(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -57,60 +57,45 @@ def customer_timeline(spark: SparkSession, source: str | Star) -> DataFrame:
     To drill through to one customer, pass ``star.where({"customer.customer_id": ...})``.
     """
     star, whose = open_star(spark, source), ["customer_id", "order_id"]
-    orders = (
-        star.rows(SALES, *whose, "net_revenue", event_time="order_date")
-        .groupBy(*whose, "event_time")
-        .agg(money_sum("net_revenue").alias("amount"))
-        .withColumn("event_id", F.col("order_id"))
-    )
+    lines = star.rows(SALES, *whose, "net_revenue", event_id="order_id", event_time="order_date")
+    orders = aggregate(lines, [*whose, "event_id", "event_time"], amount=sum_amounts("net_revenue"))
     returns = star.rows(RETURNS, *whose, event_id="return_id", event_time="return_date", amount="refund_amount")
     reviews = star.rows(REVIEWS, *whose, "rating", event_id="review_id", event_time="review_date")
     events = union_tagged({"order": orders, "return": returns, "review": reviews}, "event_type")
 
     order = [F.asc("event_time"), F.asc("event_type"), F.asc("event_id")]
-    numbered = number_rows(events.dropna(subset="customer_id"), order, "event_number", within=["customer_id"])
-    return numbered.select(
-        "customer_id", "event_number", "event_type", "event_id", "event_time", "order_id", "amount", "rating"
-    )
+    numbered = number_rows(events.where("customer_id IS NOT NULL"), order, "event_number", within=["customer_id"])
+    shown = ["event_number", "event_type", "event_id", "event_time", "order_id", "amount", "rating"]
+    return project(numbered, "customer_id", *shown)
 
 
 def customer_version_history(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each customer's versions in order, with the sales that stay attached to each."""
-    star = open_star(spark, source)
-    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("valid_from")).cast("bigint")
-    versions = star.selected(CUSTOMER).dropna(subset="customer_id").withColumn("version_number", number)
-    sold = evaluate(star, ["total_orders", "total_revenue"], ["sales.customer_key"])
-    return versions.join(sold, "customer_key", "left").select(
-        "customer_id",
-        "version_number",
-        "city",
-        "valid_from",
-        "valid_to",
-        "is_current",
-        or_zero("total_orders").alias("total_orders"),
-        or_zero("total_revenue").alias("total_revenue"),
-    )
+    return version_history(open_star(spark, source), CUSTOMER, ["city"], ["total_orders", "total_revenue"])
 
 
 def cohort_retention(spark: SparkSession, source: str | Star) -> DataFrame:
     """Customers by the month of their first dated order: how many buy in each later month, and for how much."""
     sales = open_star(spark, source).rows(SALES, "customer_id", "date_key", "order_date", "net_revenue")
-    active_months = (
-        sales.where(F.col("customer_id").isNotNull() & (F.col("date_key") != UNKNOWN_KEY))
-        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(money_sum("net_revenue").alias("revenue"))
-        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+    active_months = aggregate(
+        sales.where(f"customer_id IS NOT NULL AND date_key <> {UNKNOWN_KEY}"),
+        ["customer_id", "trunc(order_date, 'month') AS month"],
+        revenue=sum_amounts("net_revenue"),
     )
-    cells = active_months.groupBy("first_month", "month").agg(
-        F.count("*").alias("retained_customers"), money_sum("revenue").alias("total_revenue")
+    cells = aggregate(
+        derive(active_months, first_month="min(month) OVER (PARTITION BY customer_id)"),
+        ["first_month", "month"],
+        customers="count(*)",
+        revenue=sum_totals("revenue"),
     )
     # Everyone buys in their own first month, so that month's count is the largest and the cohort's size.
-    size = F.max("retained_customers").over(Window.partitionBy("first_month"))
-    return cells.select(
-        F.date_format("first_month", "yyyy-MM").alias("cohort_month"),
-        F.months_between("month", "first_month").cast("bigint").alias("months_since"),
-        size.alias("cohort_size"),
-        "retained_customers",
-        ratio(F.col("retained_customers"), size).alias("retention_pct"),
-        "total_revenue",
+    size = "max(customers) OVER (PARTITION BY first_month)"
+    return project(
+        cells,
+        cohort_month="date_format(first_month, 'yyyy-MM')",
+        months_since="bigint(months_between(month, first_month))",
+        cohort_size=size,
+        retained_customers="customers",
+        retention_pct=ratio("customers", size),
+        total_revenue="revenue",
     )

@@ -1,13 +1,13 @@
-"""Traffic, conversion and campaigns."""
+"""Traffic, conversion, campaigns and coupons."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import ratio
 from tillstar.measures.evaluate import breakdowns, evaluate
 from tillstar.model.star import Star, open_star
+from tillstar.operators.frames import derive
 
 
 def marketing_kpis(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -26,9 +26,16 @@ def campaign_performance(spark: SparkSession, source: str | Star) -> DataFrame:
     """Sessions, revenue and revenue per unit of budget. Campaigns equal in name, channel and budget merge."""
     by = ["campaign.campaign_name", "campaign.channel", "campaign.budget"]
     campaigns = evaluate(open_star(spark, source), ["total_sessions", "total_revenue"], by)
-    return campaigns.withColumn("revenue_per_budget", ratio(F.col("total_revenue"), F.col("budget")))
+    return derive(campaigns, revenue_per_budget=ratio("total_revenue", "budget"))
 
 
 def revenue_by_channel(spark: SparkSession, source: str | Star) -> DataFrame:
     """Revenue per marketing channel; orders without a known campaign count under ``Unknown``."""
     return evaluate(open_star(spark, source), ["total_revenue"], ["campaign.channel"])
+
+
+def coupon_performance(spark: SparkSession, source: str | Star) -> DataFrame:
+    """What each coupon's orders earn and give away. Orders without a known coupon stand beside them as ``Unknown``."""
+    by = ["coupon.coupon_id", "coupon.code", "coupon.discount_type", "coupon.discount_value"]
+    measures = ["total_orders", "total_discount", "total_revenue", "avg_order_value", "gross_margin_pct"]
+    return evaluate(open_star(spark, source), measures, by)

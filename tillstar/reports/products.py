@@ -1,16 +1,19 @@
-"""Products and categories."""
+"""Products, categories and stock."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import TOTAL, money_sum, or_zero
-from tillstar.measures.evaluate import evaluate, evaluate_slices
+from tillstar.functions.numbers import as_total, or_zero, ratio, sum_amounts, sum_totals
+from tillstar.measures.evaluate import evaluate, evaluate_slices, version_history
 from tillstar.model.dimensions import PRODUCT
 from tillstar.model.facts import RETURNS, SALES
 from tillstar.model.star import Star, open_star
+from tillstar.operators.cleanse import LOADED_AT
+from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.hierarchy import hierarchy_rollup
+from tillstar.operators.joins import repeat_across
 from tillstar.operators.ranking import top_k
 from tillstar.operators.scd import current_members
 
@@ -21,14 +24,9 @@ def top_products(spark: SparkSession, source: str | Star, k: int = 10) -> DataFr
     lists = {"name_category": [name, category], "name": [name]}
     sold = evaluate_slices(open_star(spark, source), ["total_revenue", "total_quantity"], lists, "ranking")
     order = [F.desc("total_revenue"), F.asc_nulls_last("product_name"), F.asc_nulls_last("category_name")]
-    return top_k(sold, order, k, "revenue_rank", within=["ranking"]).select(
-        "ranking",
-        "revenue_rank",
-        "product_name",
-        "category_name",
-        F.col("total_revenue").alias("revenue"),
-        F.col("total_quantity").alias("units"),
-    )
+    best = top_k(sold, order, k, "revenue_rank", within=["ranking"])
+    named = ["ranking", "revenue_rank", "product_name", "category_name"]
+    return project(best, *named, revenue="total_revenue", units="total_quantity")
 
 
 def category_scorecard(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -54,37 +52,40 @@ def refunds_by_category(spark: SparkSession, source: str | Star) -> DataFrame:
     sum is multiplied by the other side's count.
     """
     star, pair = open_star(spark, source), ["order_id", "product_key"]
-    sold = (
-        star.rows(SALES, *pair, "product.category_name", "net_revenue")
-        .groupBy(*pair, "category_name")
-        .agg(F.count("*").alias("lines"), money_sum("net_revenue").alias("revenue"))
-    )
-    returned = (
-        star.rows(RETURNS, *pair, "refund_amount")
-        .groupBy(*pair)
-        .agg(F.count("*").alias("returns"), money_sum("refund_amount").alias("refunded"))
-    )
-    return sold.join(returned, pair, "left").groupBy("category_name").agg(
-        money_sum(F.col("revenue") * F.coalesce("returns", F.lit(1))).alias("sales_revenue"),
-        or_zero(money_sum(F.col("refunded") * F.col("lines"))).alias("refunds"),
+    sales = star.rows(SALES, *pair, "product.category_name", "net_revenue")
+    returns = star.rows(RETURNS, *pair, "refund_amount")
+    sold = aggregate(sales, [*pair, "category_name"], line_count="count(*)", revenue=sum_amounts("net_revenue"))
+    returned = aggregate(returns, pair, return_count="count(*)", refunded=sum_amounts("refund_amount"))
+    return aggregate(
+        sold.join(returned, pair, "left"),
+        ["category_name"],
+        sales_revenue=sum_totals("revenue * coalesce(return_count, 1)"),
+        refunds=or_zero(sum_totals("refunded * line_count")),
     )
 
 
+def product_version_history(spark: SparkSession, source: str | Star) -> DataFrame:
+    """Each product's versions in order, with what sold at each list price and cost."""
+    shown, measures = ["product_name", "unit_price", "cost"], ["total_quantity", "total_revenue", "gross_margin"]
+    return version_history(open_star(spark, source), PRODUCT, shown, measures)
+
+
 def margin_restatement(spark: SparkSession, source: str | Star) -> DataFrame:
     """Each sold product's margin at the costs of the time, against the margin at its current cost."""
     star = open_star(spark, source)
     sold = evaluate(star, ["total_quantity", "total_revenue", "gross_margin"], ["sales.product_id"])
     current = current_members(star.dimension(PRODUCT), PRODUCT)
-    restated = F.col("total_revenue") - F.col("total_quantity") * F.col("cost")
-    return sold.join(current, "product_id").select(
+    restated = "total_revenue - total_quantity * cost"
+    return project(
+        sold.join(current, "product_id"),
         "product_id",
         "product_name",
-        F.col("cost").alias("current_cost"),
-        F.col("total_quantity").alias("units"),
-        F.col("total_revenue").alias("net_revenue"),
-        F.col("gross_margin").alias("historical_margin"),
-        restated.cast(TOTAL).alias("restated_margin"),
-        (restated - F.col("gross_margin")).cast(TOTAL).alias("margin_diff"),
+        current_cost="cost",
+        units="total_quantity",
+        net_revenue="total_revenue",
+        historical_margin="gross_margin",
+        restated_margin=as_total(restated),
+        margin_diff=as_total(f"{restated} - gross_margin"),
     )
 
 
@@ -93,12 +94,32 @@ def category_tree_revenue(spark: SparkSession, source: str | Star) -> DataFrame:
     star = open_star(spark, source)
     categories = star.silver("categories", "category_id", "category_name", "parent_category_id")
     sold = evaluate(star, ["total_revenue"], ["product.category_id"])
-    own = categories.join(sold, "category_id", "left").withColumn("own_revenue", or_zero("total_revenue"))
-    return hierarchy_rollup(own, "category_id", "parent_category_id", "own_revenue").select(
-        "category_id",
-        "category_name",
-        "ancestor_count",
-        "descendant_count",
-        "own_revenue",
-        F.col("tree_total").cast(TOTAL).alias("tree_revenue"),
+    own = derive(categories.join(sold, "category_id", "left"), own_revenue=or_zero("total_revenue"))
+    trees = hierarchy_rollup(own, "category_id", "parent_category_id", "own_revenue")
+    shown = ["category_id", "category_name", "ancestor_count", "descendant_count", "own_revenue"]
+    return project(trees, *shown, tree_revenue=as_total("tree_total"))
+
+
+def stock_cover(spark: SparkSession, source: str | Star, days: int = 90) -> DataFrame:
+    """Each product's stock, its value at current cost, and how many days it lasts at the recent rate of sale.
+
+    The rate is that of the ``days`` whole days before the newest load of orders. A product that did not
+    sell in them has no days of cover.
+    """
+    star = open_star(spark, source)
+    today = aggregate(star.landed("orders"), [], today=f"date(max({LOADED_AT}))")
+    sales = repeat_across(star.rows(SALES, "product_id", "quantity", "order_date"), today)
+    recent = sales.where(f"datediff(today, order_date) BETWEEN 1 AND {days:d}")
+    sold = aggregate(recent, ["product_id"], sold="sum(quantity)")
+    stock = aggregate(star.silver("inventory", "product_id", "stock_qty"), ["product_id"], held="sum(stock_qty)")
+
+    products = current_members(star.selected(PRODUCT), PRODUCT)
+    return project(
+        products.join(stock, "product_id", "left").join(sold, "product_id", "left"),
+        "product_id",
+        "product_name",
+        units_on_hand=or_zero("held"),
+        stock_value=f"{or_zero('held')} * cost",
+        recent_units=or_zero("sold"),
+        days_of_cover=ratio(or_zero("held"), f"sold / {days:d}"),
     )

@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.model.star import Star
 from tillstar.model.views import run_history
+from tillstar.operators.frames import aggregate, project
 from tillstar.operators.ranking import top_k
 
-
-def _outcomes() -> list[Column]:
-    status = F.col("status")
-    return [F.count_if(status == "SUCCESS").alias("successes"), F.count_if(status == "FAILED").alias("failures")]
+OUTCOMES = {"successes": "count_if(status = 'SUCCESS')", "failures": "count_if(status = 'FAILED')"}
 
 
 def run_summary(spark: SparkSession, source: str | Star, latest: int = 5) -> DataFrame:
     """The latest runs of each layer, with their tables, rows, times and outcomes. A retry is its own run."""
-    runs = run_history(spark, source).groupBy("layer", "run_id").agg(
-        F.count("*").alias("tables_processed"),
-        F.sum("row_count").alias("total_rows"),
-        F.min("started_at").alias("run_start"),
-        F.max("ended_at").alias("run_end"),
-        *_outcomes(),
+    runs = aggregate(
+        run_history(spark, source),
+        ["layer", "run_id"],
+        tables_processed="count(*)",
+        total_rows="sum(row_count)",
+        run_start="min(started_at)",
+        run_end="max(ended_at)",
+        **OUTCOMES,
     )
     ranked = top_k(runs, [F.desc("run_start"), F.desc("run_id")], latest, "run_rank", within=["layer"])
-    return ranked.select("layer", "run_id", "run_rank", *runs.columns[2:])
+    return project(ranked, "layer", "run_id", "run_rank", *runs.columns[2:])
 
 
 def layer_summary(spark: SparkSession, source: str | Star) -> DataFrame:
     """All logged work per layer, over every run."""
-    return run_history(spark, source).groupBy("layer").agg(
-        F.count("*").alias("objects"),
-        F.sum("row_count").alias("total_rows"),
-        *_outcomes(),
-        F.max("ended_at").alias("last_run"),
-    )
+    figures = {"objects": "count(*)", "total_rows": "sum(row_count)", **OUTCOMES, "last_run": "max(ended_at)"}
+    return aggregate(run_history(spark, source), ["layer"], **figures)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import growth
+from tillstar.functions.numbers import growth, or_zero
 from tillstar.measures.evaluate import evaluate, evaluate_slices
+from tillstar.model.calendar import DATE
 from tillstar.model.star import Star, open_star
+from tillstar.operators.frames import derive, project
 
 SALES_MEASURES = (
     "total_revenue",
@@ -40,6 +42,13 @@ def monthly_revenue_margin(spark: SparkSession, source: str | Star) -> DataFrame
     return months.withColumnRenamed("total_revenue", "net_revenue").orderBy(*in_order)
 
 
+def daily_sales(spark: SparkSession, source: str | Star) -> DataFrame:
+    """The calendar with each day's sales, 0 on quiet days. The unknown day holds the sales it cannot place."""
+    star, measures = open_star(spark, source), ["total_orders", "total_quantity", "total_revenue"]
+    days = star.selected(DATE).join(evaluate(star, measures, ["sales.date_key"]), "date_key", "left")
+    return project(days, *DATE.columns, **{name: or_zero(name) for name in measures})
+
+
 def sales_measures(spark: SparkSession, source: str | Star) -> DataFrame:
     """All sales and customer measures by month and category."""
     return evaluate(open_star(spark, source), SALES_MEASURES, ["date.year_month", "product.category_name"])
@@ -68,11 +77,14 @@ def revenue_running_total(
 
 def revenue_yoy_by_year(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every calendar year's growth, and that of the latest year with sales. Partial years are not adjusted."""
-    yearly = ["total_revenue", "revenue_py", "revenue_yoy_pct"]
-    latest = ["latest_sales_year", "revenue_yoy_latest_year"]
-    years = evaluate(open_star(spark, source), yearly + latest, ["date.year"], DATED)
-    is_latest = F.col("year").eqNullSafe(F.col("latest_sales_year"))
-    return years.select("year", *yearly, is_latest.alias("is_latest_year"), "revenue_yoy_latest_year")
+    measures = ["total_revenue", "revenue_py", "revenue_yoy_pct"]
+    years = evaluate(open_star(spark, source), measures, ["date.year"], DATED)
+    sales_year = "if(total_revenue IS NULL, NULL, year)"
+    return derive(
+        years,
+        is_latest_year=f"year <=> max({sales_year}) OVER ()",
+        revenue_yoy_latest_year=f"max_by(revenue_yoy_pct, {sales_year}) OVER ()",
+    )
 
 
 def executive_kpis(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -83,18 +95,14 @@ def executive_kpis(spark: SparkSession, source: str | Star) -> DataFrame:
     year, category = "date.year", "product.category_name"
     slices = {"all": [], "year": [year], "category": [category], "year_category": [year, category]}
     measures = ["total_revenue", "gross_margin_pct", "total_orders", "avg_order_value", "active_customers"]
-    has_year = F.col("year").isNotNull()
-    choices = (
-        evaluate_slices(open_star(spark, source), measures, slices, "slice")
-        .where(has_year | F.col("slice").isin("all", "category"))
-        .withColumn("_one_category", F.col("slice").endswith("category"))
-    )
-
-    same_category = Window.partitionBy("_one_category", "category_name")
-    year_before = F.max("total_revenue").over(same_category.orderBy("year").rangeBetween(-1, -1))
-    compared = choices.withColumn("_growth", growth(F.col("total_revenue"), year_before))
-    shown = F.when(has_year, F.col("_growth")).otherwise(F.max_by("_growth", "year").over(same_category))
-    return compared.select("slice", "year", "category_name", *measures, shown.alias("revenue_yoy_pct"))
+    sliced = evaluate_slices(open_star(spark, source), measures, slices, "slice")
+    choices = sliced.where("year IS NOT NULL OR slice IN ('all', 'category')")
+
+    same_category = "PARTITION BY endswith(slice, 'category'), category_name"
+    year_before = f"max(total_revenue) OVER ({same_category} ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    compared = derive(choices, _growth=growth("total_revenue", year_before))
+    shown = f"if(year IS NULL, max_by(_growth, year) OVER ({same_category}), _growth)"
+    return project(compared, *choices.columns, revenue_yoy_pct=shown)
 
 
 def cross_filtered_report(

@@ -6,10 +6,6 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
-
-from tillstar.functions.dates import timestamp
-
 
 def now() -> datetime:
     """The time in UTC without a zone, as all stored times are."""
@@ -28,7 +24,3 @@ class Run:
         """Begin a run with an id such as ``silver_20250101_020000_1a2b3c4d``."""
         at = at or now()
         return cls(f"{prefix}_{at:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}", at)
-
-    @property
-    def time(self) -> Column:
-        return timestamp(self.at)

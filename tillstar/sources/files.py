@@ -11,8 +11,7 @@ class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,8 +21,12 @@ class Location:
         """The entries of a folder; none if it is missing."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
+    def read_last(self, pattern: str) -> str | None:
+        """The text of the folder's last file, by name, that matches ``pattern``; None if there is none."""
+        in_order = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        if not in_order:
+            return None
+        stream = self._files.open(in_order[-1].getPath())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -31,7 +34,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a file that appears complete or not at all. An existing file is an error."""
-        draft = self._new_path(self._path.getParent(), f"draft-{uuid.uuid4().hex}")
+        draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -7,10 +7,9 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.functions.dates import timestamp
+from tillstar.functions.casts import literal
 from tillstar.operators.cleanse import LOADED_AT
 from tillstar.sources.catalog import INTEGER, RUN_LOG_SCHEMA, SOURCES, TEXT
 from tillstar.sources.files import Location
@@ -44,13 +43,13 @@ class Landing:
         if name in LOOKUP_LISTS:
             shared = [StructField("lookup_id", INTEGER), StructField("source_table", TEXT)]
             lists = self._scan("raw_lookups", StructType(shared + source.schema.fields[1:]))
-            rows = lists.where(F.col("source_table") == name).drop("source_table").toDF(*source.schema.names)
+            rows = lists.where(f"source_table = '{name}'").drop("source_table").toDF(*source.schema.names)
         else:
             rows = self._scan(f"raw_{name}", source.schema)
         if self.since:
-            rows = rows.where(F.col(LOADED_AT) >= timestamp(self.since))
+            rows = rows.where(f"{LOADED_AT} >= {literal(self.since)}")
         if self.before:
-            rows = rows.where(F.col(LOADED_AT) < timestamp(self.before))
+            rows = rows.where(f"{LOADED_AT} < {literal(self.before)}")
         return rows
 
     def run_log(self) -> DataFrame:

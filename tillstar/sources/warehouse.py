@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.changes import BEFORE, CHANGE, apply_changes, is_kept
+from tillstar.functions.casts import literal
+from tillstar.operators.changes import BEFORE, CHANGE, IS_KEPT, apply_changes
 from tillstar.operators.cleanse import dedup_latest
 from tillstar.operators.frames import union_tagged
 from tillstar.session import scratch_path
@@ -122,7 +123,7 @@ class Table:
             manifest = self._manifest()
         self._require_same_columns(manifest, changes)
         if not manifest.version and CHANGE in changes.columns:
-            changes = changes.where(is_kept())
+            changes = changes.where(IS_KEPT)
         folder, count = self._write(changes, manifest, high_water, marks)
         if not manifest.version:
             manifest.folders.append(folder)
@@ -137,6 +138,11 @@ class Table:
         """Rewrite the table as one folder, with the same rows and marks."""
         return self.replace(self.read(), self._manifest().partition_by)
 
+    def pieces(self) -> int:
+        """The number of separately written folders that a reader has to open."""
+        manifest = self._manifest()
+        return len(manifest.folders) + len(manifest.change_sets)
+
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned data, which may be removed once no job reads or writes the table."""
         manifest = self._manifest()
@@ -166,24 +172,23 @@ class Table:
         """Write a folder that no reader knows yet, and note its schema and marks in ``manifest``."""
         manifest.marks.update(marks)
         manifest.schema = rows.drop(CHANGE, BEFORE).schema.jsonValue()
-        metrics = [F.count(F.lit(1)).alias("rows")]
+        metrics = ["count(*) AS written"]
         if high_water:
-            so_far = F.lit(manifest.marks.get(high_water)).cast(rows.schema[high_water].dataType)
-            metrics.append(F.greatest(F.max(high_water), so_far).cast("string").alias("mark"))
+            so_far = f"CAST({literal(manifest.marks.get(high_water))} AS {dict(rows.dtypes)[high_water]})"
+            metrics.append(f"string(greatest(max({high_water}), {so_far})) AS mark")
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
 
-        folder, written = f"data-{uuid.uuid4().hex}", Observation()
-        rows.observe(written, *metrics).write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        folder, seen = f"data-{uuid.uuid4().hex}", Observation()
+        rows.observe(seen, *map(F.expr, metrics)).write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        observed = seen.get
         if high_water:
-            manifest.marks[high_water] = written.get["mark"]
-        return folder, written.get["rows"]
+            manifest.marks[high_water] = observed["mark"]
+        return folder, observed["written"]
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in Location(self.spark, f"{self.path}/_manifests").names() if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(Location(self.spark, f"{self.path}/_manifests/{max(names)}").read_text()))
+        newest = Location(self.spark, f"{self.path}/_manifests").read_last("*.json")
+        return _Manifest(**json.loads(newest)) if newest else _Manifest()
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1

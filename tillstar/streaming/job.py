@@ -13,13 +13,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.numbers import or_zero
 from tillstar.model.silver import clean_with_precedence
-from tillstar.operators.changes import BEFORE, CHANGE, DELETE, newer_rows
+from tillstar.operators.changes import BEFORE, CHANGE, newer_rows
 from tillstar.operators.cleanse import PRECEDENCE, stamp_audit
+from tillstar.operators.frames import derive, project
 from tillstar.operators.joins import same_values
 from tillstar.operators.keysets import keep_keys
 from tillstar.run import Run
@@ -68,18 +67,18 @@ class StreamJob(ABC):
         table, key = self.table(name), [SOURCES[name].key]
         if not self.has_taken(name, batch_id):
             arrivals = stamp_audit(clean_with_precedence(name, landed), "silver", Run.start("stream"))
-            stored = keep_keys(table.read(), landed.select(key)) if table.exists() else arrivals.limit(0)
+            stored = keep_keys(table.read(), project(landed, *key)) if table.exists() else arrivals.limit(0)
             table.upsert(newer_rows(stored, arrivals, key, PRECEDENCE), key, batch=batch_id)
         return table.last_changes()
 
     def add_to_totals(self, name: str, moves: DataFrame, key: Sequence[str], count: str, batch_id: int) -> None:
         """Add one row of signed amounts per ``key`` to stored totals. A total whose ``count`` reaches 0 goes."""
         table = self.table(name)
-        stored = (table.read() if table.exists() else moves.limit(0)).select(*key, F.struct("*").alias(BEFORE))
+        stored = project(table.read() if table.exists() else moves.limit(0), *key, f"struct(*) AS {BEFORE}")
         sums = {
-            column.name: (or_zero(column.name) + or_zero(f"{BEFORE}.{column.name}")).cast(column.dataType)
-            for column in moves.schema
-            if column.name not in key
+            column: f"CAST(coalesce({column}, 0) + coalesce({BEFORE}.{column}, 0) AS {kind})"
+            for column, kind in moves.dtypes
+            if column not in key
         }
-        totals = same_values(moves, stored, key, "left").withColumns(sums)
-        table.upsert(totals.withColumn(CHANGE, F.when(F.col(count) == 0, DELETE)), key, batch=batch_id)
+        totals = derive(same_values(moves, stored, key, "left"), **sums)
+        table.upsert(project(totals, "*", f"if({count} = 0, 'DELETE', NULL) AS {CHANGE}"), key, batch=batch_id)

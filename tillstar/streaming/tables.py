@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.model.dimensions import CUSTOMER, stage_customers
 from tillstar.model.silver import clean, silver_columns
+from tillstar.operators.frames import project
 from tillstar.operators.keysets import keep_keys
 from tillstar.plans.store import restate_dimension
 from tillstar.run import Run
@@ -27,7 +28,7 @@ class SilverStream(StreamJob):
         self.upsert_cleaned(self.name, batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table(self.name).read().select(silver_columns(self.name)).drop("_source_system")
+        return project(self.table(self.name).read(), *silver_columns(self.name)).drop("_source_system")
 
 
 class CustomerHistoryStream(StreamJob):
@@ -44,9 +45,9 @@ class CustomerHistoryStream(StreamJob):
         if not self.has_taken("landed", batch_id):
             self.table("landed").append(batch, batch=batch_id)
         if not self.has_taken(CUSTOMER.table, batch_id):
-            mentioned = keep_keys(self.table("landed").read(), batch.select(CUSTOMER.id))
+            mentioned = keep_keys(self.table("landed").read(), project(batch, CUSTOMER.id))
             observations = stage_customers(clean("customers", mentioned, per_load=True))
             restate_dimension(self.table(CUSTOMER.table), CUSTOMER, observations, Run.start("stream"), batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.table(CUSTOMER.table).read().select(*CUSTOMER.columns)
+        return project(self.table(CUSTOMER.table).read(), *CUSTOMER.columns)

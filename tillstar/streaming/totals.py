@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstar.functions.dates import start_of_hour
-from tillstar.functions.numbers import as_amount, money_sum, or_zero
+from tillstar.functions.numbers import as_amount, as_total, or_zero, sum_amounts, sum_totals
 from tillstar.model.calendar import date_key
-from tillstar.model.silver import net_revenue
+from tillstar.model.silver import NET_REVENUE
 from tillstar.operators.changes import SIGN, signed_rows
-from tillstar.operators.frames import union_all, union_tagged
+from tillstar.operators.frames import aggregate, derive, project, union_all, union_tagged
 from tillstar.operators.keysets import keep_keys
 from tillstar.session import side_by_side
 from tillstar.streaming.job import StreamJob
@@ -28,18 +27,18 @@ class SessionTrafficStream(StreamJob):
         if self.has_taken("hourly_traffic", batch_id):
             return
         changes = self.upsert_cleaned("web_sessions", batch, batch_id)
-        sessions = signed_rows(changes, "session_start", "session_end", "session_duration_sec", "source")
-        sign = F.col(SIGN)
-        moves = sessions.groupBy(start_of_hour(F.col("session_start")).alias("hour_start"), "source").agg(
-            F.sum(sign).alias("total_sessions"),
-            F.sum(F.when(F.col("session_end").isNull(), sign)).alias("open_sessions"),
-            F.sum(sign * F.col("session_duration_sec")).alias("total_seconds"),
+        moves = aggregate(
+            signed_rows(changes, "session_start", "session_end", "session_duration_sec", "source"),
+            [f"{start_of_hour('session_start')} AS hour_start", "source"],
+            total_sessions=f"sum({SIGN})",
+            open_sessions=f"sum(if(session_end IS NULL, {SIGN}, 0))",
+            total_seconds=f"sum({SIGN} * session_duration_sec)",
         )
         self.add_to_totals("hourly_traffic", moves, ["hour_start", "source"], "total_sessions", batch_id)
 
     def result(self) -> DataFrame:
-        any_closed = F.col("open_sessions") < F.col("total_sessions")
-        return self.table("hourly_traffic").read().withColumn("total_seconds", F.when(any_closed, F.col("total_seconds")))
+        of_closed_sessions = "if(open_sessions < total_sessions, total_seconds, NULL)"
+        return derive(self.table("hourly_traffic").read(), total_seconds=of_closed_sessions)
 
 
 class DailyRevenueStream(StreamJob):
@@ -50,7 +49,6 @@ class DailyRevenueStream(StreamJob):
     """
 
     TABLES = ("orders", "order_items")
-    AMOUNTS = ("order_lines", "total_quantity", "net_revenue")
 
     def stream(self) -> DataFrame:
         return union_tagged({name: self.arrivals.read(name) for name in self.TABLES}, "_table")
@@ -58,49 +56,52 @@ class DailyRevenueStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.has_taken("daily_revenue", batch_id):
             return
-        upserts = [
-            partial(self.upsert_cleaned, name, batch.where(F.col("_table") == name), batch_id) for name in self.TABLES
-        ]
+        arrivals = {name: batch.where(f"_table = '{name}'") for name in self.TABLES}
+        upserts = [partial(self.upsert_cleaned, name, rows, batch_id) for name, rows in arrivals.items()]
         orders = self._touched_orders(*side_by_side(self.spark, upserts))
 
-        now = self._contribution(1, F.col("day"), [F.col(name) for name in self.AMOUNTS])
-        formerly = [F.col(name) - F.col(f"{name}_moved") for name in self.AMOUNTS]
-        before = self._contribution(-1, F.when(F.col("redated"), F.col("former_day")).otherwise(F.col("day")), formerly)
-        counted = orders.select(F.inline(F.array(now, before))).where("date_key IS NOT NULL AND order_lines != 0")
-        moves = counted.groupBy("date_key").agg(
-            *[F.sum(name).alias(name) for name in ("order_lines", "total_orders", "total_quantity")],
-            money_sum("net_revenue").alias("net_revenue"),
+        now = "1, day, line_count, units, revenue"
+        day_before, revenue_before = "if(redated, former_day, day)", as_total("revenue - revenue_added")
+        before = f"-1, {day_before}, line_count - lines_added, units - units_added, {revenue_before}"
+        contributions = project(orders, f"stack(2, {now}, {before}) AS (weight, date_key, line_count, units, revenue)")
+        moves = aggregate(
+            contributions.where("date_key IS NOT NULL AND line_count > 0"),
+            ["date_key"],
+            order_lines="sum(weight * line_count)",
+            total_orders="sum(weight)",
+            total_quantity="sum(weight * units)",
+            net_revenue=sum_totals("weight * revenue"),
         )
         self.add_to_totals("daily_revenue", moves, ["date_key"], "order_lines", batch_id)
 
     def result(self) -> DataFrame:
         return self.table("daily_revenue").read()
 
-    def _contribution(self, sign: int, day: Column, amounts: list[Column]) -> Column:
-        signed = [(amount * sign).alias(name) for name, amount in zip(self.AMOUNTS, amounts)]
-        return F.struct(day.alias("date_key"), F.lit(sign).alias("total_orders"), *signed)
-
     def _touched_orders(self, header_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-        """Per touched order: its day and amounts now, its former day, and how far the batch moved the amounts."""
-        day, sign = date_key(F.col("order_date")), F.col(SIGN)
-        amounts = dict(zip(self.AMOUNTS, [F.lit(1), F.col("quantity"), as_amount(net_revenue())]))
-
-        headers = signed_rows(header_changes, "order_id", "order_date")
-        lines = signed_rows(line_changes, "order_id", "quantity", "unit_price", "discount")
-        moved = union_all(
-            [
-                headers.select("order_id", F.lit(True).alias("redated"), F.when(sign < 0, day).alias("former_day")),
-                lines.select("order_id", *[(sign * value).alias(f"{name}_moved") for name, value in amounts.items()]),
-            ]
-        )
-        stored = union_all(
-            [
-                self.table("orders").read().select("order_id", day.alias("day")),
-                self.table("order_items").read().withColumns(amounts).select("order_id", *amounts),
-            ]
-        )
-        current = keep_keys(stored, moved.select("order_id"))
-        return union_all([current, moved]).groupBy("order_id").agg(
-            *[F.max(name).alias(name) for name in ("day", "redated", "former_day")],
-            *[or_zero(F.sum(name)).alias(name) for amount in amounts for name in (amount, f"{amount}_moved")],
+        """Per touched order: its day and amounts now, its former day, and what the batch added to the amounts.
+
+        Stored rows are stacked with the batch's signed ones, under the sign 0.
+        """
+        header, line = ["order_id", "order_date"], ["order_id", "quantity", "unit_price", "discount"]
+
+        def stacked(headers: DataFrame, lines: DataFrame) -> DataFrame:
+            dated = derive(headers, day=date_key("order_date"))
+            return union_all([dated, derive(lines, line_count="1", revenue=as_amount(NET_REVENUE))])
+
+        moved = stacked(signed_rows(header_changes, *header), signed_rows(line_changes, *line))
+        headers, lines = (self.table(name).read() for name in self.TABLES)
+        stored = stacked(project(headers, *header), project(lines, *line))
+        current = project(keep_keys(stored, project(moved, "order_id")), "*", f"0 AS {SIGN}")
+        return aggregate(
+            union_all([current, moved]),
+            ["order_id"],
+            day=f"max(if({SIGN} = 0, day, NULL))",
+            line_count=or_zero(f"sum(if({SIGN} = 0, line_count, 0))"),
+            units=or_zero(f"sum(if({SIGN} = 0, quantity, 0))"),
+            revenue=or_zero(sum_amounts(f"if({SIGN} = 0, revenue, 0)")),
+            redated=f"bool_or({SIGN} <> 0 AND day IS NOT NULL)",
+            former_day=f"max(if({SIGN} < 0, day, NULL))",
+            lines_added=or_zero(f"sum({SIGN} * line_count)"),
+            units_added=or_zero(f"sum({SIGN} * quantity)"),
+            revenue_added=or_zero(sum_amounts(f"{SIGN} * revenue")),
         )
