@@ -91,8 +91,9 @@ def test_aggregates_line_up_on_null_keys(spark):
     assert_same_rows(repeat_across(sold, returned.agg(F.sum("returned").alias("all"))), [("a", 1, 7), (None, 2, 7)])
 
 
-@pytest.mark.parametrize("limit, words", [(1000, 2**21), (0, 2**21), (0, 1)])
-def test_key_sets_are_exact_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, limit, words):
+@pytest.mark.parametrize("limit, words, sieved", [(1000, 2**20, 1000), (0, 2**20, 1000), (0, 1, 1000), (0, 2**20, 0)])
+def test_key_sets_are_exact_on_both_sides_of_each_limit(spark, monkeypatch, limit, words, sieved):
+    monkeypatch.setattr(keysets, "MAX_BITMAP_KEYS", sieved)
     monkeypatch.setattr(keysets, "MAX_BROADCAST_KEYS", limit)
     monkeypatch.setattr(keysets, "BITMAP_WORDS", words)
     rows = [(number, text) for number in [None, *range(200)] for text in ("a", None)] * 2

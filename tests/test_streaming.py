@@ -44,7 +44,12 @@ class Inbox:
         (SilverStream, ["orders"], "silver_orders", ["orders"]),
         (CustomerHistoryStream, ["customers"], "dim_customer", ["landed", "dim_customer"]),
         (SessionTrafficStream, ["web_sessions"], "hourly_traffic", ["web_sessions", "hourly_traffic"]),
-        (DailyRevenueStream, ["orders", "order_items"], "daily_revenue", ["order_items", "daily_revenue"]),
+        (
+            DailyRevenueStream,
+            ["orders", "order_items"],
+            "daily_revenue",
+            ["order_items", "order_totals", "daily_revenue"],
+        ),
     ],
 )
 def test_shuffled_repeated_and_interrupted_deliveries(spark, tmp_path, job, names, result, victims):

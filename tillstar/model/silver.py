@@ -133,21 +133,20 @@ def _standard_form(name: str, winners: DataFrame, columns: Sequence[str]) -> Dat
     return project(standardize(winners, rules.columns), *[computed.get(column, column) for column in columns])
 
 
-def clean(name: str, landed: DataFrame, columns: Sequence[str] = (), per_load: bool = False) -> DataFrame:
+def clean(
+    name: str, landed: DataFrame, columns: Sequence[str] = (), per_load: bool = False, keep_precedence: bool = False
+) -> DataFrame:
     """The cleaned table: one row per key, or with ``per_load`` one per key and load.
 
     Ties are settled column by column, so the columns after the last one in ``columns`` cannot affect
     the result. They are neither read nor shuffled.
+
+    ``keep_precedence`` adds the raw values by which each row won, for comparison with other batches.
     """
     every = silver_columns(name)
     columns = columns or every
     deciding = every[: 1 + max(every.index(column) for column in columns if column != LOADED_AT)]
     compared = [column for column in SOURCES[name].schema.names if column in deciding or column == LOADED_AT]
     key = [SOURCES[name].key, *([LOADED_AT] if per_load else [])]
-    return _standard_form(name, dedup_latest(project(validate_rows(name, landed), *compared), key), columns)
-
-
-def clean_with_precedence(name: str, landed: DataFrame) -> DataFrame:
-    """``clean``, plus the raw values by which each row won, for comparison with other batches."""
-    winners = dedup_latest(validate_rows(name, landed), [SOURCES[name].key], keep_precedence=True)
-    return _standard_form(name, winners, [*silver_columns(name), PRECEDENCE])
+    winners = dedup_latest(project(validate_rows(name, landed), *compared), key, keep_precedence=keep_precedence)
+    return _standard_form(name, winners, [*columns, *([PRECEDENCE] if keep_precedence else [])])

@@ -13,6 +13,8 @@ from tillstar.operators.keysets import drop_keys
 CHANGE = "_change"
 BEFORE = "_before"
 SIGN = "_sign"
+# Orders the changes of several sets, from 1.
+SEQUENCE = "_sequence"
 IS_KEPT = f"{CHANGE} IS DISTINCT FROM 'DELETE'"
 
 
@@ -49,9 +51,11 @@ def newer_rows(stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], size: int | None = None) -> DataFrame:
-    """``rows`` after ``changes``, which hold at most one row per key and at most ``size`` rows."""
-    untouched = drop_keys(rows, project(changes, *key), size)
-    return untouched.unionByName(project(changes.where(IS_KEPT), *rows.columns))
+    """``rows`` after at most ``size`` changes: one per key, or if they have a sequence, one per key and number."""
+    numbered = changes if SEQUENCE in changes.columns else project(changes, "*", f"1 AS {SEQUENCE}")
+    states = project(rows, "*", f"0 AS {SEQUENCE}").union(project(numbered.where(IS_KEPT), *rows.columns, SEQUENCE))
+    touched = project(numbered, *key, _changed_in=SEQUENCE)
+    return drop_keys(states, touched, size, also=f"_changed_in > {SEQUENCE}").drop(SEQUENCE)
 
 
 def signed_rows(changes: DataFrame, *columns: str) -> DataFrame:

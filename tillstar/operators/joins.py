@@ -28,11 +28,11 @@ MAX_SLOTS = 4096
 MAX_SLOTTED_MEMBERS = 20_000
 
 
-def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """Join on equal ``columns``, where null equals null. The left side's copy of them is kept."""
+def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str, also: str = "true") -> DataFrame:
+    """Join where ``columns`` are equal or both null, and ``also`` holds. The left side's copy of them is kept."""
     renamed = {name: f"_other_{name}" for name in columns}
-    equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+    match = " AND ".join([*(f"{name} <=> {other}" for name, other in renamed.items()), f"({also})"])
+    return left.join(right.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
 
 
 def _splittable_match(rows: DataFrame, key: str, member_key: str, stand_in: str) -> Column:

@@ -3,8 +3,8 @@
 Few keys are broadcast. Beyond that, a bitmap of their hashes is broadcast instead. Its size is fixed,
 and only the rows that it cannot rule out go through an exact, shuffled join.
 
-The key columns are those of ``keys``, and null equals null. ``size`` is the number of rows in ``keys``
-or an upper bound; they are counted if it is not given.
+The key columns are those that ``rows`` and ``keys`` share, and null equals null. ``size`` is the number
+of rows in ``keys`` or an upper bound; they are counted if it is not given.
 """
 
 from __future__ import annotations
@@ -18,33 +18,36 @@ from tillstar.operators.joins import same_values
 MAX_BROADCAST_KEYS = 1_000_000
 # 64 bits each. Five million keys let about 7% of the other rows through to the exact join.
 BITMAP_WORDS = 2**20
+# More keys would let most rows through, so then the exact join takes all of them.
+MAX_BITMAP_KEYS = 40_000_000
 
 
-def _sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``_maybe``, which is false only for rows whose key is certainly not among ``keys``."""
-    digest, types = f"xxhash64({', '.join(keys.columns)})", dict(rows.dtypes)
+def _sieve(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key certainly is not."""
+    digest, types = f"xxhash64({', '.join(on)})", dict(rows.dtypes)
     word, bit = f"pmod(shiftright({digest}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({digest} & 63))"
-    same_types = project(keys, **{name: f"CAST({name} AS {types[name]})" for name in keys.columns})
+    same_types = project(keys, **{name: f"CAST({name} AS {types[name]})" for name in on})
     bitmap = aggregate(same_types, [f"{word} AS _word"], _bits=f"bit_or({bit})")
-    probed = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
-    return project(probed, *rows.columns, _maybe=f"(_bits & {bit}) <=> {bit}")
+    match = F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+    return rows.join(*match, "left_semi"), rows.join(*match, "left_anti")
 
 
-def _few(keys: DataFrame, size: int | None) -> bool:
-    return (keys.count() if size is None else size) <= MAX_BROADCAST_KEYS
+def _filter(rows: DataFrame, keys: DataFrame, size: int | None, how: str, also: str = "true") -> DataFrame:
+    on, size = [name for name in keys.columns if name in rows.columns], keys.count() if size is None else size
+    if size <= MAX_BROADCAST_KEYS:
+        return same_values(rows, F.broadcast(keys), on, how, also)
+    if size > MAX_BITMAP_KEYS:
+        return same_values(rows, keys.distinct(), on, how, also)
+    candidates, others = _sieve(rows, keys, on)
+    checked = same_values(candidates, keys.distinct(), on, how, also)
+    return checked.unionByName(others) if how == "left_anti" else checked
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
     """The rows whose key is among ``keys``."""
-    if _few(keys, size):
-        return same_values(rows, F.broadcast(keys), keys.columns, "left_semi")
-    return same_values(_sieve(rows, keys).where("_maybe").drop("_maybe"), keys.distinct(), keys.columns, "left_semi")
-
-
-def drop_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
-    """The rows whose key is not among ``keys``."""
-    if _few(keys, size):
-        return same_values(rows, F.broadcast(keys), keys.columns, "left_anti")
-    sieved = _sieve(rows, keys)
-    cleared = same_values(sieved.where("_maybe"), keys.distinct(), keys.columns, "left_anti")
-    return sieved.where("NOT _maybe").unionByName(cleared).drop("_maybe")
+    return _filter(rows, keys, size, "left_semi")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame, size: int | None = None, also: str = "true") -> DataFrame:
+    """The rows whose key is not among ``keys``, counting only the matches for which ``also`` holds."""
+    return _filter(rows, keys, size, "left_anti", also)

@@ -15,7 +15,7 @@ from tillstar.operators.cleanse import LOADED_AT, normalize_columns, stamp_audit
 from tillstar.operators.keysets import keep_keys
 from tillstar.operators.scd import Dimension, new_dimension, scd1_upsert, scd2_history, scd2_merge, scd2_restate
 from tillstar.run import Run
-from tillstar.session import materialize
+from tillstar.session import materialize_counting
 from tillstar.sources.catalog import AUDIT, SourceSystem
 from tillstar.sources.warehouse import Table
 
@@ -58,8 +58,8 @@ def merge_dimension(table: Table, dimension: Dimension, staged: DataFrame, run:
 def restate_dimension(table: Table, dimension: Dimension, observations: DataFrame, run: Run, **marks: object) -> int:
     """Bring a stored history in line with what each load saw. Returns the number of rows written."""
     if table.exists():
-        observations = materialize(observations)
-        stored = keep_keys(table.read(), observations.select(dimension.id))
+        observations, size = materialize_counting(observations)
+        stored = keep_keys(table.read(), observations.select(dimension.id), size)
         changes = scd2_restate(stored, observations, dimension, run, _last_key(table, dimension))
         return table.upsert(changes, [dimension.key], high_water=dimension.key, **marks)
     versions = stamp_audit(scd2_history(observations, dimension), "dimension", run).select(*dimension.stored_columns)

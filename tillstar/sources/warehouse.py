@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.functions.casts import literal
-from tillstar.operators.changes import BEFORE, CHANGE, IS_KEPT, apply_changes
-from tillstar.operators.cleanse import dedup_latest
-from tillstar.operators.frames import union_tagged
+from tillstar.operators.changes import BEFORE, CHANGE, IS_KEPT, SEQUENCE, apply_changes
+from tillstar.operators.frames import project
 from tillstar.session import scratch_path
 from tillstar.sources.files import Location
 
-# Change sets are applied when a table is read. This many are folded into the table before another is added.
-MAX_CHANGE_SETS = 8
+# An upsert writes only its change set, which readers apply. The table is rewritten with them folded in once
+# there are MAX_CHANGE_SETS, or sooner if at least MIN_CHANGE_SETS have grown to this share of its rows.
+MIN_CHANGE_SETS, MAX_CHANGE_SETS = 8, 256
+MAX_CHANGED_SHARE = 0.1
 
 
 class MissingTable(LookupError):
@@ -39,6 +40,7 @@ class _Manifest:
     version: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    rows: int = 0
     partition_by: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
     changed_rows: int = 0
@@ -46,6 +48,10 @@ class _Manifest:
     last_upsert: str | None = None
     marks: dict[str, object] = field(default_factory=dict)
 
+    def needs_compacting(self) -> bool:
+        sets, are_bulky = len(self.change_sets), self.changed_rows >= MAX_CHANGED_SHARE * self.rows
+        return sets >= MAX_CHANGE_SETS or (sets >= MIN_CHANGE_SETS and are_bulky)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -73,11 +79,8 @@ class Table:
         rows = self._scan(StructType.fromJson(manifest.schema), *manifest.folders)
         if not manifest.change_sets:
             return rows
-        schema = StructType.fromJson(manifest.schema).add(CHANGE, "string")
-        changes = union_tagged({n: self._scan(schema, folder) for n, folder in enumerate(manifest.change_sets)}, "_set")
-        if len(manifest.change_sets) > 1:
-            changes = dedup_latest(changes, manifest.key, "_set")
-        return apply_changes(rows, changes, manifest.key, manifest.changed_rows)
+        schema = StructType.fromJson(manifest.schema).add(CHANGE, "string").add(SEQUENCE, "integer")
+        return apply_changes(rows, self._scan(schema, *manifest.change_sets), manifest.key, manifest.changed_rows)
 
     def last_changes(self) -> DataFrame:
         """The change set of the latest ``upsert``."""
@@ -100,7 +103,8 @@ class Table:
         folder, count = self._write(rows, manifest, high_water, marks, partition_by)
         if expected_rows not in (None, count):
             raise ValueError(f"Expected {expected_rows} rows for {self.path}, but {count} arrived")
-        self._publish(_Manifest(manifest.version, manifest.schema, [folder], list(partition_by), marks=manifest.marks))
+        fresh = _Manifest(manifest.version, manifest.schema, [folder], count, list(partition_by), marks=manifest.marks)
+        self._publish(fresh)
         return count
 
     def append(self, rows: DataFrame, high_water: str | None = None, **marks: object) -> int:
@@ -112,21 +116,24 @@ class Table:
         folder, count = self._write(rows, manifest, high_water, marks)
         if count or not manifest.folders:
             manifest.folders.append(folder)
+            manifest.rows += count
         self._publish(manifest)
         return count
 
     def upsert(self, changes: DataFrame, key: Sequence[str], high_water: str | None = None, **marks: object) -> int:
         """Apply plain rows or a change set, with one row per ``key``. Only those rows are written."""
         manifest = self._manifest()
-        if len(manifest.change_sets) >= MAX_CHANGE_SETS:
+        if manifest.needs_compacting():
             self.compact()
             manifest = self._manifest()
         self._require_same_columns(manifest, changes)
-        if not manifest.version and CHANGE in changes.columns:
+        if manifest.version:
+            changes = project(changes, "*", f"{manifest.version} AS {SEQUENCE}")
+        elif CHANGE in changes.columns:
             changes = changes.where(IS_KEPT)
         folder, count = self._write(changes, manifest, high_water, marks)
         if not manifest.version:
-            manifest.folders.append(folder)
+            manifest.folders, manifest.rows = [folder], count
         elif count:
             manifest.change_sets.append(folder)
             manifest.changed_rows += count
@@ -152,12 +159,12 @@ class Table:
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return rows if rows.columns == schema.names else project(rows, *schema.names)
 
     def _require_same_columns(self, manifest: _Manifest, rows: DataFrame) -> None:
         if manifest.version:
             stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(manifest.schema)}
-            differing = stored.items() ^ set(rows.drop(CHANGE, BEFORE).dtypes)
+            differing = stored.items() ^ set(rows.drop(CHANGE, BEFORE, SEQUENCE).dtypes)
             if differing:
                 raise ValueError(f"Rows do not have the columns of {self.path}: {sorted(differing)}")
 
@@ -171,7 +178,7 @@ class Table:
     ) -> tuple[str, int]:
         """Write a folder that no reader knows yet, and note its schema and marks in ``manifest``."""
         manifest.marks.update(marks)
-        manifest.schema = rows.drop(CHANGE, BEFORE).schema.jsonValue()
+        manifest.schema = rows.drop(CHANGE, BEFORE, SEQUENCE).schema.jsonValue()
         metrics = ["count(*) AS written"]
         if high_water:
             so_far = f"CAST({literal(manifest.marks.get(high_water))} AS {dict(rows.dtypes)[high_water]})"

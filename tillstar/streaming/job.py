@@ -15,13 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.model.silver import clean_with_precedence
+from tillstar.model.silver import clean
 from tillstar.operators.changes import BEFORE, CHANGE, newer_rows
 from tillstar.operators.cleanse import PRECEDENCE, stamp_audit
 from tillstar.operators.frames import derive, project
 from tillstar.operators.joins import same_values
 from tillstar.operators.keysets import keep_keys
 from tillstar.run import Run
+from tillstar.session import materialize_counting
 from tillstar.sources.catalog import SOURCES
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Table
@@ -62,23 +63,36 @@ class StreamJob(ABC):
     def has_taken(self, name: str, batch_id: int) -> bool:
         return self.table(name).marks().get("batch") == batch_id
 
-    def upsert_cleaned(self, name: str, landed: DataFrame, batch_id: int) -> DataFrame:
-        """Validate and clean a batch, and store the rows that beat the stored ones. Returns the changes."""
+    def upsert_cleaned(self, name: str, landed: DataFrame, batch_id: int, columns: Sequence[str] = ()) -> DataFrame:
+        """Validate and clean a batch, and store the rows that beat the stored ones. Returns the changes.
+
+        With ``columns``, only those and the key are kept.
+        """
         table, key = self.table(name), [SOURCES[name].key]
         if not self.has_taken(name, batch_id):
-            arrivals = stamp_audit(clean_with_precedence(name, landed), "silver", Run.start("stream"))
+            cleaned = clean(name, landed, [*key, *columns] if columns else (), keep_precedence=True)
+            arrivals = cleaned if columns else stamp_audit(cleaned, "silver", Run.start("stream"))
             stored = keep_keys(table.read(), project(landed, *key)) if table.exists() else arrivals.limit(0)
             table.upsert(newer_rows(stored, arrivals, key, PRECEDENCE), key, batch=batch_id)
         return table.last_changes()
 
-    def add_to_totals(self, name: str, moves: DataFrame, key: Sequence[str], count: str, batch_id: int) -> None:
-        """Add one row of signed amounts per ``key`` to stored totals. A total whose ``count`` reaches 0 goes."""
+    def add_to_totals(self, name: str, moves: DataFrame, key: Sequence[str], empty: str, batch_id: int) -> DataFrame:
+        """Add one row of signed amounts per ``key`` to stored totals, and drop those that become ``empty``.
+
+        Returns the changes.
+        """
         table = self.table(name)
-        stored = project(table.read() if table.exists() else moves.limit(0), *key, f"struct(*) AS {BEFORE}")
+        if self.has_taken(name, batch_id):
+            return table.last_changes()
+        stored = moves.limit(0)
+        if table.exists():
+            moves, size = materialize_counting(moves)
+            stored = keep_keys(table.read(), project(moves, *key), size)
         sums = {
             column: f"CAST(coalesce({column}, 0) + coalesce({BEFORE}.{column}, 0) AS {kind})"
             for column, kind in moves.dtypes
             if column not in key
         }
-        totals = derive(same_values(moves, stored, key, "left"), **sums)
-        table.upsert(project(totals, "*", f"if({count} = 0, 'DELETE', NULL) AS {CHANGE}"), key, batch=batch_id)
+        totals = derive(same_values(moves, project(stored, *key, f"struct(*) AS {BEFORE}"), key, "left"), **sums)
+        table.upsert(project(totals, "*", f"if({empty}, 'DELETE', NULL) AS {CHANGE}"), key, batch=batch_id)
+        return table.last_changes()

@@ -7,12 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillstar.functions.dates import start_of_hour
-from tillstar.functions.numbers import as_amount, as_total, or_zero, sum_amounts, sum_totals
+from tillstar.functions.numbers import as_amount, sum_amounts, sum_totals
 from tillstar.model.calendar import date_key
 from tillstar.model.silver import NET_REVENUE
 from tillstar.operators.changes import SIGN, signed_rows
-from tillstar.operators.frames import aggregate, derive, project, union_all, union_tagged
-from tillstar.operators.keysets import keep_keys
+from tillstar.operators.frames import aggregate, derive, union_tagged
 from tillstar.session import side_by_side
 from tillstar.streaming.job import StreamJob
 
@@ -20,21 +19,21 @@ from tillstar.streaming.job import StreamJob
 class SessionTrafficStream(StreamJob):
     """Sessions per hour and traffic source. A session's closing row replaces its open one."""
 
+    COLUMNS = ("session_start", "session_end", "session_duration_sec", "source")
+
     def stream(self) -> DataFrame:
         return self.arrivals.read("web_sessions")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.has_taken("hourly_traffic", batch_id):
-            return
-        changes = self.upsert_cleaned("web_sessions", batch, batch_id)
+        changes = self.upsert_cleaned("web_sessions", batch, batch_id, self.COLUMNS)
         moves = aggregate(
-            signed_rows(changes, "session_start", "session_end", "session_duration_sec", "source"),
+            signed_rows(changes, *self.COLUMNS),
             [f"{start_of_hour('session_start')} AS hour_start", "source"],
             total_sessions=f"sum({SIGN})",
             open_sessions=f"sum(if(session_end IS NULL, {SIGN}, 0))",
             total_seconds=f"sum({SIGN} * session_duration_sec)",
         )
-        self.add_to_totals("hourly_traffic", moves, ["hour_start", "source"], "total_sessions", batch_id)
+        self.add_to_totals("hourly_traffic", moves, ["hour_start", "source"], "total_sessions = 0", batch_id)
 
     def result(self) -> DataFrame:
         of_closed_sessions = "if(open_sessions < total_sessions, total_seconds, NULL)"
@@ -44,64 +43,47 @@ class SessionTrafficStream(StreamJob):
 class DailyRevenueStream(StreamJob):
     """Sales totals per day from order headers and order lines, whichever arrives first.
 
-    Both tables feed one query, so that a single writer sees them in step. For each order that a batch
-    touches, what it contributed before is taken off its former day and what it contributes now is added.
+    Both tables feed one query, so that a single writer sees them in step. Their changes move one row
+    of totals per order, and the changes of those rows move the days. An order has at most one header,
+    so the signed sum of its headers' date keys is its current day.
     """
 
-    TABLES = ("orders", "order_items")
+    COLUMNS = {"orders": ("order_date",), "order_items": ("order_id", "quantity", "unit_price", "discount")}
 
     def stream(self) -> DataFrame:
-        return union_tagged({name: self.arrivals.read(name) for name in self.TABLES}, "_table")
+        return union_tagged({name: self.arrivals.read(name) for name in self.COLUMNS}, "_table")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.has_taken("daily_revenue", batch_id):
-            return
-        arrivals = {name: batch.where(f"_table = '{name}'") for name in self.TABLES}
-        upserts = [partial(self.upsert_cleaned, name, rows, batch_id) for name, rows in arrivals.items()]
-        orders = self._touched_orders(*side_by_side(self.spark, upserts))
-
-        now = "1, day, line_count, units, revenue"
-        day_before, revenue_before = "if(redated, former_day, day)", as_total("revenue - revenue_added")
-        before = f"-1, {day_before}, line_count - lines_added, units - units_added, {revenue_before}"
-        contributions = project(orders, f"stack(2, {now}, {before}) AS (weight, date_key, line_count, units, revenue)")
+        changes = self._update_orders(batch, batch_id)
+        orders = signed_rows(changes, "headers", "date_key", "order_lines", "units", "revenue")
         moves = aggregate(
-            contributions.where("date_key IS NOT NULL AND line_count > 0"),
+            orders.where("headers > 0 AND order_lines > 0"),
             ["date_key"],
-            order_lines="sum(weight * line_count)",
-            total_orders="sum(weight)",
-            total_quantity="sum(weight * units)",
-            net_revenue=sum_totals("weight * revenue"),
+            order_lines=f"sum({SIGN} * order_lines)",
+            total_orders=f"sum({SIGN})",
+            total_quantity=f"sum({SIGN} * units)",
+            net_revenue=sum_totals(f"{SIGN} * revenue"),
         )
-        self.add_to_totals("daily_revenue", moves, ["date_key"], "order_lines", batch_id)
+        self.add_to_totals("daily_revenue", moves, ["date_key"], "order_lines = 0", batch_id)
 
     def result(self) -> DataFrame:
         return self.table("daily_revenue").read()
 
-    def _touched_orders(self, header_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-        """Per touched order: its day and amounts now, its former day, and what the batch added to the amounts.
-
-        Stored rows are stacked with the batch's signed ones, under the sign 0.
-        """
-        header, line = ["order_id", "order_date"], ["order_id", "quantity", "unit_price", "discount"]
+    def _update_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's headers and lines, and return the changes that they make to the totals per order."""
 
-        def stacked(headers: DataFrame, lines: DataFrame) -> DataFrame:
-            dated = derive(headers, day=date_key("order_date"))
-            return union_all([dated, derive(lines, line_count="1", revenue=as_amount(NET_REVENUE))])
+        def signed(name: str, columns: tuple[str, ...]) -> DataFrame:
+            changes = self.upsert_cleaned(name, batch.where(f"_table = '{name}'"), batch_id, columns)
+            return signed_rows(changes, *dict.fromkeys(["order_id", *columns]))
 
-        moved = stacked(signed_rows(header_changes, *header), signed_rows(line_changes, *line))
-        headers, lines = (self.table(name).read() for name in self.TABLES)
-        stored = stacked(project(headers, *header), project(lines, *line))
-        current = project(keep_keys(stored, project(moved, "order_id")), "*", f"0 AS {SIGN}")
-        return aggregate(
-            union_all([current, moved]),
+        headers, lines = side_by_side(self.spark, [partial(signed, *table) for table in self.COLUMNS.items()])
+        moves = aggregate(
+            union_tagged({True: derive(headers, day=date_key("order_date")), False: lines}, "is_header"),
             ["order_id"],
-            day=f"max(if({SIGN} = 0, day, NULL))",
-            line_count=or_zero(f"sum(if({SIGN} = 0, line_count, 0))"),
-            units=or_zero(f"sum(if({SIGN} = 0, quantity, 0))"),
-            revenue=or_zero(sum_amounts(f"if({SIGN} = 0, revenue, 0)")),
-            redated=f"bool_or({SIGN} <> 0 AND day IS NOT NULL)",
-            former_day=f"max(if({SIGN} < 0, day, NULL))",
-            lines_added=or_zero(f"sum({SIGN} * line_count)"),
-            units_added=or_zero(f"sum({SIGN} * quantity)"),
-            revenue_added=or_zero(sum_amounts(f"{SIGN} * revenue")),
+            headers=f"sum(if(is_header, {SIGN}, 0))",
+            date_key=f"sum({SIGN} * day)",
+            order_lines=f"sum(if(is_header, 0, {SIGN}))",
+            units=f"sum({SIGN} * quantity)",
+            revenue=sum_amounts(as_amount(f"{SIGN} * {NET_REVENUE}")),
         )
+        return self.add_to_totals("order_totals", moves, ["order_id"], "headers = 0 AND order_lines = 0", batch_id)
