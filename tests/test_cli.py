@@ -2,8 +2,10 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
 from tests.helpers import assert_same_rows, failing_writes
-from tests.shop import write_shop
+from tests.shop import landed, write_shop
 from tillstar.cli import main
 
 
@@ -35,3 +37,16 @@ def test_refresh_restart_update_and_ask(spark, tmp_path, capsys):
     assert_same_rows(result("measure", warehouse, "total_quantity", "--by", "date.year"), [(2024, 2), (2025, 3)])
     query = "SELECT sum(fact_sales.quantity) FROM vw_sales_detail JOIN fact_sales USING (order_item_id)"
     assert_same_rows(result("sql", warehouse, query), [(5,)])
+
+    replaced = [row.folder for row in result("unused", warehouse).collect()]
+    assert any("/gold/fact_sales/" in folder for folder in replaced)
+    in_use = spark.table("vw_sales_detail").inputFiles()
+    assert in_use and not any(folder in file for folder in replaced for file in in_use)
+
+
+def test_a_stream_takes_the_waiting_files(spark, tmp_path, capsys):
+    inbox = tmp_path / "landing" / "raw_returns.parquet"
+    inbox.mkdir(parents=True)
+    pq.write_table(landed("returns", [{"return_id": 1, "reason": " too BIG "}]), inbox / "first.parquet")
+    assert main(["stream", str(inbox.parent), str(tmp_path / "state"), "silver_returns"]) == 0
+    assert "Too Big" in capsys.readouterr().out

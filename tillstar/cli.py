@@ -3,43 +3,38 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analytics import estimates, return_risk, segments
 from tillstar.measures.catalog import MEASURES
 from tillstar.measures.evaluate import evaluate
 from tillstar.model import views
 from tillstar.model.star import Star, open_star
+from tillstar.operators.frames import literal_frame
 from tillstar.plans.incremental import apply_new_loads
 from tillstar.plans.refresh import RefreshFailed, refresh, remaining_stages
 from tillstar.plans.stages import History, Stage, StageFailed, logged
-from tillstar.quality import counts, readability, star_checks
-from tillstar.reports import customers, marketing, operations, products, runs, sales
+from tillstar.quality import counts
+from tillstar.reports.index import REPORTS
 from tillstar.session import build_session
-from tillstar.sources.catalog import SourceSystem
+from tillstar.sources.catalog import SOURCES, SourceSystem
 from tillstar.sources.database import Database
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.tables import CustomerHistoryStream, SilverStream
+from tillstar.streaming.totals import DailyRevenueStream, SessionTrafficStream
 
-
-def reports() -> dict[str, Callable[[SparkSession, Star], DataFrame]]:
-    """Every public function that takes a session and a source."""
-    modules = [sales, products, customers, operations, marketing, runs, views]
-    modules += [counts, readability, star_checks, estimates, segments, return_risk]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-    }
+STREAMS = {
+    "customer_history": CustomerHistoryStream,
+    "daily_revenue": DailyRevenueStream,
+    "session_traffic": SessionTrafficStream,
+    **{f"silver_{name}": partial(SilverStream, name=name) for name in SOURCES},
+}
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> SourceSystem:
@@ -79,6 +74,19 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return views.log_history(logged(warehouse, *done)).orderBy("started_at")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a table current as files land."""
+    job = STREAMS[args.name](Landing(spark, args.landing, args.format), args.folder, args.files_per_batch)
+    job.start(args.every).awaitTermination()
+    return job.result()
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders of replaced tables and failed writes, which may be removed while no job runs."""
+    folders = Warehouse(spark, args.warehouse).unused_folders()
+    return literal_frame(spark, [{"folder": folder} for folder in folders], "folder string")
+
+
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the rows of every source, and show which are missing."""
     return counts.source_inventory(spark, _sources(spark, args)).orderBy("table_name")
@@ -91,7 +99,7 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, view, check or model by name."""
-    return reports()[args.name](spark, _star(spark, args))
+    return REPORTS[args.name](spark, _star(spark, args))
 
 
 def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,9 +149,17 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--facts-by-day", action="store_true", help="partition the facts by date key")
     nightly.add_argument("--keep-going", action="store_true", help="run later stages after one has failed")
     command(_update, sources, warehouse)
+    stream = command(_stream)
+    stream.add_argument("landing", help="landing folder in which each table is a folder of files")
+    stream.add_argument("folder", help="where the job keeps its tables and its progress")
+    stream.add_argument("name", choices=list(STREAMS), metavar="name", help="one of: %(choices)s")
+    stream.add_argument("--format", default="parquet", help="format of the landed files")
+    stream.add_argument("--every", help='keep running, with a batch at an interval such as "5 minutes"')
+    stream.add_argument("--files-per-batch", type=int, help="the most files of a table that one batch takes")
+    command(_unused, warehouse)
     command(_inventory, sources)
     command(_reconcile, sources, warehouse)
-    command(_report, star).add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
+    command(_report, star).add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     measure = command(_measure, star)
     measure.add_argument("measures", nargs="+", choices=list(MEASURES), metavar="measure", help="any of: %(choices)s")
     measure.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")

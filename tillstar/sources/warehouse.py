@@ -25,6 +25,8 @@ from tillstar.operators.frames import project
 from tillstar.session import scratch_path
 from tillstar.sources.files import Location
 
+LAYERS = ("bronze", "silver", "gold", "audit")
+
 # An upsert writes only its change set, which readers apply. The table is rewritten with them folded in once
 # there are MAX_CHANGE_SETS, or sooner if at least MIN_CHANGE_SETS have grown to this share of its rows.
 MIN_CHANGE_SETS, MAX_CHANGE_SETS = 8, 256
@@ -232,4 +234,9 @@ class Warehouse:
         return self.table("audit", "run_log")
 
     def exists(self) -> bool:
-        return bool({"bronze", "silver", "gold", "audit"} & set(Location(self.spark, self.root).names()))
+        return any(name in LAYERS for name in Location(self.spark, self.root).names())
+
+    def unused_folders(self) -> list[str]:
+        """``Table.unused_folders`` of every table."""
+        names = [(layer, name) for layer in LAYERS for name in Location(self.spark, f"{self.root}/{layer}").names()]
+        return [folder for layer, name in names for folder in self.table(layer, name).unused_folders()]
