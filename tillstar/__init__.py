@@ -1,3 +1,13 @@
 """Retail warehouse jobs for Spark: from landed shop records to a star schema and its reports."""
 
+from tillstar.measures.evaluate import evaluate
+from tillstar.model.star import open_star
+from tillstar.plans.incremental import apply_new_loads
+from tillstar.plans.refresh import refresh
+from tillstar.session import build_session
+from tillstar.sources.database import Database
+from tillstar.sources.landing import Landing
+from tillstar.sources.warehouse import Warehouse
+
+__all__ = ["Database", "Landing", "Warehouse", "apply_new_loads", "build_session", "evaluate", "open_star", "refresh"]
 __version__ = "0.1.0"
