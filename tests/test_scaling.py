@@ -12,6 +12,7 @@ from tillstar.model.star import StoredStar, open_star
 from tillstar.operators.cleanse import dedup_latest
 from tillstar.operators.frames import aggregate, project
 from tillstar.operators.joins import header_join, key_lookup, point_in_time_join
+from tillstar.operators.skew import hot_keys
 from tillstar.plans.refresh import refresh
 from tillstar.reports.marketing import revenue_by_channel
 from tillstar.reports.sales import monthly_revenue_margin
@@ -46,26 +47,36 @@ def events(spark):
     )
 
 
-def join_events(events, how):
+def join_events(events, how, salted):
     ids = events.sparkSession.range(10_000)
     members = dedup_latest(project(ids, member="id % 5000", load="id"), ["member"], "load")
+    hot = hot_keys(events, {"owner": ids})["owner"] if salted else ()
     if how == "header":
-        return header_join(events, members.withColumnRenamed("member", "owner"), "owner")
+        return header_join(events, members.withColumnRenamed("member", "owner"), "owner", "event", hot)
     if how == "lookup":
-        return key_lookup(events, members, "owner", "member", spread_by="event")
+        return key_lookup(events, members, "owner", "member", "event", hot)
     versions = project(members, "*", valid_from="TIMESTAMP_NTZ '1900-01-01'", valid_to="CAST(NULL AS timestamp_ntz)")
-    return point_in_time_join(events, versions, "owner", "member", "moment", spread_by="event")
+    return point_in_time_join(events, versions, "owner", "member", "moment", "event", hot)
 
 
 @pytest.mark.parametrize("how", ["header", "lookup", "point in time"])
-def test_no_task_of_a_join_gets_the_hot_key_or_all_null_keys(spark, events, how):
-    with settings(spark, AS_IF_HUGE):
-        joined = materialize(project(join_events(events, how), "*", task="spark_partition_id()"))
+@pytest.mark.parametrize("salted", [True, False], ids=["by salting alone", "by adaptive execution alone"])
+def test_no_task_of_a_join_gets_the_hot_key_or_all_null_keys(spark, events, how, salted):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": str(not salted)}):
+        joined = materialize(project(join_events(events, how, salted), "*", task="spark_partition_id()"))
+    assert joined.where("load IS NOT NULL").count() == ROWS * 2 // 3
     sizes = [row.size for row in aggregate(joined, ["task"], size="count(*)").collect()]
     assert sum(sizes) == (ROWS * 2 // 3 if how == "header" else ROWS)
     assert max(sizes) < ROWS / 10
 
 
+def test_hot_keys_are_sought_only_where_the_other_side_cannot_be_broadcast(spark, events):
+    few, many = spark.range(10), spark.range(10**9)
+    assert hot_keys(events, {"owner": few, "event": few}) == {"owner": set(), "event": set()}
+    assert hot_keys(events, {"owner": many, "event": many}) == {"owner": {7}, "event": set()}
+    assert hot_keys(events.where("event = 0"), {"owner": many}) == {"owner": set()}
+
+
 @pytest.mark.parametrize("fact", FACTS.values(), ids=FACTS)
 def test_facts_are_built_by_equality_joins_in_the_jvm(spark, sample_dir, capsys, fact):
     plan = plan_of(build_fact(fact, open_star(spark, sample_dir)), capsys)

@@ -22,6 +22,7 @@ from tillstar.model.star import Star, open_star
 from tillstar.operators.frames import aggregate, derive, literal_frame, project
 from tillstar.operators.joins import key_lookup
 from tillstar.operators.scd import UNKNOWN_KEY
+from tillstar.operators.skew import hot_keys
 from tillstar.session import materialize, scratch_path
 from tillstar.sources.warehouse import Table
 
@@ -60,12 +61,14 @@ def _track_records(lines: DataFrame, share: float) -> DataFrame:
 
 
 def _with_features(lines: DataFrame, records: DataFrame, lift: str) -> DataFrame:
-    for name in TRACKED:
-        found = key_lookup(derive(lines, _subject=_subject(name)), records, "_subject", "subject", "order_item_id")
-        lines = project(found, *lines.columns, f"{or_zero(lift)} AS {name}_lift")
+    featured = derive(lines, **{f"{name}_subject": _subject(name) for name in TRACKED})
+    hot = hot_keys(featured, {f"{name}_subject": records for name in TRACKED})
+    for name, subject in zip(TRACKED, hot):
+        found = key_lookup(featured, records, subject, "subject", "order_item_id", hot[subject])
+        featured = project(found, *featured.columns, f"{or_zero(lift)} AS {name}_lift")
     discount_share = or_zero(ratio("discount_amt", "quantity * unit_price"))
     return derive(
-        lines,
+        featured,
         log_price="log1p(unit_price)",
         log_quantity="ln(quantity)",
         discount_share=f"least(greatest({discount_share}, 0), 1)",

@@ -32,6 +32,8 @@ class Inputs(Protocol):
 
     def members(self, dimension: Dimension, wanted: Collection[str]) -> Members: ...
 
+    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]: ...
+
 
 def as_joined(members: DataFrame, dimension: Dimension, columns: Collection[str]) -> DataFrame:
     """Columns of a dimension, ready to be joined. Only the calendar is known to be small enough to broadcast."""
@@ -39,21 +41,6 @@ def as_joined(members: DataFrame, dimension: Dimension, columns: Collection[str]
     return F.broadcast(renamed) if dimension is DATE else renamed
 
 
-def _look_up(
-    rows: DataFrame, members: Members, dimension: Dimension, wanted: Collection[str], at: str, spread_by: str
-) -> DataFrame:
-    """Add the ``wanted`` columns of each row's member, or nulls. No row is added or dropped."""
-    validity = ["valid_from", "valid_to"] if dimension.versioned else []
-    candidates = as_joined(members.rows, dimension, [dimension.id, *validity, *wanted])
-    member = joined_name(dimension, dimension.id)
-    if dimension is DATE:
-        return rows.join(candidates, F.expr(f"date({at}) = {member}"), "left")
-    if not dimension.versioned:
-        return key_lookup(rows, candidates, dimension.id, member, spread_by)
-    period = joined_name(dimension, "valid_from"), joined_name(dimension, "valid_to")
-    return point_in_time_join(rows, candidates, dimension.id, member, at, spread_by, period, members.changes)
-
-
 def _member_or_unknown(dimension: Dimension, column: str) -> str:
     """A looked-up column, with the unknown member's value where no member matched."""
     value, fallback = joined_name(dimension, column), dimension.unknown_values
@@ -63,33 +50,66 @@ def _member_or_unknown(dimension: Dimension, column: str) -> str:
     return f"if({witness} IS NULL, {literal(fallback[column])}, {value})"
 
 
-def _events(fact: Fact, inputs: Inputs, wanted: dict[Dimension, list[str]]) -> DataFrame:
-    """The fact's cleaned rows beside their parents and the wanted columns of their members.
+class _Assembly:
+    """The joins behind one fact, which look up only the dimension columns in ``wanted``.
 
     Each lookup happens as soon as its columns are at hand. Orders, which are several times fewer than
     their lines, thus find their customers before the two meet. The calendar needs no shuffle and comes last.
     """
-    pending = [dimension for dimension in fact.dimensions if dimension in wanted and dimension is not DATE]
-    unused = {dimension.id for dimension in fact.dimensions if dimension not in wanted}
-
-    def look_up(rows: DataFrame, dimension: Dimension, key: str) -> DataFrame:
-        members = inputs.members(dimension, wanted[dimension])
-        return _look_up(rows, members, dimension, wanted[dimension], fact.event_time, spread_by=key)
-
-    def with_members(rows: DataFrame, key: str) -> DataFrame:
-        at_hand = rows.columns if pending else ()
-        for dimension in list(pending):
-            if dimension.id in at_hand and (fact.event_time in at_hand or not dimension.versioned):
-                pending.remove(dimension)
-                rows = look_up(rows, dimension, key)
+
+    def __init__(self, fact: Fact, inputs: Inputs, wanted: dict[Dimension, list[str]]) -> None:
+        self.fact, self.inputs, self.wanted = fact, inputs, wanted
+        self.pending = [dimension for dimension in fact.dimensions if dimension in wanted and dimension is not DATE]
+        self.hot: dict[str, frozenset] = {}
+
+    def events(self) -> DataFrame:
+        """The fact's cleaned rows beside their parents and their members."""
+        grain_table, *parents = self.fact.reads
+        rows, grain = self._read(grain_table), self.fact.grain
+        for name in parents:
+            key = SOURCES[name].key
+            rows = self._look_up_pending(header_join(rows, self._read(name), key, grain, self.hot[key]), grain)
+        return self._look_up(rows, DATE, grain) if DATE in self.wanted else rows
+
+    def _read(self, name: str) -> DataFrame:
+        """A cleaned table, with the members that it can find by itself."""
+        unused = {dimension.id for dimension in self.fact.dimensions if dimension not in self.wanted}
+        key, columns = SOURCES[name].key, [column for column in self.fact.reads[name] if column not in unused]
+        table = self.inputs.silver(name, key, *columns)
+        self.hot |= self.inputs.hot_keys(name, *self._still_to_join(columns))
+        rows = self._look_up_pending(table, key)
+
+        # Whatever a hot parent refers to becomes hot, too, once its children have joined it.
+        if self.hot.get(key) and (onward := self._still_to_join(columns)):
+            hot_parents = table.where(F.col(key).isin(*self.hot[key])).collect()
+            for column in onward:
+                self.hot[column] |= {parent[column] for parent in hot_parents} - {None}
+        return rows
+
+    def _still_to_join(self, columns: list[str]) -> list[str]:
+        ahead = {*(dimension.id for dimension in self.pending), *(SOURCES[name].key for name in self.fact.reads)}
+        return [column for column in columns if column in ahead]
+
+    def _look_up_pending(self, rows: DataFrame, key: str) -> DataFrame:
+        at_hand = rows.columns if self.pending else ()
+        for dimension in list(self.pending):
+            if dimension.id in at_hand and (self.fact.event_time in at_hand or not dimension.versioned):
+                self.pending.remove(dimension)
+                rows = self._look_up(rows, dimension, key)
         return rows
 
-    events = None
-    for name, columns in fact.reads.items():
-        key = SOURCES[name].key
-        table = with_members(inputs.silver(name, key, *[column for column in columns if column not in unused]), key)
-        events = table if events is None else with_members(header_join(events, table, key), fact.grain)
-    return look_up(events, DATE, fact.grain) if DATE in wanted else events
+    def _look_up(self, rows: DataFrame, dimension: Dimension, key: str) -> DataFrame:
+        """Add the wanted columns of each row's member, or nulls. No row is added or dropped."""
+        members, at = self.inputs.members(dimension, self.wanted[dimension]), self.fact.event_time
+        validity = ["valid_from", "valid_to"] if dimension.versioned else []
+        candidates = as_joined(members.rows, dimension, [dimension.id, *validity, *self.wanted[dimension]])
+        member, hot = joined_name(dimension, dimension.id), self.hot.get(dimension.id, ())
+        if dimension is DATE:
+            return rows.join(candidates, F.expr(f"date({at}) = {member}"), "left")
+        if not dimension.versioned:
+            return key_lookup(rows, candidates, dimension.id, member, key, hot)
+        period = joined_name(dimension, "valid_from"), joined_name(dimension, "valid_to")
+        return point_in_time_join(rows, candidates, dimension.id, member, at, key, hot, period, members.changes)
 
 
 def build_fact(
@@ -112,4 +132,4 @@ def build_fact(
         wanted.setdefault(dimension, []).append(column)
         stays_null = name in links and column != dimension.key
         values[name] = joined_name(dimension, column) if stays_null else _member_or_unknown(dimension, column)
-    return project(_events(fact, inputs, wanted), **values)
+    return project(_Assembly(fact, inputs, wanted).events(), **values)

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from functools import wraps
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,13 @@ from tillstar.operators.frames import derive, project
 from tillstar.operators.joins import END_OF_TIME, header_join
 from tillstar.operators.keysets import keep_keys
 from tillstar.operators.scd import START_OF_TIME, Dimension, assign_surrogate_keys, scd2_history, unknown_member
-from tillstar.sources.catalog import SOURCES
+from tillstar.operators.skew import hot_keys
+from tillstar.sources.catalog import KEY_OWNERS, SOURCES
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
 
+T = TypeVar("T")
+
 
 class Attribute(NamedTuple):
     """A column of a dimension or a fact, written like ``customer.country`` or ``returns.reason``."""
@@ -67,14 +70,14 @@ def _passes(column: str, wanted: object) -> Column:
     return listed | value.isNull() if None in choices else listed
 
 
-def _declared_once(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Reuse the lazy frame that a method declared for the same arguments. No rows are kept."""
+def _once_per_star(method: Callable[..., T]) -> Callable[..., T]:
+    """Reuse what a method returned for the same arguments. Frames are lazy, so no rows are kept."""
 
     @wraps(method)
-    def reuse(star: Star, *arguments: object) -> DataFrame:
-        if (method, arguments) not in star.declared:
-            star.declared[method, arguments] = method(star, *arguments)
-        return star.declared[method, arguments]
+    def reuse(star: Star, *arguments: object) -> T:
+        if (method, arguments) not in star.known:
+            star.known[method, arguments] = method(star, *arguments)
+        return star.known[method, arguments]
 
     return reuse
 
@@ -85,7 +88,7 @@ class Star(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.selection: tuple[tuple[Attribute, object], ...] = ()
-        self.declared: dict[tuple, DataFrame] = {}
+        self.known: dict[tuple, object] = {}
 
     @abstractmethod
     def landed(self, name: str) -> DataFrame:
@@ -99,6 +102,10 @@ class Star(ABC):
     def dimension(self, dimension: Dimension) -> DataFrame:
         """A dimension, with its unknown member."""
 
+    @abstractmethod
+    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+        """The parents or members that a source's ``columns`` refer to so often that joins should salt them."""
+
     @abstractmethod
     def run_log(self) -> DataFrame:
         """One row per run and table written."""
@@ -193,6 +200,12 @@ class StoredStar(Star):
         """Every stored row of a fact, whatever the selection."""
         return self._read("gold", fact.table)
 
+    @_once_per_star
+    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+        dimensions = {keyed.id: self.dimension(keyed) for keyed in SOURCE_OF if keyed.id in columns}
+        parents = {column: self.silver(KEY_OWNERS[column]) for column in columns if column not in dimensions}
+        return hot_keys(self.silver(name), dimensions | parents)
+
     def run_log(self) -> DataFrame:
         return self.warehouse.run_log.read()
 
@@ -200,7 +213,7 @@ class StoredStar(Star):
         loads = {name: self.warehouse.silver(name).marks().get(LOADED_AT) for name in SOURCES}
         return loads | {keyed.table: self.warehouse.gold(keyed.table).marks().get(keyed.key) for keyed in SOURCE_OF}
 
-    @_declared_once
+    @_once_per_star
     def _read(self, layer: str, name: str) -> DataFrame:
         return self.warehouse.table(layer, name).read()
 
@@ -208,12 +221,18 @@ class StoredStar(Star):
         # A fact row carries the business keys of its members, so those need no join.
         carried = [(owner, column) for owner, column in attributes if column in fact.links]
         rows = derive(self.fact(fact), **{joined_name(owner, column): column for owner, column in carried})
-        for dimension in fact.dimensions:
-            if wanted := [column for owner, column in attributes if owner is dimension and column not in fact.links]:
-                members = as_joined(self.dimension(dimension), dimension, [dimension.key, *wanted])
-                keyed = project(members, "*", f"{joined_name(dimension, dimension.key)} AS {dimension.key}")
-                # A plain join to the calendar lets a date filter skip the folders of other days.
-                rows = rows.join(keyed, DATE.key) if dimension is DATE else header_join(rows, keyed, dimension.key)
+        wanted: dict[Dimension, list[str]] = {}
+        for dimension, column in attributes:
+            if column not in fact.links:
+                wanted.setdefault(dimension, [dimension.key]).append(column)
+
+        hot = hot_keys(self.fact(fact), {keyed.key: self.dimension(keyed) for keyed in wanted if keyed is not DATE})
+        for dimension, columns in wanted.items():
+            key = dimension.key
+            members = as_joined(self.dimension(dimension), dimension, columns)
+            keyed = members.withColumnRenamed(joined_name(dimension, key), key)
+            # A plain join to the calendar lets a date filter skip the folders of other days.
+            rows = rows.join(keyed, key) if dimension is DATE else header_join(rows, keyed, key, fact.grain, hot[key])
         return rows
 
 
@@ -224,15 +243,15 @@ class LandingStar(Star):
         super().__init__(landing.spark)
         self.landing = landing
 
-    @_declared_once
+    @_once_per_star
     def landed(self, name: str) -> DataFrame:
         return self.landing.read(name)
 
-    @_declared_once
+    @_once_per_star
     def silver(self, name: str, *columns: str) -> DataFrame:
         return clean(name, self.landed(name), columns)
 
-    @_declared_once
+    @_once_per_star
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension is DATE:
             return calendar(self.spark)
@@ -258,16 +277,20 @@ class LandingStar(Star):
         only_prices = set(values) <= {"unit_price", "cost"}
         return Members(self._price_history(*values) if only_prices else self._keyed(dimension), changes=loads)
 
+    @_once_per_star
+    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+        return hot_keys(self.landed(name), {column: self.landed(KEY_OWNERS[column]) for column in columns})
+
     def run_log(self) -> DataFrame:
         return self.landing.run_log()
 
-    @_declared_once
+    @_once_per_star
     def _keyed(self, dimension: Dimension) -> DataFrame:
         if dimension.versioned:
             return scd2_history(self.observations(dimension), dimension)
         return assign_surrogate_keys(self.stage(dimension), dimension)
 
-    @_declared_once
+    @_once_per_star
     def _price_history(self, *prices: str) -> DataFrame:
         seen = clean("products", self.landed("products"), [PRODUCT.id, *prices, LOADED_AT], per_load=True)
         return scd2_history(project(seen, "*", row_hash=f"struct({', '.join(prices)})"), PRODUCT)

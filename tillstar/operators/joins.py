@@ -1,25 +1,30 @@
 """Many-to-one joins that stay balanced when one key holds much of the data.
 
-Adaptive execution splits an oversized join partition across tasks, but only where both inputs come
-straight from a shuffle and nothing later relies on the join's partitioning. A plain join to a table
-that was just deduplicated on the same key meets neither condition. The joins here therefore match
-on an expression of the key, which keeps them splittable, and they scatter the rows that have no key.
+- The keys given as ``hot`` (see ``skew.hot_keys``) are salted: their rows are dealt out by ``spread_by``,
+  a column with many values, and their members are copied once per salt.
+- Rows without a key are scattered by ``spread_by`` as well.
+- Adaptive execution splits any partition that is still too large. It does so only where both inputs come
+  straight from a shuffle and nothing later relies on the join's partitioning, and a plain join to a table
+  that was just deduplicated on the same key meets neither condition. Matching on an expression of the
+  key meets both.
 
 Whether the "one" side is broadcast is left to Spark, which checks its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.casts import literal
 from tillstar.operators.frames import aggregate, project, union_all
 
 END_OF_TIME = datetime(9999, 12, 31)
+# Cuts a key with a third of all rows into pieces that are no longer hot.
+SALTS = 32
 
 # A member with more changes than this has its history cut into one time slot per change, up to MAX_SLOTS.
 LONG_HISTORY = 32
@@ -35,25 +40,40 @@ def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
 
 
-def _splittable_match(rows: DataFrame, key: str, member_key: str, stand_in: str) -> Column:
-    """``key = member_key`` in the form that the module's description explains."""
+def _salted_join(
+    rows: DataFrame, members: DataFrame, keys: tuple[str, str], match: str, how: str, spread_by: str, hot: Collection
+) -> DataFrame:
+    """Join on ``match``, which must imply that the row's and the member's ``keys`` are equal."""
+    if not hot:
+        return rows.join(members, F.expr(match), how)
+    row_is_hot, member_is_hot = (f"{key} IN ({', '.join(map(literal, sorted(hot)))})" for key in keys)
+    copies = project(members, "*", _salt=f"explode(sequence(0L, if({member_is_hot}, {SALTS - 1}L, 0L)))")
+    same_salt = f"_salt = if({row_is_hot}, pmod(xxhash64({spread_by}), {SALTS}), 0L)"
+    return rows.join(copies, F.expr(f"{match} AND {same_salt}"), how).drop("_salt")
+
+
+def _splittable_match(rows: DataFrame, key: str, member_key: str, stand_in: str) -> str:
+    """``key = member_key`` as an equality of expressions, where a null key travels as ``stand_in``."""
     kind = dict(rows.dtypes)[key]
     routes_meet = f"coalesce({key}, CAST({stand_in} AS {kind})) = coalesce({member_key}, CAST(0 AS {kind}))"
-    return F.expr(f"{routes_meet} AND {key} IS NOT NULL AND {member_key} IS NOT NULL")
-
+    return f"{routes_meet} AND {key} IS NOT NULL AND {member_key} IS NOT NULL"
 
-def header_join(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Add its parent's columns to each child. A child without a parent is dropped."""
-    match = _splittable_match(children, key, "_parent", "0")
-    return children.join(parents.withColumnRenamed(key, "_parent"), match).drop("_parent")
 
+def header_join(
+    children: DataFrame, parents: DataFrame, key: str, spread_by: str | None = None, hot: Collection = ()
+) -> DataFrame:
+    """Add its parent's columns to each child, or drop it if it has none. ``spread_by`` defaults to the first column."""
+    renamed, match = parents.withColumnRenamed(key, "_parent"), _splittable_match(children, key, "_parent", "0")
+    joined = _salted_join(children, renamed, (key, "_parent"), match, "inner", spread_by or children.columns[0], hot)
+    return joined.drop("_parent")
 
-def key_lookup(rows: DataFrame, members: DataFrame, key: str, member_key: str, spread_by: str) -> DataFrame:
-    """Add the columns of the member with each row's key, or nulls. No row is added or dropped.
 
-    ``spread_by`` names a column of ``rows`` with many values, by which keyless rows are scattered.
-    """
-    return rows.join(members, _splittable_match(rows, key, member_key, f"hash({spread_by})"), "left")
+def key_lookup(
+    rows: DataFrame, members: DataFrame, key: str, member_key: str, spread_by: str, hot: Collection = ()
+) -> DataFrame:
+    """Add the columns of the member with each row's key, or nulls. No row is added or dropped."""
+    match = _splittable_match(rows, key, member_key, f"hash({spread_by})")
+    return _salted_join(rows, members, (key, member_key), match, "left", spread_by, hot)
 
 
 def _slot_grids(changes: DataFrame) -> DataFrame:
@@ -81,6 +101,7 @@ def point_in_time_join(
     member_key: str,
     at: str,
     spread_by: str,
+    hot: Collection = (),
     period: tuple[str, str] = ("valid_from", "valid_to"),
     changes: DataFrame | None = None,
 ) -> DataFrame:
@@ -105,7 +126,8 @@ def point_in_time_join(
     events = slotted(rows, key, _row_slot=f"if({key} IS NULL OR {at} IS NULL, xxhash64({spread_by}), {_slot(at)})")
     listed = slotted(versions, member_key, _version_slot=f"explode(sequence({_slot(valid_from)}, {_slot(valid_to)}))")
     match = f"{key} = {member_key} AND _row_slot = _version_slot AND {valid_from} <= {at} AND {at} < {valid_to}"
-    return events.join(listed, F.expr(match), "left").drop("_row_slot", "_version_slot")
+    joined = _salted_join(events, listed, (key, member_key), match, "left", spread_by, hot)
+    return joined.drop("_row_slot", "_version_slot")
 
 
 def drill_across(aggregates: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ Few keys are broadcast. Beyond that, a bitmap of their hashes is broadcast inste
 and only the rows that it cannot rule out go through an exact, shuffled join.
 
 The key columns are those that ``rows`` and ``keys`` share, and null equals null. ``size`` is the number
-of rows in ``keys`` or an upper bound; they are counted if it is not given.
+of rows in ``keys`` or an upper bound; they are counted if it is not given. With ``also``, a match counts
+only if that condition on the other columns of both sides holds.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def _sieve(rows: DataFrame, keys: DataFrame, on: list[str]) -> tuple[DataFrame,
     return rows.join(*match, "left_semi"), rows.join(*match, "left_anti")
 
 
-def _filter(rows: DataFrame, keys: DataFrame, size: int | None, how: str, also: str = "true") -> DataFrame:
+def _filter(rows: DataFrame, keys: DataFrame, size: int | None, how: str, also: str) -> DataFrame:
     on, size = [name for name in keys.columns if name in rows.columns], keys.count() if size is None else size
     if size <= MAX_BROADCAST_KEYS:
         return same_values(rows, F.broadcast(keys), on, how, also)
@@ -43,11 +44,11 @@ def _filter(rows: DataFrame, keys: DataFrame, size: int | None, how: str, also:
     return checked.unionByName(others) if how == "left_anti" else checked
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+def keep_keys(rows: DataFrame, keys: DataFrame, size: int | None = None, also: str = "true") -> DataFrame:
     """The rows whose key is among ``keys``."""
-    return _filter(rows, keys, size, "left_semi")
+    return _filter(rows, keys, size, "left_semi", also)
 
 
 def drop_keys(rows: DataFrame, keys: DataFrame, size: int | None = None, also: str = "true") -> DataFrame:
-    """The rows whose key is not among ``keys``, counting only the matches for which ``also`` holds."""
+    """The rows whose key is not among ``keys``."""
     return _filter(rows, keys, size, "left_anti", also)

@@ -28,6 +28,7 @@ from tillstar.operators.frames import aggregate, project, union_all
 from tillstar.operators.joins import header_join
 from tillstar.operators.keysets import keep_keys
 from tillstar.operators.scd import START_OF_TIME, UPDATED_AT, Dimension
+from tillstar.operators.skew import hot_keys
 from tillstar.plans.stages import Stage, run_tables
 from tillstar.plans.store import merge_dimension, restate_dimension, store_fact
 from tillstar.run import Run, now
@@ -57,8 +58,10 @@ def ingest_new_loads(
     """Append to each bronze table the rows that were loaded after its high-water mark; returns their numbers."""
 
     def append(name: str) -> int:
-        table = warehouse.bronze(name)
-        return table.append(_loaded_after(sources.read(name), table.marks().get(LOADED_AT)), high_water=LOADED_AT)
+        table, rows = warehouse.bronze(name), sources.read(name)
+        if LOADED_AT not in rows.columns:
+            raise ValueError(f"Without {LOADED_AT}, the new rows of {name} cannot be told apart: run a refresh")
+        return table.append(_loaded_after(rows, table.marks().get(LOADED_AT)), high_water=LOADED_AT)
 
     return run_tables(warehouse, Stage.BRONZE, run, {name: partial(append, name) for name in names})
 
@@ -117,8 +120,7 @@ def _overtaken(star: StoredStar, fact: Fact, dimension: Dimension, built_at: str
     """The stored events before which a version of their member starts that was written after ``built_at``."""
     written = star.dimension(dimension).where(f"{UPDATED_AT} > TIMESTAMP_NTZ {literal(built_at)}")
     revisions = aggregate(written, [dimension.id], _revised_from="min(valid_from)")
-    of_members = keep_keys(star.fact(fact), project(written, dimension.id))
-    return header_join(of_members, revisions, dimension.id).where(f"{fact.event_time} >= _revised_from")
+    return keep_keys(star.fact(fact), revisions, written.count(), also=f"{fact.event_time} >= _revised_from")
 
 
 def _events_to_revisit(star: StoredStar, fact: Fact, applied: Progress, built_at: str) -> tuple[DataFrame, int]:
@@ -164,6 +166,10 @@ class _SomeEvents:
             members = keep_keys(members, project(referrers, dimension.id), self.size)
         return Members(members)
 
+    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+        # What these rows refer to was cut down with them, so their own size stands in for it.
+        return hot_keys(self.tables[name], dict.fromkeys(columns, self.tables[name]))
+
 
 def update_facts(warehouse: Warehouse, run: Run, facts: Iterable[Fact] = FACTS.values()) -> None:
     """Recompute the events that the new loads may concern, and write only the rows that differ."""

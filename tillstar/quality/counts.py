@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,12 +84,13 @@ def _losses(star: Star, fact: Fact) -> DataFrame:
     """The control amount of each cleaned record that does not reach ``fact``, and the first link that fails."""
     grain_table, *parent_tables = fact.reads
     rows, reasons = star.silver(grain_table, fact.grain, *fact.reads[grain_table]), []
-    for place, name in enumerate(parent_tables, start=1):
+    for place, (child, name) in enumerate(pairwise(fact.reads), start=1):
         key, onward = SOURCES[name].key, [SOURCES[later].key for later in parent_tables[place:]]
         parents = aggregate(_verdicts(star, name), [f"key AS {key}"], **{f"{name}_kept": "bool_or(valid IS TRUE)"})
         if onward:
             parents = parents.join(star.silver(name, key, onward[0]), key, "left")
-        rows = key_lookup(rows, parents.withColumnRenamed(key, "_parent"), key, "_parent", fact.grain).drop("_parent")
+        renamed, hot = parents.withColumnRenamed(key, "_parent"), star.hot_keys(child, key)[key]
+        rows = key_lookup(rows, renamed, key, "_parent", fact.grain, hot).drop("_parent")
         reasons += [
             f"WHEN {key} IS NULL THEN '{key} is null'",
             f"WHEN {name}_kept IS NULL THEN '{key} never landed'",

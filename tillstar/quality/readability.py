@@ -12,6 +12,7 @@ from tillstar.model.star import Star, open_star
 from tillstar.operators.cleanse import LOADED_AT, ColumnRules, standardize
 from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.joins import header_join
+from tillstar.operators.skew import hot_keys
 from tillstar.session import materialize, scratch_path
 from tillstar.sources.warehouse import Table
 
@@ -33,8 +34,8 @@ def store_readable_loads(rows: DataFrame, readers: ColumnRules, table: Table) ->
     is_bad = " OR ".join(f"({name} IS NOT NULL AND {read(name)} IS NULL)" for name, read in readers.items())
     loads = aggregate(rows, [LOAD], total_rows="count(*)", bad_rows=f"count_if({is_bad})")
     verdicts = materialize(derive(loads, status="if(bad_rows > 0, 'FAILED', 'SUCCESS')"))
-    accepted = header_join(rows, project(verdicts.where("bad_rows = 0"), LOAD), LOAD)
-    table.replace(standardize(accepted, readers))
+    clean_loads, large_loads = project(verdicts.where("bad_rows = 0"), LOAD), hot_keys(rows, {LOAD: verdicts})[LOAD]
+    table.replace(standardize(header_join(rows, clean_loads, LOAD, hot=large_loads), readers))
     return verdicts
 
 

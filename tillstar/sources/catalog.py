@@ -174,3 +174,5 @@ SOURCES = dict(
         ),
     ]
 )
+# Which source a column such as ``order_id`` refers to.
+KEY_OWNERS = {source.key: name for name, source in SOURCES.items()}
