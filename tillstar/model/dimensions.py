@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 
 from tillstar.functions.text import row_hash
@@ -94,11 +96,16 @@ def stage_customers(customers: DataFrame) -> DataFrame:
     return project(staged, *CUSTOMER.staged_columns, LOADED_AT)
 
 
-def stage_products(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Cleaned products with category, parent category, supplier and change hash. Misses stay null."""
+def stage_products(
+    products: DataFrame, categories: DataFrame, suppliers: DataFrame, hot: Mapping[str, Collection]
+) -> DataFrame:
+    """Cleaned products with category, parent category, supplier and change hash. Misses stay null.
+
+    ``hot`` holds the category and supplier ids to salt.
+    """
     shelves = hierarchy_flatten(categories, "category_id", "parent_category_id", "category_name", "parent_category")
     shelves = project(shelves, "category_name", "parent_category", _category="category_id")
     vendors = project(suppliers, "supplier_name", supplier_country="country", _supplier="supplier_id")
-    described = key_lookup(products, shelves, "category_id", "_category", spread_by="product_id")
-    described = key_lookup(described, vendors, "supplier_id", "_supplier", spread_by="product_id")
+    described = key_lookup(products, shelves, "category_id", "_category", "product_id", hot["category_id"])
+    described = key_lookup(described, vendors, "supplier_id", "_supplier", "product_id", hot["supplier_id"])
     return project(derive(described, row_hash=row_hash(*TRACKED[PRODUCT])), *PRODUCT.staged_columns, LOADED_AT)

@@ -128,7 +128,8 @@ class Star(ABC):
         if dimension is CUSTOMER:
             return stage_customers(cleaned)
         if dimension is PRODUCT:
-            return stage_products(cleaned, self.silver("categories"), self.silver("suppliers"))
+            hot = self.hot_keys("products", "category_id", "supplier_id")
+            return stage_products(cleaned, self.silver("categories"), self.silver("suppliers"), hot)
         return project(cleaned, *dimension.staged_columns)
 
     def observations(self, dimension: Dimension, among: DataFrame | None = None) -> DataFrame:
