@@ -42,10 +42,12 @@ def test_quantiles_are_real_order_values_of_nearly_the_right_rank(spark, request
             assert row[name] in exact[row.year_month][max(first - 1, 0) : last + 1]
 
 
-def test_segments_are_settled_and_tighter_than_revenue_bands(spark, large_sample_dir, tmp_path):
-    result = customer_segments(spark, large_sample_dir, str(tmp_path))
+@pytest.mark.parametrize("data", ["large_sample_dir", "sample_dir"])
+def test_segments_are_settled_and_tighter_than_revenue_bands(spark, request, tmp_path, data):
+    folder = request.getfixturevalue(data)
+    result = customer_segments(spark, folder, str(tmp_path))
     buyers = f"SELECT customer_id, {', '.join(FIGURES)} FROM customer_360 WHERE total_orders > 0"
-    assert_matches_sql(result.drop("segment"), expand(buyers), large_sample_dir)
+    assert_matches_sql(result.drop("segment"), expand(buyers), folder)
     assert_same_rows(assign_segments(result.drop("segment"), Table(spark, str(tmp_path)).read()), result)
 
     rows = np.array(result.orderBy("total_revenue").select(*FIGURES, "segment").collect(), dtype=float)

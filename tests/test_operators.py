@@ -132,7 +132,8 @@ def test_rows_are_numbered_across_slices(spark, within):
     scores, order = frame(spark, "team bigint, score bigint, n bigint", rows), [F.desc_nulls_last("score"), F.asc("n")]
     with settings(spark, MANY_SMALL_PARTITIONS):
         assert_same_rows(number_rows(scores, order, "place", within), expected)
-        assert_same_rows(top_k(scores, order, 3, "place", within), [row for row in expected if row[3] <= 3])
+        for k in 3, 2000:
+            assert_same_rows(top_k(scores, order, k, "place", within), [row for row in expected if row[3] <= k])
 
 
 def test_flattening_goes_up_one_level(spark):

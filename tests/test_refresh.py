@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -13,7 +14,7 @@ from tillstar.model.star import StoredStar
 from tillstar.model.views import log_history
 from tillstar.operators import keysets
 from tillstar.operators.frames import derive
-from tillstar.plans import tables
+from tillstar.plans import stages, tables
 from tillstar.plans.incremental import apply_new_loads, ingest_new_loads
 from tillstar.plans.refresh import RefreshFailed, refresh, remaining_stages
 from tillstar.plans.stages import History, Stage, StageFailed, load_facts, logged, refresh_silver, run_tables
@@ -151,6 +152,14 @@ def test_long_errors_are_cut_in_the_log(warehouse):
     assert_same_rows(log, [("WORDY", 0, 1000), ("FINE", 3, None)])
 
 
+def test_the_log_is_merged_into_one_file_now_and_then(warehouse, monkeypatch):
+    monkeypatch.setattr(stages, "MAX_LOG_PIECES", 3)
+    for rows in range(4):
+        run_tables(warehouse, Stage.SILVER, Run.start("silver"), {"table": partial(int, rows)})
+    assert warehouse.run_log.pieces() == 2
+    assert_same_rows(warehouse.run_log.read().select("row_count"), [(0,), (1,), (2,), (3,)])
+
+
 def test_single_tables_are_rebuilt_in_place(spark, warehouse, landing):
     refresh(warehouse, landing.loads(before=datetime(2025, 1, 1)))
     refresh(warehouse, landing, [Stage.BRONZE])

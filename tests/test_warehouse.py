@@ -64,6 +64,15 @@ def test_upserts_write_only_their_rows_and_are_folded_in_from_time_to_time(spark
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
 
 
+@pytest.mark.parametrize("rows, pieces", [(10_000, 4), (10, 2)])
+def test_a_table_is_rewritten_only_once_its_changes_are_bulky(spark, table, monkeypatch, rows, pieces):
+    monkeypatch.setattr(warehouse, "MIN_CHANGE_SETS", 2)
+    table.replace(spark.range(rows))
+    for _ in range(3):
+        table.upsert(spark.range(2), ["id"])
+    assert (table.pieces(), table.read().count()) == (pieces, rows)
+
+
 def test_rows_with_other_columns_are_refused(spark, table):
     table.append(frame(spark, PAIRS, [(1, "a")]))
     with pytest.raises(ValueError, match="do not have the columns"):

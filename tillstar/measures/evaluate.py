@@ -97,7 +97,7 @@ def _set_label(sets: Mapping[str, Sequence[str]], columns: Sequence[str]) -> str
     cases = []
     for name, grouped in sets.items():
         is_this_set = " AND ".join(f"grouping({column}) = {int(column not in grouped)}" for column in columns)
-        cases.append(f"WHEN {is_this_set} THEN {literal(name)}")
+        cases.append(f"WHEN {is_this_set or True} THEN {literal(name)}")
     return f"CASE {' '.join(cases)} END"
 
 
