@@ -46,15 +46,16 @@ def test_a_failed_write_leaves_neither_rows_nor_marks(spark, table):
     assert table.marks() == {"id": "1", "batch": 0}
 
 
-def test_a_high_water_mark_never_falls(spark, table):
+def test_a_high_water_mark_never_falls(spark, table, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_PIECES", 3)
     for ids, mark in [((0, 0), None), ((0, 10), "9"), ((10, 101), "100"), ((20, 30), "100"), ((0, 0), "100")]:
         table.append(spark.range(*ids), high_water="id")
-        assert table.marks()["id"] == mark
+        assert table.marks()["id"] == mark and table.pieces() <= 3
     assert table.compact() == 111 and table.marks()["id"] == "100"
 
 
 def test_upserts_write_only_their_rows_and_are_folded_in_from_time_to_time(spark, table, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(warehouse, "MAX_PIECES", 4)
     expected = {}
     for batch in [{1: "a", 2: "a", 9: None}, {None: "b"}, {1: None}, {1: "c"}, {2: None, None: "d"}, {}, {None: None}]:
         changes = frame(spark, PAIRS, batch.items()).withColumn("_change", F.when(F.isnull("value"), "DELETE"))

@@ -31,7 +31,7 @@ def _changed(paired: DataFrame, columns: Sequence[str], change: str) -> DataFram
 
 
 def diff_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes that turn ``old`` into ``new``, judged by the columns of ``new``.
+    """The changes that turn ``old`` into ``new``, compared on the columns of ``new``.
 
     Both have one row per non-null ``key``. A deleted row keeps only its key and its former values.
     """

@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Joins skip their sorts where every partition of the smaller side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # A refresh generates several hundred classes. Without stage numbers in their names, equal ones compile once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -27,9 +27,10 @@ from tillstar.sources.files import Location
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 
-# An upsert writes only its change set, which readers apply. The table is rewritten with them folded in once
-# there are MAX_CHANGE_SETS, or sooner if at least MIN_CHANGE_SETS have grown to this share of its rows.
-MIN_CHANGE_SETS, MAX_CHANGE_SETS = 8, 256
+# Appends and upserts each write one more folder. The table is rewritten as one folder once it has MAX_PIECES,
+# or sooner if at least MIN_CHANGE_SETS, which every reader has to apply, have grown to this share of its rows.
+MAX_PIECES = 256
+MIN_CHANGE_SETS = 8
 MAX_CHANGED_SHARE = 0.1
 
 
@@ -50,9 +51,13 @@ class _Manifest:
     last_upsert: str | None = None
     marks: dict[str, object] = field(default_factory=dict)
 
-    def needs_compacting(self) -> bool:
-        sets, are_bulky = len(self.change_sets), self.changed_rows >= MAX_CHANGED_SHARE * self.rows
-        return sets >= MAX_CHANGE_SETS or (sets >= MIN_CHANGE_SETS and are_bulky)
+    @property
+    def pieces(self) -> int:
+        return len(self.folders) + len(self.change_sets)
+
+    @property
+    def has_bulky_changes(self) -> bool:
+        return len(self.change_sets) >= MIN_CHANGE_SETS and self.changed_rows >= MAX_CHANGED_SHARE * self.rows
 
 
 @dataclass(frozen=True)
@@ -111,7 +116,7 @@ class Table:
 
     def append(self, rows: DataFrame, high_water: str | None = None, **marks: object) -> int:
         """Add ``rows``, creating the table if it is missing."""
-        manifest = self._manifest()
+        manifest = self._ready_for_more()
         if manifest.change_sets or manifest.partition_by:
             raise ValueError(f"{self.path} is keyed or partitioned: use upsert or replace")
         self._require_same_columns(manifest, rows)
@@ -124,10 +129,7 @@ class Table:
 
     def upsert(self, changes: DataFrame, key: Sequence[str], high_water: str | None = None, **marks: object) -> int:
         """Apply plain rows or a change set, with one row per ``key``. Only those rows are written."""
-        manifest = self._manifest()
-        if manifest.needs_compacting():
-            self.compact()
-            manifest = self._manifest()
+        manifest = self._ready_for_more()
         self._require_same_columns(manifest, changes)
         if manifest.version:
             changes = project(changes, "*", f"{manifest.version} AS {SEQUENCE}")
@@ -149,8 +151,7 @@ class Table:
 
     def pieces(self) -> int:
         """The number of separately written folders that a reader has to open."""
-        manifest = self._manifest()
-        return len(manifest.folders) + len(manifest.change_sets)
+        return self._manifest().pieces
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned data, which may be removed once no job reads or writes the table."""
@@ -159,6 +160,14 @@ class Table:
         names = Location(self.spark, self.path).names()
         return sorted(f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in in_use)
 
+    def _ready_for_more(self) -> _Manifest:
+        """The manifest to add a folder to, after compacting the table if that is due."""
+        manifest = self._manifest()
+        if manifest.pieces < MAX_PIECES and not manifest.has_bulky_changes:
+            return manifest
+        self.compact()
+        return self._manifest()
+
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
         return rows if rows.columns == schema.names else project(rows, *schema.names)
