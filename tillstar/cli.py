@@ -168,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)

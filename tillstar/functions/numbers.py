@@ -39,6 +39,7 @@ def sum_totals(total: str) -> str:
 
 
 def or_zero(value: str) -> str:
+    """0 in place of null."""
     return f"coalesce({value}, 0)"
 
 

@@ -23,7 +23,7 @@ from tillstar.functions.casts import literal
 from tillstar.operators.frames import aggregate, project, union_all
 
 END_OF_TIME = datetime(9999, 12, 31)
-# Cuts a key with a third of all rows into pieces that are no longer hot.
+# Cuts a key with a third of all rows into pieces of about 1%.
 SALTS = 32
 
 # A member with more changes than this has its history cut into one time slot per change, up to MAX_SLOTS.
