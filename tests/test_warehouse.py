@@ -90,9 +90,9 @@ def test_a_partitioned_table_keeps_its_columns_through_upserts(spark, table):
 
 def test_the_second_writer_of_a_version_fails(spark, tmp_path):
     manifest = Location(spark, str(tmp_path / "1.json"))
-    manifest.create_text("first")
+    manifest.create(b"first")
     with pytest.raises(FileExistsError):
-        manifest.create_text("second")
+        manifest.create(b"second")
     assert Location(spark, str(tmp_path)).read_last("*.json") == "first"
 
 

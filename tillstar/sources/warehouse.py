@@ -211,7 +211,7 @@ class Table:
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
         target = Location(self.spark, f"{self.path}/_manifests/{manifest.version:010d}.json")
-        target.create_text(json.dumps(asdict(manifest)))
+        target.create(json.dumps(asdict(manifest)).encode())
 
 
 @dataclass(frozen=True)
