@@ -48,6 +48,7 @@ class JointEstimate:
         self._higher, self._lower = (one > others).sum(axis=1), (one < others).sum(axis=1)
         self._same = REGISTERS - self._higher - self._lower
         self._own, self._other = size / (size + sizes), sizes / (size + sizes)
+        self._greatest_possible = np.minimum(size, sizes) / np.maximum(size, sizes)
 
     def _log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
         exclusive = np.stack([self._own - self._other * similarity, self._other - self._own * similarity])
@@ -66,4 +67,4 @@ class JointEstimate:
         """Whether a similarity of ``threshold`` or more is still believable."""
         best = self.similarity()
         odds = self._log_likelihood(best) - self._log_likelihood(threshold)
-        return (best >= threshold) | (odds <= DECISIVE_LOG_RATIO)
+        return (self._greatest_possible >= threshold) & ((best >= threshold) | (odds <= DECISIVE_LOG_RATIO))
