@@ -157,8 +157,8 @@ def _search(docs: DataFrame, hashed: Callable[[pa.RecordBatch], np.ndarray], cho
         for entries, bounds in map(_grouped, _blocks(map(hashed, batches))):
             settled = _marks(entries[choose(entries, bounds)])
             settled = settled.append_column("bucket", [bucket_of(scramble(settled["doc_id"].to_numpy()))])
-            earliest = np.flatnonzero(~_occurs_earlier(entries, bounds))
-            delegates = entries.take(earliest[np.searchsorted(earliest, bounds[:-1])])
+            earliest = entries.compress(~_occurs_earlier(entries, bounds))
+            delegates = earliest.compress(opens_group(earliest["hash"], earliest["second"], earliest["variant"]))
             bucket = bucket_of(delegates["hash"])
             cuts = np.flatnonzero(opens_group(bucket))
             parcels = pa.table({"bucket": bucket[cuts], "parcel": list(map(_pack, np.split(delegates, cuts[1:])))})
