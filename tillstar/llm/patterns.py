@@ -16,6 +16,8 @@ MAX_LENGTH_CLASSES = 1024
 FITTING_PASSES = 300
 # The fit starts from pairs, and turns to triples for what pairs cannot match.
 TRIPLE_START = 1e-4
+# Parts of the fitted patterns that are tried as filling for the gaps beside the residual pieces.
+FILLER_SHARES = (0, 1 / 32, 1 / 8, 1 / 4, 1 / 2)
 
 Pattern = tuple[int, ...]
 
@@ -92,6 +94,16 @@ def _with_true_lengths(plan: Counter[Pattern], left: Counter[int], width: int) -
     return filled
 
 
+def _with_residuals(fitted: Counter[Pattern], residuals: Counter[int], capacity: int, share: float) -> Counter[Pattern]:
+    """Complete a plan by best fit, after breaking up the ``share`` of its patterns that has the shortest pieces."""
+    kept, loose = fitted.copy(), +residuals
+    for pattern in sorted(fitted)[: int(share * len(fitted))]:
+        repeats = kept.pop(pattern)
+        for length in pattern:
+            loose[length] += repeats
+    return kept + best_fit(loose, capacity)
+
+
 def plan_sequences(pieces: Counter[int], capacity: int) -> Counter[Pattern]:
     """Patterns and their repeats that hold exactly the given number of pieces of each length."""
     width, left = -(-capacity // MAX_LENGTH_CLASSES), pieces.copy()
@@ -101,4 +113,4 @@ def plan_sequences(pieces: Counter[int], capacity: int) -> Counter[Pattern]:
     histogram = histogram[:-1]
     patterns = full_patterns(histogram)
     fitted = _with_true_lengths(round_repeats(patterns, fit_repeats(patterns, histogram), histogram), left, width)
-    return fitted + best_fit(+left, capacity)
+    return min((_with_residuals(fitted, left, capacity, share) for share in FILLER_SHARES), key=Counter.total)
