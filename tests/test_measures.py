@@ -14,7 +14,7 @@ from tillstar.model.star import open_star
 from tillstar.model.views import customer_360
 from tillstar.reports.customers import customer_timeline
 from tillstar.reports.products import refunds_by_category
-from tillstar.reports.sales import revenue_by_country, revenue_trend
+from tillstar.reports.sales import revenue_by_country, revenue_running_total, revenue_trend
 from tillstar.sqlspec import expand
 
 JANUARY, MOVE = datetime(2025, 1, 15), datetime(2025, 3, 1, 2)
@@ -124,7 +124,6 @@ def test_attributes_with_the_same_name_are_told_apart(star):
     [
         (["profit"], [], "Unknown measure"),
         (["order_lines"], ["customer.shoe_size"], "Unknown attribute"),
-        (["total_returns", "total_shipments"], ["returns.reason", "shipments.carrier"], "No fact relates"),
     ],
 )
 def test_senseless_questions_are_refused(star, measures, by, complaint):
@@ -132,9 +131,42 @@ def test_senseless_questions_are_refused(star, measures, by, complaint):
         evaluate(star, measures, by)
 
 
-def test_slices_equal_their_groupings_evaluated_one_by_one(spark, messy_dir):
+def test_facts_keep_their_own_grain_where_no_fact_relates_the_attributes(star):
+    returns = evaluate(star, ["total_returns"], ["returns.order_id", "campaign.channel"])
+    assert_same_rows(returns, [(3, None, 2)])
+    assert dict(returns.dtypes)["channel"] == "string"
+    measures, by = ["total_returns", "total_shipments", "total_sessions"], ["returns.reason", "shipments.shipment_id"]
+    assert_same_rows(evaluate(star, measures, by), [(None, None, 2, None, 2), (None, 1, None, 1, 2)])
+
+
+def test_a_product_that_stopped_selling_keeps_its_earlier_revenue(spark, tmp_path):
+    years, line = {1: 2024, 2: 2025}, {"quantity": 1, "unit_price": 10.0}
+    folder = write_shop(
+        tmp_path,
+        categories=[{"category_id": 1, "category_name": "old"}, {"category_id": 2, "category_name": "new"}],
+        products=[{"product_id": n, "category_id": n, "unit_price": 10.0, "cost": 4.0} for n in years],
+        orders=[{"order_id": n, "order_date": datetime(years[n], 5, 1), "total_amount": 10.0} for n in years],
+        order_items=[line | {"order_item_id": n, "order_id": n, "product_id": n} for n in years],
+    )
+    measures = ["total_revenue", "revenue_py", "revenue_yoy_pct"]
+    products = evaluate(open_star(spark, folder), measures, ["product.product_id"], {"date.year": 2025})
+    assert_same_rows(products, [(1, None, 10, -1.0), (2, 10, None, None)])
+    assert_same_rows(revenue_running_total(spark, folder).groupBy("category_name").count(), [("New", 12)])
+
+
+def test_grouped_time_measures_add_up_to_the_ungrouped_ones(spark, sample_dir):
+    measures = ["revenue_py", "revenue_ytd", "revenue_prior_month", "order_lines"]
+    in_may = open_star(spark, sample_dir).where({"date.year_month": "2025-05"})
+    customers = evaluate(in_may, [*measures, "total_sessions"], ["customer.customer_id"])
+    assert_same_rows(customers.groupBy().sum(*measures), evaluate(in_may, measures))
+
+
+@pytest.mark.parametrize(
+    "one, other", [("date.year", "campaign.channel"), ("product.brand", "sales.quantity")], ids=["orders", "lines"]
+)
+def test_slices_equal_their_groupings_evaluated_one_by_one(spark, messy_dir, one, other):
     messy = open_star(spark, messy_dir)
-    slices = {"all": [], "year": ["date.year"], "channel": ["campaign.channel"]}
+    slices = {"all": [], "one": [one], "other": [other]}
     for measures in ["total_orders", "avg_order_value"], ["total_orders", "active_customers_scd2_safe"]:
         sliced = evaluate_slices(messy, measures, slices, "slice")
         for name, by in slices.items():
@@ -174,7 +206,8 @@ def test_time_measures_equal_sums_over_sets_of_days(spark, sample_dir, columns,
 
     expected = []
     for channel, amounts in revenue.items():
-        for period, days in periods.items() if selected & amounts.keys() else ():
+        rows = []
+        for period, days in periods.items():
             end = max(days)
             day_sets = [
                 set(days),
@@ -184,7 +217,9 @@ def test_time_measures_equal_sums_over_sets_of_days(spark, sample_dir, columns,
                 {day for day in selected if day <= end},
             ]
             sold = [[amounts[day] for day in day_set if day in amounts] for day_set in day_sets]
-            expected.append((channel, *period, *[sum(values) if values else None for values in sold]))
+            rows.append((channel, *period, *[sum(values) if values else None for values in sold]))
+        if any(value is not None for row in rows for value in row[-len(day_sets) :]):
+            expected += rows
 
     measures = ["total_revenue", "revenue_py", "revenue_prior_month", "revenue_ytd", "revenue_running_total"]
     by = ["campaign.channel", *[f"date.{column}" for column in columns]]

@@ -28,6 +28,10 @@ class Aggregate:
     column: str | None = None
     belongs_to: tuple[Dimension, ...] = ()
 
+    @property
+    def is_distinct_count(self) -> bool:
+        return self.function is _count_distinct
+
     def adds_up_over(self, owner: Dimension | Fact) -> bool:
         """Whether the values by an attribute of ``owner`` sum to the value without it."""
         return self.function in (None, _sum, sum_amounts) or owner in self.belongs_to

@@ -8,7 +8,7 @@ filters nor splits it, so that fact's value repeats.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 from tillstar.functions.casts import literal
 from tillstar.functions.numbers import or_zero
 from tillstar.measures.catalog import MEASURES, Aggregate, OverTime, base_measures, measure_value
-from tillstar.measures.periods import latest_year_growth, revenue_over_time
+from tillstar.measures.periods import daily_revenue, latest_year_growth, revenue_over_time
 from tillstar.model.calendar import DATE
 from tillstar.model.facts import FACTS, SALES, Fact
 from tillstar.model.star import Attribute, Star, open_star
-from tillstar.operators.frames import aggregate, derive, project
+from tillstar.operators.frames import aggregate, derive, project, union_all
 from tillstar.operators.joins import drill_across, repeat_across
 from tillstar.operators.scd import Dimension, known_members
+from tillstar.session import materialize
+
+ORDERS = "total_orders"
 
 Grouping = dict[str, str]
+# A frame with some of the base measures, and the grouping that applies to it.
+Part = tuple[Grouping, DataFrame]
 
 
 def _grouping(by: Sequence[str]) -> Grouping:
@@ -38,41 +43,87 @@ def _reaching(grouping: Grouping, fact: Fact) -> Grouping:
     return {column: name for column, name in grouping.items() if Attribute.named(name).reaches(fact)}
 
 
-def _measured_rows(
-    star: Star, fact: Fact, aggregates: Mapping[str, Aggregate], grouping: Grouping
-) -> tuple[DataFrame, dict[str, str]]:
-    """The fact's rows with all that ``aggregates`` read, and the expression for each of those."""
-    inputs = {f"_{measure.column}": measure.column for measure in aggregates.values() if measure.column}
-    return star.rows(fact, **grouping, **inputs), {name: measure.expression() for name, measure in aggregates.items()}
+def inputs_of(aggregates: Mapping[str, Aggregate]) -> dict[str, str]:
+    """The fact columns that ``aggregates`` read, under the names by which they read them."""
+    return {f"_{measure.column}": measure.column for measure in aggregates.values() if measure.column}
 
 
-def _aggregates(star: Star, measures: Sequence[str], grouping: Grouping) -> Iterator[tuple[Grouping, DataFrame]]:
-    """Frames that together hold all base measures, each with the grouping that applies to it."""
-    base = base_measures(measures)
-    timed = {name: measure for name, measure in base.items() if isinstance(measure, OverTime)}
-    of_sales = _reaching(grouping, SALES)
-    undated = {column: name for column, name in of_sales.items() if Attribute.named(name).owner is not DATE}
+def _added_up(rows: DataFrame, names: Collection[str]) -> dict[str, str]:
+    return {name: f"CAST(sum({name}) AS {kind})" for name, kind in rows.dtypes if name in names}
+
 
-    if per_period := [name for name, measure in timed.items() if measure.follows_period]:
-        base.pop("total_revenue", None)
-        date_columns = [column for column in of_sales if column not in undated]
-        yield of_sales, revenue_over_time(star, per_period, undated, date_columns)
+def _measure(rows: DataFrame, by: Collection[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    """One row per value of ``by``.
+
+    Spark would copy every row once per distinct count. An order has one customer, so the rows are first reduced to
+    one per group and customer version, and only those are copied.
+    """
+    expressions = {name: measure.expression() for name, measure in aggregates.items()}
+    distinct = {name: measure for name, measure in aggregates.items() if measure.is_distinct_count}
+    if len(distinct) > 1:
+        distinct.pop(ORDERS, None)
+        early = {name: value for name, value in expressions.items() if name not in distinct}
+        rows = aggregate(rows, [*by, *inputs_of(distinct)], **early)
+        expressions |= _added_up(rows, early)
+    return aggregate(rows, by, **expressions)
+
+
+def _sales_with_time_measures(
+    star: Star, timed: Mapping[str, OverTime], plain: Mapping[str, Aggregate], grouping: Grouping
+) -> Iterator[Part]:
+    """All parts that come from the sales, which are built once for them."""
+    undated = {column: name for column, name in grouping.items() if Attribute.named(name).owner is not DATE}
+    date_columns = [column for column in grouping if column not in undated]
+    per_period = [name for name, measure in timed.items() if measure.follows_period]
+    plain = {name: measure for name, measure in plain.items() if name != "total_revenue" or not per_period}
+
+    inputs = inputs_of(plain) | {"_day": DATE.key, "_net_revenue": "net_revenue"}
+    sales = star.ignoring(DATE).rows(SALES, **undated, **inputs)
+    if plain:
+        sales = materialize(sales)
+        selected_days = project(star.selected(DATE), *date_columns, _day=DATE.key)
+        yield grouping, _measure(sales.join(F.broadcast(selected_days), "_day"), grouping, plain)
+    daily = daily_revenue(sales, undated)
     if len(per_period) < len(timed):
-        yield undated, latest_year_growth(star, undated)
+        daily = materialize(daily) if per_period else daily
+        yield undated, latest_year_growth(daily, undated)
+    if per_period:
+        yield grouping, revenue_over_time(star, daily, per_period, undated, date_columns)
+
 
+def _parts(star: Star, measures: Sequence[str], grouping: Grouping) -> Iterator[Part]:
+    """Frames that together hold all base measures."""
+    base = base_measures(measures)
+    timed = {name: measure for name, measure in base.items() if isinstance(measure, OverTime)}
     for fact in FACTS.values():
-        if own := {name: measure for name, measure in base.items() if name not in timed and measure.fact is fact}:
-            grain = _reaching(grouping, fact)
-            rows, expressions = _measured_rows(star, fact, own, grain)
-            yield grain, aggregate(rows, grain, **expressions)
+        own = {name: measure for name, measure in base.items() if name not in timed and measure.fact is fact}
+        grain = _reaching(grouping, fact)
+        if fact is SALES and timed:
+            yield from _sales_with_time_measures(star, timed, own, grain)
+        elif own:
+            yield grain, _measure(star.rows(fact, **grain, **inputs_of(own)), grain, own)
+
+
+def _lined_up(parts: Sequence[Part], grouping: Grouping, groups: DataFrame | None = None) -> DataFrame:
+    """The parts with this grouping side by side, or else the given ``groups``, with coarser parts repeated."""
+    if groups is None:
+        groups = drill_across([frame for grain, frame in parts if grain == grouping], list(grouping))
+    for grain, frame in parts:
+        if grain.keys() < grouping.keys():
+            groups = repeat_across(groups, frame, list(grain))
+    return groups
 
 
-def _groups_of(star: Star, grouping: Grouping) -> DataFrame:
-    """The combinations that occur in the first fact that all attributes describe."""
+def _combined(star: Star, parts: Sequence[Part], grouping: Grouping) -> DataFrame:
+    grains = list({tuple(grain): grain for grain, _ in parts}.values())
+    if grouping in grains:
+        return _lined_up(parts, grouping)
     for fact in FACTS.values():
         if _reaching(grouping, fact) == grouping:
-            return star.rows(fact, **grouping).distinct()
-    raise ValueError(f"No fact relates {', '.join(grouping.values())} to each other")
+            return _lined_up(parts, grouping, star.rows(fact, **grouping).distinct())
+    finest = [grain for grain in grains if not any(grain.keys() < other.keys() for other in grains)]
+    typed = [star.rows(fact, **grain).limit(0) for fact in FACTS.values() if (grain := _reaching(grouping, fact))]
+    return union_all([*(_lined_up(parts, grain) for grain in finest), *typed])
 
 
 def evaluate(
@@ -80,32 +131,48 @@ def evaluate(
 ) -> DataFrame:
     """One row per combination of the attributes ``by`` that occurs in the measured facts.
 
+    If they do not have all the attributes, the combinations are those of the first fact that has. If there is no
+    such fact, each measured one gets rows at its own grain, with null for the attributes that it lacks.
+
     >>> evaluate(star, ["total_revenue", "return_rate_pct"], by=["product.brand"], where={"date.year": 2025})
     """
     star, grouping = star.where(where), _grouping(by)
-    parts = list(_aggregates(star, measures, grouping))
-    finest = [frame for grain, frame in parts if grain == grouping]
-    result = drill_across(finest, list(grouping)) if finest else _groups_of(star, grouping)
-    for grain, frame in parts:
-        if grain != grouping:
-            result = repeat_across(result, frame, list(grain))
+    result = _combined(star, list(_parts(star, measures, grouping)), grouping)
     return project(result, *grouping, **{name: measure_value(name) for name in measures})
 
 
-def _set_label(sets: Mapping[str, Sequence[str]], columns: Sequence[str]) -> str:
-    """The name of the grouping set that a row belongs to."""
+def _per_set(sets: Mapping[str, Sequence[str]], columns: Collection[str], values: Mapping[str, str]) -> str:
+    """Of ``values``, the one for the grouping set that a row belongs to."""
     cases = []
     for name, grouped in sets.items():
         is_this_set = " AND ".join(f"grouping({column}) = {int(column not in grouped)}" for column in columns)
-        cases.append(f"WHEN {is_this_set or True} THEN {literal(name)}")
+        cases.append(f"WHEN {is_this_set or True} THEN {values[name]}")
     return f"CASE {' '.join(cases)} END"
 
 
+def _count_orders_once(
+    rows: DataFrame, sets: Mapping[str, Sequence[str]], splitting: Sequence[str], sums: Collection[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Merge the orders of rows that have one per group, and return how each set adds up its number of orders.
+
+    The ``splitting`` columns, such as a category, give an order several rows. A set without them counts the first.
+    """
+    within = {name: tuple(column for column in splitting if column in grouped) for name, grouped in sets.items()}
+    counters = {columns: f"_orders{place}" for place, columns in enumerate(dict.fromkeys(within.values()))}
+    firsts = {}
+    for columns, counter in counters.items():
+        window = f"PARTITION BY {', '.join(['_order_id', *columns])} ORDER BY {', '.join(splitting)}"
+        firsts[counter] = "1L" if len(columns) == len(splitting) else f"if(row_number() OVER ({window}) = 1, 1L, 0L)"
+    marked, kept = derive(rows, **firsts), [column for column in rows.columns if column not in ("_order_id", *sums)]
+    merged = aggregate(marked, kept, **_added_up(marked, [*sums, *firsts]))
+    return merged, {name: f"sum({counters[columns]})" for name, columns in within.items()}
+
+
 def evaluate_slices(star: Star, measures: Sequence[str], slices: Mapping[str, Sequence[str]], label: str) -> DataFrame:
     """Measures of one fact under several groupings, in one pass over it.
 
-    The column ``label`` names a row's grouping; attributes outside that grouping are null. Measures
-    that add up are computed once at the finest grain. Only the others need each row once per grouping.
+    The column ``label`` names a row's grouping; attributes outside that grouping are null. Sums and counts are
+    first reduced to the finest grain, or to one row per customer in it. Only those rows are copied per grouping.
     """
     base = base_measures(measures)
     facts = {measure.fact if isinstance(measure, Aggregate) else None for measure in base.values()}
@@ -113,14 +180,22 @@ def evaluate_slices(star: Star, measures: Sequence[str], slices: Mapping[str, Se
         raise ValueError("Slices take measures of a single fact, and no time measures")
 
     grouping = _grouping([name for by in slices.values() for name in by])
-    rows, expressions = _measured_rows(star, facts.pop(), base, grouping)
-    owners = [Attribute.named(name).owner for name in grouping.values()]
-    if all(measure.adds_up_over(owner) for measure in base.values() for owner in owners):
-        rows = aggregate(rows, grouping, **expressions)
-        expressions = {name: f"CAST(sum({name}) AS {kind})" for name, kind in rows.dtypes if name in base}
-
     sets = {name: [column for column in grouping if grouping[column] in by] for name, by in slices.items()}
-    outputs = {label: _set_label(sets, list(grouping)), **expressions}
+    owners = {column: Attribute.named(name).owner for column, name in grouping.items()}
+    early = {name: measure for name, measure in base.items() if all(map(measure.adds_up_over, owners.values()))}
+    late = {name: measure for name, measure in base.items() if name not in early}
+
+    rows = star.rows(facts.pop(), **grouping, **inputs_of(base))
+    expressions = {name: measure.expression() for name, measure in base.items()}
+    if all(measure.is_distinct_count for measure in late.values()):
+        rows = _measure(rows, [*grouping, *inputs_of(late)], early)
+        expressions |= _added_up(rows, early)
+        if ORDERS in late:
+            splitting = [column for column, owner in owners.items() if not late[ORDERS].adds_up_over(owner)]
+            rows, orders = _count_orders_once(rows, sets, splitting, early)
+            expressions[ORDERS] = _per_set(sets, grouping, orders)
+
+    outputs = {label: _per_set(sets, grouping, {name: literal(name) for name in sets}), **expressions}
     totals = rows.groupingSets(list(sets.values()), *grouping).agg(
         *[F.expr(f"{value} AS {name}") for name, value in outputs.items()]
     )

@@ -13,7 +13,7 @@ worked out on the calendar, so months without sales shift nothing and the sales
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_number
 from tillstar.functions.numbers import as_total, growth, sum_amounts, sum_totals
 from tillstar.model.calendar import DATE
-from tillstar.model.facts import SALES
 from tillstar.model.star import Star
 from tillstar.operators.frames import aggregate, derive, project, union_tagged
 from tillstar.operators.joins import repeat_across
@@ -32,9 +31,9 @@ MONTHS_BACK = {"revenue_py": 12, "revenue_prior_month": 1}
 RESTARTS = {"revenue_ytd": ["_period DIV 10000"], "revenue_running_total": []}
 
 
-def _daily_revenue(star: Star, groups: Mapping[str, str]) -> DataFrame:
-    sales = star.ignoring(DATE).rows(SALES, **groups, _day="date_key", _revenue="net_revenue")
-    return aggregate(sales, [*groups, "_day"], _revenue=sum_amounts("_revenue"))
+def daily_revenue(sales: DataFrame, groups: Collection[str]) -> DataFrame:
+    """What all time measures start from. ``sales`` are those of all dates, with ``_day`` and ``_net_revenue``."""
+    return aggregate(sales, [*groups, "_day"], _revenue=sum_amounts("_net_revenue"))
 
 
 def _counted_days(measure: str, star: Star, days: DataFrame, period_list: DataFrame) -> DataFrame:
@@ -58,26 +57,21 @@ def _counted_days(measure: str, star: Star, days: DataFrame, period_list: DataFr
 
 
 def _fill_periods(sparse: DataFrame, groups: Collection[str], period_list: DataFrame) -> DataFrame:
-    """Give each group that has sales a row for every period. It gathers at most one entry per calendar day."""
-    by_group = aggregate(
-        sparse,
-        groups,
-        _by_period="map_from_entries(collect_list((_period, _sums)))",
-        _has_sales="count(_sums.total_revenue) > 0",
-    )
-    listed = repeat_across(by_group.where("_has_sales") if groups else by_group, period_list)
+    """Give each group a row for every period. It gathers at most one entry per calendar day."""
+    by_group = aggregate(sparse, groups, _by_period="map_from_entries(collect_list((_period, _sums)))")
+    listed = repeat_across(by_group, period_list)
     dense = derive(project(listed, *groups, "_by_period", "inline(_periods)"), _sums="_by_period[_period]")
     shown = dense.where(f"_period <> {UNKNOWN_KEY} OR _sums.total_revenue IS NOT NULL")
     return project(shown, "* EXCEPT (_by_period, _sums)", "_sums.*")
 
 
 def revenue_over_time(
-    star: Star, measures: Collection[str], groups: Mapping[str, str], date_columns: Sequence[str]
+    star: Star, daily: DataFrame, measures: Collection[str], groups: Collection[str], date_columns: Sequence[str]
 ) -> DataFrame:
     """``total_revenue`` and the given time measures, for every selected period of each group.
 
-    ``groups`` maps column names to the other grouped attributes. A group appears if it has sales in
-    the selection.
+    ``groups`` are the other grouped columns. A group appears if any of these measures has a value for it, so one
+    that has stopped selling still shows its earlier revenue.
     """
     measures = ["total_revenue", *measures]
     periods = aggregate(
@@ -91,7 +85,7 @@ def revenue_over_time(
     bridge = union_tagged({name: _counted_days(name, star, days, period_list) for name in measures}, "_measure")
 
     sums = [sum_totals(f"if(_measure = '{name}', _revenue, NULL)") + f" AS {name}" for name in measures]
-    counted = _daily_revenue(star, groups).join(F.broadcast(bridge), "_day")
+    counted = daily.join(F.broadcast(bridge), "_day")
     sparse = aggregate(counted, [*groups, "_period"], _sums=f"struct({', '.join(sums)})")
 
     cumulative = {}
@@ -101,9 +95,9 @@ def revenue_over_time(
     return derive(_fill_periods(sparse, groups, period_list), **cumulative).drop("_period")
 
 
-def latest_year_growth(star: Star, groups: Mapping[str, str]) -> DataFrame:
+def latest_year_growth(daily: DataFrame, groups: Collection[str]) -> DataFrame:
     """Each group's latest year with sales, whatever dates are selected, and its growth on the year before."""
-    dated = _daily_revenue(star, groups).where(f"_day <> {UNKNOWN_KEY}")
+    dated = daily.where(f"_day <> {UNKNOWN_KEY}")
     yearly = aggregate(dated, [*groups, "_day DIV 10000 AS _year"], _revenue=sum_totals("_revenue"))
     by_year = "map_from_entries(collect_list((_year, _revenue)))"
     by_group = aggregate(yearly, groups, latest_sales_year="max(_year)", _by_year=by_year)

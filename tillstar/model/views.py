@@ -5,17 +5,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.numbers import exact_mean, or_zero, sum_amounts
 from tillstar.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
-from tillstar.model.facts import FACTS, RETURNS, REVIEWS, SALES
+from tillstar.model.facts import FACTS, RETURNS, REVIEWS, SALES, Fact
 from tillstar.model.star import Star, StoredStar, open_star
 from tillstar.operators.frames import aggregate, derive, project
 from tillstar.operators.scd import current_members
 from tillstar.sources.warehouse import Warehouse
 
 LAYER_OF_LOG = {"ingestion_log": "BRONZE", "silver_run_log": "SILVER", "gold_run_log": "GOLD"}
+_LAYER_CASES = " ".join(f"WHEN '{name}' THEN '{layer}'" for name, layer in LAYER_OF_LOG.items())
+LOG_COLUMNS = (
+    f"CASE log_name {_LAYER_CASES} END AS layer",
+    "run_id",
+    "object_name",
+    "started_at",
+    "ended_at",
+    "if(log_name = 'ingestion_log', rows_loaded, row_count) AS row_count",
+    "status",
+    "error_message",
+)
+
+SALE_ATTRIBUTES = {
+    "date": ["full_date", "year", "quarter", "month_num", "month_name", "year_month", "is_weekend"],
+    "customer": ["customer_id", "full_name", "city", "state", "country", "age_band", "gender"],
+    "product": ["product_id", "product_name", "category_name", "brand", "supplier_name"],
+    "campaign": ["campaign_name", "channel"],
+    "coupon": ["code", "discount_type"],
+}
+SALE_AMOUNTS = ("quantity", "gross_revenue", "discount_amt", "tax_amt", "net_revenue", "cost_amt", "gross_margin")
+SHOWN_AS = {"full_name": "customer_name", "code": "coupon_code"}
+
+DETAILS = ("customer_id", "full_name", "email", "city", "state", "country", "age_band", "gender", "signup_date")
+# A customer's lifetime figures: the fact, its column, and the aggregate of that column.
+ACTIVITY = {
+    "total_orders": (SALES, "order_id", "count(DISTINCT {})".format),
+    "total_revenue": (SALES, "net_revenue", sum_amounts),
+    "total_margin": (SALES, "gross_margin", sum_amounts),
+    "first_order_date": (SALES, "order_date", "min({})".format),
+    "last_order_date": (SALES, "order_date", "max({})".format),
+    "total_returns": (RETURNS, "customer_id", "count({})".format),
+    "total_refunds": (RETURNS, "refund_amount", sum_amounts),
+    "total_reviews": (REVIEWS, "customer_id", "count({})".format),
+    "avg_rating": (REVIEWS, "rating", exact_mean),
+}
 
 
 def stg_dim_customer(spark: SparkSession, source: str | Star) -> DataFrame:
@@ -30,60 +67,35 @@ def stg_dim_product(spark: SparkSession, source: str | Star) -> DataFrame:
 
 def sales_detail(spark: SparkSession, source: str | Star) -> DataFrame:
     """Every sale as one flat row, described by the versions that were valid when it was ordered."""
-    described_by = {
-        "date": ["full_date", "year", "quarter", "month_num", "month_name", "year_month", "is_weekend"],
-        "customer": ["customer_id", "full_name", "city", "state", "country", "age_band", "gender"],
-        "product": ["product_id", "product_name", "category_name", "brand", "supplier_name"],
-        "campaign": ["campaign_name", "channel"],
-        "coupon": ["code", "discount_type"],
-    }
-    attributes = [f"{dimension}.{column}" for dimension, columns in described_by.items() for column in columns]
-    amounts = ["quantity", "gross_revenue", "discount_amt", "tax_amt", "net_revenue", "cost_amt", "gross_margin"]
-    sales = open_star(spark, source).rows(SALES, *SALES.ids, *attributes, *amounts)
-    return sales.withColumnsRenamed({"full_name": "customer_name", "code": "coupon_code"})
-
-
-def customer_360(spark: SparkSession, source: str | Star) -> DataFrame:
+    attributes = [f"{dimension}.{column}" for dimension, columns in SALE_ATTRIBUTES.items() for column in columns]
+    return open_star(spark, source).rows(SALES, *SALES.ids, *attributes, *SALE_AMOUNTS).withColumnsRenamed(SHOWN_AS)
+
+
+def activity_in(fact: Fact, figures: Collection[str]) -> dict[str, str]:
+    """The aggregates for those of the lifetime ``figures`` that come from ``fact``."""
+    wanted = {name: figure for name, figure in ACTIVITY.items() if name in figures}
+    return {name: function(column) for name, (owner, column, function) in wanted.items() if owner is fact}
+
+
+def customer_360(spark: SparkSession, source: str | Star, figures: Collection[str] = tuple(ACTIVITY)) -> DataFrame:
     """One lifetime profile per customer: current details, and activity under all of their versions.
 
-    Each fact is reduced to one row per customer first, so that none multiplies another.
+    Each fact is reduced to one row per customer first, so that none multiplies another. Only what the
+    ``figures`` need is read.
     """
     star = open_star(spark, source)
-    sales = star.rows(SALES, "customer_id", "order_id", "net_revenue", "gross_margin", "order_date")
-    bought = aggregate(
-        sales.where("customer_id IS NOT NULL"),
-        ["customer_id"],
-        total_orders="count(DISTINCT order_id)",
-        total_revenue=sum_amounts("net_revenue"),
-        total_margin=sum_amounts("gross_margin"),
-        first_order_date="min(order_date)",
-        last_order_date="max(order_date)",
-    )
-    returns, reviews = star.rows(RETURNS, "customer_id", "refund_amount"), star.rows(REVIEWS, "customer_id", "rating")
-    returned = aggregate(returns, ["customer_id"], total_returns="count(*)", total_refunds=sum_amounts("refund_amount"))
-    reviewed = aggregate(reviews, ["customer_id"], total_reviews="count(*)", avg_rating=exact_mean("rating"))
-
-    details = ["customer_id", "full_name", "email", "city", "state", "country", "age_band", "gender", "signup_date"]
-    profiles = project(current_members(star.selected(CUSTOMER), CUSTOMER), *details)
-    for activity in bought, returned, reviewed:
-        profiles = profiles.join(activity, "customer_id", "left")
+    profiles = project(current_members(star.selected(CUSTOMER), CUSTOMER), *DETAILS)
+    for fact in FACTS.values():
+        if own := activity_in(fact, figures):
+            events = star.rows(fact, "customer_id", *(ACTIVITY[name][1] for name in own))
+            activity = aggregate(events.where("customer_id IS NOT NULL"), ["customer_id"], **own)
+            profiles = profiles.join(activity, "customer_id", "left")
     return derive(profiles, **{name: or_zero(name) for name in profiles.columns if name.startswith("total_")})
 
 
 def log_history(log: DataFrame) -> DataFrame:
     """Run log rows tagged by layer, with one row count: for bronze, that of the rows loaded."""
-    layers = " ".join(f"WHEN '{name}' THEN '{layer}'" for name, layer in LAYER_OF_LOG.items())
-    return project(
-        log,
-        f"CASE log_name {layers} END AS layer",
-        "run_id",
-        "object_name",
-        "started_at",
-        "ended_at",
-        "if(log_name = 'ingestion_log', rows_loaded, row_count) AS row_count",
-        "status",
-        "error_message",
-    )
+    return project(log, *LOG_COLUMNS)
 
 
 def run_history(spark: SparkSession, source: str | Star) -> DataFrame:

@@ -30,6 +30,8 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 def aggregate(rows: DataFrame, by: Iterable[str], /, **columns: str) -> DataFrame:
     """One row per value of ``by``, or exactly one row if ``by`` is empty."""
+    if not columns:
+        return project(rows, *by).distinct()
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, _named(columns)))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.casts import literal
 from tillstar.functions.numbers import as_total, or_zero, percent, sum_amounts, sum_totals
-from tillstar.measures.evaluate import evaluate
-from tillstar.model.calendar import FIRST_DAY, LAST_DAY
+from tillstar.measures.catalog import base_measures
+from tillstar.measures.evaluate import inputs_of
+from tillstar.model.calendar import DATE
 from tillstar.model.dimensions import CAMPAIGN, COUPON, CUSTOMER, DIMENSIONS, PRODUCT
 from tillstar.model.facts import FACTS, SALES
 from tillstar.model.star import Star, open_star
@@ -96,14 +97,16 @@ def orphan_rates(
 
 def date_coverage(spark: SparkSession, source: str | Star) -> DataFrame:
     """The span of the order dates, and how many orders the calendar cannot place."""
+    star = open_star(spark, source)
+    ends = aggregate(star.dimension(DATE), [], first_day="min(full_date)", last_day="max(full_date)")
     span = aggregate(
-        open_star(spark, source).silver("orders", "order_date"),
+        repeat_across(star.silver("orders", "order_date"), ends),
         [],
         first_order_date="min(order_date)",
         last_order_date="max(order_date)",
         total_orders="count(*)",
-        before_calendar=f"count_if(date(order_date) < {literal(FIRST_DAY)})",
-        after_calendar=f"count_if(date(order_date) > {literal(LAST_DAY)})",
+        before_calendar="count_if(date(order_date) < first_day)",
+        after_calendar="count_if(date(order_date) > last_day)",
         undated="count_if(order_date IS NULL)",
     )
     return derive(span, covered="before_calendar + after_calendar = 0")
@@ -111,19 +114,20 @@ def date_coverage(spark: SparkSession, source: str | Star) -> DataFrame:
 
 def sales_control_totals(spark: SparkSession, source: str | Star) -> DataFrame:
     """Four totals taken straight from the sales. The query fails if the measures of the same names differ."""
-    star = open_star(spark, source)
-    totals = aggregate(
-        star.rows(SALES, "net_revenue", "gross_margin", "order_id", "quantity"),
-        [],
-        total_revenue="sum(net_revenue)",
-        gross_margin="sum(gross_margin)",
-        total_orders="count(DISTINCT order_id)",
-        total_quantity="sum(quantity)",
-    )
-    figures = f"struct({', '.join(f'{or_zero(name)} AS {name}' for name in totals.columns)})"
-    both = repeat_across(totals, project(evaluate(star, totals.columns), measured=figures))
+    plain = {
+        "total_revenue": "sum(_net_revenue)",
+        "gross_margin": "sum(_gross_margin)",
+        "total_orders": "count(DISTINCT _order_id)",
+        "total_quantity": "sum(_quantity)",
+    }
+    measures = base_measures(plain)
+    measured = f"struct({', '.join(f'{measure.expression()} AS {name}' for name, measure in measures.items())})"
+    inputs = {f"_{column}": column for column in ("net_revenue", "gross_margin", "order_id", "quantity")}
+    sales = open_star(spark, source).rows(SALES, **inputs | inputs_of(measures))
+    both = aggregate(sales, [], **plain, measured=measured)
+    agree = " AND ".join(f"{or_zero(name)} = {or_zero(f'measured.{name}')}" for name in plain)
     mismatch = "raise_error('The measures do not match the control totals: ' || to_json(measured))"
-    return both.where(f"if({figures} = measured, true, {mismatch})").drop("measured")
+    return both.where(f"if({agree}, true, {mismatch})").drop("measured")
 
 
 def fact_control_totals(star: Star) -> DataFrame:

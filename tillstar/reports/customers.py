@@ -37,9 +37,10 @@ def customers_by_geography(spark: SparkSession, source: str | Star) -> DataFrame
 
 def top_customers_lifetime(spark: SparkSession, source: str | Star, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest lifetime revenue."""
-    shown = ["customer_id", "full_name", "country", "total_orders", "total_revenue", "total_returns", "avg_rating"]
-    best = top_k(customer_360(spark, source), [F.desc("total_revenue"), F.asc("customer_id")], k, "revenue_rank")
-    return project(best, "revenue_rank", *shown)
+    figures = ["total_orders", "total_revenue", "total_returns", "avg_rating"]
+    order = [F.desc("total_revenue"), F.asc("customer_id")]
+    best = top_k(customer_360(spark, source, figures), order, k, "revenue_rank")
+    return project(best, "revenue_rank", "customer_id", "full_name", "country", *figures)
 
 
 def customer_leaderboard(spark: SparkSession, source: str | Star) -> DataFrame:

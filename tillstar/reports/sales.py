@@ -69,10 +69,12 @@ def revenue_trend(spark: SparkSession, source: str | Star) -> DataFrame:
 def revenue_running_total(
     spark: SparkSession, source: str | Star, first: date = date(2024, 7, 1), last: date = date(2025, 6, 30)
 ) -> DataFrame:
-    """Each category's cumulative revenue between two dates, beside measures that look outside them."""
+    """The cumulative revenue of each category that sold between two dates, beside measures that look outside them."""
     measures = ["total_revenue", "revenue_running_total", "revenue_ytd", "revenue_prior_month"]
     selection = {"date.full_date": lambda day: day.between(first, last)}
-    return evaluate(open_star(spark, source), measures, ["product.category_name", "date.year_month"], selection)
+    months = evaluate(open_star(spark, source), measures, ["product.category_name", "date.year_month"], selection)
+    has_sold = "count(total_revenue) OVER (PARTITION BY category_name) > 0"
+    return derive(months, _has_sold=has_sold).where("_has_sold").drop("_has_sold")
 
 
 def revenue_yoy_by_year(spark: SparkSession, source: str | Star) -> DataFrame:
