@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, frame, settings
-from tillstar.operators import joins, keysets
+from tillstar.operators import joins
 from tillstar.operators.changes import apply_changes, diff_rows, newer_rows, signed_rows
 from tillstar.operators.cleanse import conform_types, dedup_latest, normalize_columns
 from tillstar.operators.hierarchy import hierarchy_flatten, hierarchy_rollup
@@ -52,10 +52,10 @@ def test_null_keys_match_nothing_not_even_their_stand_ins(spark):
     assert_same_rows(found.select("n", "name"), [(1, "zero"), (2, None), (3, None)])
 
 
-@pytest.mark.parametrize("slotted_members", [0, 1, 100])
+@pytest.mark.parametrize("long_history", [1, 100, 1000])
 @pytest.mark.parametrize("cuts", ["own", "unrelated", "one instant"])
-def test_point_in_time_join_wherever_histories_are_cut(spark, monkeypatch, slotted_members, cuts):
-    monkeypatch.setattr(joins, "MAX_SLOTTED_MEMBERS", slotted_members)
+def test_point_in_time_join_wherever_histories_are_cut(spark, monkeypatch, long_history, cuts):
+    monkeypatch.setattr(joins, "LONG_HISTORY", long_history)
     dice, start = random.Random(3), datetime(2024, 1, 1)
     versions = []
     for member, changes in {1: 300, 2: 40, 3: 2, 4: 0}.items():
@@ -91,16 +91,10 @@ def test_aggregates_line_up_on_null_keys(spark):
     assert_same_rows(repeat_across(sold, returned.agg(F.sum("returned").alias("all"))), [("a", 1, 7), (None, 2, 7)])
 
 
-@pytest.mark.parametrize("limit, words, sieved", [(1000, 2**20, 1000), (0, 2**20, 1000), (0, 1, 1000), (0, 2**20, 0)])
-def test_key_sets_are_exact_on_both_sides_of_each_limit(spark, monkeypatch, limit, words, sieved):
-    monkeypatch.setattr(keysets, "MAX_BITMAP_KEYS", sieved)
-    monkeypatch.setattr(keysets, "MAX_BROADCAST_KEYS", limit)
-    monkeypatch.setattr(keysets, "BITMAP_WORDS", words)
-    rows = [(number, text) for number in [None, *range(200)] for text in ("a", None)] * 2
-    wanted = [(None, "a"), (7, None), (7, None), (999, "a"), *[(number, "a") for number in range(0, 200, 3)]]
-    table, keys = frame(spark, "number bigint, text string", rows), frame(spark, "number int, text string", wanted)
-    assert_same_rows(keysets.keep_keys(table, keys), [row for row in rows if row in wanted])
-    assert_same_rows(keysets.drop_keys(table, keys), [row for row in rows if row not in wanted])
+def test_every_long_history_gets_time_slots_however_many_there_are(spark):
+    moment = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id DIV 25000))"
+    changes = spark.range(25_000 * (joins.LONG_HISTORY + 1)).selectExpr("id % 25000", moment)
+    assert joins._slot_grids(changes).count() == 25_000
 
 
 def test_a_diff_turns_the_old_rows_into_the_new(spark):

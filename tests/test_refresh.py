@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 from functools import partial
+from threading import Barrier
 
 import pytest
 
@@ -12,9 +13,8 @@ from tillstar.model.dimensions import DIMENSIONS
 from tillstar.model.facts import FACTS, SALES
 from tillstar.model.star import StoredStar
 from tillstar.model.views import log_history
-from tillstar.operators import keysets
 from tillstar.operators.frames import derive
-from tillstar.plans import stages, tables
+from tillstar.plans import jobs, stages, tables
 from tillstar.plans.incremental import apply_new_loads, ingest_new_loads
 from tillstar.plans.refresh import RefreshFailed, refresh, remaining_stages
 from tillstar.plans.stages import History, Stage, StageFailed, load_facts, logged, refresh_silver, run_tables
@@ -68,7 +68,7 @@ def failed_tables(warehouse, runs):
 def test_a_second_refresh_changes_no_count_and_no_key(spark, warehouse, landing):
     first = refresh(warehouse, landing)
     keys = surrogate_keys(warehouse)
-    second = refresh(warehouse, landing, facts_by_day=True)
+    second = refresh(warehouse, landing, facts_by_month=False)
 
     assert surrogate_keys(warehouse) == keys
     assert_facts_are_right(warehouse, landing)
@@ -107,6 +107,8 @@ def test_a_restart_resumes_at_the_failed_stage_and_ends_with_the_same_star(wareh
     with failing_writes("bronze/payments"), pytest.raises(RefreshFailed) as first:
         refresh(warehouse, landing)
     assert failed_tables(warehouse, first.value.runs) == {"PAYMENTS"}
+    failed_load = warehouse.run_log.read().where("status = 'FAILED'").select("rows_extracted", "rows_loaded")
+    assert_same_rows(failed_load, [(landing.count("payments"), 0)])
     assert warehouse.run_log.read().count() == 14 and remaining_stages(warehouse) == list(Stage)
 
     with failing_writes("dim_product"), pytest.raises(RefreshFailed) as second:
@@ -160,6 +162,20 @@ def test_the_log_is_merged_into_one_file_now_and_then(warehouse, monkeypatch):
     assert_same_rows(warehouse.run_log.read().select("row_count"), [(0,), (1,), (2,), (3,)])
 
 
+def test_stages_that_end_together_both_reach_the_log(spark, warehouse, landing, monkeypatch):
+    together, make_frame = Barrier(2, timeout=300), stages.literal_frame
+
+    def in_step(session, entries, schema):
+        if not entries[0]["run_id"].startswith(Stage.FACTS.value):
+            together.wait()
+        return make_frame(session, entries, schema)
+
+    monkeypatch.setattr(stages, "literal_frame", in_step)
+    assert jobs.gold_facts_load(spark, landing.folder, warehouse.root).where("status = 'SUCCESS'").count() == 6
+    per_stage = warehouse.run_log.read().selectExpr("substring_index(run_id, '_', 1) AS stage").groupBy("stage").count()
+    assert_same_rows(per_stage, [("silver", 7), ("golddim", 5), ("goldfact", 6)])
+
+
 def test_single_tables_are_rebuilt_in_place(spark, warehouse, landing):
     refresh(warehouse, landing.loads(before=datetime(2025, 1, 1)))
     refresh(warehouse, landing, [Stage.BRONZE])
@@ -177,12 +193,17 @@ def test_an_interrupted_ingest_appends_no_row_twice(warehouse, landing):
     assert_same_rows(warehouse.bronze("order_items").read(), landing.read("order_items"))
 
 
-def test_increments_on_a_refreshed_warehouse_equal_a_full_refresh(spark, warehouse, sample_dir):
+def test_increments_on_a_refreshed_warehouse_equal_a_full_refresh(spark, warehouse, sample_dir, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.warehouse.KEYS_PER_RANGE", 1000)
     landing = Landing(spark, sample_dir)
-    refresh(warehouse, landing.loads(before=datetime(2025, 3, 1)), facts_by_day=True)
+    refresh(warehouse, landing.loads(before=datetime(2025, 3, 1)))
     keys = surrogate_keys(warehouse)
     apply_new_loads(warehouse, landing.loads(before=datetime(2026, 6, 28)))
+    lines = [warehouse.silver("order_items"), warehouse.gold(SALES.table)]
+    files = [set(table.read().inputFiles()) for table in lines]
     last_nights = log_history(logged(warehouse, *apply_new_loads(warehouse, landing)))
+    for table, before in zip(lines, files):
+        assert len(before.intersection(table.read().inputFiles())) > len(before) / 2
 
     assert_facts_are_right(warehouse, landing)
     assert keys < surrogate_keys(warehouse)
@@ -194,8 +215,7 @@ def test_increments_on_a_refreshed_warehouse_equal_a_full_refresh(spark, warehou
         assert warehouse.gold(name).last_changes().isEmpty()
 
 
-def test_increments_catch_up_after_failures_even_without_broadcast_keys(warehouse, landing, monkeypatch):
-    monkeypatch.setattr(keysets, "MAX_BROADCAST_KEYS", 100)
+def test_increments_catch_up_after_failures(warehouse, landing):
     apply_new_loads(warehouse, landing.loads(before=datetime(2024, 1, 1)))
     for year, victim in {2025: "dim_product", 2026: SALES.table}.items():
         with failing_writes(victim), pytest.raises(StageFailed):

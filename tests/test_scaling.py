@@ -6,16 +6,20 @@ from datetime import datetime
 import pytest
 
 from tests.helpers import settings
+from tillstar.measures.evaluate import evaluate
 from tillstar.model.assembly import build_fact
 from tillstar.model.facts import FACTS, SALES
 from tillstar.model.star import StoredStar, open_star
+from tillstar.model.views import publish_views
 from tillstar.operators.cleanse import dedup_latest
 from tillstar.operators.frames import aggregate, project
 from tillstar.operators.joins import header_join, key_lookup, point_in_time_join
 from tillstar.operators.skew import hot_keys
 from tillstar.plans.refresh import refresh
+from tillstar.quality.star_checks import sales_control_totals
+from tillstar.reports.customers import customer_kpis, customers_by_geography, top_customers_lifetime
 from tillstar.reports.marketing import revenue_by_channel
-from tillstar.reports.sales import monthly_revenue_margin
+from tillstar.reports.sales import executive_kpis, monthly_revenue_margin, sales_measures
 from tillstar.session import materialize
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Table, Warehouse
@@ -50,7 +54,7 @@ def events(spark):
 def join_events(events, how, salted):
     ids = events.sparkSession.range(10_000)
     members = dedup_latest(project(ids, member="id % 5000", load="id"), ["member"], "load")
-    hot = hot_keys(events, {"owner": ids})["owner"] if salted else ()
+    hot = hot_keys(events, {"owner": ids})["owner"] if salted else None
     if how == "header":
         return header_join(events, members.withColumnRenamed("member", "owner"), "owner", "event", hot)
     if how == "lookup":
@@ -71,10 +75,10 @@ def test_no_task_of_a_join_gets_the_hot_key_or_all_null_keys(spark, events, how,
 
 
 def test_hot_keys_are_sought_only_where_the_other_side_cannot_be_broadcast(spark, events):
-    few, many = spark.range(10), spark.range(10**9)
-    assert hot_keys(events, {"owner": few, "event": few}) == {"owner": set(), "event": set()}
-    assert hot_keys(events, {"owner": many, "event": many}) == {"owner": {7}, "event": set()}
-    assert hot_keys(events.where("event = 0"), {"owner": many}) == {"owner": set()}
+    few, many, a_third = spark.range(10), spark.range(10**9), pytest.approx(1 / 3, abs=0.03)
+    assert hot_keys(events, {"owner": few, "event": few}) == {"owner": {}, "event": {}}
+    assert hot_keys(events, {"owner": many, "event": many}) == {"owner": {7: a_third}, "event": {}}
+    assert hot_keys(events.where("event = 0"), {"owner": many}) == {"owner": {}}
 
 
 @pytest.mark.parametrize("fact", FACTS.values(), ids=FACTS)
@@ -98,16 +102,48 @@ def test_a_span_of_loads_reaches_the_scan(spark, sample_dir, capsys):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_loaded_at", plan_of(recent, capsys))
 
 
-def test_reading_an_upserted_table_shuffles_nothing(spark, tmp_path, capsys):
+def test_reading_an_upserted_table_is_a_plain_scan(spark, tmp_path, capsys):
     table = Table(spark, str(tmp_path))
     for start in range(3):
         table.upsert(spark.range(start, 10).selectExpr("id", f"{start} AS value"), ["id"])
     with settings(spark, AS_IF_HUGE):
-        assert "hashpartitioning" not in plan_of(table.read(), capsys)
+        assert not re.search("Join|Exchange|Union", plan_of(table.read(), capsys))
 
 
-def test_a_date_selection_skips_the_folders_of_other_days(spark, messy_dir, capsys):
-    warehouse = Warehouse.at(spark)
-    refresh(warehouse, Landing(spark, messy_dir), facts_by_day=True)
-    sales = StoredStar(warehouse).where({"date.year": 2025}).rows(SALES, "net_revenue")
-    assert re.search(r"PartitionFilters: .*dynamicpruning", plan_of(sales, capsys))
+@pytest.mark.parametrize("report", [executive_kpis, customers_by_geography, customer_kpis, sales_measures])
+def test_order_lines_are_reduced_before_rows_are_copied(spark, sample_dir, report):
+    plan = report(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    steps = re.findall(r"- (Expand|Aggregate|Join)\b(.*)", plan)
+    for (step, columns), (below, _) in zip(steps, steps[1:]):
+        assert step != "Expand" or (below == "Aggregate" and "_order_id" not in columns)
+
+
+def test_sales_are_built_once_and_with_no_needless_lookup(spark, sample_dir, capsys):
+    assert "raw_products" not in plan_of(top_customers_lifetime(spark, sample_dir), capsys)
+    assert plan_of(sales_control_totals(spark, sample_dir), capsys).count("raw_order_items") == 1
+    measures = ["total_orders", "revenue_py", "revenue_yoy_latest_year"]
+    assert "raw_order_items" not in plan_of(evaluate(open_star(spark, sample_dir), measures, ["date.year"]), capsys)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(spark, messy_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = Warehouse.at(session)
+    refresh(warehouse, Landing(session, messy_dir))
+    return warehouse
+
+
+def test_a_date_selection_skips_the_folders_of_other_months(without_broadcasts, capsys):
+    sales = StoredStar(without_broadcasts).where({"date.year": 2025}).rows(SALES, "net_revenue")
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(_month", plan_of(sales, capsys))
+
+
+def test_views_are_salted_by_the_stored_hot_keys_without_running_a_job(without_broadcasts, capsys):
+    session = without_broadcasts.spark
+    jobs = session.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    with settings(session, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}):
+        before = jobs()
+        publish_views(StoredStar(without_broadcasts))
+    assert jobs() == before
+    assert "_salt" in plan_of(session.table("vw_sales_detail"), capsys)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_matches_sql, assert_same_rows, failing_writes
 from tests.shop import landed, messy_rows, write_shop
+from tillstar.sources import warehouse
 from tillstar.sources.landing import Landing
 from tillstar.sqlspec import statement
 from tillstar.streaming.tables import CustomerHistoryStream, SilverStream
@@ -42,7 +43,7 @@ class Inbox:
     "job, names, result, victims",
     [
         (SilverStream, ["orders"], "silver_orders", ["orders"]),
-        (CustomerHistoryStream, ["customers"], "dim_customer", ["landed", "dim_customer"]),
+        (CustomerHistoryStream, ["customers"], "dim_customer", ["customers", "dim_customer"]),
         (SessionTrafficStream, ["web_sessions"], "hourly_traffic", ["web_sessions", "hourly_traffic"]),
         (
             DailyRevenueStream,
@@ -52,7 +53,8 @@ class Inbox:
         ),
     ],
 )
-def test_shuffled_repeated_and_interrupted_deliveries(spark, tmp_path, job, names, result, victims):
+def test_shuffled_repeated_and_interrupted_deliveries(spark, tmp_path, monkeypatch, job, names, result, victims):
+    monkeypatch.setattr(warehouse, "KEYS_PER_RANGE", 32)
     rows = {name: messy_rows(seed=11)[name] for name in names}
     for records in rows.values():
         random.Random(2).shuffle(records)

@@ -1,5 +1,6 @@
 """Stored tables, scratch space and the readers of landed files."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame
-from tillstar.session import materialize, scratch_path
+from tillstar.session import materialize, scratch_path, side_by_side
 from tillstar.sources import warehouse
 from tillstar.sources.files import Location
 from tillstar.sources.landing import Landing
@@ -27,7 +28,7 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_view(spark
     table.replace(earlier.selectExpr("id + 10 AS id"))
     assert_same_rows(table.read(), [(10,), (11,), (12,)])
     assert_same_rows(earlier, [(0,), (1,), (2,)])
-    assert [Path(folder).name for folder in table.unused_folders()] == [Path(earlier.inputFiles()[0]).parent.name]
+    assert [Path(folder).name for folder in table.unused_folders()] == [Path(earlier.inputFiles()[0]).parents[1].name]
 
 
 def test_a_failed_write_leaves_neither_rows_nor_marks(spark, table):
@@ -46,32 +47,57 @@ def test_a_failed_write_leaves_neither_rows_nor_marks(spark, table):
     assert table.marks() == {"id": "1", "batch": 0}
 
 
-def test_a_high_water_mark_never_falls(spark, table, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_PIECES", 3)
+def test_a_high_water_mark_never_falls(spark, table):
     for ids, mark in [((0, 0), None), ((0, 10), "9"), ((10, 101), "100"), ((20, 30), "100"), ((0, 0), "100")]:
         table.append(spark.range(*ids), high_water="id")
-        assert table.marks()["id"] == mark and table.pieces() <= 3
+        assert table.marks()["id"] == mark
     assert table.compact() == 111 and table.marks()["id"] == "100"
 
 
-def test_upserts_write_only_their_rows_and_are_folded_in_from_time_to_time(spark, table, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_PIECES", 4)
-    expected = {}
-    for batch in [{1: "a", 2: "a", 9: None}, {None: "b"}, {1: None}, {1: "c"}, {2: None, None: "d"}, {}, {None: None}]:
+@pytest.mark.parametrize("keys_per_range", [1, 2**22])
+def test_upserts_insert_update_and_delete_in_any_ranges(spark, table, monkeypatch, keys_per_range):
+    monkeypatch.setattr(warehouse, "KEYS_PER_RANGE", keys_per_range)
+    expected, extremes = {}, {-(2**63): "e", 2**63 - 1: "e"}
+    batches = [{1: "a", 2: "a", 9: None}, {None: "b"}, {1: None}, {1: "c"}, {2: None, None: "d"}, {}, {None: None}]
+    for batch in [*batches, {1: None}, extremes, extremes | {0: "f"}]:
         changes = frame(spark, PAIRS, batch.items()).withColumn("_change", F.when(F.isnull("value"), "DELETE"))
-        assert table.upsert(changes, ["id"]) <= len(batch)
+        assert table.upsert(changes, ["id"]) == len(batch)
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert_same_rows(table.read(), expected.items())
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+        assert_same_rows(table.matching(changes.select("id")), [row for row in batch.items() if row[1]])
 
 
-@pytest.mark.parametrize("rows, pieces", [(10_000, 4), (10, 2)])
-def test_a_table_is_rewritten_only_once_its_changes_are_bulky(spark, table, monkeypatch, rows, pieces):
-    monkeypatch.setattr(warehouse, "MIN_CHANGE_SETS", 2)
-    table.replace(spark.range(rows))
-    for _ in range(3):
-        table.upsert(spark.range(2), ["id"])
-    assert (table.pieces(), table.read().count()) == (pieces, rows)
+def test_a_small_batch_leaves_the_other_ranges_unread_and_unwritten(spark, table, monkeypatch):
+    monkeypatch.setattr(warehouse, "KEYS_PER_RANGE", 500)
+    table.upsert(spark.range(10_000).selectExpr("id", "'old' AS value"), ["id"])
+    before, batch = set(table.read().inputFiles()), frame(spark, PAIRS, [(5000, "new")])
+    (touched,) = set(table.matching(batch.select("id")).inputFiles())
+    others = {path: path.read_bytes() for path in (Path(file.removeprefix("file://")) for file in before - {touched})}
+    assert len(others) > 10
+
+    # These files are spoilt on purpose, so that reading any of them fails.
+    for path in others:
+        path.write_bytes(b"not parquet")
+    table.upsert(batch, ["id"])
+    assert_same_rows(table.matching(batch.select("id")), batch)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert before - set(table.read().inputFiles()) == {touched}
+    assert_same_rows(table.read().groupBy("value").count(), [("old", 9999), ("new", 1)])
+    assert str(Path(touched.removeprefix("file://")).parent) in table.unused_folders()
+
+
+def test_new_keys_open_new_ranges(spark, table, monkeypatch):
+    monkeypatch.setattr(warehouse, "KEYS_PER_RANGE", 500)
+    table.replace(spark.range(10), key="id")
+    table.upsert(spark.range(5, 5000), ["id"])
+    assert table.pieces() > 5 and table.read().count() == 5000
+
+
+def test_threads_take_turns_at_a_table(spark, table):
+    side_by_side(spark, [partial(table.append, spark.range(start, start + 1)) for start in range(8)])
+    assert_same_rows(table.read(), spark.range(8))
 
 
 def test_rows_with_other_columns_are_refused(spark, table):

@@ -6,6 +6,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.measures.catalog import MEASURES
 from tillstar.measures.evaluate import evaluate
 from tillstar.model import views
+from tillstar.model.calendar import FIRST_DAY, LAST_DAY
 from tillstar.model.star import Star, open_star
 from tillstar.operators.frames import literal_frame
 from tillstar.plans.incremental import apply_new_loads
@@ -61,8 +63,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         _sources(spark, args),
         remaining_stages(warehouse) if args.restart else chosen,
         history=History(args.history),
-        facts_by_day=args.facts_by_day,
+        facts_by_month=not args.flat_facts,
         fail_fast=not args.keep_going,
+        days=(args.first_day, args.last_day),
+        database=args.database,
     )
     return views.log_history(logged(warehouse, *done)).orderBy("started_at")
 
@@ -70,7 +74,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Carry only the new loads into the warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    done = apply_new_loads(warehouse, _sources(spark, args))
+    done = apply_new_loads(warehouse, _sources(spark, args), database=args.database)
     return views.log_history(logged(warehouse, *done)).orderBy("started_at")
 
 
@@ -128,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="root folder of the warehouse")
 
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--database", help="register the gold tables and views in this database of Spark's catalog")
+
     star = argparse.ArgumentParser(add_help=False)
     star.add_argument("source", help="warehouse root or landing folder")
     star.add_argument("--where", action="append", default=[], metavar="ATTRIBUTE=VALUE", help="may be repeated")
@@ -141,14 +148,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    nightly = command(_refresh, sources, warehouse)
+    nightly = command(_refresh, sources, warehouse, catalog)
     which = nightly.add_mutually_exclusive_group()
     which.add_argument("--stages", nargs="+", choices=[stage.name.lower() for stage in Stage])
     which.add_argument("--restart", action="store_true", help="start at the stage that failed last time")
     nightly.add_argument("--history", choices=[mode.value for mode in History], default=History.BY_LOAD.value)
-    nightly.add_argument("--facts-by-day", action="store_true", help="partition the facts by date key")
+    nightly.add_argument("--flat-facts", action="store_true", help="do not partition the facts by month")
+    nightly.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY, help="start of the calendar")
+    nightly.add_argument("--last-day", type=date.fromisoformat, default=LAST_DAY, help="end of the calendar")
     nightly.add_argument("--keep-going", action="store_true", help="run later stages after one has failed")
-    command(_update, sources, warehouse)
+    command(_update, sources, warehouse, catalog)
     stream = command(_stream)
     stream.add_argument("landing", help="landing folder in which each table is a folder of files")
     stream.add_argument("folder", help="where the job keeps its tables and its progress")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from typing import NamedTuple, Protocol
 
@@ -15,6 +16,7 @@ from tillstar.model.facts import UNIT_COST, Fact, joined_name
 from tillstar.operators.frames import project
 from tillstar.operators.joins import header_join, key_lookup, point_in_time_join
 from tillstar.operators.scd import Dimension
+from tillstar.operators.skew import Shares
 from tillstar.sources.catalog import SOURCES
 
 
@@ -32,7 +34,7 @@ class Inputs(Protocol):
 
     def members(self, dimension: Dimension, wanted: Collection[str]) -> Members: ...
 
-    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]: ...
+    def hot_keys(self, name: str, *columns: str) -> dict[str, Shares]: ...
 
 
 def as_joined(members: DataFrame, dimension: Dimension, columns: Collection[str]) -> DataFrame:
@@ -60,7 +62,7 @@ class _Assembly:
     def __init__(self, fact: Fact, inputs: Inputs, wanted: dict[Dimension, list[str]]) -> None:
         self.fact, self.inputs, self.wanted = fact, inputs, wanted
         self.pending = [dimension for dimension in fact.dimensions if dimension in wanted and dimension is not DATE]
-        self.hot: dict[str, frozenset] = {}
+        self.hot: dict[str, Shares] = {}
 
     def events(self) -> DataFrame:
         """The fact's cleaned rows beside their parents and their members."""
@@ -83,7 +85,10 @@ class _Assembly:
         if self.hot.get(key) and (onward := self._still_to_join(columns)):
             hot_parents = table.where(F.col(key).isin(*self.hot[key])).collect()
             for column in onward:
-                self.hot[column] |= {parent[column] for parent in hot_parents} - {None}
+                shares = Counter(self.hot[column])
+                for parent in hot_parents:
+                    shares[parent[column]] += self.hot[key][parent[key]]
+                self.hot[column] = {value: share for value, share in shares.items() if value is not None}
         return rows
 
     def _still_to_join(self, columns: list[str]) -> list[str]:
@@ -103,7 +108,7 @@ class _Assembly:
         members, at = self.inputs.members(dimension, self.wanted[dimension]), self.fact.event_time
         validity = ["valid_from", "valid_to"] if dimension.versioned else []
         candidates = as_joined(members.rows, dimension, [dimension.id, *validity, *self.wanted[dimension]])
-        member, hot = joined_name(dimension, dimension.id), self.hot.get(dimension.id, ())
+        member, hot = joined_name(dimension, dimension.id), self.hot.get(dimension.id)
         if dimension is DATE:
             return rows.join(candidates, F.expr(f"date({at}) = {member}"), "left")
         if not dimension.versioned:

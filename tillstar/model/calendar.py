@@ -13,6 +13,8 @@ from tillstar.operators.scd import UNKNOWN_KEY, Dimension, unknown_member
 
 FIRST_DAY, LAST_DAY = date(2022, 1, 1), date(2028, 12, 31)
 UNKNOWN = "Unknown"
+# The column by which stored facts are partitioned.
+MONTH = "_month"
 
 DAY_ATTRIBUTES = {
     "year": "bigint(year(full_date))",
@@ -51,6 +53,11 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
     return days.unionByName(unknown_member(days, DATE))
 
 
+def month_of(key: str) -> str:
+    """A date key's month as ``yyyymm``; 0 for the unknown day."""
+    return f"({key} DIV 100)"
+
+
 def date_key(moment: str) -> str:
     """The calendar's key for a moment, without a join; -1 if it is null or outside the calendar."""
     inside = f"date({moment}) >= {literal(FIRST_DAY)} AND date({moment}) <= {literal(LAST_DAY)}"

@@ -6,7 +6,7 @@ so ties are settled on the raw values and only the surviving rows pay for text h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from tillstar.functions.numbers import as_amount, as_price, clamp_min, null_out_
 from tillstar.functions.text import lower_case, title_case, trimmed, upper_case
 from tillstar.operators.cleanse import LOADED_AT, PRECEDENCE, ColumnRules, conform_types, dedup_latest, standardize
 from tillstar.operators.frames import project
-from tillstar.sources.catalog import SOURCES
+from tillstar.sources.catalog import SOURCES, Source
 
 # What a cleaned order line earns. Tax is not revenue.
 NET_REVENUE = "(quantity * unit_price - discount)"
@@ -109,32 +109,50 @@ RULES = {
 }
 
 
-def silver_columns(name: str) -> list[str]:
+@dataclass(frozen=True)
+class Rulebook:
+    """The declared sources and their rules. A source without rules is only typed and deduplicated."""
+
+    sources: Mapping[str, Source]
+    rules: Mapping[str, Rules]
+
+    def rules_of(self, name: str) -> Rules:
+        return self.rules.get(name, Rules({}))
+
+
+SHOP = Rulebook(SOURCES, RULES)
+
+
+def silver_columns(name: str, book: Rulebook = SHOP) -> list[str]:
     """The columns of a cleaned table, ending with the three audit columns of its load."""
-    columns, derived = SOURCES[name].schema.fieldNames(), RULES[name].derived
+    columns, derived = book.sources[name].schema.fieldNames(), book.rules_of(name).derived
     if derived:
         columns.insert(columns.index(derived.after) + 1, derived.name)
     return columns
 
 
-def is_valid(name: str) -> str:
+def is_valid(name: str, book: Rulebook = SHOP) -> str:
     """Whether a landed row may be kept: it has a key, and passes its source's rule."""
-    return f"{SOURCES[name].key} IS NOT NULL AND ({RULES[name].valid})"
+    return f"{book.sources[name].key} IS NOT NULL AND ({book.rules_of(name).valid})"
 
 
-def validate_rows(name: str, landed: DataFrame) -> DataFrame:
+def validate_rows(name: str, landed: DataFrame, book: Rulebook = SHOP) -> DataFrame:
     """The valid landed rows, with the declared types."""
-    return conform_types(landed, SOURCES[name].schema).where(is_valid(name))
+    return conform_types(landed, book.sources[name].schema).where(is_valid(name, book))
 
 
-def _standard_form(name: str, winners: DataFrame, columns: Sequence[str]) -> DataFrame:
-    rules = RULES[name]
+def _standard_form(rules: Rules, winners: DataFrame, columns: Sequence[str]) -> DataFrame:
     computed = {rules.derived.name: f"{rules.derived.value} AS {rules.derived.name}"} if rules.derived else {}
     return project(standardize(winners, rules.columns), *[computed.get(column, column) for column in columns])
 
 
 def clean(
-    name: str, landed: DataFrame, columns: Sequence[str] = (), per_load: bool = False, keep_precedence: bool = False
+    name: str,
+    landed: DataFrame,
+    columns: Sequence[str] = (),
+    per_load: bool = False,
+    keep_precedence: bool = False,
+    book: Rulebook = SHOP,
 ) -> DataFrame:
     """The cleaned table: one row per key, or with ``per_load`` one per key and load.
 
@@ -143,10 +161,10 @@ def clean(
 
     ``keep_precedence`` adds the raw values by which each row won, for comparison with other batches.
     """
-    every = silver_columns(name)
+    source, every = book.sources[name], silver_columns(name, book)
     columns = columns or every
     deciding = every[: 1 + max(every.index(column) for column in columns if column != LOADED_AT)]
-    compared = [column for column in SOURCES[name].schema.names if column in deciding or column == LOADED_AT]
-    key = [SOURCES[name].key, *([LOADED_AT] if per_load else [])]
-    winners = dedup_latest(project(validate_rows(name, landed), *compared), key, keep_precedence=keep_precedence)
-    return _standard_form(name, winners, [*columns, *([PRECEDENCE] if keep_precedence else [])])
+    compared = [column for column in source.schema.names if column in deciding or column == LOADED_AT]
+    key = [source.key, *([LOADED_AT] if per_load else [])]
+    winners = dedup_latest(project(validate_rows(name, landed, book), *compared), key, keep_precedence=keep_precedence)
+    return _standard_form(book.rules_of(name), winners, [*columns, *([PRECEDENCE] if keep_precedence else [])])

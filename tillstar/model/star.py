@@ -19,16 +19,15 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.casts import literal
 from tillstar.model.assembly import Members, as_joined, build_fact
-from tillstar.model.calendar import DATE, calendar
+from tillstar.model.calendar import DATE, MONTH, calendar, month_of
 from tillstar.model.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, SOURCE_OF, stage_customers, stage_products
 from tillstar.model.facts import FACTS, Fact, joined_name
-from tillstar.model.silver import clean
+from tillstar.model.silver import SHOP, Rulebook, clean
 from tillstar.operators.cleanse import LOADED_AT
 from tillstar.operators.frames import derive, project
 from tillstar.operators.joins import END_OF_TIME, header_join
-from tillstar.operators.keysets import keep_keys
 from tillstar.operators.scd import START_OF_TIME, Dimension, assign_surrogate_keys, scd2_history, unknown_member
-from tillstar.operators.skew import hot_keys
+from tillstar.operators.skew import Shares, hot_keys
 from tillstar.sources.catalog import KEY_OWNERS, SOURCES
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
@@ -85,8 +84,8 @@ def _once_per_star(method: Callable[..., T]) -> Callable[..., T]:
 class Star(ABC):
     """The facts and dimensions under a selection."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, book: Rulebook) -> None:
+        self.spark, self.book = spark, book
         self.selection: tuple[tuple[Attribute, object], ...] = ()
         self.known: dict[tuple, object] = {}
 
@@ -103,7 +102,7 @@ class Star(ABC):
         """A dimension, with its unknown member."""
 
     @abstractmethod
-    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+    def hot_keys(self, name: str, *columns: str) -> dict[str, Shares]:
         """The parents or members that a source's ``columns`` refer to so often that joins should salt them."""
 
     @abstractmethod
@@ -122,6 +121,10 @@ class Star(ABC):
         """How far each stored table has come: its newest load, or a dimension's last surrogate key."""
         return {}
 
+    def cuts(self, name: str) -> list[int]:
+        """Where to split a table that has a source's key into ranges, if that is known without reading the source."""
+        return []
+
     def stage(self, dimension: Dimension, cleaned: DataFrame | None = None) -> DataFrame:
         """Cleaned rows, by default the silver table's, in the form in which a dimension takes them."""
         cleaned = self.silver(SOURCE_OF[dimension]) if cleaned is None else cleaned
@@ -135,8 +138,8 @@ class Star(ABC):
     def observations(self, dimension: Dimension, among: DataFrame | None = None) -> DataFrame:
         """Each member, or each whose id is ``among`` those given, staged as every load saw it."""
         source = SOURCE_OF[dimension]
-        landed = self.landed(source) if among is None else keep_keys(self.landed(source), among)
-        return self.stage(dimension, clean(source, landed, per_load=True))
+        landed = self.landed(source) if among is None else self.landed(source).join(among, dimension.id, "left_semi")
+        return self.stage(dimension, clean(source, landed, per_load=True, book=self.book))
 
     def where(self, selection: Mapping[str, object] | None) -> Star:
         """Narrow the selection. Each attribute filters exactly those facts that it describes.
@@ -184,8 +187,8 @@ class Star(ABC):
 class StoredStar(Star):
     """The star as a refresh stored it. Tables come with their audit columns."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark)
+    def __init__(self, warehouse: Warehouse, book: Rulebook = SHOP) -> None:
+        super().__init__(warehouse.spark, book)
         self.warehouse = warehouse
 
     def landed(self, name: str) -> DataFrame:
@@ -202,7 +205,7 @@ class StoredStar(Star):
         return self._read("gold", fact.table)
 
     @_once_per_star
-    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+    def hot_keys(self, name: str, *columns: str) -> dict[str, Shares]:
         dimensions = {keyed.id: self.dimension(keyed) for keyed in SOURCE_OF if keyed.id in columns}
         parents = {column: self.silver(KEY_OWNERS[column]) for column in columns if column not in dimensions}
         return hot_keys(self.silver(name), dimensions | parents)
@@ -214,6 +217,14 @@ class StoredStar(Star):
         loads = {name: self.warehouse.silver(name).marks().get(LOADED_AT) for name in SOURCES}
         return loads | {keyed.table: self.warehouse.gold(keyed.table).marks().get(keyed.key) for keyed in SOURCE_OF}
 
+    def cuts(self, name: str) -> list[int]:
+        return self.warehouse.bronze(name).cuts() or self.warehouse.silver(name).cuts()
+
+    @_once_per_star
+    def _hot_members(self, fact: Fact) -> dict[str, Shares]:
+        """The surrogate keys that were found hot when the fact was built."""
+        return {key: dict(shares) for key, shares in self.warehouse.gold(fact.table).marks().get("hot", {}).items()}
+
     @_once_per_star
     def _read(self, layer: str, name: str) -> DataFrame:
         return self.warehouse.table(layer, name).read()
@@ -227,21 +238,23 @@ class StoredStar(Star):
             if column not in fact.links:
                 wanted.setdefault(dimension, [dimension.key]).append(column)
 
-        hot = hot_keys(self.fact(fact), {keyed.key: self.dimension(keyed) for keyed in wanted if keyed is not DATE})
         for dimension, columns in wanted.items():
             key = dimension.key
             members = as_joined(self.dimension(dimension), dimension, columns)
             keyed = members.withColumnRenamed(joined_name(dimension, key), key)
-            # A plain join to the calendar lets a date filter skip the folders of other days.
-            rows = rows.join(keyed, key) if dimension is DATE else header_join(rows, keyed, key, fact.grain, hot[key])
+            if dimension is DATE:
+                # Joining on the month as well lets a date filter skip the folders of other months.
+                rows = rows.join(derive(keyed, **{MONTH: month_of(key)}), [key, MONTH])
+            else:
+                rows = header_join(rows, keyed, key, fact.grain, self._hot_members(fact).get(key))
         return rows
 
 
 class LandingStar(Star):
     """The star computed on demand from landed rows, for questions that cannot wait for a refresh."""
 
-    def __init__(self, landing: Landing) -> None:
-        super().__init__(landing.spark)
+    def __init__(self, landing: Landing, book: Rulebook = SHOP) -> None:
+        super().__init__(landing.spark, book)
         self.landing = landing
 
     @_once_per_star
@@ -250,7 +263,7 @@ class LandingStar(Star):
 
     @_once_per_star
     def silver(self, name: str, *columns: str) -> DataFrame:
-        return clean(name, self.landed(name), columns)
+        return clean(name, self.landed(name), columns, book=self.book)
 
     @_once_per_star
     def dimension(self, dimension: Dimension) -> DataFrame:
@@ -279,7 +292,7 @@ class LandingStar(Star):
         return Members(self._price_history(*values) if only_prices else self._keyed(dimension), changes=loads)
 
     @_once_per_star
-    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+    def hot_keys(self, name: str, *columns: str) -> dict[str, Shares]:
         return hot_keys(self.landed(name), {column: self.landed(KEY_OWNERS[column]) for column in columns})
 
     def run_log(self) -> DataFrame:
@@ -293,7 +306,8 @@ class LandingStar(Star):
 
     @_once_per_star
     def _price_history(self, *prices: str) -> DataFrame:
-        seen = clean("products", self.landed("products"), [PRODUCT.id, *prices, LOADED_AT], per_load=True)
+        columns = [PRODUCT.id, *prices, LOADED_AT]
+        seen = clean("products", self.landed("products"), columns, per_load=True, book=self.book)
         return scd2_history(project(seen, "*", row_hash=f"struct({', '.join(prices)})"), PRODUCT)
 
     def _join(self, fact: Fact, columns: Collection[str], attributes: Collection[Attribute]) -> DataFrame:

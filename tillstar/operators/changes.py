@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstar.operators.frames import project
-from tillstar.operators.keysets import drop_keys
+from tillstar.operators.joins import same_values
 
 # INSERT, UPDATE or DELETE. A row that names no change is an insert or an update.
 CHANGE = "_change"
 BEFORE = "_before"
 SIGN = "_sign"
-# Orders the changes of several sets, from 1.
-SEQUENCE = "_sequence"
 IS_KEPT = f"{CHANGE} IS DISTINCT FROM 'DELETE'"
 
 
@@ -50,12 +48,10 @@ def newer_rows(stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order
     return _changed(_with_before(arrivals, stored, key, "left"), arrivals.columns, change)
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], size: int | None = None) -> DataFrame:
-    """``rows`` after at most ``size`` changes: one per key, or if they have a sequence, one per key and number."""
-    numbered = changes if SEQUENCE in changes.columns else project(changes, "*", f"1 AS {SEQUENCE}")
-    states = project(rows, "*", f"0 AS {SEQUENCE}").union(project(numbered.where(IS_KEPT), *rows.columns, SEQUENCE))
-    touched = project(numbered, *key, _changed_in=SEQUENCE)
-    return drop_keys(states, touched, size, also=f"_changed_in > {SEQUENCE}").drop(SEQUENCE)
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` after the changes, of which there is one per key. Null is a key like any other."""
+    untouched = same_values(rows, project(changes, *key), key, "left_anti")
+    return untouched.union(project(changes.where(IS_KEPT), *rows.columns))
 
 
 def signed_rows(changes: DataFrame, *columns: str) -> DataFrame:

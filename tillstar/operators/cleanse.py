@@ -40,6 +40,11 @@ def stamp_audit(rows: DataFrame, kind: str, run: Run) -> DataFrame:
     return derive(rows, **{time_column: literal(run.at), id_column: literal(run.id)})
 
 
+def loaded_after(mark: str | None) -> str:
+    """Whether a row is from a load later than ``mark``, a time as text. Without a mark, every row is."""
+    return "true" if mark is None else f"{LOADED_AT} > TIMESTAMP_NTZ {literal(mark)}"
+
+
 def conform_types(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` with its types; a value that does not fit fails the job.
 

@@ -1,7 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds much of the data.
 
 - The keys given as ``hot`` (see ``skew.hot_keys``) are salted: their rows are dealt out by ``spread_by``,
-  a column with many values, and their members are copied once per salt.
+  a column with many values, and their members are copied once per salt. A key's salts grow with its share of
+  the rows and with the number of tasks.
 - Rows without a key are scattered by ``spread_by`` as well.
 - Adaptive execution splits any partition that is still too large. It does so only where both inputs come
   straight from a shuffle and nothing later relies on the join's partitioning, and a plain join to a table
@@ -13,24 +14,24 @@ Whether the "one" side is broadcast is left to Spark, which checks its size.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.casts import literal
 from tillstar.operators.frames import aggregate, project, union_all
+from tillstar.operators.skew import Shares
 
 END_OF_TIME = datetime(9999, 12, 31)
-# Cuts a key with a third of all rows into pieces of about 1%.
-SALTS = 32
+# A hot key is cut into pieces of which this many make an average task.
+PIECES_PER_TASK = 2
 
 # A member with more changes than this has its history cut into one time slot per change, up to MAX_SLOTS.
 LONG_HISTORY = 32
 MAX_SLOTS = 4096
-# Bounds the broadcast list of such members. Any others are matched by key alone, with the same result.
-MAX_SLOTTED_MEMBERS = 20_000
 
 
 def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str, also: str = "true") -> DataFrame:
@@ -41,14 +42,16 @@ def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str], how:
 
 
 def _salted_join(
-    rows: DataFrame, members: DataFrame, keys: tuple[str, str], match: str, how: str, spread_by: str, hot: Collection
+    rows: DataFrame, members: DataFrame, keys: tuple[str, str], match: str, how: str, spread_by: str, hot: Shares | None
 ) -> DataFrame:
     """Join on ``match``, which must imply that the row's and the member's ``keys`` are equal."""
     if not hot:
         return rows.join(members, F.expr(match), how)
-    row_is_hot, member_is_hot = (f"{key} IN ({', '.join(map(literal, sorted(hot)))})" for key in keys)
-    copies = project(members, "*", _salt=f"explode(sequence(0L, if({member_is_hot}, {SALTS - 1}L, 0L)))")
-    same_salt = f"_salt = if({row_is_hot}, pmod(xxhash64({spread_by}), {SALTS}), 0L)"
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cases = " ".join(f"WHEN {literal(key)} THEN {max(ceil(hot[key] * pieces), 2)}L" for key in sorted(hot))
+    row_salts, member_salts = (f"CASE {key} {cases} ELSE 1L END" for key in keys)
+    copies = project(members, "*", _salt=f"explode(sequence(0L, {member_salts} - 1))")
+    same_salt = f"_salt = pmod(xxhash64({spread_by}), {row_salts})"
     return rows.join(copies, F.expr(f"{match} AND {same_salt}"), how).drop("_salt")
 
 
@@ -60,7 +63,7 @@ def _splittable_match(rows: DataFrame, key: str, member_key: str, stand_in: str)
 
 
 def header_join(
-    children: DataFrame, parents: DataFrame, key: str, spread_by: str | None = None, hot: Collection = ()
+    children: DataFrame, parents: DataFrame, key: str, spread_by: str | None = None, hot: Shares | None = None
 ) -> DataFrame:
     """Add its parent's columns to each child, or drop it if it has none. ``spread_by`` defaults to the first column."""
     renamed, match = parents.withColumnRenamed(key, "_parent"), _splittable_match(children, key, "_parent", "0")
@@ -69,7 +72,7 @@ def header_join(
 
 
 def key_lookup(
-    rows: DataFrame, members: DataFrame, key: str, member_key: str, spread_by: str, hot: Collection = ()
+    rows: DataFrame, members: DataFrame, key: str, member_key: str, spread_by: str, hot: Shares | None = None
 ) -> DataFrame:
     """Add the columns of the member with each row's key, or nulls. No row is added or dropped."""
     match = _splittable_match(rows, key, member_key, f"hash({spread_by})")
@@ -85,8 +88,7 @@ def _slot_grids(changes: DataFrame) -> DataFrame:
         _start="min(_at)",
         _span="max(_at) - min(_at)",
     )
-    longest = spans.where(f"_slots > {LONG_HISTORY}").orderBy(F.desc("_slots"), "_member")
-    return F.broadcast(longest.limit(MAX_SLOTTED_MEMBERS))
+    return spans.where(f"_slots > {LONG_HISTORY}")
 
 
 def _slot(moment: str) -> str:
@@ -101,7 +103,7 @@ def point_in_time_join(
     member_key: str,
     at: str,
     spread_by: str,
-    hot: Collection = (),
+    hot: Shares | None = None,
     period: tuple[str, str] = ("valid_from", "valid_to"),
     changes: DataFrame | None = None,
 ) -> DataFrame:
@@ -119,12 +121,17 @@ def point_in_time_join(
     valid_from, valid_to = period[0], f"coalesce({period[1]}, {literal(END_OF_TIME)})"
     grids = _slot_grids(project(versions, member_key, period[1]) if changes is None else changes)
 
-    def slotted(frame: DataFrame, member: str, **slot: str) -> DataFrame:
-        with_grid = frame.join(grids, F.expr(f"{member} = _member"), "left")
+    def slotted(with_grid: DataFrame, **slot: str) -> DataFrame:
         return project(with_grid, "* EXCEPT (_member, _slots, _start, _span)", **slot)
 
-    events = slotted(rows, key, _row_slot=f"if({key} IS NULL OR {at} IS NULL, xxhash64({spread_by}), {_slot(at)})")
-    listed = slotted(versions, member_key, _version_slot=f"explode(sequence({_slot(valid_from)}, {_slot(valid_to)}))")
+    events = slotted(
+        key_lookup(rows, grids, key, "_member", spread_by, hot),
+        _row_slot=f"if({key} IS NULL OR {at} IS NULL, xxhash64({spread_by}), {_slot(at)})",
+    )
+    listed = slotted(
+        key_lookup(versions, grids, member_key, "_member", valid_from),
+        _version_slot=f"explode(sequence({_slot(valid_from)}, {_slot(valid_to)}))",
+    )
     match = f"{key} = {member_key} AND _row_slot = _version_slot AND {valid_from} <= {at} AND {at} < {valid_to}"
     joined = _salted_join(events, listed, (key, member_key), match, "left", spread_by, hot)
     return joined.drop("_row_slot", "_version_slot")

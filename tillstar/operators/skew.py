@@ -15,26 +15,33 @@ SAMPLE_BYTES = 2**18
 # Roughly how much larger rows are in a broadcast than in their files.
 UNPACKING_FACTOR = 4
 
+# The hot values of a column, each with its share of the rows.
+Shares = dict[object, float]
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _can_be_broadcast(rows: DataFrame) -> bool:
+def can_be_broadcast(rows: DataFrame) -> bool:
+    """Whether a plain scan is small enough for the session to broadcast it."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(rows) * UNPACKING_FACTOR <= limit
 
 
-def hot_keys(rows: DataFrame, joins: Mapping[str, DataFrame]) -> dict[str, frozenset]:
+def hot_keys(rows: DataFrame, joins: Mapping[str, DataFrame]) -> dict[str, Shares]:
     """The values to salt in each column of ``rows``, given the table it is joined to. All should be plain scans.
 
     A join to a table that can be broadcast needs no salt. For the others, the columns are scanned once
     for a sample of fixed size. Whatever the answer, it affects only the balance of the joins.
     """
-    keys, counts = [key for key, members in joins.items() if not _can_be_broadcast(members)], []
+    keys, counts = [key for key, members in joins.items() if not can_be_broadcast(members)], []
     if keys:
         sample = project(rows, *keys).sample(SAMPLE_BYTES / max(_estimated_bytes(rows), SAMPLE_BYTES), seed=0)
         per_value_and_overall = sample.groupingSets([[], *([key] for key in keys)], *keys).count()
         counts = per_value_and_overall.orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS * len(keys))
     frequent = [row.asDict() for row in counts if row["count"] * MAX_HOT_KEYS >= counts[0]["count"]]
-    return {key: frozenset(row.get(key) for row in frequent) - {None} for key in joins}
+    return {
+        key: {row[key]: row["count"] / counts[0]["count"] for row in frequent if row.get(key) is not None}
+        for key in joins
+    }

@@ -4,7 +4,9 @@ Each table remembers how far its inputs had come when it was written, and finds
 that. A job can therefore stop anywhere and simply be run again. Loads must arrive whole and in
 order; the streaming jobs cope with those that do not.
 
-Large tables are scanned for the rows concerned, but only those rows are shuffled or written.
+New rows, and rows that are wanted by their own key, are read from just their folders, and only the key ranges
+that change are rewritten. The records that refer to a late or corrected one are found in one pass over the key
+columns of each table, after a filter on the span of the keys in question that reaches the scan.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,19 +23,19 @@ from tillstar.model.assembly import Members, build_fact
 from tillstar.model.calendar import DATE, calendar
 from tillstar.model.dimensions import PRODUCT, SOURCE_OF
 from tillstar.model.facts import FACTS, SALES, Fact
-from tillstar.model.silver import clean
+from tillstar.model.registry import register_gold
+from tillstar.model.silver import RULES, SHOP, Rulebook, Rules, clean
 from tillstar.model.star import StoredStar
 from tillstar.operators.changes import BEFORE, CHANGE, diff_rows
-from tillstar.operators.cleanse import LOADED_AT, stamp_audit
+from tillstar.operators.cleanse import LOADED_AT, loaded_after, stamp_audit
 from tillstar.operators.frames import aggregate, project, union_all
-from tillstar.operators.joins import header_join
-from tillstar.operators.keysets import keep_keys
+from tillstar.operators.joins import key_lookup
 from tillstar.operators.scd import START_OF_TIME, UPDATED_AT, Dimension
-from tillstar.operators.skew import hot_keys
+from tillstar.operators.skew import Shares, hot_keys
 from tillstar.plans.stages import Stage, run_tables
-from tillstar.plans.store import merge_dimension, restate_dimension, store_fact
+from tillstar.plans.store import as_stored_fact, merge_dimension, restate_dimension, store_fact
 from tillstar.run import Run, now
-from tillstar.session import materialize, materialize_counting, side_by_side
+from tillstar.session import materialize, materialize_observing, shared_between_jobs, side_by_side
 from tillstar.sources.catalog import SOURCES, SourceSystem
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
@@ -43,13 +46,33 @@ DIMENSION_SOURCES = (*SOURCE_OF.values(), "categories", "suppliers")
 Progress = Mapping[str, str | None]
 
 
-def _loaded_after(rows: DataFrame, mark: str | None) -> DataFrame:
-    return rows if mark is None else rows.where(f"{LOADED_AT} > TIMESTAMP_NTZ {literal(mark)}")
+class _Search(NamedTuple):
+    """The rows whose ``column`` is in the first column of ``keys``, and for which ``also`` then holds.
+
+    ``span`` is a plain condition that all of them meet.
+    """
+
+    column: str
+    keys: DataFrame
+    span: str
+    also: str = "true"
+
+
+def _search_for(keys: DataFrame) -> _Search:
+    """Store some distinct keys, so that their size and span are known when they are joined."""
+    column = keys.columns[0]
+    stored, seen = materialize_observing(keys, low=f"min({column})", high=f"max({column})")
+    return _Search(column, stored, f"{column} >= {literal(seen['low'])} AND {column} <= {literal(seen['high'])}")
 
 
-def _landed_again(star: StoredStar, name: str, applied: Progress) -> DataFrame:
-    """The keys of a cleaned table's rows that are newer than ``applied``."""
-    return project(_loaded_after(star.silver(name), applied.get(name)), SOURCES[name].key)
+def _find(rows: DataFrame, key: str, searches: Sequence[_Search], anyway: str = "false") -> DataFrame:
+    """The keys of the rows that some search finds, or that meet ``anyway``, in one pass."""
+    hot = hot_keys(rows, {search.column: search.keys for search in searches})
+    rows, hits = rows.where(" OR ".join([anyway, *(search.span for search in searches)])), [anyway]
+    for column, keys, _, also in searches:
+        rows = key_lookup(rows, keys.withColumnRenamed(column, f"_{column}"), column, f"_{column}", key, hot[column])
+        hits.append(f"_{column} IS NOT NULL AND {also}")
+    return project(rows.where(" OR ".join(hits)), key)
 
 
 def ingest_new_loads(
@@ -61,37 +84,41 @@ def ingest_new_loads(
         table, rows = warehouse.bronze(name), sources.read(name)
         if LOADED_AT not in rows.columns:
             raise ValueError(f"Without {LOADED_AT}, the new rows of {name} cannot be told apart: run a refresh")
-        return table.append(_loaded_after(rows, table.marks().get(LOADED_AT)), high_water=LOADED_AT)
+        return table.append(rows.where(loaded_after(table.marks().get(LOADED_AT))), high_water=LOADED_AT)
 
     return run_tables(warehouse, Stage.BRONZE, run, {name: partial(append, name) for name in names})
 
 
-def clean_new_loads(warehouse: Warehouse, run: Run, names: Iterable[str] = SOURCES) -> None:
+def clean_new_loads(warehouse: Warehouse, run: Run, names: Iterable[str] = SOURCES, book: Rulebook = SHOP) -> None:
     """Upsert the new bronze rows into silver. Being later, they beat the stored rows without a comparison."""
 
     def upsert(name: str) -> int:
         table = warehouse.silver(name)
-        landed = _loaded_after(warehouse.bronze(name).read(), table.marks().get(LOADED_AT))
-        return table.upsert(stamp_audit(clean(name, landed), "silver", run), [SOURCES[name].key], high_water=LOADED_AT)
+        cleaned = clean(name, warehouse.bronze(name).loaded_after(table.marks().get(LOADED_AT)), book=book)
+        return table.upsert(stamp_audit(cleaned, "silver", run), [book.sources[name].key], high_water=LOADED_AT)
 
     run_tables(warehouse, Stage.SILVER, run, {name: partial(upsert, name) for name in names})
 
 
 def _changed_members(star: StoredStar, dimension: Dimension, applied: Progress) -> DataFrame:
     """The ids that landed again, and the products whose category, parent category or supplier did."""
-    changed = _landed_again(star, SOURCE_OF[dimension], applied)
+
+    def landed_again(name: str) -> DataFrame:
+        return project(star.warehouse.silver(name).loaded_after(applied.get(name)), SOURCES[name].key)
+
+    def landed_again_or_found(name: str, *wanted: DataFrame) -> DataFrame:
+        searches = side_by_side(star.spark, [partial(_search_for, keys) for keys in wanted])
+        return _find(star.silver(name), SOURCES[name].key, searches, loaded_after(applied.get(name)))
+
     if dimension is not PRODUCT:
-        return changed
-    products, categories = star.silver("products"), _landed_again(star, "categories", applied)
-    children = header_join(star.silver("categories"), categories.toDF("parent_category_id"), "parent_category_id")
-    shelved = header_join(products, categories.union(project(children, "category_id")).distinct(), "category_id")
-    supplied = header_join(products, _landed_again(star, "suppliers", applied), "supplier_id")
-    return materialize(union_all(project(ids, PRODUCT.id) for ids in (changed, shelved, supplied)))
+        return materialize(landed_again(SOURCE_OF[dimension]))
+    categories = landed_again_or_found("categories", landed_again("categories").toDF("parent_category_id"))
+    return materialize(landed_again_or_found("products", categories, landed_again("suppliers")))
 
 
-def update_dimensions(warehouse: Warehouse, run: Run) -> None:
+def update_dimensions(warehouse: Warehouse, run: Run, book: Rulebook = SHOP) -> None:
     """Merge into each dimension only the members that the new loads concern, keeping surrogate keys."""
-    star = StoredStar(warehouse)
+    star = StoredStar(warehouse, book)
     progress = star.progress()
 
     def update(dimension: Dimension) -> int:
@@ -99,8 +126,9 @@ def update_dimensions(warehouse: Warehouse, run: Run) -> None:
         applied, source = table.marks().get("applied", {}), SOURCE_OF[dimension]
         if dimension.versioned:
             among = _changed_members(star, dimension, applied) if applied else None
-            return restate_dimension(table, dimension, star.observations(dimension, among), run, applied=progress)
-        staged = star.stage(dimension, _loaded_after(star.silver(source), applied.get(source)))
+            observations = star.observations(dimension, among)
+            return restate_dimension(table, dimension, observations, run, among, star.cuts(source), applied=progress)
+        staged = star.stage(dimension, warehouse.silver(source).loaded_after(applied.get(source)))
         return merge_dimension(table, dimension, staged, run, applied=progress)
 
     writes = {dimension.table: partial(update, dimension) for dimension in SOURCE_OF}
@@ -109,90 +137,106 @@ def update_dimensions(warehouse: Warehouse, run: Run) -> None:
     run_tables(warehouse, Stage.DIMENSIONS, run, writes)
 
 
-def _newcomers(star: StoredStar, dimension: Dimension, applied: Progress) -> DataFrame:
-    """The ids of the members that a dimension did not have yet at ``applied``."""
-    added = star.dimension(dimension).where(f"{dimension.key} > {int(applied.get(dimension.table) or 0)}")
-    first_versions = added.where(f"valid_from = {literal(START_OF_TIME)}") if dimension.versioned else added
-    return project(first_versions, dimension.id)
-
-
-def _overtaken(star: StoredStar, fact: Fact, dimension: Dimension, built_at: str) -> DataFrame:
-    """The stored events before which a version of their member starts that was written after ``built_at``."""
-    written = star.dimension(dimension).where(f"{UPDATED_AT} > TIMESTAMP_NTZ {literal(built_at)}")
-    revisions = aggregate(written, [dimension.id], _revised_from="min(valid_from)")
-    return keep_keys(star.fact(fact), revisions, written.count(), also=f"{fact.event_time} >= _revised_from")
-
-
-def _events_to_revisit(star: StoredStar, fact: Fact, applied: Progress, built_at: str) -> tuple[DataFrame, int]:
-    """The ids, and the number, of the events whose fact row may have changed since the fact was built.
-
-    A record is touched if it landed again, if a member that it refers to has only now arrived, or if
-    its parent is touched. That is followed from the topmost parent down to the events themselves.
-    """
-    touched = None
-    for name, columns in reversed(fact.reads.items()):
-        rows, key = star.silver(name), SOURCES[name].key
+class _Backlog:
+    """What has changed since some facts were built. They share every search, such as that for touched orders."""
+
+    def __init__(self, star: StoredStar, built_at: str, applied: Iterable[tuple[str, str | None]]) -> None:
+        self.star, self.built_at, self.applied = star, built_at, dict(applied)
+        self.once = shared_between_jobs(lambda step, *arguments: step(*arguments))
+
+    def events(self, fact: Fact) -> DataFrame:
+        """The ids of the events whose fact row may have changed, each at most twice."""
+        steps = [partial(self.once, self._touched, *fact.reads), partial(self._overtaken, fact)]
+        touched, overtaken = side_by_side(self.star.spark, steps)
+        return touched.keys.union(overtaken)
+
+    def _is_newcomer(self, dimension: Dimension) -> str:
+        is_added = f"{dimension.key} > {int(self.applied.get(dimension.table) or 0)}"
+        return f"{is_added} AND valid_from = {literal(START_OF_TIME)}" if dimension.versioned else is_added
+
+    def _newcomers(self, dimension: Dimension) -> _Search:
+        return _search_for(project(self.star.dimension(dimension).where(self._is_newcomer(dimension)), dimension.id))
+
+    def _touched(self, name: str, *parents: str) -> _Search:
+        """The records that landed again, refer to a member that has only now arrived, or have a touched parent."""
+        source = SOURCES[name]
+        steps = [(self._newcomers, dimension) for dimension in SOURCE_OF if dimension.id in source.columns]
+        if parents:
+            steps.append((self._touched, *parents))
+        searches = side_by_side(self.star.spark, [partial(self.once, *step) for step in steps])
+        return _search_for(_find(self.star.silver(name), source.key, searches, loaded_after(self.applied.get(name))))
+
+    def _revisions(self, dimension: Dimension) -> tuple[DataFrame, dict[str, object]]:
+        """For each member with versions written since the facts, when the first of them starts."""
+        is_revised = f"{UPDATED_AT} > TIMESTAMP_NTZ {literal(self.built_at)} AND NOT ({self._is_newcomer(dimension)})"
+        start, revised = f"_{dimension.name}_from", self.star.dimension(dimension).where(is_revised)
+        starts = aggregate(revised, [dimension.id], **{start: "min(valid_from)"})
+        return materialize_observing(starts, earliest=f"string(min({start}))")
+
+    def _overtaken(self, fact: Fact) -> DataFrame:
+        """The stored events before which such a version of their member starts."""
         searches = []
-        for dimension in fact.dimensions:
-            if dimension.id in columns:
-                searches.append(partial(keep_keys, rows, _newcomers(star, dimension, applied)))
-            if dimension.versioned and key == fact.grain:
-                searches.append(partial(_overtaken, star, fact, dimension, built_at))
-        found = [_landed_again(star, name, applied), *side_by_side(star.spark, searches)]
-        if touched:
-            found.append(keep_keys(rows, *touched))
-        touched = materialize_counting(union_all(project(each, key) for each in found).distinct())
-    return touched
+        for dimension in (dimension for dimension in fact.dimensions if dimension.versioned):
+            starts, seen = self.once(self._revisions, dimension)
+            span = f"{fact.event_time} >= CAST({literal(seen['earliest'])} AS timestamp_ntz)"
+            searches.append(_Search(dimension.id, starts, span, f"{fact.event_time} >= _{dimension.name}_from"))
+        return materialize(_find(self.star.fact(fact), fact.grain, searches))
 
 
 class _SomeEvents:
-    """A fact's inputs, cut down to ``size`` events and the parents and versions that they refer to."""
+    """A fact's inputs, cut down to some events and the parents and versions that they refer to."""
 
-    def __init__(self, star: StoredStar, fact: Fact, events: DataFrame, size: int) -> None:
-        self.star, self.size, self.tables = star, size, {}
-        referrers = events
+    def __init__(self, star: StoredStar, fact: Fact, events: DataFrame) -> None:
+        self.star, self.tables = star, {}
+        referrers = None
         for name, columns in fact.reads.items():
             key = SOURCES[name].key
-            referrers = materialize(keep_keys(star.silver(name, key, *columns), project(referrers, key), size))
+            wanted = events if referrers is None else project(referrers, key).distinct()
+            referrers = materialize(project(star.warehouse.silver(name).matching(wanted), key, *columns))
             self.tables[name] = referrers
 
     def silver(self, name: str, *columns: str) -> DataFrame:
         return project(self.tables[name], *columns)
 
     def members(self, dimension: Dimension, wanted: Collection[str]) -> Members:
-        members = self.star.dimension(dimension)
-        if dimension.versioned:
-            referrers = next(rows for rows in self.tables.values() if dimension.id in rows.columns)
-            members = keep_keys(members, project(referrers, dimension.id), self.size)
-        return Members(members)
+        if not dimension.versioned:
+            return Members(self.star.dimension(dimension))
+        referrers = next(rows for rows in self.tables.values() if dimension.id in rows.columns)
+        return Members(self.star.warehouse.gold(dimension.table).matching(project(referrers, dimension.id).distinct()))
 
-    def hot_keys(self, name: str, *columns: str) -> dict[str, frozenset]:
+    def hot_keys(self, name: str, *columns: str) -> dict[str, Shares]:
         # What these rows refer to was cut down with them, so their own size stands in for it.
         return hot_keys(self.tables[name], dict.fromkeys(columns, self.tables[name]))
 
 
 def update_facts(warehouse: Warehouse, run: Run, facts: Iterable[Fact] = FACTS.values()) -> None:
-    """Recompute the events that the new loads may concern, and write only the rows that differ."""
+    """Recompute the events that the new loads may concern, and apply only the rows that differ."""
     star = StoredStar(warehouse)
-    progress = star.progress()
+    progress, backlog_since = star.progress(), shared_between_jobs(partial(_Backlog, star))
 
     def update(fact: Fact) -> int:
         table = warehouse.gold(fact.table)
         if not table.exists():
-            return store_fact(table, star, fact, run, progress)
+            return store_fact(table, star, fact, run, progress, by_month=True)
         marks = table.marks()
-        events, size = _events_to_revisit(star, fact, marks["applied"], marks["built_at"])
-        rebuilt = build_fact(fact, _SomeEvents(star, fact, events, size))
-        changes = diff_rows(keep_keys(star.fact(fact), events, size), rebuilt, [fact.grain])
-        return table.upsert(stamp_audit(changes, "fact", run), [fact.grain], applied=progress, built_at=str(run.at))
+        events = backlog_since(marks["built_at"], frozenset(marks["applied"].items())).events(fact)
+        changes = diff_rows(table.matching(events), build_fact(fact, _SomeEvents(star, fact, events)), [fact.grain])
+        return table.upsert(as_stored_fact(changes, run), [fact.grain], applied=progress, built_at=str(run.at))
 
     run_tables(warehouse, Stage.FACTS, run, {fact.table: partial(update, fact) for fact in facts})
 
 
-def apply_new_loads(warehouse: Warehouse, sources: SourceSystem, facts: Collection[Fact] = ()) -> list[Run]:
+def apply_new_loads(
+    warehouse: Warehouse,
+    sources: SourceSystem,
+    facts: Collection[Fact] = (),
+    rules: Mapping[str, Rules] = RULES,
+    database: str | None = None,
+) -> list[Run]:
     """Carry new loads through bronze, silver and the dimensions into ``facts``; by default, update every table.
 
-    The warehouse may be empty, or built by a full refresh. It ends with the facts that a full refresh gives.
+    The warehouse may be empty, or built by a full refresh, whose calendar then stays. It ends with the facts that
+    a full refresh gives. ``rules`` and ``database`` are as for ``refresh``.
     """
     at = now()
     for fact in FACTS.values():
@@ -200,12 +244,15 @@ def apply_new_loads(warehouse: Warehouse, sources: SourceSystem, facts: Collecti
         if built_at and datetime.fromisoformat(built_at) >= at:
             raise ValueError(f"{fact.table} was built as of {built_at}, so later changes cannot be told apart")
 
-    names = {*DIMENSION_SOURCES, *(name for fact in facts for name in fact.reads)} if facts else SOURCES
+    names = {*DIMENSION_SOURCES, *(name for fact in facts for name in fact.reads)} if facts else sources.declared
+    book = Rulebook(sources.declared, rules)
     runs = {stage: Run.start(stage.value, at) for stage in Stage if stage is not Stage.VIEWS}
     ingest_new_loads(warehouse, sources, runs[Stage.BRONZE], names)
-    clean_new_loads(warehouse, runs[Stage.SILVER], names)
-    update_dimensions(warehouse, runs[Stage.DIMENSIONS])
+    clean_new_loads(warehouse, runs[Stage.SILVER], names, book)
+    update_dimensions(warehouse, runs[Stage.DIMENSIONS], book)
     update_facts(warehouse, runs[Stage.FACTS], facts or FACTS.values())
+    if database:
+        register_gold(warehouse, database)
     return list(runs.values())
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
+from tillstar.model.calendar import FIRST_DAY, LAST_DAY
+from tillstar.model.registry import register_gold
+from tillstar.model.silver import RULES, Rulebook, Rules
 from tillstar.model.star import StoredStar
 from tillstar.model.views import publish_views
 from tillstar.operators.frames import aggregate
@@ -29,20 +32,33 @@ def refresh(
     stages: Iterable[Stage] = Stage,
     at: datetime | None = None,
     history: History = History.BY_LOAD,
-    facts_by_day: bool = False,
+    facts_by_month: bool = True,
     fail_fast: bool = True,
+    rules: Mapping[str, Rules] = RULES,
+    days: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    database: str | None = None,
 ) -> list[Run]:
     """Run ``stages``, each on what the one before it stored, and return their runs.
 
     Repeating a refresh on the same input changes no row count and no surrogate key. A failed stage
     stops the later ones unless ``fail_fast`` is off; either way the refresh raises at the end.
+
+    Every source that ``sources`` declares is landed, and cleaned by its ``rules``. ``days`` are the calendar's
+    first and last. With a ``database``, the last stage also registers the gold tables and views in Spark's catalog.
     """
+    star = partial(StoredStar, warehouse, Rulebook(sources.declared, rules))
+
+    def publish(run: Run) -> None:
+        publish_views(star())
+        if database:
+            register_gold(warehouse, database)
+
     work = {
         Stage.BRONZE: partial(ingest_bronze, warehouse, sources),
-        Stage.SILVER: partial(refresh_silver, warehouse),
-        Stage.DIMENSIONS: partial(load_dimensions, warehouse, history=history),
-        Stage.FACTS: partial(load_facts, warehouse, by_day=facts_by_day),
-        Stage.VIEWS: lambda run: publish_views(StoredStar(warehouse)),
+        Stage.SILVER: lambda run: refresh_silver(warehouse, run, star()),
+        Stage.DIMENSIONS: lambda run: load_dimensions(warehouse, run, star(), history, days),
+        Stage.FACTS: partial(load_facts, warehouse, by_month=facts_by_month),
+        Stage.VIEWS: publish,
     }
     runs, errors = [], {}
     for stage in stages:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.model.calendar import DATE, calendar
-from tillstar.model.dimensions import DIMENSIONS
+from tillstar.model.calendar import DATE, FIRST_DAY, LAST_DAY, calendar
+from tillstar.model.dimensions import DIMENSIONS, SOURCE_OF
 from tillstar.model.facts import FACTS, Fact
 from tillstar.model.star import Star, StoredStar
 from tillstar.operators.frames import literal_frame
@@ -25,7 +26,7 @@ from tillstar.plans.store import (
 )
 from tillstar.run import Run, now
 from tillstar.session import side_by_side
-from tillstar.sources.catalog import RUN_LOG_SCHEMA, SOURCES, SourceSystem
+from tillstar.sources.catalog import RUN_LOG_SCHEMA, SourceSystem
 from tillstar.sources.warehouse import Warehouse
 
 MAX_ERROR_LENGTH = 1000
@@ -73,8 +74,12 @@ def run_tables(
     run: Run,
     writes: Mapping[str, Callable[[], int]],
     source_system: str | None = None,
+    extracted: Mapping[str, int] | None = None,
 ) -> dict[str, int]:
-    """Run the writes of a stage side by side, append one log row for each, and return their row counts."""
+    """Run the writes of a stage side by side, append one log row for each, and return their row counts.
+
+    Bronze writes may note in ``extracted`` how many rows their source has. That is logged even if they then fail.
+    """
     if not writes:
         raise ValueError(f"Run {run.id} has no table to process")
     counts: dict[str, int] = {}
@@ -91,13 +96,15 @@ def run_tables(
         rows = counts.get(name, 0)
         if stage is not Stage.BRONZE:
             return entry | {"row_count": rows}
-        system = source_system or DEFAULT_SOURCE_SYSTEM
-        return entry | {"source_system": system, "rows_extracted": rows, "rows_loaded": rows}
+        system, in_source = source_system or DEFAULT_SOURCE_SYSTEM, (extracted or {}).get(name, rows)
+        return entry | {"source_system": system, "rows_extracted": in_source, "rows_loaded": rows}
 
     entries = side_by_side(warehouse.spark, [partial(attempt, name) for name in writes])
-    warehouse.run_log.append(literal_frame(warehouse.spark, entries, RUN_LOG_SCHEMA).coalesce(1))
-    if warehouse.run_log.pieces() >= MAX_LOG_PIECES:
-        warehouse.run_log.replace(warehouse.run_log.read().coalesce(1))
+    log, added = warehouse.run_log, literal_frame(warehouse.spark, entries, RUN_LOG_SCHEMA)
+    with log.lock:
+        log.append(added.coalesce(1))
+        if log.pieces() >= MAX_LOG_PIECES:
+            log.replace(log.read().coalesce(1))
     if errors:
         raise StageFailed(run, errors) from next(iter(errors.values()))
     return counts
@@ -112,45 +119,58 @@ def ingest_bronze(
     warehouse: Warehouse,
     sources: SourceSystem,
     run: Run,
-    names: Iterable[str] = SOURCES,
+    names: Iterable[str] | None = None,
     source_system: str | None = None,
 ) -> None:
-    """Replace the bronze tables with copies of the sources."""
-    writes = {name: partial(store_bronze, warehouse.bronze(name), sources, name, run, source_system) for name in names}
-    run_tables(warehouse, Stage.BRONZE, run, writes, source_system)
+    """Replace the bronze tables with copies of the sources; by default, of all that are declared."""
+    extracted: dict[str, int] = {}
+
+    def copy(name: str) -> int:
+        extracted[name] = sources.count(name)
+        return store_bronze(warehouse.bronze(name), sources, name, run, extracted[name], source_system)
+
+    writes = {name: partial(copy, name) for name in (sources.declared if names is None else names)}
+    run_tables(warehouse, Stage.BRONZE, run, writes, source_system, extracted)
 
 
-def refresh_silver(warehouse: Warehouse, run: Run, star: Star | None = None, names: Iterable[str] = SOURCES) -> None:
-    """Replace the silver tables, from the stored bronze ones or from the landed rows of ``star``."""
+def refresh_silver(
+    warehouse: Warehouse, run: Run, star: Star | None = None, names: Iterable[str] | None = None
+) -> None:
+    """Replace the silver tables, from the stored bronze ones or from the landed rows and rules of ``star``."""
     star = star or StoredStar(warehouse)
+    names = star.book.sources if names is None else names
     writes = {name: partial(store_silver, warehouse.silver(name), star, name, run) for name in names}
     run_tables(warehouse, Stage.SILVER, run, writes)
 
 
 def load_dimensions(
-    warehouse: Warehouse, run: Run, star: Star | None = None, history: History = History.BY_LOAD
+    warehouse: Warehouse,
+    run: Run,
+    star: Star | None = None,
+    history: History = History.BY_LOAD,
+    days: tuple[date, date] = (FIRST_DAY, LAST_DAY),
 ) -> None:
-    """Store the calendar and merge into the other dimensions, from stored tables or from ``star``."""
+    """Store the calendar of ``days`` and merge into the other dimensions, from stored tables or from ``star``."""
     star = star or StoredStar(warehouse)
     applied = star.progress()
 
     def load(dimension: Dimension) -> int:
         table = warehouse.gold(dimension.table)
         if dimension is DATE:
-            return table.replace(calendar(warehouse.spark).coalesce(1))
+            return table.replace(calendar(warehouse.spark, *days).coalesce(1))
         if not dimension.versioned or history is History.BY_RUN:
             return merge_dimension(table, dimension, star.stage(dimension), run, applied=applied)
-        existed = table.exists()
-        written = restate_dimension(table, dimension, star.observations(dimension), run, applied=applied)
-        return table.compact() if existed else written
+        existed, cuts = table.exists(), star.cuts(SOURCE_OF[dimension])
+        written = restate_dimension(table, dimension, star.observations(dimension), run, cuts=cuts, applied=applied)
+        return table.read().count() if existed else written
 
     writes = {dimension.table: partial(load, dimension) for dimension in DIMENSIONS.values()}
     run_tables(warehouse, Stage.DIMENSIONS, run, writes)
 
 
-def load_facts(warehouse: Warehouse, run: Run, facts: Iterable[Fact] = FACTS.values(), by_day: bool = False) -> None:
+def load_facts(warehouse: Warehouse, run: Run, facts: Iterable[Fact] = FACTS.values(), by_month: bool = True) -> None:
     """Rebuild the facts from the stored silver tables and dimensions."""
     star = StoredStar(warehouse)
-    store = partial(store_fact, star=star, run=run, applied=star.progress(), by_day=by_day)
+    store = partial(store_fact, star=star, run=run, applied=star.progress(), by_month=by_month)
     writes = {fact.table: partial(store, warehouse.gold(fact.table), fact=fact) for fact in facts}
     run_tables(warehouse, Stage.FACTS, run, writes)

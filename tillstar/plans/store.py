@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.model.assembly import build_fact
+from tillstar.model.calendar import DATE, MONTH, month_of
 from tillstar.model.facts import Fact
 from tillstar.model.silver import clean
-from tillstar.model.star import Star
+from tillstar.model.star import Star, StoredStar
 from tillstar.operators.cleanse import LOADED_AT, normalize_columns, stamp_audit
-from tillstar.operators.keysets import keep_keys
+from tillstar.operators.frames import derive
 from tillstar.operators.scd import Dimension, new_dimension, scd1_upsert, scd2_history, scd2_merge, scd2_restate
+from tillstar.operators.skew import can_be_broadcast, hot_keys
 from tillstar.run import Run
-from tillstar.session import materialize_counting
+from tillstar.session import materialize
 from tillstar.sources.catalog import AUDIT, SourceSystem
 from tillstar.sources.warehouse import Table
 
@@ -24,8 +26,10 @@ DEFAULT_SOURCE_SYSTEM = "shop"
 _NEWEST_LOAD = {"high_water": LOADED_AT, LOADED_AT: None}
 
 
-def store_bronze(table: Table, sources: SourceSystem, name: str, run: Run, source_system: str | None = None) -> int:
-    """Copy a source unchanged. The copy is published only if it has as many rows as the source counts.
+def store_bronze(
+    table: Table, sources: SourceSystem, name: str, run: Run, expected_rows: int, source_system: str | None = None
+) -> int:
+    """Copy a source unchanged. The copy is published only if it has ``expected_rows``.
 
     Rows that bring their own audit columns keep them, and with them their history, unless a
     ``source_system`` is named. Other rows are stamped as one load at the run's time.
@@ -34,12 +38,13 @@ def store_bronze(table: Table, sources: SourceSystem, name: str, run: Run, sourc
     if source_system or not set(AUDIT) <= set(rows.columns):
         system = F.lit(source_system or DEFAULT_SOURCE_SYSTEM)
         rows = stamp_audit(rows.drop(*AUDIT), "bronze", run).withColumn("_source_system", system)
-    return table.replace(rows, expected_rows=sources.count(name), **_NEWEST_LOAD)
+    return table.replace(rows, key=sources.declared[name].key, expected_rows=expected_rows, **_NEWEST_LOAD)
 
 
 def store_silver(table: Table, star: Star, name: str, run: Run) -> int:
     """Replace a cleaned table from all landed rows of its source."""
-    return table.replace(stamp_audit(clean(name, star.landed(name)), "silver", run), **_NEWEST_LOAD)
+    rows = stamp_audit(clean(name, star.landed(name), book=star.book), "silver", run)
+    return table.replace(rows, key=star.book.sources[name].key, cuts=star.cuts(name), **_NEWEST_LOAD)
 
 
 def _last_key(table: Table, dimension: Dimension) -> int:
@@ -52,24 +57,49 @@ def merge_dimension(table: Table, dimension: Dimension, staged: DataFrame, run:
     stored = table.read() if table.exists() else new_dimension(staged, dimension, run)
     merge = scd2_merge if dimension.versioned else scd1_upsert
     merged = merge(stored, staged, dimension, run, _last_key(table, dimension))
-    return table.replace(merged, high_water=dimension.key, **marks)
+    return table.replace(merged, key=dimension.id, high_water=dimension.key, **marks)
 
 
-def restate_dimension(table: Table, dimension: Dimension, observations: DataFrame, run: Run, **marks: object) -> int:
-    """Bring a stored history in line with what each load saw. Returns the number of rows written."""
-    if table.exists():
-        observations, size = materialize_counting(observations)
-        stored = keep_keys(table.read(), observations.select(dimension.id), size)
-        changes = scd2_restate(stored, observations, dimension, run, _last_key(table, dimension))
-        return table.upsert(changes, [dimension.key], high_water=dimension.key, **marks)
-    versions = stamp_audit(scd2_history(observations, dimension), "dimension", run).select(*dimension.stored_columns)
-    first_load = versions.unionByName(new_dimension(observations, dimension, run))
-    return table.replace(first_load, high_water=dimension.key, **marks)
+def restate_dimension(
+    table: Table,
+    dimension: Dimension,
+    observations: DataFrame,
+    run: Run,
+    among: DataFrame | None = None,
+    cuts: Sequence[int] = (),
+    **marks: object,
+) -> int:
+    """Bring a stored history in line with what each load saw. Returns the number of versions that changed.
 
+    If the observed ids are all ``among`` some, no other member's history is read. A new table is split at ``cuts``.
+    """
+    if not table.exists():
+        versions = stamp_audit(scd2_history(observations, dimension), "dimension", run)
+        rows = versions.select(*dimension.stored_columns).unionByName(new_dimension(observations, dimension, run))
+        return table.replace(rows, key=dimension.id, cuts=cuts, high_water=dimension.key, **marks)
+    if among is None:
+        stored = table.read()
+    else:
+        stored, observations = table.matching(among), materialize(observations)
+    changes = scd2_restate(stored, observations, dimension, run, _last_key(table, dimension))
+    return table.upsert(changes, [dimension.id, dimension.key], high_water=dimension.key, **marks)
 
-def store_fact(
-    table: Table, star: Star, fact: Fact, run: Run, applied: Mapping[str, object], by_day: bool = False
-) -> int:
-    """Replace a fact. ``by_day`` gives each date key a folder, so that date filters skip the others."""
-    rows = stamp_audit(build_fact(fact, star), "fact", run)
-    return table.replace(rows, ["date_key"] if by_day else [], applied=applied, built_at=str(run.at))
+
+def as_stored_fact(rows: DataFrame, run: Run) -> DataFrame:
+    """Fact rows with their audit columns and their month."""
+    return derive(stamp_audit(rows, "fact", run), **{MONTH: month_of(DATE.key)})
+
+
+def store_fact(table: Table, star: Star, fact: Fact, run: Run, applied: Mapping[str, object], by_month: bool) -> int:
+    """Replace a fact. ``by_month`` gives each month a folder, so that date filters skip the others.
+
+    Members that are hot enough to need salt are noted with the table, so that no report has to look for them.
+    """
+    rows, cuts = as_stored_fact(build_fact(fact, star), run), star.cuts(next(iter(fact.reads)))
+    marks = {"applied": applied, "built_at": str(run.at), "hot": {}}
+    count = table.replace(rows, [MONTH] if by_month else [], fact.grain, cuts, **marks)
+    if isinstance(star, StoredStar):
+        members = {dimension.key: star.dimension(dimension) for dimension in fact.dimensions if dimension is not DATE}
+        if large := {key: rows for key, rows in members.items() if not can_be_broadcast(rows)}:
+            table.mark(hot={key: list(shares.items()) for key, shares in hot_keys(table.read(), large).items()})
+    return count

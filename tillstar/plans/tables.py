@@ -46,7 +46,7 @@ def _history(spark: SparkSession, source: str, target: str | None, dimension: Di
 def _fact(spark: SparkSession, source: str, target: str | None, fact: Fact) -> DataFrame:
     star = open_star(spark, source)
     table = _target(star, "gold", fact.table, target)
-    store_fact(table, star, fact, Run.start(Stage.FACTS.value), star.progress())
+    store_fact(table, star, fact, Run.start(Stage.FACTS.value), star.progress(), by_month=isinstance(star, StoredStar))
     return project(table.read(), *fact.columns)
 
 

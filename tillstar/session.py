@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ SETTINGS = {
     # A refresh generates several hundred classes. Without stage numbers in their names, equal ones compile once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Listing a fact's months directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
@@ -60,11 +63,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, object]]:
+    """``materialize``, and compute the aggregates ``figures`` on the way."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(F.expr(figure).alias(name) for name, figure in figures.items())))
+    return stored, seen.get
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """``materialize``, and count on the way the rows that meet ``condition``."""
-    counted = Observation()
-    stored = materialize(rows.observe(counted, F.expr(f"count_if({condition}) AS found")))
-    return stored, counted.get["found"]
+    stored, seen = materialize_observing(rows, found=f"count_if({condition})")
+    return stored, seen["found"]
+
+
+def shared_between_jobs(step: Callable[..., T]) -> Callable[..., T]:
+    """Run ``step`` once for the same arguments, even if jobs ask for it side by side."""
+    remembered, locks = cache(step), {}
+
+    def once(*arguments: Hashable) -> T:
+        with locks.setdefault(arguments, Lock()):
+            return remembered(*arguments)
+
+    return once
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

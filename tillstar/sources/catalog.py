@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -31,6 +32,8 @@ RUN_LOG_SCHEMA = (
 class SourceSystem(Protocol):
     """Anything that delivers the source tables by name."""
 
+    declared: Mapping[str, Source]
+
     def has(self, name: str) -> bool: ...
 
     def count(self, name: str) -> int: ...
@@ -44,6 +47,8 @@ class Source:
 
     name: str
     columns: dict[str, DataType]
+    # What the source system calls it, if not the usual name.
+    table: str | None = None
 
     @property
     def key(self) -> str:

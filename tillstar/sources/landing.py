@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillstar.functions.casts import literal
 from tillstar.operators.cleanse import LOADED_AT
-from tillstar.sources.catalog import INTEGER, RUN_LOG_SCHEMA, SOURCES, TEXT
+from tillstar.sources.catalog import INTEGER, RUN_LOG_SCHEMA, SOURCES, TEXT, Source
 from tillstar.sources.files import Location
 
 # These small lists land side by side in raw_lookups. Every other source has a table of its own.
@@ -20,7 +20,7 @@ LOOKUP_LISTS = ("categories", "suppliers", "marketing_campaigns", "coupons")
 
 @dataclass(frozen=True)
 class Landing:
-    """Reads ``<folder>/raw_<source>.<format>`` with the declared schemas, optionally for a span of loads."""
+    """Reads ``<folder>/raw_<source>.<format>`` with the ``declared`` schemas, optionally for a span of loads."""
 
     spark: SparkSession
     folder: str
@@ -29,23 +29,23 @@ class Landing:
     since: datetime | None = None
     before: datetime | None = None
     streaming: bool = False
+    declared: Mapping[str, Source] = field(default_factory=SOURCES.copy, repr=False)
 
     def has(self, name: str) -> bool:
-        table = "raw_lookups" if name in LOOKUP_LISTS else f"raw_{name}"
-        return Location(self.spark, self._path(table)).exists()
+        return Location(self.spark, self._path(self._table(name))).exists()
 
     def count(self, name: str) -> int:
         return self.read(name).count()
 
     def read(self, name: str) -> DataFrame:
         """Every landed row of a source, repeats and invalid rows included."""
-        source = SOURCES[name]
-        if name in LOOKUP_LISTS:
+        source, table = self.declared[name], self._table(name)
+        if table == "raw_lookups":
             shared = [StructField("lookup_id", INTEGER), StructField("source_table", TEXT)]
-            lists = self._scan("raw_lookups", StructType(shared + source.schema.fields[1:]))
+            lists = self._scan(table, StructType(shared + source.schema.fields[1:]))
             rows = lists.where(f"source_table = '{name}'").drop("source_table").toDF(*source.schema.names)
         else:
-            rows = self._scan(f"raw_{name}", source.schema)
+            rows = self._scan(table, source.schema)
         if self.since:
             rows = rows.where(f"{LOADED_AT} >= {literal(self.since)}")
         if self.before:
@@ -74,6 +74,10 @@ class Landing:
         for at, since, before in zip(run_times, cuts, cuts[1:]):
             yield at, self.loads(None if cumulative else since, before)
 
+    def _table(self, name: str) -> str:
+        usual = "raw_lookups" if name in LOOKUP_LISTS else f"raw_{name}"
+        return (name in self.declared and self.declared[name].table) or usual
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.{self.file_format}"
 

@@ -5,215 +5,295 @@ computed from the old. So every write goes to a new folder, and a small numbered
 last, lists the folders that make up the table. Progress marks live in the same manifest as the rows
 they describe, which is what makes an interrupted job safe to repeat.
 
-One job at a time may write a table. Nothing is ever deleted; see ``Table.unused_folders``.
+A table with an integer key is partitioned into key ranges, so that a lookup reads, and an upsert rewrites,
+only the ranges of its keys. A range ends at each *cut*: a key whose hash is a multiple of ``KEYS_PER_RANGE``.
+That suits dense and sparse keys alike, and new keys bring their own cuts as the table grows.
+
+Threads of one application take turns at a table, but only one application at a time may write it.
+Nothing is ever deleted; see ``Table.unused_folders``.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
+from threading import RLock
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.functions.casts import literal
-from tillstar.operators.changes import BEFORE, CHANGE, IS_KEPT, SEQUENCE, apply_changes
+from tillstar.functions.search import count_below
+from tillstar.operators.changes import BEFORE, CHANGE, apply_changes
+from tillstar.operators.cleanse import LOADED_AT, loaded_after
 from tillstar.operators.frames import project
+from tillstar.operators.joins import same_values
 from tillstar.session import scratch_path
 from tillstar.sources.files import Location
 
 LAYERS = ("bronze", "silver", "gold", "audit")
+# On average. That makes a range a few hundred megabytes.
+KEYS_PER_RANGE = 2**22
 
-# Appends and upserts each write one more folder. The table is rewritten as one folder once it has MAX_PIECES,
-# or sooner if at least MIN_CHANGE_SETS, which every reader has to apply, have grown to this share of its rows.
-MAX_PIECES = 256
-MIN_CHANGE_SETS = 8
-MAX_CHANGED_SHARE = 0.1
+_RANGE = "_range"
+_LOWEST_KEY = -(2**63)
+_locks: dict[str, AbstractContextManager] = {}
 
 
 class MissingTable(LookupError):
     """A table was read before any write to it had completed."""
 
 
+class _Part(NamedTuple):
+    """A folder with the keys from ``after`` up to the next part's, and no load later than ``newest_load``."""
+
+    after: int
+    folder: str
+    newest_load: str | None
+
+
 @dataclass
 class _Manifest:
     version: int = 0
     schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    rows: int = 0
+    parts: list[_Part] = field(default_factory=list)
+    ranged_by: str | None = None
+    cuts: list[int] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
-    change_sets: list[str] = field(default_factory=list)
-    changed_rows: int = 0
-    key: list[str] = field(default_factory=list)
     last_upsert: str | None = None
     marks: dict[str, object] = field(default_factory=dict)
 
-    @property
-    def pieces(self) -> int:
-        return len(self.folders) + len(self.change_sets)
+    def __post_init__(self) -> None:
+        self.parts = [_Part(*part) for part in self.parts]
 
-    @property
-    def has_bulky_changes(self) -> bool:
-        return len(self.change_sets) >= MIN_CHANGE_SETS and self.changed_rows >= MAX_CHANGED_SHARE * self.rows
+    def key_of(self, rows: DataFrame) -> Column:
+        """What decides a row's range. Keys that are null or not integers all lie in the first."""
+        is_integer = dict(rows.dtypes).get(self.ranged_by) in ("bigint", "int")
+        return (F.col(self.ranged_by) if is_integer else F.lit(None)).cast("bigint")
+
+    def parts_with(self, keys: DataFrame) -> list[_Part]:
+        """The parts that may hold some of ``keys``."""
+        if len(self.parts) < 2 or self.ranged_by not in keys.columns:
+            return self.parts
+        place = count_below([part.after for part in self.parts[1:]], self.key_of(keys))
+        return [self.parts[row[0]] for row in keys.select(place).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class Table:
     """One stored table.
 
-    Every write returns the number of rows written and takes two kinds of marks. ``high_water`` names
-    a column whose greatest value ever written is remembered, as text, under the column's name.
+    Every write returns the number of rows that it was given, and takes two kinds of marks. ``high_water``
+    names a column whose greatest value ever written is remembered, as text, under the column's name.
     Further keyword arguments are remembered as they are.
     """
 
     spark: SparkSession
     path: str
 
+    @property
+    def lock(self) -> AbstractContextManager:
+        """Held during each write. Hold it as well to read the table and then write it undisturbed."""
+        return _locks.setdefault(self.path, RLock())
+
     def exists(self) -> bool:
         return self._manifest().version > 0
 
     def marks(self) -> dict[str, object]:
         return self._manifest().marks
 
+    def cuts(self) -> list[int]:
+        """The cuts among the keys written so far."""
+        return self._manifest().cuts
+
+    def pieces(self) -> int:
+        """The number of folders that a reader of the whole table has to open."""
+        return len(self._manifest().parts)
+
     def read(self) -> DataFrame:
-        """The table as it is now. The frame is not affected by later writes."""
-        manifest = self._manifest()
-        if not manifest.version:
-            raise MissingTable(f"No table is stored at {self.path}")
-        rows = self._scan(StructType.fromJson(manifest.schema), *manifest.folders)
-        if not manifest.change_sets:
-            return rows
-        schema = StructType.fromJson(manifest.schema).add(CHANGE, "string").add(SEQUENCE, "integer")
-        return apply_changes(rows, self._scan(schema, *manifest.change_sets), manifest.key, manifest.changed_rows)
+        """The table as it is now, as a plain scan. The frame is not affected by later writes."""
+        manifest = self._stored()
+        return self._scan(manifest, manifest.parts)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns, null with null. Reads only their ranges."""
+        manifest = self._stored()
+        return same_values(self._scan(manifest, manifest.parts_with(keys)), keys, keys.columns, "left_semi")
+
+    def loaded_after(self, mark: str | None) -> DataFrame:
+        """The rows of loads later than ``mark``. Folders that were written before those loads are not read."""
+        manifest = self._stored()
+        later = [part for part in manifest.parts if not (mark and part.newest_load) or part.newest_load > mark]
+        return self._scan(manifest, later).where(loaded_after(mark))
 
     def last_changes(self) -> DataFrame:
         """The change set of the latest ``upsert``."""
         manifest = self._manifest()
         if not manifest.last_upsert:
             raise MissingTable(f"No changes are stored at {self.path}")
-        schema = StructType.fromJson(manifest.schema).add(CHANGE, "string")
-        return self._scan(schema.add(BEFORE, StructType.fromJson(manifest.schema)), manifest.last_upsert)
+        return self._changes(manifest)
+
+    def as_query(self) -> str:
+        """SQL that reads the table as it is now, straight from its files."""
+        manifest, rows, root = self._stored(), self.read(), unquote(Location(self.spark, self.path).uri)
+        if not rows.inputFiles():
+            return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in rows.dtypes)} LIMIT 0"
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in rows.dtypes)
+        folders = ",".join(part.folder for part in manifest.parts)
+        return f"SELECT {columns} FROM parquet.`{root}/{{{folders}}}` WITH (basePath = '{root}')"
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
+        key: str | None = None,
+        cuts: Sequence[int] = (),
         expected_rows: int | None = None,
         high_water: str | None = None,
         **marks: object,
     ) -> int:
-        """Make ``rows`` the whole table, unless their number differs from ``expected_rows``."""
-        manifest = self._manifest()
-        folder, count = self._write(rows, manifest, high_water, marks, partition_by)
-        if expected_rows not in (None, count):
-            raise ValueError(f"Expected {expected_rows} rows for {self.path}, but {count} arrived")
-        fresh = _Manifest(manifest.version, manifest.schema, [folder], count, list(partition_by), marks=manifest.marks)
-        self._publish(fresh)
+        """Make ``rows`` the whole table, unless their number differs from ``expected_rows``.
+
+        They are split at ``cuts``, best those of the table that their ``key`` comes from. Further cuts that turn
+        up among them take effect when their range is next rewritten.
+        """
+        with self._editing(marks) as manifest:
+            manifest.schema, manifest.partition_by = rows.schema.jsonValue(), list(partition_by)
+            manifest.ranged_by, manifest.cuts, manifest.last_upsert = key, list(cuts), None
+            manifest.parts, count = self._write_parts(rows, manifest, high_water)
+            if expected_rows not in (None, count):
+                raise ValueError(f"Expected {expected_rows} rows for {self.path}, but {count} arrived")
         return count
 
     def append(self, rows: DataFrame, high_water: str | None = None, **marks: object) -> int:
-        """Add ``rows``, creating the table if it is missing."""
-        manifest = self._ready_for_more()
-        if manifest.change_sets or manifest.partition_by:
-            raise ValueError(f"{self.path} is keyed or partitioned: use upsert or replace")
-        self._require_same_columns(manifest, rows)
-        folder, count = self._write(rows, manifest, high_water, marks)
-        if count or not manifest.folders:
-            manifest.folders.append(folder)
-            manifest.rows += count
-        self._publish(manifest)
+        """Add ``rows`` without regard to their keys, creating the table if it is missing."""
+        with self._editing(marks) as manifest:
+            self._agree_on_columns(manifest, rows)
+            manifest.ranged_by, manifest.cuts = None, []
+            parts, count = self._write_parts(rows, manifest, high_water)
+            manifest.parts += parts
         return count
 
     def upsert(self, changes: DataFrame, key: Sequence[str], high_water: str | None = None, **marks: object) -> int:
-        """Apply plain rows or a change set, with one row per ``key``. Only those rows are written."""
-        manifest = self._ready_for_more()
-        self._require_same_columns(manifest, changes)
-        if manifest.version:
-            changes = project(changes, "*", f"{manifest.version} AS {SEQUENCE}")
-        elif CHANGE in changes.columns:
-            changes = changes.where(IS_KEPT)
-        folder, count = self._write(changes, manifest, high_water, marks)
-        if not manifest.version:
-            manifest.folders, manifest.rows = [folder], count
-        elif count:
-            manifest.change_sets.append(folder)
-            manifest.changed_rows += count
-        manifest.key, manifest.last_upsert = list(key), folder
-        self._publish(manifest)
+        """Apply plain rows or a change set, with one row per ``key``, whose first column decides the ranges."""
+        with self._editing(marks) as manifest:
+            self._agree_on_columns(manifest, changes.drop(CHANGE, BEFORE))
+            is_arranged = manifest.ranged_by == key[0]
+            manifest.ranged_by, manifest.cuts = key[0], manifest.cuts if is_arranged else []
+            manifest.last_upsert = _new_folder()
+            count = self._write(changes, manifest, manifest.last_upsert, high_water)
+            if count or not is_arranged:
+                changes = self._changes(manifest)
+                touched = manifest.parts_with(changes) if is_arranged else manifest.parts
+                rewritten, _ = self._write_parts(apply_changes(self._scan(manifest, touched), changes, key), manifest)
+                manifest.parts = sorted({*manifest.parts, *rewritten}.difference(touched))
         return count
 
-    def compact(self) -> int:
-        """Rewrite the table as one folder, with the same rows and marks."""
-        return self.replace(self.read(), self._manifest().partition_by)
+    def mark(self, **marks: object) -> None:
+        """Remember ``marks`` without changing a row."""
+        with self._editing(marks):
+            pass
 
-    def pieces(self) -> int:
-        """The number of separately written folders that a reader has to open."""
-        return self._manifest().pieces
+    def compact(self) -> int:
+        """Write the table anew, with the same rows and marks, to merge the files of many appends."""
+        with self.lock:
+            manifest = self._stored()
+            return self.replace(self.read(), manifest.partition_by, manifest.ranged_by, manifest.cuts)
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned data, which may be removed once no job reads or writes the table."""
         manifest = self._manifest()
-        in_use = {*manifest.folders, *manifest.change_sets, manifest.last_upsert}
+        in_use = {part.folder for part in manifest.parts}
+        partly_used = {folder.partition("/")[0] for folder in in_use}
         names = Location(self.spark, self.path).names()
-        return sorted(f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in in_use)
-
-    def _ready_for_more(self) -> _Manifest:
-        """The manifest to add a folder to, after compacting the table if that is due."""
-        manifest = self._manifest()
-        if manifest.pieces < MAX_PIECES and not manifest.has_bulky_changes:
-            return manifest
-        self.compact()
-        return self._manifest()
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        names += [f"{top}/{name}" for top in partly_used for name in Location(self.spark, f"{self.path}/{top}").names()]
+        unused = set(names) - in_use - partly_used - {manifest.last_upsert}
+        return sorted(f"{self.path}/{name}" for name in unused if name.split("/")[-1].startswith(("data=", _RANGE)))
+
+    def _scan(self, manifest: _Manifest, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        reader = self.spark.read.schema(schema).options(**{"basePath": self.path} if manifest.partition_by else {})
+        rows = reader.parquet(*[f"{self.path}/{part.folder}" for part in parts])
         return rows if rows.columns == schema.names else project(rows, *schema.names)
 
-    def _require_same_columns(self, manifest: _Manifest, rows: DataFrame) -> None:
-        if manifest.version:
-            stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(manifest.schema)}
-            differing = stored.items() ^ set(rows.drop(CHANGE, BEFORE, SEQUENCE).dtypes)
-            if differing:
-                raise ValueError(f"Rows do not have the columns of {self.path}: {sorted(differing)}")
+    def _changes(self, manifest: _Manifest) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add(CHANGE, "string")
+        reader = self.spark.read.schema(schema.add(BEFORE, StructType.fromJson(manifest.schema)))
+        return reader.parquet(f"{self.path}/{manifest.last_upsert}")
+
+    def _agree_on_columns(self, manifest: _Manifest, rows: DataFrame) -> None:
+        manifest.schema = manifest.schema or rows.schema.jsonValue()
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(manifest.schema)}
+        if differing := stored.items() ^ set(rows.dtypes):
+            raise ValueError(f"Rows do not have the columns of {self.path}: {sorted(differing)}")
+
+    def _write_parts(
+        self, rows: DataFrame, manifest: _Manifest, high_water: str | None = None
+    ) -> tuple[list[_Part], int]:
+        """Write a folder for each range that has rows."""
+        top, afters, levels = _new_folder(), [_LOWEST_KEY, *manifest.cuts], manifest.partition_by
+        target = f"{top}/{_RANGE}=0"
+        if manifest.cuts:
+            rows = rows.withColumn(_RANGE, count_below(manifest.cuts, manifest.key_of(rows)))
+            target, levels = top, [_RANGE, *levels]
+        count = self._write(rows.hint("rebalance", *levels) if levels else rows, manifest, target, high_water, levels)
+        names = Location(self.spark, f"{self.path}/{top}").names() if count else []
+        places = sorted(int(name.partition("=")[2]) for name in names if name.startswith(_RANGE))
+        newest_load = manifest.marks.get(LOADED_AT)
+        return [_Part(afters[place], f"{top}/{_RANGE}={place}", newest_load) for place in places], count
 
     def _write(
-        self,
-        rows: DataFrame,
-        manifest: _Manifest,
-        high_water: str | None,
-        marks: dict[str, object],
-        partition_by: Sequence[str] = (),
-    ) -> tuple[str, int]:
-        """Write a folder that no reader knows yet, and note its schema and marks in ``manifest``."""
-        manifest.marks.update(marks)
-        manifest.schema = rows.drop(CHANGE, BEFORE, SEQUENCE).schema.jsonValue()
-        metrics = ["count(*) AS written"]
+        self, rows: DataFrame, manifest: _Manifest, folder: str, high_water: str | None, levels: Sequence[str] = ()
+    ) -> int:
+        """Write a folder that no reader knows yet, and note its cuts and high-water mark in ``manifest``."""
+        key, seen = manifest.key_of(rows), Observation()
+        cuts = F.collect_set(F.when(F.xxhash64(key) % KEYS_PER_RANGE == 0, key))
+        metrics = [F.count("*").alias("written"), cuts.cast("string").alias("cuts")]
         if high_water:
-            so_far = f"CAST({literal(manifest.marks.get(high_water))} AS {dict(rows.dtypes)[high_water]})"
-            metrics.append(f"string(greatest(max({high_water}), {so_far})) AS mark")
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-
-        folder, seen = f"data-{uuid.uuid4().hex}", Observation()
-        rows.observe(seen, *map(F.expr, metrics)).write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+            so_far = F.lit(manifest.marks.get(high_water)).cast(rows.schema[high_water].dataType)
+            metrics.append(F.greatest(F.max(high_water), so_far).cast("string").alias("mark"))
+        rows.observe(seen, *metrics).write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
         observed = seen.get
+        manifest.cuts = sorted({*manifest.cuts, *json.loads(observed["cuts"])})
         if high_water:
             manifest.marks[high_water] = observed["mark"]
-        return folder, observed["written"]
+        return observed["written"]
+
+    @contextmanager
+    def _editing(self, marks: dict[str, object]) -> Iterator[_Manifest]:
+        """The manifest, which is published if the block succeeds."""
+        with self.lock:
+            manifest = self._manifest()
+            manifest.marks.update(marks)
+            yield manifest
+            self._publish(manifest)
 
     def _manifest(self) -> _Manifest:
         newest = Location(self.spark, f"{self.path}/_manifests").read_last("*.json")
         return _Manifest(**json.loads(newest)) if newest else _Manifest()
 
+    def _stored(self) -> _Manifest:
+        manifest = self._manifest()
+        if not manifest.version:
+            raise MissingTable(f"No table is stored at {self.path}")
+        return manifest
+
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
         target = Location(self.spark, f"{self.path}/_manifests/{manifest.version:010d}.json")
         target.create(json.dumps(asdict(manifest)).encode())
 
 
+def _new_folder() -> str:
+    """Named like a partition, so that Spark finds the real ones below folders from different writes."""
+    return f"data=v{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The bronze, silver and gold tables and the run log under one root folder."""

@@ -1,7 +1,7 @@
 """What the streaming jobs have in common.
 
 Records may come weeks late and corrections never expire, so there is no watermark. The state is kept
-in stored tables instead, and a batch writes only the rows that it changes.
+in stored tables instead, and a batch reads and rewrites only the key ranges that it touches.
 
 Every table notes the last batch it has taken. When Spark repeats a batch after a failure, the tables
 that already have it are skipped and the others catch up, so each batch counts exactly once.
@@ -17,12 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.model.silver import clean
 from tillstar.operators.changes import BEFORE, CHANGE, newer_rows
-from tillstar.operators.cleanse import PRECEDENCE, stamp_audit
+from tillstar.operators.cleanse import LOADED_AT, PRECEDENCE, stamp_audit
 from tillstar.operators.frames import derive, project
 from tillstar.operators.joins import same_values
-from tillstar.operators.keysets import keep_keys
 from tillstar.run import Run
-from tillstar.session import materialize_counting
+from tillstar.session import materialize
 from tillstar.sources.catalog import SOURCES
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Table
@@ -63,16 +62,18 @@ class StreamJob(ABC):
     def has_taken(self, name: str, batch_id: int) -> bool:
         return self.table(name).marks().get("batch") == batch_id
 
-    def upsert_cleaned(self, name: str, landed: DataFrame, batch_id: int, columns: Sequence[str] = ()) -> DataFrame:
+    def upsert_cleaned(
+        self, name: str, landed: DataFrame, batch_id: int, columns: Sequence[str] = (), per_load: bool = False
+    ) -> DataFrame:
         """Validate and clean a batch, and store the rows that beat the stored ones. Returns the changes.
 
-        With ``columns``, only those and the key are kept.
+        With ``columns``, only those and the key are kept. With ``per_load``, a record keeps a row for each load.
         """
-        table, key = self.table(name), [SOURCES[name].key]
+        table, key = self.table(name), [SOURCES[name].key, *([LOADED_AT] if per_load else [])]
         if not self.has_taken(name, batch_id):
-            cleaned = clean(name, landed, [*key, *columns] if columns else (), keep_precedence=True)
+            cleaned = clean(name, landed, [*key, *columns] if columns else (), per_load, keep_precedence=True)
             arrivals = cleaned if columns else stamp_audit(cleaned, "silver", Run.start("stream"))
-            stored = keep_keys(table.read(), project(landed, *key)) if table.exists() else arrivals.limit(0)
+            stored = table.matching(project(landed, *key).distinct()) if table.exists() else arrivals.limit(0)
             table.upsert(newer_rows(stored, arrivals, key, PRECEDENCE), key, batch=batch_id)
         return table.last_changes()
 
@@ -86,8 +87,8 @@ class StreamJob(ABC):
             return table.last_changes()
         stored = moves.limit(0)
         if table.exists():
-            moves, size = materialize_counting(moves)
-            stored = keep_keys(table.read(), project(moves, *key), size)
+            moves = materialize(moves)
+            stored = table.matching(project(moves, *key))
         sums = {
             column: f"CAST(coalesce({column}, 0) + coalesce({BEFORE}.{column}, 0) AS {kind})"
             for column, kind in moves.dtypes

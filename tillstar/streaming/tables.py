@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstar.model.dimensions import CUSTOMER, stage_customers
-from tillstar.model.silver import clean, silver_columns
+from tillstar.model.silver import silver_columns
+from tillstar.operators.cleanse import PRECEDENCE
 from tillstar.operators.frames import project
-from tillstar.operators.keysets import keep_keys
 from tillstar.plans.store import restate_dimension
 from tillstar.run import Run
 from tillstar.sources.landing import Landing
@@ -34,20 +34,19 @@ class SilverStream(StreamJob):
 class CustomerHistoryStream(StreamJob):
     """The customer dimension, with versions in load order whatever the order of arrival.
 
-    A late row can split a version, or turn a later one into a repeat. So all landed rows are kept, and
-    a batch restates the history of just those customers that it mentions.
+    A late row can split a version, or turn a later one into a repeat. So each customer's cleaned row of
+    every load is kept, and a batch restates the history of just those customers that it changes.
     """
 
     def stream(self) -> DataFrame:
         return self.arrivals.read("customers")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.has_taken("landed", batch_id):
-            self.table("landed").append(batch, batch=batch_id)
+        changes = self.upsert_cleaned("customers", batch, batch_id, per_load=True)
         if not self.has_taken(CUSTOMER.table, batch_id):
-            mentioned = keep_keys(self.table("landed").read(), project(batch, CUSTOMER.id))
-            observations = stage_customers(clean("customers", mentioned, per_load=True))
-            restate_dimension(self.table(CUSTOMER.table), CUSTOMER, observations, Run.start("stream"), batch=batch_id)
+            changed, run = project(changes, CUSTOMER.id).distinct(), Run.start("stream")
+            observations = stage_customers(self.table("customers").matching(changed).drop(PRECEDENCE))
+            restate_dimension(self.table(CUSTOMER.table), CUSTOMER, observations, run, changed, batch=batch_id)
 
     def result(self) -> DataFrame:
         return project(self.table(CUSTOMER.table).read(), *CUSTOMER.columns)
