@@ -6,34 +6,18 @@ row passes from a lane to the next. Where the cuts fall never changes a result.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.search import count_below, number_list
 from tillstar.llm.steps import shuffle_width
 from tillstar.operators.joins import same_values
 
 LANES_PER_TASK = 8
 
 
-def number_list(values: Sequence[int]) -> Column:
-    """A constant array, handed to Spark in one piece however long it is."""
-    return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<bigint>")
-
-
-def count_below(ascending: Sequence[int], value: Column) -> Column:
-    """How many of the numbers are smaller than ``value``, by binary search; 0 for null."""
-    numbers = number_list(ascending)
-    strides = number_list([2**power for power in reversed(range(len(ascending).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(numbers, (count + stride - 1).cast("int")) < value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0).cast("bigint"), advance)
-
-
 def _lane_ends(rows: DataFrame, key: str) -> list[int]:
     """The keys of a fixed number of rows, picked by their hashes."""
     keys = rows.select(key).where(F.col(key).isNotNull())

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.search import count_below, number_list
 from tillstar.llm.arrays import runs, to_binary
-from tillstar.llm.ordering import count_below, number_list, with_total_before
+from tillstar.llm.ordering import with_total_before
 from tillstar.llm.patterns import Pattern, plan_sequences
 from tillstar.llm.steps import store
 from tillstar.llm.tokens import TOKEN_SLICE_BYTES, Vocabulary

@@ -14,7 +14,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.ordering import number_list, with_total_before
+from tillstar.functions.search import number_list
+from tillstar.llm.ordering import with_total_before
 from tillstar.llm.steps import Passengers, store_with_total
 from tillstar.sources.files import Location
 
