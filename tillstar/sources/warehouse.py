@@ -24,10 +24,11 @@ from threading import RLock
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.functions.casts import literal
 from tillstar.functions.search import count_below
 from tillstar.operators.changes import BEFORE, CHANGE, apply_changes
 from tillstar.operators.cleanse import LOADED_AT, loaded_after
@@ -71,16 +72,16 @@ class _Manifest:
     def __post_init__(self) -> None:
         self.parts = [_Part(*part) for part in self.parts]
 
-    def key_of(self, rows: DataFrame) -> Column:
+    def key_of(self, rows: DataFrame) -> str:
         """What decides a row's range. Keys that are null or not integers all lie in the first."""
         is_integer = dict(rows.dtypes).get(self.ranged_by) in ("bigint", "int")
-        return (F.col(self.ranged_by) if is_integer else F.lit(None)).cast("bigint")
+        return f"bigint({self.ranged_by if is_integer else 'NULL'})"
 
     def parts_with(self, keys: DataFrame) -> list[_Part]:
         """The parts that may hold some of ``keys``."""
         if len(self.parts) < 2 or self.ranged_by not in keys.columns:
             return self.parts
-        place = count_below([part.after for part in self.parts[1:]], self.key_of(keys))
+        place = count_below([part.after for part in self.parts[1:]], F.expr(self.key_of(keys)))
         return [self.parts[row[0]] for row in keys.select(place).distinct().collect()]
 
 
@@ -239,11 +240,11 @@ class Table:
         top, afters, levels = _new_folder(), [_LOWEST_KEY, *manifest.cuts], manifest.partition_by
         target = f"{top}/{_RANGE}=0"
         if manifest.cuts:
-            rows = rows.withColumn(_RANGE, count_below(manifest.cuts, manifest.key_of(rows)))
+            rows = rows.withColumn(_RANGE, count_below(manifest.cuts, F.expr(manifest.key_of(rows))))
             target, levels = top, [_RANGE, *levels]
         count = self._write(rows.hint("rebalance", *levels) if levels else rows, manifest, target, high_water, levels)
-        names = Location(self.spark, f"{self.path}/{top}").names() if count else []
-        places = sorted(int(name.partition("=")[2]) for name in names if name.startswith(_RANGE))
+        names = Location(self.spark, f"{self.path}/{top}").names() if manifest.cuts else [f"{_RANGE}=0"]
+        places = sorted(int(name.partition("=")[2]) for name in names if count and name.startswith(_RANGE))
         newest_load = manifest.marks.get(LOADED_AT)
         return [_Part(afters[place], f"{top}/{_RANGE}={place}", newest_load) for place in places], count
 
@@ -252,12 +253,12 @@ class Table:
     ) -> int:
         """Write a folder that no reader knows yet, and note its cuts and high-water mark in ``manifest``."""
         key, seen = manifest.key_of(rows), Observation()
-        cuts = F.collect_set(F.when(F.xxhash64(key) % KEYS_PER_RANGE == 0, key))
-        metrics = [F.count("*").alias("written"), cuts.cast("string").alias("cuts")]
+        cut = f"if(xxhash64({key}) % {KEYS_PER_RANGE} = 0, {key}, NULL)"
+        metrics = ["count(*) AS written", f"string(collect_set({cut})) AS cuts"]
         if high_water:
-            so_far = F.lit(manifest.marks.get(high_water)).cast(rows.schema[high_water].dataType)
-            metrics.append(F.greatest(F.max(high_water), so_far).cast("string").alias("mark"))
-        rows.observe(seen, *metrics).write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+            so_far = f"CAST({literal(manifest.marks.get(high_water))} AS {dict(rows.dtypes)[high_water]})"
+            metrics.append(f"string(greatest(max({high_water}), {so_far})) AS mark")
+        rows.observe(seen, *map(F.expr, metrics)).write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
         observed = seen.get
         manifest.cuts = sorted({*manifest.cuts, *json.loads(observed["cuts"])})
         if high_water:
