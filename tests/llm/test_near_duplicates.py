@@ -74,6 +74,14 @@ def test_a_group_that_fills_many_tiles_loses_no_link(spark, monkeypatch):
     assert outcome(spark, rows, 5) == brute_force(rows, 5)
 
 
+def test_an_id_is_linked_through_a_copied_text_and_through_an_edited_one(spark):
+    copied, other = prose(1, 200), prose(2, 200)
+    rows = [(1, copied), (5, copied), (5, copied), (5, other), (7, edited(other, 1, 0)), (8, ""), (9, "")]
+    found = outcome(spark, rows, 5)
+    assert found == brute_force(rows, 5)
+    assert [found[doc_id][1] for doc_id in (5, 7, 9)] == [1, 1, 9]
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(30), 30)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (50, 50)]

@@ -74,6 +74,18 @@ def _describe(docs: DataFrame, shingle_words: int, *wanted: str) -> DataFrame:
     return map_text_slices(docs, partial(map, describe), schema)
 
 
+def _distinct_sets(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """The size and digest of each document's set, and the sketch of each non-empty set under its smallest id.
+
+    One aggregation gives both, so texts are read once and the sketches of copies are merged before their shuffle.
+    """
+    described = _describe(docs, shingle_words, "n_shingles", "digest", "registers")
+    grains = [["n_shingles", "digest", column] for column in ("doc_id", "registers")]
+    both = store(described.groupingSets(grains, *described.columns).agg(F.min("doc_id").alias("first_id")))
+    sketches = both.where("doc_id IS NULL AND n_shingles > 0").selectExpr("first_id doc_id", "n_shingles", "registers")
+    return both.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "digest"), sketches
+
+
 def _circles(sketches: DataFrame, spare: int) -> DataFrame:
     """``(pivot, doc_id, load)`` for the members of every circle, other than the pivot itself."""
     band_bytes = 2 * BAND_REGISTERS
@@ -188,16 +200,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     spare = spare_bands(threshold)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
     docs = docs.where("doc_id IS NOT NULL")
-    sketches = store(_describe(docs, shingle_words, "n_shingles", "digest", "registers"))
+    digests, sketches = _distinct_sets(docs, shingle_words)
 
-    filled = sketches.where("n_shingles > 0")
-    same_set = Groups.of(filled, "digest", "members > 1", linked_to=F.min("doc_id"))
-    copies = store(same_set.join(filled.select("digest", "doc_id")).where("doc_id <> linked_to"))
-    members = _circles(filled.join(copies, ["doc_id", "digest"], "left_anti"), spare)
-    links = _links(docs, members, shingle_words, Fraction(threshold).limit_denominator(10**6))
+    filled = digests.where("n_shingles > 0").select("digest", "doc_id")
+    copies = Groups.of(filled, "digest", "members > 1", linked_to=F.min("doc_id")).join(filled)
+    links = _links(docs, _circles(sketches, spare), shingle_words, Fraction(threshold).limit_denominator(10**6))
     roots = connected_components(links.union(copies.select("doc_id", "linked_to")))
 
-    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    sizes = digests.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
