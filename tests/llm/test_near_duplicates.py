@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -74,6 +75,33 @@ def test_a_group_that_fills_many_tiles_loses_no_link(spark, monkeypatch):
     assert outcome(spark, rows, 5) == brute_force(rows, 5)
 
 
+def test_texts_from_one_template_do_not_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 10 * near_duplicates.DOCUMENT_LOAD)
+    compare, seated = near_duplicates._compare, []
+
+    def counting(seats, *arguments):
+        seated.append(seats.count())
+        return compare(seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    rows = [(page, " ".join([prose(1, 200), *(f"own{page}x{at}" for at in range(30))])) for page in range(300)]
+    rows.append((300, f"{rows[7][1]} and some more"))
+    found = outcome(spark, rows, 5)
+    assert found == brute_force(rows, 5)
+    assert [doc_id for doc_id, (*_, kept) in found.items() if not kept] == [300]
+    assert seated[1] < 4 * seated[0]
+
+
+def test_private_shingles_rule_out_links_only_beyond_the_bounds(spark):
+    def packed(private: int, size: int) -> bytes:
+        return np.append(np.arange(size - private), 1000 * (private + size) + np.arange(private)).tobytes()
+
+    shapes = [(0, 0, 40), (1, 5, 45), (2, 6, 46), (3, 10, 50), (4, 11, 51), (5, 30, 40), (5, 1, 41)]
+    sets = spark.createDataFrame([(at, packed(*shape)) for at, *shape in shapes], "doc_id bigint, shingles binary")
+    found = dict(near_duplicates._linkable(sets, Fraction(4, 5)).collect())
+    assert found == {0: True, 1: True, 2: False, 3: False, 5: True}
+
+
 def test_an_id_is_linked_through_a_copied_text_and_through_an_edited_one(spark):
     copied, other = prose(1, 200), prose(2, 200)
     rows = [(1, copied), (5, copied), (5, copied), (5, other), (7, edited(other, 1, 0)), (8, ""), (9, "")]

@@ -6,8 +6,9 @@
 3. A bucket's *pivot* is its best-connected member, and all buckets with one pivot form its *circle*. Any two
    candidates share a circle, whose members are compared once and not once per band.
 4. A circle is dealt into tiles of bounded size. Members that link to the pivot need no further comparison, so a
-   group of copies costs one comparison each, however large it is. The others are compared with the whole circle,
-   tile by tile, and a tile reports at most one link per member.
+   group of copies costs one comparison each, however large it is. A tile reports at most one link per member.
+5. The others meet the rest of their circle, tile by tile, unless the shingles that only they have rule a link out.
+   Texts that fill one template with words of their own are thus not all compared with each other.
 
 No bucket or circle is capped. Only the bands and the likelihood test can miss a link, by ``MISS_RATE`` at most.
 """
@@ -24,15 +25,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import bounds_of, to_binary
+from tillstar.llm.arrays import bounds_of, from_binary, to_binary, to_lists
 from tillstar.llm.groups import Groups, connected_components
 from tillstar.llm.setsketch import REGISTERS, JointEstimate, sketch
-from tillstar.llm.steps import Passengers, store
+from tillstar.llm.steps import Passengers, store, store_with_total
 from tillstar.llm.words import Words
-from tillstar.llm.workers import map_text_slices
+from tillstar.llm.workers import map_text_slices, text_function
 
 BAND_REGISTERS = 4
 BANDS = REGISTERS // BAND_REGISTERS
@@ -154,35 +155,64 @@ def _compare(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     return pivot_first.mapInArrow(link, ", ".join(f"{name} bigint" for name in _OUTCOME))
 
 
+def _blocks_needed() -> Column:
+    return F.least(F.ceil(F.sum("load") / BLOCK_LOAD), F.count("*"))
+
+
+def _linkable(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(doc_id, open)`` for the documents whose private shingles, which no other set has, leave room for a link.
+
+    For a similarity of t, neither set may be more than 1 - t private, and the smaller one no more than
+    (1 - t) / (1 + t), which makes it ``open``. So every link has an open end. An id with several texts is open.
+    """
+    unpacked = text_function(lambda packed: to_lists(*from_binary(packed, np.int64)), "array<bigint>")
+    shingles = sets.select("doc_id", F.explode(unpacked("shingles")).alias("shingle"))
+    held = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    counted = held.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+    sizes = sets.groupBy("doc_id").agg(F.count("*").alias("texts"), F.expr("max(length(shingles) DIV 8) AS size"))
+
+    private, (shared, whole) = F.expr("if(texts = 1, coalesce(private, 0), 0)"), threshold.as_integer_ratio()
+    room = F.col("size") * (whole - shared)
+    linkable = sizes.join(counted, "doc_id", "left").where(private * whole <= room)
+    return linkable.select("doc_id", (private * (whole + shared) <= room).alias("open"))
+
+
+def _seats_across_blocks(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Seats at which each member that did not reach its pivot meets all of its circle that it could link with."""
+    linkable = _linkable(sets.join(members.select("doc_id"), "doc_id", "left_semi"), threshold)
+    members = store(members.drop("block", "blocks").join(linkable, "doc_id"))
+    # A circle holds two meetings: its open visitors meet all members, and the other visitors only the open ones.
+    visitors = members.where("linked_to <> pivot").withColumn("meeting", F.xxhash64("pivot", "open"))
+    meetings = F.array_distinct(F.array(F.xxhash64("pivot", F.lit(True)), F.xxhash64("pivot", ~F.col("open"))))
+    hosts = members.withColumn("meeting", F.explode(meetings))
+
+    visiting = Groups.of(visitors, "meeting", loose_blocks=_blocks_needed())
+    hosting = Groups.of(hosts, "meeting", blocks=_blocks_needed())
+    grids = visiting.figures.drop("members").join(hosting.figures.drop("members"), "meeting")
+    one_of, all_of = "pmod(xxhash64(doc_id), {0}s) AS {0}".format, "explode(sequence(0, {0}s - 1)) AS {0}".format
+    visitors = visiting.join(visitors, grids).selectExpr("*", all_of("block"), one_of("loose_block"), "true searches")
+    hosts = hosting.join(hosts, grids).selectExpr("*", one_of("block"), all_of("loose_block"), "false searches")
+    return visitors.unionByName(hosts).drop("meeting", "open", "loose_blocks")
+
+
 def _links(docs: DataFrame, members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Pairs ``(doc_id, linked_to)`` that connect whatever is connected within a circle."""
     involved = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
     texts = docs.join(involved.hint("shuffle_hash"), "doc_id", "left_semi")
     sets = store(_describe(texts, shingle_words, "registers", "shingles").where("length(shingles) > 0"))
-    blocks_needed = F.least(F.ceil(F.sum("load") / BLOCK_LOAD), F.count("*"))
 
-    circles = Groups.of(members, "pivot", blocks=blocks_needed)
+    circles = Groups.of(members, "pivot", blocks=_blocks_needed())
     dealt = circles.join(members).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     pivots = circles.figures.selectExpr("*", "pivot AS doc_id", "0 AS load", "explode(sequence(0, blocks - 1)) block")
     seats = dealt.unionByName(pivots).selectExpr("*", "0 AS loose_block", "doc_id AS linked_to", "true AS searches")
-    first = store(_compare(seats.drop("members"), sets, threshold))
 
     # In a circle of several blocks, members that did not reach the pivot have yet to meet the other blocks.
-    divided = first.where("blocks > 1")
-    loose = divided.where("linked_to <> pivot")
-    unsettled = Groups.of(loose, "pivot", loose_blocks=blocks_needed)
-    if not unsettled.members:
-        return first.select("doc_id", "linked_to")
-    needs = unsettled.figures.drop("members")
-    visitors = unsettled.join(loose, needs).selectExpr(
-        "* EXCEPT (block)",
-        "explode(sequence(0, blocks - 1)) AS block",
-        "pmod(xxhash64(doc_id), loose_blocks) AS loose_block",
-        "true AS searches",
-    )
-    hosts = Groups.of(divided, "pivot").join(divided.where("doc_id <> pivot"), needs)
-    hosts = hosts.selectExpr("*", "explode(sequence(0, loose_blocks - 1)) AS loose_block", "false AS searches")
-    return first.union(_compare(visitors.unionByName(hosts), sets, threshold)).select("doc_id", "linked_to")
+    is_loose = F.expr("int(blocks > 1 AND linked_to <> pivot)")
+    linked, loose = store_with_total(_compare(seats.drop("members"), sets, threshold), is_loose)
+    if loose:
+        seats = _seats_across_blocks(linked.where("blocks > 1 AND doc_id <> pivot"), sets, threshold)
+        linked = linked.union(_compare(seats, sets, threshold))
+    return linked.select("doc_id", "linked_to")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
