@@ -210,6 +210,7 @@ def test_increments_on_a_refreshed_warehouse_equal_a_full_refresh(spark, warehou
     rewritten = last_nights.where("object_name = 'FACT_SALES'").first().row_count
     assert 0 < rewritten < 0.05 * warehouse.gold(SALES.table).read().count()
 
+    monkeypatch.setattr("tillstar.plans.incremental.build_fact", lambda *_: pytest.fail("Nothing has changed"))
     apply_new_loads(warehouse, landing)
     for name in [*(fact.table for fact in FACTS.values()), "dim_customer", "dim_product"]:
         assert warehouse.gold(name).last_changes().isEmpty()

@@ -49,12 +49,12 @@ Progress = Mapping[str, str | None]
 class _Search(NamedTuple):
     """The rows whose ``column`` is in the first column of ``keys``, and for which ``also`` then holds.
 
-    ``span`` is a plain condition that all of them meet.
+    ``span`` is a plain condition that all of them meet, or None if there are no keys.
     """
 
     column: str
     keys: DataFrame
-    span: str
+    span: str | None
     also: str = "true"
 
 
@@ -62,11 +62,13 @@ def _search_for(keys: DataFrame) -> _Search:
     """Store some distinct keys, so that their size and span are known when they are joined."""
     column = keys.columns[0]
     stored, seen = materialize_observing(keys, low=f"min({column})", high=f"max({column})")
-    return _Search(column, stored, f"{column} >= {literal(seen['low'])} AND {column} <= {literal(seen['high'])}")
+    span = f"{column} >= {literal(seen['low'])} AND {column} <= {literal(seen['high'])}"
+    return _Search(column, stored, None if seen["low"] is None else span)
 
 
 def _find(rows: DataFrame, key: str, searches: Sequence[_Search], anyway: str = "false") -> DataFrame:
     """The keys of the rows that some search finds, or that meet ``anyway``, in one pass."""
+    searches = [search for search in searches if search.span]
     hot = hot_keys(rows, {search.column: search.keys for search in searches})
     rows, hits = rows.where(" OR ".join([anyway, *(search.span for search in searches)])), [anyway]
     for column, keys, _, also in searches:
@@ -140,18 +142,24 @@ def update_dimensions(warehouse: Warehouse, run: Run, book: Rulebook = SHOP) ->
 class _Backlog:
     """What has changed since some facts were built. They share every search, such as that for touched orders."""
 
-    def __init__(self, star: StoredStar, built_at: str, applied: Iterable[tuple[str, str | None]]) -> None:
+    def __init__(
+        self, star: StoredStar, progress: Progress, built_at: str, applied: Iterable[tuple[str, str | None]]
+    ) -> None:
         self.star, self.built_at, self.applied = star, built_at, dict(applied)
+        self.grown = [keyed for keyed in SOURCE_OF if int(progress[keyed.table] or 0) > self._last_key(keyed)]
         self.once = shared_between_jobs(lambda step, *arguments: step(*arguments))
 
-    def events(self, fact: Fact) -> DataFrame:
-        """The ids of the events whose fact row may have changed, each at most twice."""
+    def events(self, fact: Fact) -> DataFrame | None:
+        """The ids of the events whose fact row may have changed, each at most twice; None if there are none."""
         steps = [partial(self.once, self._touched, *fact.reads), partial(self._overtaken, fact)]
-        touched, overtaken = side_by_side(self.star.spark, steps)
-        return touched.keys.union(overtaken)
+        found = [search.keys for search in side_by_side(self.star.spark, steps) if search.span]
+        return union_all(found) if found else None
+
+    def _last_key(self, dimension: Dimension) -> int:
+        return int(self.applied.get(dimension.table) or 0)
 
     def _is_newcomer(self, dimension: Dimension) -> str:
-        is_added = f"{dimension.key} > {int(self.applied.get(dimension.table) or 0)}"
+        is_added = f"{dimension.key} > {self._last_key(dimension)}"
         return f"{is_added} AND valid_from = {literal(START_OF_TIME)}" if dimension.versioned else is_added
 
     def _newcomers(self, dimension: Dimension) -> _Search:
@@ -160,7 +168,7 @@ class _Backlog:
     def _touched(self, name: str, *parents: str) -> _Search:
         """The records that landed again, refer to a member that has only now arrived, or have a touched parent."""
         source = SOURCES[name]
-        steps = [(self._newcomers, dimension) for dimension in SOURCE_OF if dimension.id in source.columns]
+        steps = [(self._newcomers, dimension) for dimension in self.grown if dimension.id in source.columns]
         if parents:
             steps.append((self._touched, *parents))
         searches = side_by_side(self.star.spark, [partial(self.once, *step) for step in steps])
@@ -173,14 +181,14 @@ class _Backlog:
         starts = aggregate(revised, [dimension.id], **{start: "min(valid_from)"})
         return materialize_observing(starts, earliest=f"string(min({start}))")
 
-    def _overtaken(self, fact: Fact) -> DataFrame:
+    def _overtaken(self, fact: Fact) -> _Search:
         """The stored events before which such a version of their member starts."""
         searches = []
         for dimension in (dimension for dimension in fact.dimensions if dimension.versioned):
             starts, seen = self.once(self._revisions, dimension)
-            span = f"{fact.event_time} >= CAST({literal(seen['earliest'])} AS timestamp_ntz)"
+            span = seen["earliest"] and f"{fact.event_time} >= CAST({literal(seen['earliest'])} AS timestamp_ntz)"
             searches.append(_Search(dimension.id, starts, span, f"{fact.event_time} >= _{dimension.name}_from"))
-        return materialize(_find(self.star.fact(fact), fact.grain, searches))
+        return _search_for(_find(self.star.fact(fact), fact.grain, searches))
 
 
 class _SomeEvents:
@@ -212,7 +220,8 @@ class _SomeEvents:
 def update_facts(warehouse: Warehouse, run: Run, facts: Iterable[Fact] = FACTS.values()) -> None:
     """Recompute the events that the new loads may concern, and apply only the rows that differ."""
     star = StoredStar(warehouse)
-    progress, backlog_since = star.progress(), shared_between_jobs(partial(_Backlog, star))
+    progress = star.progress()
+    backlog_since = shared_between_jobs(partial(_Backlog, star, progress))
 
     def update(fact: Fact) -> int:
         table = warehouse.gold(fact.table)
@@ -220,8 +229,12 @@ def update_facts(warehouse: Warehouse, run: Run, facts: Iterable[Fact] = FACTS.v
             return store_fact(table, star, fact, run, progress, by_month=True)
         marks = table.marks()
         events = backlog_since(marks["built_at"], frozenset(marks["applied"].items())).events(fact)
-        changes = diff_rows(table.matching(events), build_fact(fact, _SomeEvents(star, fact, events)), [fact.grain])
-        return table.upsert(as_stored_fact(changes, run), [fact.grain], applied=progress, built_at=str(run.at))
+        if events is None:
+            changes = star.fact(fact).limit(0)
+        else:
+            rebuilt = build_fact(fact, _SomeEvents(star, fact, events))
+            changes = as_stored_fact(diff_rows(table.matching(events), rebuilt, [fact.grain]), run)
+        return table.upsert(changes, [fact.grain], applied=progress, built_at=str(run.at))
 
     run_tables(warehouse, Stage.FACTS, run, {fact.table: partial(update, fact) for fact in facts})
 
