@@ -6,15 +6,17 @@ from tests.helpers import assert_matches_sql, assert_same_rows, frame
 from tests.shop import write_shop
 from tillstar.functions.text import upper_case
 from tillstar.model.facts import SALES
-from tillstar.model.silver import RULES, Rules
+from tillstar.model.silver import RULES, Rulebook, Rules
 from tillstar.model.star import StoredStar
 from tillstar.plans.incremental import apply_new_loads
 from tillstar.plans.refresh import refresh
+from tillstar.quality.counts import reconcile_counts, retention_report, source_inventory
 from tillstar.quality.star_checks import date_coverage
 from tillstar.sources.catalog import INTEGER, SOURCES, TEXT, Source
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
 from tillstar.sqlspec import statement
+from tillstar.streaming.tables import SilverStream
 
 
 def test_a_further_source_under_another_name_and_a_longer_calendar(spark, tmp_path):
@@ -41,6 +43,18 @@ def test_a_further_source_under_another_name_and_a_longer_calendar(spark, tmp_pa
     assert_same_rows(spark.sql("SELECT year FROM small_shop.vw_sales_detail"), [(2029,)])
     assert spark.table("small_shop.fact_returns").isEmpty()
 
+    def of_cards(report, *columns):
+        return tuple(report.where("lower(table_name) = 'gift_cards'").select(*columns).first())
+
+    star = StoredStar(warehouse, Rulebook(landing.declared, rules))
+    assert of_cards(source_inventory(spark, landing), "row_count") == (3,)
+    assert of_cards(reconcile_counts(warehouse, landing), "bronze_rows", "status") == (3, "OK")
+    assert of_cards(retention_report(spark, star), "silver_rows", "invalid_rows") == (2, 1)
+
+    stream = SilverStream(landing, str(tmp_path / "stream"), name=cards.name, rules=rules)
+    stream.catch_up()
+    assert_same_rows(stream.result().select("card_id", "code"), [(1, "ABC"), (2, "DEF")])
+
 
 def test_another_session_reads_by_name_and_sees_the_next_refresh(spark, messy_dir):
     warehouse, landing, other = Warehouse.at(spark), Landing(spark, messy_dir), spark.newSession()

@@ -16,7 +16,7 @@ from tillstar.operators.frames import aggregate, derive, literal_frame, project,
 from tillstar.operators.joins import key_lookup, repeat_across
 from tillstar.operators.ranking import preview
 from tillstar.run import Run
-from tillstar.sources.catalog import SOURCES, SourceSystem
+from tillstar.sources.catalog import SourceSystem
 from tillstar.sources.warehouse import Warehouse
 
 
@@ -32,9 +32,9 @@ def _row_counts(listed: DataFrame, **sides: Mapping[str, DataFrame]) -> DataFram
     return aggregate(stacked, ["table_name"], **described, **{side: f"count({side})" for side in sides})
 
 
-def source_inventory(spark: SparkSession, sources: SourceSystem, expected: Iterable[str] = SOURCES) -> DataFrame:
-    """Before a load: whether each expected source exists, and how many rows it has."""
-    present = {name: sources.has(name) for name in map(str.lower, expected)}
+def source_inventory(spark: SparkSession, sources: SourceSystem, expected: Iterable[str] | None = None) -> DataFrame:
+    """Before a load: whether each expected source exists, and how many rows it has. By default, all declared ones."""
+    present = {name: sources.has(name) for name in map(str.lower, sources.declared if expected is None else expected)}
     entries = [{"table_name": name, "present": exists} for name, exists in present.items()]
     listed = literal_frame(spark, entries, "table_name string, present boolean")
     counts = _row_counts(listed, row_count={name: sources.read(name) for name in present if present[name]})
@@ -43,10 +43,10 @@ def source_inventory(spark: SparkSession, sources: SourceSystem, expected: Itera
 
 def reconcile_counts(warehouse: Warehouse, sources: SourceSystem) -> DataFrame:
     """Each source's rows against its stored bronze table's, with one verdict over all. Missing counts as 0."""
-    bronze = {name.upper(): warehouse.bronze(name) for name in SOURCES}
+    bronze = {name.upper(): warehouse.bronze(name) for name in sources.declared}
     counts = _row_counts(
         literal_frame(warehouse.spark, [{"table_name": name} for name in bronze], "table_name string"),
-        source_rows={name.upper(): sources.read(name) for name in SOURCES if sources.has(name)},
+        source_rows={name.upper(): sources.read(name) for name in sources.declared if sources.has(name)},
         bronze_rows={name: table.read() for name, table in bronze.items() if table.exists()},
     )
     equal = "bronze_rows = source_rows"
@@ -56,17 +56,18 @@ def reconcile_counts(warehouse: Warehouse, sources: SourceSystem) -> DataFrame:
 
 def _verdicts(star: Star, name: str) -> DataFrame:
     """The key of every landed row of a source, and whether the row is valid."""
-    return project(conform_types(star.landed(name), SOURCES[name].schema), key=SOURCES[name].key, valid=is_valid(name))
+    source = star.book.sources[name]
+    return project(conform_types(star.landed(name), source.schema), key=source.key, valid=is_valid(name, star.book))
 
 
 def retention_report(spark: SparkSession, source: str | Star) -> DataFrame:
     """How many landed rows of each source cleaning keeps, and how many go as invalid or superseded."""
     star = open_star(spark, source)
-    verdicts = union_tagged({name.upper(): _verdicts(star, name) for name in SOURCES}, "table_name")
+    verdicts = union_tagged({name.upper(): _verdicts(star, name) for name in star.book.sources}, "table_name")
     records = aggregate(verdicts, ["table_name", "key"], landed="count(*)", valid="count_if(valid)")
     counts = aggregate(records, ["table_name"], landed="sum(landed)", valid="sum(valid)", kept="count_if(valid > 0)")
 
-    listed = literal_frame(spark, [{"table_name": name.upper()} for name in SOURCES], "table_name string")
+    listed = literal_frame(spark, [{"table_name": name.upper()} for name in star.book.sources], "table_name string")
     landed, valid, kept = map(or_zero, ["landed", "valid", "kept"])
     return project(
         listed.join(counts, "table_name", "left"),
@@ -85,7 +86,7 @@ def _losses(star: Star, fact: Fact) -> DataFrame:
     grain_table, *parent_tables = fact.reads
     rows, reasons = star.silver(grain_table, fact.grain, *fact.reads[grain_table]), []
     for place, (child, name) in enumerate(pairwise(fact.reads), start=1):
-        key, onward = SOURCES[name].key, [SOURCES[later].key for later in parent_tables[place:]]
+        key, *onward = (star.book.sources[table].key for table in (name, *parent_tables[place:]))
         parents = aggregate(_verdicts(star, name), [f"key AS {key}"], **{f"{name}_kept": "bool_or(valid IS TRUE)"})
         if onward:
             parents = parents.join(star.silver(name, key, onward[0]), key, "left")
@@ -128,5 +129,6 @@ def table_preview(
     n: int = 5,
 ) -> DataFrame:
     """Some columns of the ``n`` cleaned rows with the smallest keys."""
-    key = SOURCES[name].key
-    return preview(open_star(spark, source).silver(name, *dict.fromkeys([key, *columns])), key, n)
+    star = open_star(spark, source)
+    key = star.book.sources[name].key
+    return preview(star.silver(name, *dict.fromkeys([key, *columns])), key, n)

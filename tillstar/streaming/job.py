@@ -10,28 +10,32 @@ that already have it are skipped and the others catch up, so each batch counts e
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.model.silver import clean
+from tillstar.model.silver import RULES, Rulebook, Rules, clean
 from tillstar.operators.changes import BEFORE, CHANGE, newer_rows
 from tillstar.operators.cleanse import LOADED_AT, PRECEDENCE, stamp_audit
 from tillstar.operators.frames import derive, project
 from tillstar.operators.joins import same_values
 from tillstar.run import Run
 from tillstar.session import materialize
-from tillstar.sources.catalog import SOURCES
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Table
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its saved progress together in ``folder``."""
+    """A job that keeps its tables and its saved progress together in ``folder``.
 
-    def __init__(self, landing: Landing, folder: str, files_per_batch: int | None = None) -> None:
-        self.spark, self.folder = landing.spark, folder
+    It reads the sources that ``landing`` declares and cleans them by ``rules``, as a refresh does.
+    """
+
+    def __init__(
+        self, landing: Landing, folder: str, files_per_batch: int | None = None, rules: Mapping[str, Rules] = RULES
+    ) -> None:
+        self.spark, self.folder, self.book = landing.spark, folder, Rulebook(landing.declared, rules)
         self.arrivals = landing.as_stream(files_per_batch)
 
     @abstractmethod
@@ -69,9 +73,10 @@ class StreamJob(ABC):
 
         With ``columns``, only those and the key are kept. With ``per_load``, a record keeps a row for each load.
         """
-        table, key = self.table(name), [SOURCES[name].key, *([LOADED_AT] if per_load else [])]
+        table, key = self.table(name), [self.book.sources[name].key, *([LOADED_AT] if per_load else [])]
         if not self.has_taken(name, batch_id):
-            cleaned = clean(name, landed, [*key, *columns] if columns else (), per_load, keep_precedence=True)
+            wanted = [*key, *columns] if columns else ()
+            cleaned = clean(name, landed, wanted, per_load, keep_precedence=True, book=self.book)
             arrivals = cleaned if columns else stamp_audit(cleaned, "silver", Run.start("stream"))
             stored = table.matching(project(landed, *key).distinct()) if table.exists() else arrivals.limit(0)
             table.upsert(newer_rows(stored, arrivals, key, PRECEDENCE), key, batch=batch_id)

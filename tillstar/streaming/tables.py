@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tillstar.model.dimensions import CUSTOMER, stage_customers
-from tillstar.model.silver import silver_columns
+from tillstar.model.silver import RULES, Rules, silver_columns
 from tillstar.operators.cleanse import PRECEDENCE
 from tillstar.operators.frames import project
 from tillstar.plans.store import restate_dimension
@@ -17,8 +19,15 @@ from tillstar.streaming.job import StreamJob
 class SilverStream(StreamJob):
     """Any cleaned table. A row that arrives later but was loaded earlier overwrites nothing."""
 
-    def __init__(self, landing: Landing, folder: str, files_per_batch: int | None = None, name: str = "orders") -> None:
-        super().__init__(landing, folder, files_per_batch)
+    def __init__(
+        self,
+        landing: Landing,
+        folder: str,
+        files_per_batch: int | None = None,
+        name: str = "orders",
+        rules: Mapping[str, Rules] = RULES,
+    ) -> None:
+        super().__init__(landing, folder, files_per_batch, rules)
         self.name = name
 
     def stream(self) -> DataFrame:
@@ -28,7 +37,7 @@ class SilverStream(StreamJob):
         self.upsert_cleaned(self.name, batch, batch_id)
 
     def result(self) -> DataFrame:
-        return project(self.table(self.name).read(), *silver_columns(self.name)).drop("_source_system")
+        return project(self.table(self.name).read(), *silver_columns(self.name, self.book)).drop("_source_system")
 
 
 class CustomerHistoryStream(StreamJob):
