@@ -77,6 +77,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Spoils local files on purpose for a while, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in (Path(file.removeprefix("file://")) for file in files)}
+    for path in contents:
+        path.write_bytes(b"not parquet")
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 @contextmanager
 def failing_writes(table_name: str, after_publishing: bool = False) -> Iterator[None]:
     """Writes to one table fail once their files are written: just before, or just after, they become visible."""

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, unreadable
 from tillstar.session import materialize, scratch_path, side_by_side
 from tillstar.sources import warehouse
 from tillstar.sources.files import Location
@@ -72,16 +72,12 @@ def test_a_small_batch_leaves_the_other_ranges_unread_and_unwritten(spark, table
     table.upsert(spark.range(10_000).selectExpr("id", "'old' AS value"), ["id"])
     before, batch = set(table.read().inputFiles()), frame(spark, PAIRS, [(5000, "new")])
     (touched,) = set(table.matching(batch.select("id")).inputFiles())
-    others = {path: path.read_bytes() for path in (Path(file.removeprefix("file://")) for file in before - {touched})}
+    others = before - {touched}
     assert len(others) > 10
 
-    # These files are spoilt on purpose, so that reading any of them fails.
-    for path in others:
-        path.write_bytes(b"not parquet")
-    table.upsert(batch, ["id"])
-    assert_same_rows(table.matching(batch.select("id")), batch)
-    for path, content in others.items():
-        path.write_bytes(content)
+    with unreadable(others):
+        table.upsert(batch, ["id"])
+        assert_same_rows(table.matching(batch.select("id")), batch)
 
     assert before - set(table.read().inputFiles()) == {touched}
     assert_same_rows(table.read().groupBy("value").count(), [("old", 9999), ("new", 1)])

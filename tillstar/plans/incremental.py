@@ -6,7 +6,8 @@ order; the streaming jobs cope with those that do not.
 
 New rows, and rows that are wanted by their own key, are read from just their folders, and only the key ranges
 that change are rewritten. The records that refer to a late or corrected one are found in one pass over the key
-columns of each table, after a filter on the span of the keys in question that reaches the scan.
+columns of each table, after a filter on the span of the keys in question that reaches the scan. The events that a
+new version overtakes are sought only in the months from its start on.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.casts import literal
 from tillstar.model.assembly import Members, build_fact
-from tillstar.model.calendar import DATE, calendar
+from tillstar.model.calendar import DATE, MONTH, calendar, date_key, month_of
 from tillstar.model.dimensions import PRODUCT, SOURCE_OF
 from tillstar.model.facts import FACTS, SALES, Fact
 from tillstar.model.registry import register_gold
@@ -30,7 +31,7 @@ from tillstar.operators.changes import BEFORE, CHANGE, diff_rows
 from tillstar.operators.cleanse import LOADED_AT, loaded_after, stamp_audit
 from tillstar.operators.frames import aggregate, project, union_all
 from tillstar.operators.joins import key_lookup
-from tillstar.operators.scd import START_OF_TIME, UPDATED_AT, Dimension
+from tillstar.operators.scd import START_OF_TIME, UNKNOWN_KEY, UPDATED_AT, Dimension
 from tillstar.operators.skew import Shares, hot_keys
 from tillstar.plans.stages import Stage, run_tables
 from tillstar.plans.store import as_stored_fact, merge_dimension, restate_dimension, store_fact
@@ -40,7 +41,8 @@ from tillstar.sources.catalog import SOURCES, SourceSystem
 from tillstar.sources.landing import Landing
 from tillstar.sources.warehouse import Warehouse
 
-DIMENSION_SOURCES = (*SOURCE_OF.values(), "categories", "suppliers")
+PRODUCT_LOOKUPS = ("categories", "suppliers")
+DIMENSION_SOURCES = (*SOURCE_OF.values(), *PRODUCT_LOOKUPS)
 
 # How far each input had come when a table was written; see ``Star.progress``.
 Progress = Mapping[str, str | None]
@@ -95,15 +97,18 @@ def clean_new_loads(warehouse: Warehouse, run: Run, names: Iterable[str] = SOURC
     """Upsert the new bronze rows into silver. Being later, they beat the stored rows without a comparison."""
 
     def upsert(name: str) -> int:
-        table = warehouse.silver(name)
-        cleaned = clean(name, warehouse.bronze(name).loaded_after(table.marks().get(LOADED_AT)), book=book)
+        landed, table = warehouse.bronze(name), warehouse.silver(name)
+        mark = table.marks().get(LOADED_AT)
+        if mark and mark == landed.marks().get(LOADED_AT):
+            return 0
+        cleaned = clean(name, landed.loaded_after(mark), book=book)
         return table.upsert(stamp_audit(cleaned, "silver", run), [book.sources[name].key], high_water=LOADED_AT)
 
     run_tables(warehouse, Stage.SILVER, run, {name: partial(upsert, name) for name in names})
 
 
-def _changed_members(star: StoredStar, dimension: Dimension, applied: Progress) -> DataFrame:
-    """The ids that landed again, and the products whose category, parent category or supplier did."""
+def _changed_members(star: StoredStar, dimension: Dimension, applied: Progress, relabelled: bool) -> DataFrame:
+    """The ids that landed again, and if ``relabelled`` the products whose category, its parent or supplier did."""
 
     def landed_again(name: str) -> DataFrame:
         return project(star.warehouse.silver(name).loaded_after(applied.get(name)), SOURCES[name].key)
@@ -112,26 +117,39 @@ def _changed_members(star: StoredStar, dimension: Dimension, applied: Progress)
         searches = side_by_side(star.spark, [partial(_search_for, keys) for keys in wanted])
         return _find(star.silver(name), SOURCES[name].key, searches, loaded_after(applied.get(name)))
 
-    if dimension is not PRODUCT:
+    if not relabelled:
         return materialize(landed_again(SOURCE_OF[dimension]))
     categories = landed_again_or_found("categories", landed_again("categories").toDF("parent_category_id"))
     return materialize(landed_again_or_found("products", categories, landed_again("suppliers")))
 
 
 def update_dimensions(warehouse: Warehouse, run: Run, book: Rulebook = SHOP) -> None:
-    """Merge into each dimension only the members that the new loads concern, keeping surrogate keys."""
+    """Merge into each dimension only the members that the new loads concern, keeping surrogate keys.
+
+    A history is continued from its stored versions and the new loads. Earlier loads are read again only where
+    versions may have to be rewritten: after a category or supplier landed, or if the history was merged by run.
+    """
     star = StoredStar(warehouse, book)
     progress = star.progress()
 
     def update(dimension: Dimension) -> int:
         table = warehouse.gold(dimension.table)
-        applied, source = table.marks().get("applied", {}), SOURCE_OF[dimension]
-        if dimension.versioned:
-            among = _changed_members(star, dimension, applied) if applied else None
+        marks, source = table.marks(), SOURCE_OF[dimension]
+        applied = marks.get("applied", {})
+        if not dimension.versioned:
+            if progress[source] and progress[source] == applied.get(source):
+                return 0
+            staged = star.stage(dimension, warehouse.silver(source).loaded_after(applied.get(source)))
+            return merge_dimension(table, dimension, staged, run, applied=progress)
+
+        relabelled = dimension is PRODUCT and any(progress[name] != applied.get(name) for name in PRODUCT_LOOKUPS)
+        among = _changed_members(star, dimension, applied, relabelled) if applied else None
+        if applied and marks.get("by_load") and not relabelled:
+            arrived = warehouse.bronze(source).loaded_after(applied.get(source))
+            observations = star.stage(dimension, clean(source, arrived, per_load=True, book=book))
+        else:
             observations = star.observations(dimension, among)
-            return restate_dimension(table, dimension, observations, run, among, star.cuts(source), applied=progress)
-        staged = star.stage(dimension, warehouse.silver(source).loaded_after(applied.get(source)))
-        return merge_dimension(table, dimension, staged, run, applied=progress)
+        return restate_dimension(table, dimension, observations, run, among, star.cuts(source), applied=progress)
 
     writes = {dimension.table: partial(update, dimension) for dimension in SOURCE_OF}
     if not warehouse.gold(DATE.table).exists():
@@ -139,6 +157,16 @@ def update_dimensions(warehouse: Warehouse, run: Run, book: Rulebook = SHOP) ->
     run_tables(warehouse, Stage.DIMENSIONS, run, writes)
 
 
+def _from_then_on(fact: Fact, moment: str) -> str:
+    """Whether a stored event is not before ``moment``, in a form that lets the scan skip earlier months.
+
+    Events outside the calendar lie in the unknown date's month, whenever they happened.
+    """
+    start = f"CAST({literal(moment)} AS timestamp_ntz)"
+    months = f"{MONTH} >= {month_of(date_key(start))} OR {MONTH} = {month_of(str(UNKNOWN_KEY))}"
+    return f"{fact.event_time} >= {start} AND ({months})"
+
+
 class _Backlog:
     """What has changed since some facts were built. They share every search, such as that for touched orders."""
 
@@ -186,7 +214,7 @@ class _Backlog:
         searches = []
         for dimension in (dimension for dimension in fact.dimensions if dimension.versioned):
             starts, seen = self.once(self._revisions, dimension)
-            span = seen["earliest"] and f"{fact.event_time} >= CAST({literal(seen['earliest'])} AS timestamp_ntz)"
+            span = seen["earliest"] and _from_then_on(fact, seen["earliest"])
             searches.append(_Search(dimension.id, starts, span, f"{fact.event_time} >= _{dimension.name}_from"))
         return _search_for(_find(self.star.fact(fact), fact.grain, searches))
 

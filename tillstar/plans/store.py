@@ -57,7 +57,7 @@ def merge_dimension(table: Table, dimension: Dimension, staged: DataFrame, run:
     stored = table.read() if table.exists() else new_dimension(staged, dimension, run)
     merge = scd2_merge if dimension.versioned else scd1_upsert
     merged = merge(stored, staged, dimension, run, _last_key(table, dimension))
-    return table.replace(merged, key=dimension.id, high_water=dimension.key, **marks)
+    return table.replace(merged, key=dimension.id, high_water=dimension.key, by_load=False, **marks)
 
 
 def restate_dimension(
@@ -72,13 +72,14 @@ def restate_dimension(
     """Bring a stored history in line with what each load saw. Returns the number of versions that changed.
 
     If the observed ids are all ``among`` some, no other member's history is read. A new table is split at ``cuts``.
+    The mark ``by_load`` tells that the history follows the loads throughout, so that later ones can continue it.
     """
     if not table.exists():
         versions = stamp_audit(scd2_history(observations, dimension), "dimension", run)
         rows = versions.select(*dimension.stored_columns).unionByName(new_dimension(observations, dimension, run))
-        return table.replace(rows, key=dimension.id, cuts=cuts, high_water=dimension.key, **marks)
+        return table.replace(rows, key=dimension.id, cuts=cuts, high_water=dimension.key, by_load=True, **marks)
     if among is None:
-        stored = table.read()
+        stored, marks["by_load"] = table.read(), True
     else:
         stored, observations = table.matching(among), materialize(observations)
     changes = scd2_restate(stored, observations, dimension, run, _last_key(table, dimension))
