@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, windows, words
+from tillstar.llm import parcels
 from tillstar.llm.substrings import COVERS, Cover, remove_repeated_passages
 
 
@@ -59,3 +61,27 @@ def test_the_rest_of_a_text_stays_as_it_is_also_under_a_shared_id(spark):
     docs = documents(session, [(1, passage), *((2, text) for text in later)])
     texts = {row.text for row in remove_repeated_passages(docs, 13).collect()}
     assert texts == {passage, "One,\ttwo:\nthree\n", "again ", None}
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    documents(spark, [(1, prose(1, 60)), (2, prose(1, 60))]).write.parquet(str(tmp_path / "docs"))
+    cut = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    assert sorted(row.n_removed for row in cut.collect()) == [0, 60]
+    plan = cut._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert sum("FileScan" in step and "text#" in step for step in plan.splitlines()) == 1
+
+
+def test_parcels_do_not_shrink_as_the_corpus_grows():
+    records = np.sort(np.random.default_rng(0).integers(0, 2**64, 2**19, np.uint64)).view([("hash", "<u8")])
+    assert {len(parcels.Route.for_size(records.dtype, size, 8).send(records)) for size in (10**10, 10**13)} == {2048}
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_ordered():
+    hashes = np.array([2**63 + 1, 5, 2**63, 4, 5, 0], np.uint64)
+    assert parcels.hash_order(hashes).tolist() == [5, 3, 1, 4, 2, 0]
+
+
+def test_buckets_that_take_several_shuffles_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "BITS_PER_HOP", 2)
+    rows = [(100 + at, f"{prose(at, at)} {prose(at % 7, 20)}") for at in range(40)] + ODD_ROWS
+    assert outcome(documents(spark, rows, partitions=3), 13) == brute_force(rows, 13)

@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import bounds_of, covered, opens_group, runs, scramble, to_binary
-from tillstar.llm.steps import Passengers, shuffle_width, store
+from tillstar.llm.arrays import bounds_of, covered, opens_group, runs, scramble, to_binary, to_lists
+from tillstar.llm.parcels import PARCELS, Batches, Route, blocks, hash_order
+from tillstar.llm.steps import Passengers, shuffle_width, store_with_total
 from tillstar.llm.words import Words
 from tillstar.llm.workers import map_text_slices
 
@@ -40,15 +41,16 @@ COVERS = {
 }
 # Shorter anchors repeat by chance too often to narrow the search.
 MIN_ANCHOR_WORDS = 7
-# Entries that are sorted in memory at a time, on either side of the shuffle.
-BLOCK_ENTRIES = 2**19
+# Anchor hashes are cut to so many bits more than it takes to number the anchors.
+SPARE_ANCHOR_BITS = 10
 TYPICAL_WORD_BYTES = 6
 
 # One hashed word sequence. ``variant`` tells apart different texts under one id. Anchors leave it and the second
 # hash at zero, since a false anchor costs only a few extra windows.
 _ENTRY = np.dtype([("hash", "<u8"), ("second", "<u8"), ("doc_id", "<i8"), ("variant", "<i4"), ("position", "<i4")])
-# Marked positions travel as bitmaps of 64 words.
-_MARKS = "doc_id bigint, variant int, chunk int, bits bigint"
+# Marked positions travel as bitmaps of 64 words. A mark is as large as an entry, so they can share a shuffle.
+_MARK = np.dtype([("hash", "<u8"), ("bits", "<i8"), ("doc_id", "<i8"), ("variant", "<i4"), ("chunk", "<i4")])
+_MARKS = "home bigint, marked_variant int, marks array<struct<chunk: int, bits: bigint>>, n_marks bigint"
 
 # Chooses among entries sorted by hash, given the bounds of the groups of equal hashes.
 Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -72,6 +74,10 @@ class Cover:
         return np.isin(np.arange(self.period), COVERS[self.period])[positions % self.period]
 
 
+def _first_bits(count: int) -> np.uint64:
+    return np.uint64(2**64 - 2 ** max(64 - count, 0))
+
+
 def _entries(batch: pa.RecordBatch, words: Words, first: np.ndarray, length: int) -> np.ndarray:
     entries = np.zeros(len(first), _ENTRY)
     entries["hash"] = words.sequence_hashes(first, length)
@@ -80,13 +86,16 @@ def _entries(batch: pa.RecordBatch, words: Words, first: np.ndarray, length: int
     return entries
 
 
-def _anchors(cover: Cover, batch: pa.RecordBatch) -> np.ndarray:
+def _anchors(cover: Cover, bits: int, batch: pa.RecordBatch) -> np.ndarray:
     words = Words(batch["text"])
     first = np.flatnonzero(cover.holds(words.position) & (words.remaining >= cover.anchor))
-    return _entries(batch, words, first, cover.anchor)
+    entries = _entries(batch, words, first, cover.anchor)
+    entries["hash"] &= _first_bits(bits)
+    return entries
 
 
 def _windows_around_anchors(cover: Cover, batch: pa.RecordBatch) -> np.ndarray:
+    batch = batch.select(["doc_id", "variant", "text", "marks"]).filter(batch["doc_id"].is_valid())
     words = Words(batch["text"])
     anchors = _marked_words(batch["marks"], words)
     reached = covered(anchors - np.minimum(words.position[anchors], cover.period - 1), anchors + 1, len(words))
@@ -106,16 +115,39 @@ def _occurs_earlier(entries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _grouped(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    entries = entries.take(np.lexsort((entries["second"], entries["hash"])))
-    return entries, np.append(np.flatnonzero(opens_group(entries["hash"], entries["second"])), len(entries))
+    entries = entries.take(hash_order(entries["hash"]))
+    opens = opens_group(entries["hash"])
+    if (opens_group(entries["second"]) & ~opens).any():
+        entries = entries.take(np.lexsort((entries["second"], entries["hash"])))
+        opens |= opens_group(entries["second"])
+    return entries, np.append(np.flatnonzero(opens), len(entries))
+
+
+def _marks(entries: np.ndarray) -> np.ndarray:
+    marks = np.zeros(len(entries), _MARK)
+    marks["doc_id"], marks["variant"] = entries["doc_id"], entries["variant"]
+    marks["chunk"], marks["bits"] = entries["position"] >> 6, np.int64(1) << (entries["position"] & 63)
+    return marks
 
 
-def _marks(entries: np.ndarray) -> pa.Table:
-    entries = entries.take(np.lexsort((entries["position"], entries["doc_id"])))
-    keys = {"doc_id": entries["doc_id"], "variant": entries["variant"], "chunk": entries["position"] >> 6}
-    first = np.flatnonzero(opens_group(*keys.values()))
-    bits = np.bitwise_or.reduceat(np.int64(1) << (entries["position"] & 63), first)
-    return pa.table({**{name: values[first] for name, values in keys.items()}, "bits": bits})
+def _merged(marks: np.ndarray) -> np.ndarray:
+    """One mark per text and chunk, in their order."""
+    marks = marks.take(np.lexsort((marks["chunk"], marks["variant"], marks["doc_id"])))
+    first = np.flatnonzero(opens_group(marks["doc_id"], marks["variant"], marks["chunk"]))
+    merged = marks.take(first)
+    merged["bits"] = np.bitwise_or.reduceat(marks["bits"], first)
+    return merged
+
+
+def _marks_per_text(buckets: Iterator[tuple[int, np.ndarray]]) -> Batches:
+    for _, arrived in buckets:
+        marks = _merged(arrived)
+        first = np.flatnonzero(opens_group(marks["doc_id"], marks["variant"]))
+        bits, bounds = marks["bits"].copy(), np.append(first, len(marks))
+        texts = {"home": marks["doc_id"][first], "marked_variant": marks["variant"][first]}
+        texts["marks"] = to_lists(pa.StructArray.from_arrays([marks["chunk"], bits], ["chunk", "bits"]), bounds)
+        ones = np.unpackbits(bits.view(np.uint8)).reshape(-1, 64).sum(axis=1, dtype=np.uint8)
+        yield pa.record_batch({**texts, "n_marks": np.diff(bounds_of(ones)[bounds])})
 
 
 def _marked_words(marks: pa.Array, words: Words) -> np.ndarray:
@@ -125,54 +157,33 @@ def _marked_words(marks: pa.Array, words: Words) -> np.ndarray:
     return (words.bounds[text] + position)[position < words.counts[text]]
 
 
-def _pack(entries: np.ndarray) -> bytes:
-    """Byte planes instead of records: ids and positions then compress to a few bytes in the shuffle."""
-    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
-
-
-def _unpack(parcels: list[bytes]) -> np.ndarray:
-    planes = [np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in [b"", *parcels]]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).reshape(-1).view(_ENTRY)
-
+def _search(docs: DataFrame, hashed: Callable[[pa.RecordBatch], np.ndarray], choose: Choice, size: int) -> DataFrame:
+    """Bring equal hashes together among about ``size`` entries, and list the chosen ones per text.
 
-def _blocks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += len(part)
-        if size >= BLOCK_ENTRIES:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
-
-
-def _search(docs: DataFrame, hashed: Callable[[pa.RecordBatch], np.ndarray], choose: Choice, buckets: int) -> DataFrame:
-    """Bring equal hashes together and store ``(doc_id, variant, marks)`` for the chosen entries."""
-
-    def bucket_of(hashes: np.ndarray) -> np.ndarray:
-        return (hashes // np.uint64(2**64 // buckets + 1)).astype(np.int64)
+    The result has the columns ``_MARKS``, where ``home`` is the text's id.
+    """
+    to_equals, to_texts = (Route.for_size(dtype, size, shuffle_width(docs)) for dtype in (_ENTRY, _MARK))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries, bounds in map(_grouped, _blocks(map(hashed, batches))):
-            settled = _marks(entries[choose(entries, bounds)])
-            settled = settled.append_column("bucket", [bucket_of(scramble(settled["doc_id"].to_numpy()))])
+    def send(batches: Batches) -> Batches:
+        for entries, bounds in map(_grouped, blocks(map(hashed, batches))):
+            yield to_equals.send_along(_merged(_marks(entries.compress(choose(entries, bounds)))))
             earliest = entries.compress(~_occurs_earlier(entries, bounds))
             delegates = earliest.compress(opens_group(earliest["hash"], earliest["second"], earliest["variant"]))
-            bucket = bucket_of(delegates["hash"])
-            cuts = np.flatnonzero(opens_group(bucket))
-            parcels = pa.table({"bucket": bucket[cuts], "parcel": list(map(_pack, np.split(delegates, cuts[1:])))})
-            yield from pa.concat_tables([settled, parcels], promote_options="default").to_batches()
+            yield to_equals.send(delegates)
+
+    def found(bucket: int, arrived: np.ndarray) -> np.ndarray:
+        if bucket < 0:
+            return arrived.view(_MARK)
+        entries, bounds = _grouped(arrived)
+        return _marks(entries.compress(choose(entries, bounds)))
 
-    def settle(bucket: pa.Table) -> pa.Table:
-        entries, bounds = _grouped(_unpack(bucket["parcel"].drop_null().to_pylist()))
-        found = _marks(entries[choose(entries, bounds)])
-        return pa.concat_tables([found, bucket.select(found.column_names).drop_null()])
+    def settle(buckets: Iterator[tuple[int, np.ndarray]]) -> Batches:
+        for marks in blocks(found(*bucket) for bucket in buckets):
+            marks["hash"] = scramble(marks["doc_id"]) & _first_bits(to_texts.bits)
+            yield to_texts.send(marks.take(hash_order(marks["hash"])))
 
-    sent = map_text_slices(docs, send, f"{_MARKS}, bucket bigint, parcel binary")
-    marks = sent.groupBy("bucket").applyInArrow(settle, _MARKS).repartition("doc_id")
-    merged = marks.groupBy("doc_id", "variant", "chunk").agg(F.bit_or("bits").alias("bits"))
-    return store(merged.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("chunk", "bits")).alias("marks")))
+    marks = to_equals.deliver(map_text_slices(docs, send, PARCELS), settle, PARCELS)
+    return to_texts.deliver(marks, _marks_per_text, _MARKS)
 
 
 def _with_repeats_in_text(marked: np.ndarray, words: Words, window: int) -> np.ndarray:
@@ -213,17 +224,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word")
     cover, passengers = Cover(window), Passengers(docs, "doc_id", "text")
-    rows = passengers.rows.withColumn("variant", F.hash("text"))
-    known = rows.where("doc_id IS NOT NULL").select("doc_id", "variant", "text")
-
+    known = passengers.rows.where("doc_id IS NOT NULL").select("doc_id", "text")
     words = (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TYPICAL_WORD_BYTES
-    buckets = max(words // BLOCK_ENTRIES, 4 * shuffle_width(docs))
-    anchors = _search(known.drop("variant"), partial(_anchors, cover), _occurs_again, buckets)
+    size = words * len(COVERS[cover.period]) // cover.period
+    anchors = _search(known, partial(_anchors, cover, size.bit_length() + SPARE_ANCHOR_BITS), _occurs_again, size)
+    anchors, repeated = store_with_total(anchors, F.col("n_marks"))
+
+    # Both joins take the same rows and columns by the same key, so Spark shuffles the texts once for the two.
+    rows = passengers.rows.withColumn("variant", F.hash("text"))
+    rows = rows.withColumn("home", F.coalesce(F.col("doc_id").cast("bigint"), "variant"))
     # Marks take a bit per word, so hashing them is far cheaper than sorting the texts for a merge join.
-    suspects = known.join(anchors.drop("variant").hint("shuffle_hash"), "doc_id")
-    repeats = _search(suspects, partial(_windows_around_anchors, cover), _occurs_earlier, buckets)
+    suspects = rows.join(anchors.select("home", "marks").hint("shuffle_hash"), "home")
+    size = min(repeated * cover.period, words)
+    repeats = _search(suspects, partial(_windows_around_anchors, cover), _occurs_earlier, size)
 
-    marked = rows.join(repeats.hint("shuffle_hash"), ["doc_id", "variant"], "left").drop("variant")
+    own = F.expr("home = marked_id AND doc_id IS NOT NULL AND (variant ^ marked_variant) = 0")
+    marked = rows.join(repeats.withColumnRenamed("home", "marked_id").hint("shuffle_hash"), own, "left")
+    marked = marked.select(*passengers.rows.columns, "marks")
     schema = f"{marked.drop('marks').schema.toDDL()}, n_words bigint, n_removed bigint"
     cut = map_text_slices(marked, partial(map, partial(_cut, window)), schema)
     return passengers.restore(cut, "n_words", "n_removed")
