@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,16 @@ STOP_WORDS = tuple(
 
 _BASE = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_KEPT_POWERS = 2**18
+
+
+@lru_cache(maxsize=2)
+def _first_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(_KEPT_POWERS, base, np.uint64))
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+    return _first_powers(base)[:count] if count <= _KEPT_POWERS else np.cumprod(np.full(count, base, np.uint64))
 
 
 class Words:
@@ -75,12 +81,18 @@ class Words:
         if self._fold_case:
             data |= (data - np.uint8(ord("A")) < 26).view(np.uint8) << np.uint8(5)
         eight_bytes_at = np.ndarray(len(self.data), "<u8", data, strides=(1,))
-        chunks = (self.ends - self.starts + 7) >> 3
-        at = np.repeat(self.starts, chunks) + 8 * runs(0, chunks)
-        left = np.repeat(self.ends, chunks) - at
-        values = eight_bytes_at[at] & _LOW_BYTES[np.minimum(left, 8)]
-        sums = np.cumsum(scramble(values + left.view(np.uint64) * np.uint64(_BASE)))
-        return np.diff(sums[np.cumsum(chunks) - 1], prepend=np.uint64(0))
+
+        def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+            values = eight_bytes_at[at] & _LOW_BYTES.take(left, mode="clip")
+            return scramble(values + left.view(np.uint64) * np.uint64(_BASE))
+
+        lengths = self.ends - self.starts
+        hashes, long = hashed(self.starts, lengths), np.flatnonzero(lengths > 8)
+        chunks = (lengths[long] - 1) >> 3
+        at = np.repeat(self.starts[long], chunks) + 8 * runs(1, chunks)
+        sums = np.cumsum(hashed(at, np.repeat(self.ends[long], chunks) - at))
+        hashes[long] += np.diff(sums[np.cumsum(chunks) - 1], prepend=np.uint64(0))
+        return hashes
 
     def sequence_hashes(self, first: np.ndarray, length: np.ndarray | int, seed: int = 0) -> np.ndarray:
         """Hashes of the ``length`` words from each ``first`` on, at a cost that does not depend on the length."""
