@@ -6,7 +6,7 @@ so ties are settled on the raw values and only the surviving rows pay for text h
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -153,6 +153,7 @@ def clean(
     per_load: bool = False,
     keep_precedence: bool = False,
     book: Rulebook = SHOP,
+    arrange: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """The cleaned table: one row per key, or with ``per_load`` one per key and load.
 
@@ -160,11 +161,15 @@ def clean(
     the result. They are neither read nor shuffled.
 
     ``keep_precedence`` adds the raw values by which each row won, for comparison with other batches.
+    ``arrange`` shuffles the valid rows by columns that it derives from their key. The result keeps those.
     """
     source, every = book.sources[name], silver_columns(name, book)
     columns = columns or every
     deciding = every[: 1 + max(every.index(column) for column in columns if column != LOADED_AT)]
     compared = [column for column in source.schema.names if column in deciding or column == LOADED_AT]
     key = [source.key, *([LOADED_AT] if per_load else [])]
-    winners = dedup_latest(project(validate_rows(name, landed, book), *compared), key, keep_precedence=keep_precedence)
-    return _standard_form(book.rules_of(name), winners, [*columns, *([PRECEDENCE] if keep_precedence else [])])
+    valid = project(validate_rows(name, landed, book), *compared)
+    valid = arrange(valid, key) if arrange else valid
+    places = valid.columns[len(compared) :]
+    winners = dedup_latest(valid, [*places, *key], keep_precedence=keep_precedence)
+    return _standard_form(book.rules_of(name), winners, [*columns, *places, *([PRECEDENCE] if keep_precedence else [])])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillstar.operators.skew import can_be_broadcast, hot_keys
 from tillstar.run import Run
 from tillstar.session import materialize
 from tillstar.sources.catalog import AUDIT, SourceSystem
-from tillstar.sources.warehouse import Table
+from tillstar.sources.warehouse import Table, arrange_by_key
 
 DEFAULT_SOURCE_SYSTEM = "shop"
 # A replaced table's mark is that of its new rows alone.
@@ -42,9 +43,15 @@ def store_bronze(
 
 
 def store_silver(table: Table, star: Star, name: str, run: Run) -> int:
-    """Replace a cleaned table from all landed rows of its source."""
-    rows = stamp_audit(clean(name, star.landed(name), book=star.book), "silver", run)
-    return table.replace(rows, key=star.book.sources[name].key, cuts=star.cuts(name), **_NEWEST_LOAD)
+    """Replace a cleaned table from all landed rows of its source.
+
+    One shuffle brings each key's rows together and puts them in their range. Only a source with a hot key
+    takes two, so that each task first reduces that key's rows.
+    """
+    landed, key, cuts = star.landed(name), star.book.sources[name].key, star.cuts(name)
+    arrange = partial(arrange_by_key, cuts=cuts) if cuts and not hot_keys(landed, {key: landed})[key] else None
+    rows = stamp_audit(clean(name, landed, book=star.book, arrange=arrange), "silver", run)
+    return table.replace(rows, key=key, cuts=cuts, **_NEWEST_LOAD)
 
 
 def _last_key(table: Table, dimension: Dimension) -> int:

@@ -40,8 +40,10 @@ from tillstar.sources.files import Location
 LAYERS = ("bronze", "silver", "gold", "audit")
 # On average. That makes a range a few hundred megabytes.
 KEYS_PER_RANGE = 2**22
+# A range whose rows have to be sorted by key is shared among tasks in slices of about this size.
+KEYS_PER_SLICE = 2**18
 
-_RANGE = "_range"
+_RANGE, _SLICE = "_range", "_slice"
 _LOWEST_KEY = -(2**63)
 _locks: dict[str, AbstractContextManager] = {}
 
@@ -50,6 +52,31 @@ class MissingTable(LookupError):
     """A table was read before any write to it had completed."""
 
 
+def _range_key(rows: DataFrame, key: str | None) -> str:
+    """What decides a row's range. Keys that are null or not integers all lie in the first."""
+    return f"bigint({key if dict(rows.dtypes).get(key) in ('bigint', 'int') else 'NULL'})"
+
+
+def _with_range(rows: DataFrame, key: str | None, cuts: Sequence[int]) -> DataFrame:
+    return rows.withColumn(_RANGE, count_below(cuts, F.expr(_range_key(rows, key))) if cuts else F.lit(0))
+
+
+def arrange_by_folder(rows: DataFrame, key: str | None, cuts: Sequence[int], partition_by: Sequence[str]) -> DataFrame:
+    """Gather the rows of each folder. While they keep the added column, a write at ``cuts`` needs no shuffle."""
+    placed, levels = _with_range(rows, key, cuts), [*([_RANGE] if cuts else []), *partition_by]
+    return placed.hint("rebalance", *levels) if levels else placed
+
+
+def arrange_by_key(rows: DataFrame, key: Sequence[str], cuts: Sequence[int]) -> DataFrame:
+    """Gather the rows of each range, and in the same shuffle those with an equal ``key``.
+
+    Neither grouping by the added columns and ``key`` nor a write at ``cuts`` then needs another.
+    """
+    slices = max(KEYS_PER_RANGE // KEYS_PER_SLICE, 1)
+    placed = _with_range(rows, key[0], cuts).withColumn(_SLICE, F.pmod(F.xxhash64(*key), F.lit(slices)))
+    return placed.repartition(_RANGE, _SLICE)
+
+
 class _Part(NamedTuple):
     """A folder with the keys from ``after`` up to the next part's, and no load later than ``newest_load``."""
 
@@ -72,16 +99,11 @@ class _Manifest:
     def __post_init__(self) -> None:
         self.parts = [_Part(*part) for part in self.parts]
 
-    def key_of(self, rows: DataFrame) -> str:
-        """What decides a row's range. Keys that are null or not integers all lie in the first."""
-        is_integer = dict(rows.dtypes).get(self.ranged_by) in ("bigint", "int")
-        return f"bigint({self.ranged_by if is_integer else 'NULL'})"
-
     def parts_with(self, keys: DataFrame) -> list[_Part]:
         """The parts that may hold some of ``keys``."""
         if len(self.parts) < 2 or self.ranged_by not in keys.columns:
             return self.parts
-        place = count_below([part.after for part in self.parts[1:]], F.expr(self.key_of(keys)))
+        place = count_below([part.after for part in self.parts[1:]], F.expr(_range_key(keys, self.ranged_by)))
         return [self.parts[row[0]] for row in keys.select(place).distinct().collect()]
 
 
@@ -164,7 +186,7 @@ class Table:
         up among them take effect when their range is next rewritten.
         """
         with self._editing(marks) as manifest:
-            manifest.schema, manifest.partition_by = rows.schema.jsonValue(), list(partition_by)
+            manifest.schema, manifest.partition_by = rows.drop(_RANGE, _SLICE).schema.jsonValue(), list(partition_by)
             manifest.ranged_by, manifest.cuts, manifest.last_upsert = key, list(cuts), None
             manifest.parts, count = self._write_parts(rows, manifest, high_water)
             if expected_rows not in (None, count):
@@ -238,11 +260,12 @@ class Table:
     ) -> tuple[list[_Part], int]:
         """Write a folder for each range that has rows."""
         top, afters, levels = _new_folder(), [_LOWEST_KEY, *manifest.cuts], manifest.partition_by
-        target = f"{top}/{_RANGE}=0"
+        if _RANGE not in rows.columns and (manifest.cuts or levels):
+            rows = arrange_by_folder(rows, manifest.ranged_by, manifest.cuts, levels)
         if manifest.cuts:
-            rows = rows.withColumn(_RANGE, count_below(manifest.cuts, F.expr(manifest.key_of(rows))))
-            target, levels = top, [_RANGE, *levels]
-        count = self._write(rows.hint("rebalance", *levels) if levels else rows, manifest, target, high_water, levels)
+            count = self._write(rows.drop(_SLICE), manifest, top, high_water, [_RANGE, *levels])
+        else:
+            count = self._write(rows.drop(_RANGE, _SLICE), manifest, f"{top}/{_RANGE}=0", high_water, levels)
         names = Location(self.spark, f"{self.path}/{top}").names() if manifest.cuts else [f"{_RANGE}=0"]
         places = sorted(int(name.partition("=")[2]) for name in names if count and name.startswith(_RANGE))
         newest_load = manifest.marks.get(LOADED_AT)
@@ -252,7 +275,7 @@ class Table:
         self, rows: DataFrame, manifest: _Manifest, folder: str, high_water: str | None, levels: Sequence[str] = ()
     ) -> int:
         """Write a folder that no reader knows yet, and note its cuts and high-water mark in ``manifest``."""
-        key, seen = manifest.key_of(rows), Observation()
+        key, seen = _range_key(rows, manifest.ranged_by), Observation()
         cut = f"if(xxhash64({key}) % {KEYS_PER_RANGE} = 0, {key}, NULL)"
         metrics = ["count(*) AS written", f"string(collect_set({cut})) AS cuts"]
         if high_water:
