@@ -51,3 +51,11 @@ def test_cleaning_into_ranges_takes_a_second_shuffle_only_for_a_hot_key(spark, t
     store_silver(warehouse.silver("orders"), StoredStar(warehouse), "orders", Run.start("silver"))
     assert shuffles(writes[-1]) == expected and warehouse.silver("orders").pieces() > 1
     assert_cleaned(warehouse, folder)
+
+
+@pytest.mark.parametrize("chosen, codec", [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "snappy"}, "snappy")])
+def test_tables_are_compressed_tightly_unless_the_session_chooses(spark, tmp_path, chosen, codec):
+    table = Table(spark, str(tmp_path))
+    with settings(spark, chosen):
+        table.replace(spark.range(10))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {codec}

@@ -44,6 +44,7 @@ KEYS_PER_RANGE = 2**22
 KEYS_PER_SLICE = 2**18
 
 _RANGE, _SLICE = "_range", "_slice"
+_CODEC = "spark.sql.parquet.compression.codec"
 _LOWEST_KEY = -(2**63)
 _locks: dict[str, AbstractContextManager] = {}
 
@@ -281,7 +282,8 @@ class Table:
         if high_water:
             so_far = f"CAST({literal(manifest.marks.get(high_water))} AS {dict(rows.dtypes)[high_water]})"
             metrics.append(f"string(greatest(max({high_water}), {so_far})) AS mark")
-        rows.observe(seen, *map(F.expr, metrics)).write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+        writer = rows.observe(seen, *map(F.expr, metrics)).write.partitionBy(*levels)
+        writer.parquet(f"{self.path}/{folder}", compression=self.spark.conf.get(_CODEC, "zstd"))
         observed = seen.get
         manifest.cuts = sorted({*manifest.cuts, *json.loads(observed["cuts"])})
         if high_water:
