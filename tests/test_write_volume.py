@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import assert_matches_sql, settings
 from tests.shop import write_shop
 from tillstar.model.star import StoredStar
+from tillstar.plans.incremental import clean_new_loads
 from tillstar.plans.store import store_silver
 from tillstar.plans.tables import silver_orders
 from tillstar.run import Run
@@ -59,3 +60,12 @@ def test_tables_are_compressed_tightly_unless_the_session_chooses(spark, tmp_pat
     with settings(spark, chosen):
         table.replace(spark.range(10))
     assert {file.split(".")[-2] for file in table.read().inputFiles()} == {codec}
+
+
+def test_a_first_increment_shuffles_and_writes_its_rows_once(spark, tmp_path, writes):
+    folder, warehouse = write_shop(tmp_path, orders=ORDERS), Warehouse.at(spark)
+    warehouse.bronze("orders").append(Landing(spark, folder).read("orders"))
+    clean_new_loads(warehouse, Run.start("silver"), ["orders"])
+    between_bronze_and_log = writes[1:-1]
+    assert list(map(shuffles, between_bronze_and_log)) == [1] and warehouse.silver("orders").pieces() > 1
+    assert_cleaned(warehouse, folder)

@@ -34,12 +34,12 @@ from tillstar.operators.joins import key_lookup
 from tillstar.operators.scd import START_OF_TIME, UNKNOWN_KEY, UPDATED_AT, Dimension
 from tillstar.operators.skew import Shares, hot_keys
 from tillstar.plans.stages import Stage, run_tables
-from tillstar.plans.store import as_stored_fact, merge_dimension, restate_dimension, store_fact
+from tillstar.plans.store import as_stored_fact, merge_dimension, restate_dimension, store_fact, store_silver
 from tillstar.run import Run, now
 from tillstar.session import materialize, materialize_observing, shared_between_jobs, side_by_side
 from tillstar.sources.catalog import SOURCES, SourceSystem
 from tillstar.sources.landing import Landing
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Warehouse, find_cuts
 
 PRODUCT_LOOKUPS = ("categories", "suppliers")
 DIMENSION_SOURCES = (*SOURCE_OF.values(), *PRODUCT_LOOKUPS)
@@ -98,6 +98,9 @@ def clean_new_loads(warehouse: Warehouse, run: Run, names: Iterable[str] = SOURC
 
     def upsert(name: str) -> int:
         landed, table = warehouse.bronze(name), warehouse.silver(name)
+        if not table.exists():
+            cuts = find_cuts(landed.read(), book.sources[name].key)
+            return store_silver(table, StoredStar(warehouse, book), name, run, cuts)
         mark = table.marks().get(LOADED_AT)
         if mark and mark == landed.marks().get(LOADED_AT):
             return 0

@@ -42,13 +42,13 @@ def store_bronze(
     return table.replace(rows, key=sources.declared[name].key, expected_rows=expected_rows, **_NEWEST_LOAD)
 
 
-def store_silver(table: Table, star: Star, name: str, run: Run) -> int:
-    """Replace a cleaned table from all landed rows of its source.
+def store_silver(table: Table, star: Star, name: str, run: Run, cuts: Sequence[int] = ()) -> int:
+    """Replace a cleaned table from all landed rows of its source, split at ``cuts`` or else at those of ``star``.
 
     One shuffle brings each key's rows together and puts them in their range. Only a source with a hot key
     takes two, so that each task first reduces that key's rows.
     """
-    landed, key, cuts = star.landed(name), star.book.sources[name].key, star.cuts(name)
+    landed, key, cuts = star.landed(name), star.book.sources[name].key, cuts or star.cuts(name)
     arrange = partial(arrange_by_key, cuts=cuts) if cuts and not hot_keys(landed, {key: landed})[key] else None
     rows = stamp_audit(clean(name, landed, book=star.book, arrange=arrange), "silver", run)
     return table.replace(rows, key=key, cuts=cuts, **_NEWEST_LOAD)

@@ -58,6 +58,16 @@ def _range_key(rows: DataFrame, key: str | None) -> str:
     return f"bigint({key if dict(rows.dtypes).get(key) in ('bigint', 'int') else 'NULL'})"
 
 
+def _cut_or_null(rows: DataFrame, key: str | None) -> str:
+    value = _range_key(rows, key)
+    return f"if(xxhash64({value}) % {KEYS_PER_RANGE} = 0, {value}, NULL)"
+
+
+def find_cuts(rows: DataFrame, key: str) -> list[int]:
+    """The cuts among the keys of ``rows``, from a scan of that one column."""
+    return sorted(project(rows, f"collect_set({_cut_or_null(rows, key)})").first()[0])
+
+
 def _with_range(rows: DataFrame, key: str | None, cuts: Sequence[int]) -> DataFrame:
     return rows.withColumn(_RANGE, count_below(cuts, F.expr(_range_key(rows, key))) if cuts else F.lit(0))
 
@@ -276,8 +286,7 @@ class Table:
         self, rows: DataFrame, manifest: _Manifest, folder: str, high_water: str | None, levels: Sequence[str] = ()
     ) -> int:
         """Write a folder that no reader knows yet, and note its cuts and high-water mark in ``manifest``."""
-        key, seen = _range_key(rows, manifest.ranged_by), Observation()
-        cut = f"if(xxhash64({key}) % {KEYS_PER_RANGE} = 0, {key}, NULL)"
+        cut, seen = _cut_or_null(rows, manifest.ranged_by), Observation()
         metrics = ["count(*) AS written", f"string(collect_set({cut})) AS cuts"]
         if high_water:
             so_far = f"CAST({literal(manifest.marks.get(high_water))} AS {dict(rows.dtypes)[high_water]})"
