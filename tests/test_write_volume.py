@@ -8,6 +8,8 @@ import pytest
 from tests.helpers import assert_matches_sql, settings
 from tests.shop import write_shop
 from tillstar.model.star import StoredStar
+from tillstar.operators.frames import project
+from tillstar.operators.joins import point_in_time_join
 from tillstar.plans.incremental import clean_new_loads
 from tillstar.plans.store import store_silver
 from tillstar.plans.tables import silver_orders
@@ -69,3 +71,15 @@ def test_a_first_increment_shuffles_and_writes_its_rows_once(spark, tmp_path, wr
     between_bronze_and_log = writes[1:-1]
     assert list(map(shuffles, between_bronze_and_log)) == [1] and warehouse.silver("orders").pieces() > 1
     assert_cleaned(warehouse, folder)
+
+
+@pytest.mark.parametrize("longest_history", [1, 100])
+def test_events_are_shuffled_once_to_meet_their_versions(spark, longest_history):
+    day = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id))"
+    member, period = f"if(id < {longest_history}, 0, id)", {"valid_from": day, "valid_to": f"{day} + INTERVAL 1 DAY"}
+    versions = project(spark.range(5000), version="id", member=member, **period)
+    events = project(spark.range(5000), event="id", owner=member, moment=day)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        joined = point_in_time_join(events, versions, "owner", "member", "moment", "event")
+        assert shuffles(joined._jdf.queryExecution().executedPlan().toString()) == 2
+        assert joined.where("event = version").count() == joined.count() == 5000

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.casts import literal
 from tillstar.operators.frames import aggregate, project, union_all
-from tillstar.operators.skew import Shares
+from tillstar.operators.skew import Shares, can_be_broadcast
+from tillstar.session import materialize_counting
 
 END_OF_TIME = datetime(9999, 12, 31)
 # A hot key is cut into pieces of which this many make an average task.
@@ -91,6 +92,14 @@ def _slot_grids(changes: DataFrame) -> DataFrame:
     return spans.where(f"_slots > {LONG_HISTORY}")
 
 
+def _sized_grids(changes: DataFrame) -> DataFrame:
+    """The grids, stored first if Spark would take them for large and shuffle every row just to meet them."""
+    if can_be_broadcast(changes):
+        return _slot_grids(changes)
+    grids, count = materialize_counting(_slot_grids(changes))
+    return grids if count else grids.limit(0)
+
+
 def _slot(moment: str) -> str:
     """The slot of the row's grid that holds ``moment``. A member without a grid has the one slot 0."""
     return f"coalesce(width_bucket({moment} - _start, _start - _start, _span, _slots), 0)"
@@ -119,7 +128,7 @@ def point_in_time_join(
     Pass a cheap approximation when ``versions`` is costly to compute.
     """
     valid_from, valid_to = period[0], f"coalesce({period[1]}, {literal(END_OF_TIME)})"
-    grids = _slot_grids(project(versions, member_key, period[1]) if changes is None else changes)
+    grids = _sized_grids(project(versions, member_key, period[1]) if changes is None else changes)
 
     def slotted(with_grid: DataFrame, **slot: str) -> DataFrame:
         return project(with_grid, "* EXCEPT (_member, _slots, _start, _span)", **slot)
