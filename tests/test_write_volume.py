@@ -7,11 +7,12 @@ import pytest
 
 from tests.helpers import assert_matches_sql, settings
 from tests.shop import write_shop
-from tillstar.model.star import StoredStar
+from tillstar.model.facts import SALES
+from tillstar.model.star import StoredStar, open_star
 from tillstar.operators.frames import project
 from tillstar.operators.joins import point_in_time_join
 from tillstar.plans.incremental import clean_new_loads
-from tillstar.plans.store import store_silver
+from tillstar.plans.store import store_fact, store_silver
 from tillstar.plans.tables import silver_orders
 from tillstar.run import Run
 from tillstar.sources.landing import Landing
@@ -83,3 +84,12 @@ def test_events_are_shuffled_once_to_meet_their_versions(spark, longest_history)
         joined = point_in_time_join(events, versions, "owner", "member", "moment", "event")
         assert shuffles(joined._jdf.queryExecution().executedPlan().toString()) == 2
         assert joined.where("event = version").count() == joined.count() == 5000
+
+
+def test_amounts_and_audit_columns_of_a_fact_are_not_shuffled(spark, tmp_path, writes):
+    line = {"order_item_id": 1, "order_id": 1, "quantity": 2, "unit_price": 5.0, "discount": 1.0}
+    folder, table = write_shop(tmp_path, orders=ORDERS, order_items=[line]), Warehouse.at(spark).gold(SALES.table)
+    store_fact(table, open_star(spark, folder), SALES, Run.start("goldfact"), {}, by_month=True)
+    up_to_the_last_shuffle = writes[-1].partition("Exchange ")[2]
+    assert "quantity" in up_to_the_last_shuffle and not re.search("gross_margin|_fact_run_id", up_to_the_last_shuffle)
+    assert_matches_sql(table.read().select(*SALES.columns), statement("fact_sales"), folder)

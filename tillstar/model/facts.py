@@ -6,6 +6,7 @@ so a sale keeps the address and the cost that were valid when it happened.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -62,6 +63,14 @@ class Fact:
     def columns(self) -> tuple[str, ...]:
         return (*self.ids, *self.links, *self.values)
 
+    @property
+    def raw_columns(self) -> tuple[str, ...]:
+        """The columns without a formula, and those that the formulas read."""
+        named = {name for formula in self.formulas.values() for name in re.findall(r"\w+", formula)}
+        plain = [column for column in self.columns if column not in self.formulas]
+        read = [column for columns in (*self.reads.values(), [UNIT_COST]) for column in columns if column in named]
+        return tuple(dict.fromkeys(plain + read))
+
 
 # Facts that take the same columns from a table share one pass over it when they are computed together.
 _ORDER = ("customer_id", "order_date")

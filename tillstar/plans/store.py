@@ -14,13 +14,13 @@ from tillstar.model.facts import Fact
 from tillstar.model.silver import clean
 from tillstar.model.star import Star, StoredStar
 from tillstar.operators.cleanse import LOADED_AT, normalize_columns, stamp_audit
-from tillstar.operators.frames import derive
+from tillstar.operators.frames import derive, project
 from tillstar.operators.scd import Dimension, new_dimension, scd1_upsert, scd2_history, scd2_merge, scd2_restate
 from tillstar.operators.skew import can_be_broadcast, hot_keys
 from tillstar.run import Run
 from tillstar.session import materialize
 from tillstar.sources.catalog import AUDIT, SourceSystem
-from tillstar.sources.warehouse import Table, arrange_by_key
+from tillstar.sources.warehouse import Table, arrange_by_folder, arrange_by_key
 
 DEFAULT_SOURCE_SYSTEM = "shop"
 # A replaced table's mark is that of its new rows alone.
@@ -103,9 +103,13 @@ def store_fact(table: Table, star: Star, fact: Fact, run: Run, applied: Mapping[
 
     Members that are hot enough to need salt are noted with the table, so that no report has to look for them.
     """
-    rows, cuts = as_stored_fact(build_fact(fact, star), run), star.cuts(next(iter(fact.reads)))
-    marks = {"applied": applied, "built_at": str(run.at), "hot": {}}
-    count = table.replace(rows, [MONTH] if by_month else [], fact.grain, cuts, **marks)
+    cuts, levels = star.cuts(next(iter(fact.reads))), [MONTH] if by_month else []
+    # Formulas and audit columns come after the last shuffle, which so carries narrower rows.
+    raw = derive(build_fact(fact, star, fact.raw_columns), **{MONTH: month_of(DATE.key)})
+    arranged = arrange_by_folder(raw, fact.grain, cuts, levels)
+    values = {column: fact.formulas.get(column, column) for column in fact.columns}
+    rows = as_stored_fact(project(arranged, *arranged.columns[len(raw.columns) :], **values), run)
+    count = table.replace(rows, levels, fact.grain, cuts, applied=applied, built_at=str(run.at), hot={})
     if isinstance(star, StoredStar):
         members = {dimension.key: star.dimension(dimension) for dimension in fact.dimensions if dimension is not DATE}
         if large := {key: rows for key, rows in members.items() if not can_be_broadcast(rows)}:
