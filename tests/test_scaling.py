@@ -118,6 +118,11 @@ def test_order_lines_are_reduced_before_rows_are_copied(spark, sample_dir, repor
         assert step != "Expand" or (below == "Aggregate" and "_order_id" not in columns)
 
 
+def test_no_sums_are_held_per_customer_and_group(spark, sample_dir):
+    plan = sales_measures(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct _customer_key" in plan and not re.search(r"Expand|Aggregate \[[^]]*_customer_", plan)
+
+
 def test_sales_are_built_once_and_with_no_needless_lookup(spark, sample_dir, capsys):
     assert "raw_products" not in plan_of(top_customers_lifetime(spark, sample_dir), capsys)
     assert plan_of(sales_control_totals(spark, sample_dir), capsys).count("raw_order_items") == 1

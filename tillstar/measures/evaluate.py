@@ -68,6 +68,19 @@ def _measure(rows: DataFrame, by: Collection[str], aggregates: Mapping[str, Aggr
     return aggregate(rows, by, **expressions)
 
 
+def _measure_apart(rows: DataFrame, by: Collection[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    """``_measure`` for groups that may split a customer's rows, so that merging those first gains little.
+
+    Several distinct counts then each take their own pass over a stored copy of the rows. No task has to hold
+    all the sums for every customer and group.
+    """
+    distinct = [{name: measure} for name, measure in aggregates.items() if measure.is_distinct_count]
+    if len(distinct) < 2 or not by:
+        return _measure(rows, by, aggregates)
+    stored, sums = materialize(rows), {name: its for name, its in aggregates.items() if not its.is_distinct_count}
+    return drill_across([_measure(stored, by, some) for some in [sums, *distinct] if some], list(by))
+
+
 def _sales_with_time_measures(
     star: Star, timed: Mapping[str, OverTime], plain: Mapping[str, Aggregate], grouping: Grouping
 ) -> Iterator[Part]:
@@ -82,7 +95,7 @@ def _sales_with_time_measures(
     if plain:
         sales = materialize(sales)
         selected_days = project(star.selected(DATE), *date_columns, _day=DATE.key)
-        yield grouping, _measure(sales.join(F.broadcast(selected_days), "_day"), grouping, plain)
+        yield grouping, _measure_apart(sales.join(F.broadcast(selected_days), "_day"), grouping, plain)
     daily = daily_revenue(sales, undated)
     if len(per_period) < len(timed):
         daily = materialize(daily) if per_period else daily
@@ -101,7 +114,7 @@ def _parts(star: Star, measures: Sequence[str], grouping: Grouping) -> Iterator[
         if fact is SALES and timed:
             yield from _sales_with_time_measures(star, timed, own, grain)
         elif own:
-            yield grain, _measure(star.rows(fact, **grain, **inputs_of(own)), grain, own)
+            yield grain, _measure_apart(star.rows(fact, **grain, **inputs_of(own)), grain, own)
 
 
 def _lined_up(parts: Sequence[Part], grouping: Grouping, groups: DataFrame | None = None) -> DataFrame:
