@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, settings
 from tests.shop import write_shop
 from tillstar.model.facts import SALES
 from tillstar.model.star import StoredStar, open_star
@@ -93,3 +93,13 @@ def test_amounts_and_audit_columns_of_a_fact_are_not_shuffled(spark, tmp_path, w
     up_to_the_last_shuffle = writes[-1].partition("Exchange ")[2]
     assert "quantity" in up_to_the_last_shuffle and not re.search("gross_margin|_fact_run_id", up_to_the_last_shuffle)
     assert_matches_sql(table.read().select(*SALES.columns), statement("fact_sales"), folder)
+
+
+def test_an_upsert_shuffles_the_stored_rows_once(spark, tmp_path, writes):
+    table, stored = Table(spark, str(tmp_path)), [(key, "old") for key in [*range(1000), 2, 3, None]]
+    table.replace(frame(spark, "id bigint, value string", stored), key="id")
+    changes = [(1, None, "DELETE"), (2, "new", "UPDATE"), (None, "new", None), (5000, "new", "INSERT")]
+    table.upsert(frame(spark, "id bigint, value string, _change string", changes), ["id"])
+    assert shuffles(writes[-1]) == 1 and table.pieces() > 1
+    untouched = [row for row in stored if row[0] not in (1, 2, None)]
+    assert_same_rows(table.read(), [*untouched, (2, "new"), (None, "new"), (5000, "new")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +54,19 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     return untouched.union(project(changes.where(IS_KEPT), *rows.columns))
 
 
+def merge_changes(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], arrange: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """``apply_changes`` within the one shuffle of ``arrange``, whose added columns the result keeps."""
+    arriving = project(changes, *rows.columns, _arrives="true", _stays=IS_KEPT)
+    both = project(rows, "*", _arrives="false", _stays="true").union(arriving)
+    arranged = arrange(both, key)
+    places = arranged.columns[len(both.columns) :]
+    arrivals_first = f"PARTITION BY {', '.join([*places, *key])} ORDER BY _arrives DESC ROWS UNBOUNDED PRECEDING"
+    judged = project(arranged, "*", _is_changed=f"first(_arrives) OVER ({arrivals_first})")
+    return project(judged.where("_stays AND _arrives = _is_changed"), *rows.columns, *places)
+
+
 def signed_rows(changes: DataFrame, *columns: str) -> DataFrame:
     """Each change as its new values with sign +1 and its former values with sign -1.
 

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from threading import RLock
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.functions.casts import literal
 from tillstar.functions.search import count_below
-from tillstar.operators.changes import BEFORE, CHANGE, apply_changes
+from tillstar.operators.changes import BEFORE, CHANGE, apply_changes, merge_changes
 from tillstar.operators.cleanse import LOADED_AT, loaded_after
 from tillstar.operators.frames import project
 from tillstar.operators.joins import same_values
@@ -224,7 +225,13 @@ class Table:
             if count or not is_arranged:
                 changes = self._changes(manifest)
                 touched = manifest.parts_with(changes) if is_arranged else manifest.parts
-                rewritten, _ = self._write_parts(apply_changes(self._scan(manifest, touched), changes, key), manifest)
+                stored = self._scan(manifest, touched)
+                # Slices by key would give a partitioned table one file per slice and partition.
+                if manifest.cuts and not manifest.partition_by:
+                    rows = merge_changes(stored, changes, key, partial(arrange_by_key, cuts=manifest.cuts))
+                else:
+                    rows = apply_changes(stored, changes, key)
+                rewritten, _ = self._write_parts(rows, manifest)
                 manifest.parts = sorted({*manifest.parts, *rewritten}.difference(touched))
         return count
 
